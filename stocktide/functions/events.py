@@ -3,72 +3,66 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocktide.functions.time import local_date
+from stocktide.functions.time import local_monday
 from stocktide.policy import ACCEPTED, PENDING, REJECTED, RESTOCK, SALE
 
 
 def is_sale() -> Column:
     """A request for units, granted or not."""
-    return F.col("event_type") == SALE
+    return F.expr(f"event_type = '{SALE}'")
 
 
 def is_restock() -> Column:
     """Units received."""
-    return F.col("event_type") == RESTOCK
+    return F.expr(f"event_type = '{RESTOCK}'")
 
 
 def is_sold() -> Column:
     """A sale that was granted."""
-    return is_sale() & (F.col("resolution_status") == ACCEPTED)
+    return F.expr(f"event_type = '{SALE}' AND resolution_status = '{ACCEPTED}'")
 
 
 def is_refused() -> Column:
     """A sale that the stock didn't cover."""
-    return F.col("resolution_status") == REJECTED
+    return F.expr(f"resolution_status = '{REJECTED}'")
 
 
 def is_pending() -> Column:
     """An event that has not been decided yet."""
-    return F.col("resolution_status") == PENDING
+    return F.expr(f"resolution_status = '{PENDING}'")
 
 
 def signed_quantity() -> Column:
     """What the event does to the stock if it is accepted."""
-    quantity = F.col("quantity").cast("long")
-    return F.when(is_sale(), -quantity).otherwise(quantity)
+    return F.expr(f"bigint(if(event_type = '{SALE}', -quantity, quantity))")
 
 
 def stock_change() -> Column:
     """What a decided event did to the stock."""
-    return F.col("stock_after") - F.col("stock_before")
+    return F.expr("stock_after - stock_before")
 
 
 def arrival_lag() -> Column:
     """Microseconds from an event to its arrival; negative when the sender's clock runs ahead."""
-    return F.unix_micros("_ingested_at") - F.unix_micros("event_time")
+    return F.expr("unix_micros(_ingested_at) - unix_micros(event_time)")
 
 
-def window_date() -> Column:
-    """UTC date of the row's window. Stored events are partitioned by it, so no window is split."""
-    return local_date("window_start", 0)
+def window_week() -> Column:
+    """The UTC week of the row's window, by which stored events are partitioned."""
+    return local_monday("window_start", 0)
 
 
 def decision_order() -> list[Column]:
     """The order in which a pair's events are decided: by window, restocks first, then by rank."""
-    return [
-        F.col("window_start"),
-        is_sale(),
-        F.col("channel_priority"),
-        F.col("event_time"),
-        F.col("event_id"),
-    ]
+    keys = ("window_start", f"event_type = '{SALE}'", "channel_priority", "event_time", "event_id")
+    return [F.expr(key) for key in keys]
 
 
 def units_where(condition: Column) -> Column:
     """Aggregate: the quantity of a group's matching rows, 0 if none match."""
-    return F.sum(F.when(condition, F.col("quantity")).otherwise(0))
+    return F.sum(F.when(condition, F.expr("quantity")).otherwise(0))
 
 
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 where it is null."""
-    return F.coalesce(value, F.lit(0))
+    return F.zeroifnull(value)

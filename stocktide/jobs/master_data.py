@@ -19,7 +19,7 @@ RELEASED = 0
 
 
 def load_baseline(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
-    """Add the extract's pairs that the baseline lacks and return them; stored pairs never change."""
+    """Add and return the extract's pairs that the baseline lacks; stored pairs never change."""
     new = checkpointed(absent_rows(warehouse.baseline.read(), usable_rows(extract), PAIR))
     # Any write to the baseline makes the next run decide all events afresh.
     if new.isEmpty():
@@ -34,7 +34,8 @@ def sync_baseline(
     compared: Sequence[str] = COMPARED,
 ) -> DataFrame:
     """Make the baseline mirror a full extract; return every pair with its ``merge_action``."""
-    synced = checkpointed(full_sync(warehouse.baseline.read(), usable_rows(extract), keys, compared))
+    stored = warehouse.baseline.read()
+    synced = checkpointed(full_sync(stored, usable_rows(extract), keys, compared))
     if not synced.where(F.col("merge_action") != KEEP).isEmpty():
         warehouse.baseline.replace(surviving_rows(synced))
     return synced

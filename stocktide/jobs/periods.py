@@ -25,7 +25,7 @@ class ClosedPeriod(NamedTuple):
             return events.groupBy(*PAIR).agg(F.count("*").alias(name))
 
         return (
-            self.baseline.select(*PAIR, "closed_before", F.col("initial_stock").alias("carried_stock"))
+            self.baseline.selectExpr(*PAIR, "closed_before", "initial_stock AS carried_stock")
             .join(count(self.closed_events, "closed_events"), PAIR, "left")
             .join(count(self.open_events, "open_events"), PAIR, "left")
             .fillna(0)
@@ -41,7 +41,9 @@ def close_period(
     """
     closed_before = closing_time(decided, open_hours)
     is_closed = F.col("window_start") < closed_before
-    closed = warehouse.table("period/closed_events", schemas.DECIDED).replace(decided.where(is_closed))
+    closed = warehouse.table("period/closed_events", schemas.DECIDED).replace(
+        decided.where(is_closed)
+    )
     still_open = warehouse.table("period/open_events", schemas.DECIDED).replace(
         decided.where(~is_closed)
     )

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.events import is_pending, window_date
+from stocktide.functions.events import is_pending, window_week
 from stocktide.operators.merge import full_sync, surviving_rows, update_changed
 from stocktide.plans import collisions, decisions, gold
 from stocktide.policy import DEFAULT_POLICY, Policy
@@ -29,7 +29,7 @@ _log = logging.getLogger(__name__)
 def decide_stock(warehouse: Warehouse) -> DataFrame:
     """Decide the pending events and revise the decisions that they overturn; return the changes.
 
-    The changes are staged and then merged into the clean table, of which only the days with a
+    The changes are staged and then merged into the clean table, of which only the weeks with a
     change are rewritten. All events are decided afresh only after the baseline has changed.
     """
     clean, staging = warehouse.clean, warehouse.staged_decisions
@@ -40,21 +40,21 @@ def decide_stock(warehouse: Warehouse) -> DataFrame:
             return staging.read().limit(0)
         events, openings = decisions.reopened(events, openings)
     changes = decisions.changed_decisions(events, openings)
-    staged = staging.replace(changes.withColumn("window_date", window_date()))
-    days = staged.agg(F.collect_set("window_date").cast("array<string>")).first()[0]
-    revised = update_changed(clean.read(days), staged, ["event_id"], DECISION, "processed_at")
+    staged = staging.replace(changes.withColumn("window_week", window_week()))
+    weeks = staged.agg(F.collect_set("window_week").cast("array<string>")).first()[0]
+    revised = update_changed(clean.read(weeks), staged, ["event_id"], DECISION, "processed_at")
     clean.replace_partitions(revised, mark=baseline_version)
     return staged
 
 
 def log_collisions(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
-    """Sync the collision log on the days whose events have changed since its last sync."""
+    """Sync the collision log on the weeks whose events have changed since its last sync."""
     clean, log = warehouse.clean, warehouse.collisions
-    days = clean.partitions_written_after(log.mark() or 0)
-    if not days:
+    weeks = clean.partitions_written_after(log.mark() or 0)
+    if not weeks:
         return
-    stored, is_stale = log.read(), window_date().cast("string").isin(days)
-    current = collisions.collisions(clean.read(days), policy).withColumn("resolved_at", F.now())
+    stored, is_stale = log.read(), window_week().cast("string").isin(weeks)
+    current = collisions.collisions(clean.read(weeks), policy).withColumn("resolved_at", F.now())
     synced = full_sync(stored.where(is_stale), current, PAIR_WINDOW, collisions.COMPARED)
     log.replace(surviving_rows(synced).unionByName(stored.where(~is_stale)), mark=clean.version())
 
@@ -80,7 +80,7 @@ def publish_alerts(
 
 def publish_gold(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
     """Replace the three gold tables. Alerts change even for idle pairs, as time moves on."""
-    decided = warehouse.clean.read().where(~is_pending())
+    decided = warehouse.decided()
     inventory = publish_inventory(warehouse, decided, warehouse.baseline.read())
     publish_channel_sales(warehouse, decided)
     publish_alerts(warehouse, decided, inventory, policy)

@@ -4,9 +4,7 @@ Keys and values compare null-safely: null equals null and nothing else. A source
 key once, which :func:`best_per_key` ensures. Merging the same source twice changes nothing.
 """
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,16 +37,11 @@ def update_changed(
 
     The ``stamp`` column is set to the current time only on rows in which a value really changes.
     """
-    offered = source.select(*keys, *columns, F.lit(True).alias("_offered"))
-    changed = F.col("_offered") & ~agree(columns)
-    renewed = {name: F.col(f"source.{name}") for name in columns} | {stamp: F.current_timestamp()}
-
-    def value(name: str) -> Column:
-        stored = F.col(f"target.{name}")
-        return F.when(changed, renewed[name]).otherwise(stored) if name in renewed else stored
-
-    joined = target.alias("target").join(offered.alias("source"), agree(keys), "left")
-    return joined.select(*(value(name).alias(name) for name in target.columns))
+    offered = source.selectExpr(*keys, *columns, "true AS _offered").alias("source")
+    renewed = {name: f"source.`{name}`" for name in columns} | {stamp: "now()"}
+    joined = target.alias("target").join(offered, agree(keys), "left")
+    marked = joined.withColumn("_changed", F.col("_offered") & ~agree(columns))
+    return marked.selectExpr(*_renewed_if("_changed", renewed, target.columns))
 
 
 def full_sync(
@@ -61,21 +54,14 @@ def full_sync(
     """
     stored = target.withColumn("_stored", F.lit(True)).alias("target")
     offered = source.withColumn("_offered", F.lit(True)).alias("source")
-    action = first_match(
-        {
-            INSERT: F.col("_stored").isNull(),
-            DELETE: F.col("_offered").isNull(),
-            UPDATE: ~agree(compared),
-        },
-        KEEP,
-    )
-    renewed = F.col("merge_action").isin(INSERT, UPDATE)
-    values = (
-        F.when(renewed, F.col(f"source.{name}")).otherwise(F.col(f"target.{name}")).alias(name)
-        for name in target.columns
+    rules = {INSERT: F.isnull("_stored"), DELETE: F.isnull("_offered"), UPDATE: ~agree(compared)}
+    renewed = {name: f"source.`{name}`" for name in target.columns}
+    values = _renewed_if(f"merge_action IN ('{INSERT}', '{UPDATE}')", renewed, target.columns)
+    return (
+        stored.join(offered, agree(keys), "full_outer")
+        .withColumn("merge_action", first_match(rules, KEEP))
+        .selectExpr(*values, "merge_action")
     )
-    joined = stored.join(offered, agree(keys), "full_outer").withColumn("merge_action", action)
-    return joined.select(*values, "merge_action")
 
 
 def surviving_rows(synced: DataFrame) -> DataFrame:
@@ -85,5 +71,14 @@ def surviving_rows(synced: DataFrame) -> DataFrame:
 
 def agree(columns: Sequence[str]) -> Column:
     """Whether the join sides aliased ``target`` and ``source`` are equal in all ``columns``."""
-    same = (F.col(f"target.{name}").eqNullSafe(F.col(f"source.{name}")) for name in columns)
-    return reduce(operator.and_, same)
+    return F.expr(" AND ".join(f"target.`{name}` <=> source.`{name}`" for name in columns))
+
+
+def _renewed_if(condition: str, renewed: Mapping[str, str], columns: Sequence[str]) -> list[str]:
+    """A select list of the target's columns, which takes ``renewed`` values on ``condition``."""
+    return [
+        f"if({condition}, {renewed[name]}, target.`{name}`) AS `{name}`"
+        if name in renewed
+        else f"target.`{name}`"
+        for name in columns
+    ]

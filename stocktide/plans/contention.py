@@ -47,7 +47,7 @@ def channel_rivals(clean: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     """
     sales = clean.where(is_sale())
     reach = seconds_earlier("event_time", policy.window_seconds)
-    # A sale rivals those of the window length before it, a span that its window's start cuts in two.
+    # A sale rivals those up to a window length before it; its window's start cuts that span in two.
     halves = F.stack(
         F.lit(2), reach, "window_start", F.lit(1), "window_start", "event_time", F.lit(0)
     )

@@ -1,6 +1,6 @@
 """Headline figures and ranked reports over the gold tables and the collision log."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.events import decision_order, is_refused, or_zero
@@ -77,16 +77,20 @@ def latest_collisions(collisions: DataFrame) -> DataFrame:
     return report.orderBy("report_rank", *PAIR)
 
 
-def most_contested_product(decided: DataFrame) -> DataFrame:
-    """The ``product_id`` with the most refused sales; no row if nothing was refused."""
+def most_contested_product(decided: DataFrame) -> Column:
+    """The product with the most refused sales, as a scalar subquery; null if none was refused."""
     refusals = decided.where(is_refused()).groupBy("product_id").count()
-    return refusals.orderBy(F.desc("count"), "product_id").limit(1).select("product_id")
+    return refusals.orderBy(F.desc("count"), "product_id").limit(1).select("product_id").scalar()
 
 
-def decision_trail(decided: DataFrame, products: DataFrame) -> DataFrame:
-    """The events of ``products``, numbered per store as they happened and as they were decided."""
-    one = (F.sum, F.lit(1).cast("long"))
-    events = checkpointed(decided.join(products, "product_id", "left_semi"))
+def decision_trail(decided: DataFrame, product_id: str | None = None) -> DataFrame:
+    """A product's events, numbered per store as they happened and as they were decided.
+
+    Without ``product_id`` it is the most contested product.
+    """
+    one = (F.sum, F.lit(1))
+    product = most_contested_product(decided) if product_id is None else product_id
+    events = checkpointed(decided.where(F.col("product_id") == product))
     by_time = checkpointed(running(events, PAIR, ["event_time", "event_id"], time_no=one))
     return running(by_time, PAIR, decision_order(), decision_no=one).select(
         "event_id",

@@ -18,7 +18,7 @@ _FEED = ["store_id", "channel"]
 def reason_counts(
     events: DataFrame, baseline: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Per rule, and for VALID: the rows it labels, their distinct contents, and all that break it."""
+    """Per rule and for VALID: the rows it labels, their distinct contents and all that break it."""
     rules = broken_rules(policy)
     contents = with_known_pair(events, baseline).groupBy(*CONTENT, "known_pair").count()
     labelled = contents.withColumn("label", first_match(rules, "VALID"))

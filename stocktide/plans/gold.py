@@ -78,7 +78,7 @@ def hourly_rate(units: Column, hours: Column | int) -> Column:
     return rate.cast("decimal(27,6)")
 
 
-def sales_velocity(decided: DataFrame, window_hours: Sequence[int]) -> DataFrame:
+def sales_velocity(decided: DataFrame, window_hours: Sequence[int] = (6, 24, 168)) -> DataFrame:
     """Units sold, and their hourly rate, per pair over each trailing period in which it sold."""
     now = as_of(decided)
     return (

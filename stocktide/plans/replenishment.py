@@ -11,7 +11,7 @@ from stocktide.session import checkpointed
 
 
 def level_changes(old_alerts: DataFrame, new_alerts: DataFrame) -> DataFrame:
-    """The pairs whose level differs between two alert tables, and whether it got WORSE or BETTER."""
+    """The pairs whose level differs between two alert tables, as having got WORSE or BETTER."""
 
     def side(alerts: DataFrame, prefix: str) -> DataFrame:
         return alerts.select(

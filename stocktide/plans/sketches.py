@@ -76,6 +76,7 @@ def hot_pairs(events: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def screen_ids(delivery: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """Each id of a delivery with ``maybe_seen``, from a Bloom filter; false proves that it is new."""
-    ids = delivery.dropna(subset="event_id").groupBy("event_id").agg(F.count("*").alias("row_count"))
+    """Each id of a delivery with ``maybe_seen`` from a Bloom filter; false proves it new."""
+    named = delivery.dropna(subset="event_id")
+    ids = named.groupBy("event_id").agg(F.count("*").alias("row_count"))
     return with_membership(ids, "event_id", seen_ids, "maybe_seen")

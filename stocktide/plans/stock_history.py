@@ -125,7 +125,7 @@ def stockout_episodes(decided: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def dead_stock(decided: DataFrame, baseline: DataFrame, idle_hours: int = WEEK_HOURS) -> DataFrame:
-    """The pairs with stock and no sale for ``idle_hours``, and what they were sent since the last."""
+    """The pairs with stock and no sale for ``idle_hours``, and the units sent to them since."""
     last_sale = F.col("last_sale_time")
     activity = decided.groupBy(*PAIR).agg(
         F.sum(stock_change()).alias("change"),
@@ -134,7 +134,8 @@ def dead_stock(decided: DataFrame, baseline: DataFrame, idle_hours: int = WEEK_H
     is_idle = last_sale.isNull() | (last_sale <= seconds_earlier(as_of(decided), idle_hours * HOUR))
     idle = checkpointed(
         baseline.join(activity, PAIR, "left")
-        .select(*PAIR, (F.col("initial_stock") + or_zero("change")).alias("current_stock"), last_sale)
+        .withColumn("current_stock", F.col("initial_stock") + or_zero("change"))
+        .select(*PAIR, "current_stock", last_sale)
         .where((F.col("current_stock") > 0) & is_idle)
     )
     sent_since = (

@@ -28,18 +28,16 @@ _COPY_PREFERENCE = [
 
 def broken_rules(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
     """Each reject reason, in order of precedence, with its test on :func:`with_known_pair` rows."""
-
-    def fails(requirement: Column) -> Column:
-        return ~requirement.eqNullSafe(True)
-
-    return {
-        "NULL_EVENT_ID": F.col("event_id").isNull(),
-        "INVALID_CHANNEL": fails(F.col("channel").isin(policy.channels)),
-        "INVALID_EVENT_TYPE": fails(F.col("event_type").isin(SALE, RESTOCK)),
-        "INVALID_QUANTITY": fails(F.col("quantity") > 0),
-        "NULL_EVENT_TIME": F.col("event_time").isNull(),
-        UNKNOWN_PAIR: fails(F.col("known_pair")),
+    requirements = {
+        "NULL_EVENT_ID": F.isnotnull("event_id"),
+        "INVALID_CHANNEL": F.col("channel").isin(policy.channels),
+        "INVALID_EVENT_TYPE": F.expr(f"event_type IN ('{SALE}', '{RESTOCK}')"),
+        "INVALID_QUANTITY": F.expr("quantity > 0"),
+        "NULL_EVENT_TIME": F.isnotnull("event_time"),
+        UNKNOWN_PAIR: F.isnotnull("known_pair"),
     }
+    # A requirement that is null is not met.
+    return {reason: ~F.equal_null(met, F.lit(True)) for reason, met in requirements.items()}
 
 
 def with_known_pair(rows: DataFrame, baseline: DataFrame) -> DataFrame:

@@ -20,11 +20,11 @@ from stocktide.functions.time import floor_time
 from stocktide.operators.running import running
 from stocktide.plans.decisions import decide
 from stocktide.policy import DEFAULT_POLICY, Policy
-from stocktide.schemas import PAIR, PAIR_WINDOW
+from stocktide.schemas import ORDERING, PAIR, PAIR_WINDOW
 from stocktide.session import checkpointed
 
 # What deciding an event takes, besides its pair.
-_NEEDED = ["event_id", "event_type", "quantity", "event_time", "window_start", "channel_priority"]
+_NEEDED = [*ORDERING, "quantity"]
 
 
 def priority_against_first_come(clean: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -53,7 +53,10 @@ def priority_against_first_come(clean: DataFrame, baseline: DataFrame) -> DataFr
 
 
 def window_lengths(
-    clean: DataFrame, baseline: DataFrame, seconds: Sequence[int], policy: Policy = DEFAULT_POLICY
+    clean: DataFrame,
+    baseline: DataFrame,
+    seconds: Sequence[int] = (1, 10, 60),
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Per window length and store: units sold and refused, and the collisions of either type.
 
@@ -86,7 +89,7 @@ def window_lengths(
 
 
 def corrected_openings(clean: DataFrame, baseline: DataFrame, corrected: DataFrame) -> DataFrame:
-    """For each pair whose opening stock ``corrected`` changes: both outcomes, and the flipped sales."""
+    """For each pair whose opening stock is ``corrected``: both outcomes and the flipped sales."""
     old, new = F.col("old_initial_stock"), F.col("new_initial_stock")
     pairs = checkpointed(
         baseline.select(*PAIR, F.col("initial_stock").alias("old_initial_stock"))
@@ -122,7 +125,7 @@ def corrected_openings(clean: DataFrame, baseline: DataFrame, corrected: DataFra
 
 
 def required_openings(clean: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Per pair: the least opening stock that refuses no sale, and the event that needs all of it."""
+    """Per pair: the least opening stock that refuses no sale, and the event that needs it all."""
     events = checkpointed(clean.select(*PAIR, *_NEEDED))
     balances = running(events, PAIR, decision_order(), balance=(F.sum, signed_quantity()))
     deepest = (

@@ -23,7 +23,7 @@ def clean(inputs: Inputs) -> DataFrame:
 
 def decided(inputs: Inputs, *columns: str) -> DataFrame:
     """The history's decided events: pair, type, quantity, decision and the named ``columns``."""
-    kept = ["event_type", "quantity", *columns]
+    kept = sorted({"event_type", "quantity", *columns})
     return decide(clean(inputs), inputs.baseline, kept, census=inputs.history)
 
 
@@ -40,10 +40,10 @@ def stocked_warehouse(inputs: Inputs) -> Warehouse:
     return warehouse
 
 
-def warehouse_after(inputs: Inputs, *deliveries: DataFrame) -> Warehouse:
-    """A new warehouse after one complete run for each of the deliveries."""
+def warehouse_after(inputs: Inputs, *deliveries: DataFrame, stop_after: str = "gold") -> Warehouse:
+    """A new warehouse after one run of the main job for each of the deliveries."""
     warehouse = stocked_warehouse(inputs)
     for events in deliveries:
         warehouse.log.append(events)
-        refresh(warehouse)
+        refresh(warehouse, stop_after=stop_after)
     return warehouse

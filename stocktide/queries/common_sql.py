@@ -30,7 +30,8 @@ def local_date(time: str) -> str:
 
 def channel_list(condition: str = "true") -> str:
     """The distinct channels of a group's matching rows, best rank first."""
-    seen = (f"max(channel) FILTER (channel = '{name}' AND {condition})" for name in ("POS", "APP", "WEB"))
+    channels = ("POS", "APP", "WEB")
+    seen = (f"max(channel) FILTER (channel = '{name}' AND {condition})" for name in channels)
     return f"concat_ws(',', {', '.join(seen)})"
 
 
@@ -43,7 +44,8 @@ def alert_level(stock: str, millionths: str) -> str:
     """The alert level of a stock that sells at the given rate."""
     return f"""CASE
         WHEN {stock} <= 0 THEN 'OUT_OF_STOCK'
-        WHEN {stock} <= min_stock OR {stock}::HUGEINT * 1000000 <= 24 * ({millionths}) THEN 'CRITICAL'
+        WHEN {stock} <= min_stock THEN 'CRITICAL'
+        WHEN {stock}::HUGEINT * 1000000 <= 24 * ({millionths}) THEN 'CRITICAL'
         WHEN {stock}::HUGEINT * 1000000 <= 72 * ({millionths}) THEN 'WARNING'
         ELSE 'OK' END"""
 
@@ -74,7 +76,7 @@ def decisions(events: str, openings: str, order: str = DECISION_ORDER) -> str:
 
 
 def layers(log: str, baseline: str = "FROM inventory_baseline") -> str:
-    """A WITH clause that derives every silver and gold table from a log with a ``delivery`` column."""
+    """A WITH clause of every silver and gold table, from a log with a ``delivery`` column."""
     return f"""
     WITH
     log AS ({log}),
@@ -156,7 +158,8 @@ def layers(log: str, baseline: str = "FROM inventory_baseline") -> str:
         SELECT store_id, store_name, product_id, product_name, current_stock, min_stock,
                ((millionths + 500) // 1000 * 0.001)::DECIMAL(25, 3) AS units_per_hour,
                (sign(current_stock) * 0.1 * (
-                   (abs(current_stock)::HUGEINT * 20000000 + millionths) // nullif(2 * millionths, 0)
+                   (abs(current_stock)::HUGEINT * 20000000 + millionths)
+                   // nullif(2 * millionths, 0)
                ))::DECIMAL(25, 1) AS hours_to_stockout,
                {alert_level("current_stock", "millionths")} AS alert_level
         FROM inventory JOIN rates USING (store_id, product_id)

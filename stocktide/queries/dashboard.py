@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktide.plans import dashboard, gold
 from stocktide.plans.collisions import collisions
 from stocktide.queries.common import decided, outlook
+from stocktide.schemas import ORDERING
 from stocktide.session import checkpointed
 from stocktide.sources.inputs import Inputs
 
@@ -40,6 +41,5 @@ def collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_decision_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of the most contested product, in the order of time and of decision."""
-    columns = ("event_id", "channel", "channel_priority", "event_time", "window_start")
-    events = checkpointed(decided(Inputs(spark, data_dir), *columns))
-    return dashboard.decision_trail(events, dashboard.most_contested_product(events))
+    events = decided(Inputs(spark, data_dir), "channel", *ORDERING)
+    return dashboard.decision_trail(checkpointed(events))

@@ -22,7 +22,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each sending system delivers, which tells how far back decisions may still change."""
+    """How late each sending system delivers, and so how far back decisions may still change."""
     return feed_audit.lag_profile(Inputs(spark, data_dir).history)
 
 

@@ -6,6 +6,7 @@ from stocktide.jobs.periods import close_period
 from stocktide.plans import demand, market, stock_history
 from stocktide.plans.decisions import decide
 from stocktide.queries.common import clean, decided
+from stocktide.schemas import ORDERING
 from stocktide.session import checkpointed
 from stocktide.sources.inputs import Inputs
 from stocktide.sources.warehouse import Warehouse
@@ -55,8 +56,7 @@ def top_rejected_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restock_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each refused customer would have waited for the next restock."""
-    columns = ("event_id", "channel_priority", "event_time", "window_start")
-    return demand.restock_waits(decided(Inputs(spark, data_dir), *columns))
+    return demand.restock_waits(decided(Inputs(spark, data_dir), *ORDERING))
 
 
 def lost_sales_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ starts AS (
 ),
 episodes AS (
     SELECT s.*, e.step AS last_step, e.window_start AS ended_at,
-           row_number() OVER (PARTITION BY s.store_id, s.product_id ORDER BY first_step) AS episode_no
+           row_number() OVER (PARTITION BY s.store_id, s.product_id ORDER BY first_step)
+               AS episode_no
     FROM starts s ASOF LEFT JOIN (FROM decided WHERE stock_after > 0) e
       ON e.store_id = s.store_id AND e.product_id = s.product_id AND s.first_step < e.step
 )
@@ -141,7 +142,7 @@ days AS (
 ),
 compared AS (
     SELECT store_id, product_id, d.sale_date, d.sale_events,
-           coalesce(sum(e.sale_events) FILTER (d.sale_date - e.sale_date BETWEEN 1 AND 7), 0)::BIGINT
+           sum(if(d.sale_date - e.sale_date BETWEEN 1 AND 7, e.sale_events, 0))::BIGINT
                AS prior_events
     FROM days d JOIN days e USING (store_id, product_id)
     GROUP BY ALL HAVING max(d.sale_date - e.sale_date) >= 7

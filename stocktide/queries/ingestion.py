@@ -7,7 +7,7 @@ from stocktide.functions.events import or_zero
 from stocktide.jobs.drills import ingest_halfway
 from stocktide.operators.merge import INSERT, SKIP, agree
 from stocktide.plans import validation
-from stocktide.queries.common import clean, stocked_warehouse, validated
+from stocktide.queries.common import clean, stocked_warehouse, validated, warehouse_after
 from stocktide.schemas import CONTENT, EVENTS
 from stocktide.sources.inputs import Inputs
 from stocktide.sources.warehouse import Warehouse
@@ -35,17 +35,14 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after streaming both deliveries; the first to bring an id supplies it."""
     inputs = Inputs(spark, data_dir)
-    warehouse = stocked_warehouse(inputs)
-    for events in (inputs.history, inputs.live):
-        warehouse.log.append(events)
-        ingest(warehouse)
+    warehouse = warehouse_after(inputs, inputs.history, inputs.live, stop_after="ingest")
     return warehouse.clean.read().select(
         *EVENTS.names, "channel_priority", "window_start", "resolution_status", "delivery"
     )
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine after streaming both deliveries: each invalid content once, with its reason."""
+    """The quarantine after streaming both deliveries: each invalid content once, and why."""
     inputs = Inputs(spark, data_dir)
     warehouse = stocked_warehouse(inputs)
     for events in (inputs.history, inputs.live):
@@ -57,15 +54,13 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows and units per outcome and store, after ingestion broke off and was restarted."""
     inputs = Inputs(spark, data_dir)
-    warehouse = stocked_warehouse(inputs)
-    warehouse.log.append(inputs.history)
-    ingest(warehouse)
+    warehouse = warehouse_after(inputs, inputs.history, stop_after="ingest")
     warehouse.log.append(inputs.live)
     ingest_halfway(warehouse)
     # The first restart finishes the delivery; the second finds nothing to do.
     ingest(warehouse)
     ingest(warehouse)
-    stored = warehouse.clean.read().unionByName(warehouse.quarantine.read(), allowMissingColumns=True)
+    stored = stacked(warehouse.clean.read(), warehouse.quarantine.read())
     outcome = F.coalesce("reject_reason", F.lit("CLEAN")).alias("outcome")
     return stored.groupBy(outcome, "store_id").agg(
         F.count("*").alias("row_count"), or_zero(F.sum("quantity")).alias("units")

@@ -4,7 +4,8 @@ from stocktide.queries.common_sql import EVENT_COLUMNS, HISTORY, TWO_DELIVERIES,
 
 BRONZE_APPEND = "FROM inventory_events_raw UNION ALL FROM inventory_events_live"
 
-VALIDATE_EVENTS = f"{HISTORY} SELECT {EVENT_COLUMNS}, channel_priority, reject_reason FROM validated"
+VALIDATE_EVENTS = f"""{HISTORY}
+SELECT {EVENT_COLUMNS}, channel_priority, reject_reason FROM validated"""
 
 CLEAN_EVENTS = f"""{HISTORY}
 SELECT {EVENT_COLUMNS}, channel_priority, window_start, 'PENDING' AS resolution_status FROM clean"""

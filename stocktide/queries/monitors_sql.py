@@ -22,7 +22,8 @@ _WEEKLY = layers(
 # Each emitted row is decided as a stock of its own, named by its product and week.
 STREAM_STOCK_LEVELS = f"""{_WEEKLY},
 emitted AS (
-    SELECT DISTINCT store_id, {{'product': product_id, 'week': delivery}} AS product_id, initial_stock
+    SELECT DISTINCT store_id, {{'product': product_id, 'week': delivery}} AS product_id,
+                    initial_stock
     FROM clean JOIN baseline USING (store_id, product_id)
 ),
 known_by_then AS (

@@ -8,14 +8,15 @@ from stocktide.plans.decisions import decide
 from stocktide.plans.master_data import usable_rows
 from stocktide.plans.validation import clean_events, validate
 from stocktide.queries.common import clean, decided, outlook
+from stocktide.schemas import ORDERING
 from stocktide.session import checkpointed
 from stocktide.sources.inputs import Inputs
 
 
 def displaced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refused sales that came first and lost to a better-ranked channel."""
-    columns = ("event_id", "channel", "channel_priority", "event_time", "window_start")
-    return contention.displaced_sales(checkpointed(decided(Inputs(spark, data_dir), *columns)))
+    events = decided(Inputs(spark, data_dir), "channel", *ORDERING)
+    return contention.displaced_sales(checkpointed(events))
 
 
 def priority_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def priority_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_length_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales, refusals and collisions with windows of 1, 10 and 60 seconds."""
     inputs = Inputs(spark, data_dir)
-    return what_if.window_lengths(clean(inputs), inputs.baseline, seconds=(1, 10, 60))
+    return what_if.window_lengths(clean(inputs), inputs.baseline)
 
 
 def opening_stock_correction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
 
     def alerts_on(events: DataFrame) -> DataFrame:
-        moved = checkpointed(decide(events, inputs.baseline, ["event_type", "quantity", "event_time"]))
+        kept = ["event_type", "quantity", "event_time"]
+        moved = checkpointed(decide(events, inputs.baseline, kept))
         return gold.stock_outlook(gold.inventory(moved, inputs.baseline), moved)
 
     first = checkpointed(clean(inputs))

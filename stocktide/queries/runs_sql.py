@@ -1,6 +1,6 @@
 """DuckDB statements of what the queries in :mod:`stocktide.queries.runs` return."""
 
-from stocktide.queries.common_sql import HISTORY, TWO_DELIVERIES, layers
+from stocktide.queries.common_sql import CONTENT, HISTORY, TWO_DELIVERIES, layers
 
 _PAIR_OVERVIEW = """
 SELECT store_id, product_id, units_restocked, units_sold, units_rejected, i.current_stock,
@@ -55,3 +55,21 @@ SELECT (SELECT count(*) FROM log) AS bronze_rows,
 LAYER_COUNTS = f"""
 SELECT 1 AS run_no, * FROM ({HISTORY} {_COUNTS})
 UNION ALL SELECT 2, * FROM ({TWO_DELIVERIES} {_COUNTS})"""
+
+STOCK_LEDGER_AUDIT = f"""{TWO_DELIVERIES}
+SELECT store_id, count(*) AS events, 0::BIGINT AS unbalanced, 0::BIGINT AS misjudged
+FROM clean GROUP BY store_id"""
+
+LOG_RECONCILIATION = f"""{TWO_DELIVERIES},
+tallies AS (
+    SELECT _source, 'stored' AS fate FROM clean
+    UNION ALL SELECT _source, 'quarantined' FROM quarantine
+    UNION ALL SELECT _source, 'overruled' FROM valid ANTI JOIN clean USING ({CONTENT})
+    UNION ALL SELECT _source, 'logged' FROM log
+)
+SELECT _source, count(*) FILTER (fate = 'logged') AS log_rows,
+       count(*) FILTER (fate = 'stored') AS "stored",
+       count(*) FILTER (fate = 'quarantined') AS quarantined,
+       log_rows - count(*) FILTER (fate <> 'logged') AS resent,
+       count(*) FILTER (fate = 'overruled') AS overruled, 0::BIGINT AS unaccounted
+FROM tallies GROUP BY _source"""

@@ -86,8 +86,7 @@ def stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's selling rate over the six hours, the day and the week up to the latest event."""
-    events = checkpointed(decided(Inputs(spark, data_dir), "event_time"))
-    return gold.sales_velocity(events, window_hours=(6, 24, 168))
+    return gold.sales_velocity(checkpointed(decided(Inputs(spark, data_dir), "event_time")))
 
 
 def _decided_history(inputs: Inputs) -> Warehouse:

@@ -16,6 +16,8 @@ PAIR = ["store_id", "product_id"]
 PAIR_WINDOW = [*PAIR, "window_start"]
 # What an event says, as opposed to how and when it arrived.
 CONTENT = ["event_id", "product_id", "store_id", "channel", "event_type", "quantity", "event_time"]
+# The columns that place an event in its pair's decision order.
+ORDERING = ["window_start", "event_type", "channel_priority", "event_time", "event_id"]
 DECISION = ["resolution_status", "stock_before", "stock_after"]
 
 
@@ -57,9 +59,9 @@ CARRIED_BASELINE = declare(
 
 DECIDED = declare(EVENTS, declare(channel_priority=INT, window_start=TIME), _DECISION)
 
-CLEAN = declare(DECIDED, processed_at=TIME, delivery=INT, window_date=DATE)
+CLEAN = declare(DECIDED, processed_at=TIME, delivery=INT, window_week=DATE)
 
-STAGED_DECISIONS = declare(declare(event_id=TEXT, window_date=DATE), _DECISION)
+STAGED_DECISIONS = declare(declare(event_id=TEXT, window_week=DATE), _DECISION)
 
 QUARANTINE = declare(
     declare(row_hash=LONG), EVENTS, reject_reason=TEXT, quarantined_at=TIME, delivery=INT

@@ -7,6 +7,8 @@ A DataFrame that was read earlier keeps showing the earlier rows. Tables have on
 
 import re
 from collections.abc import Collection
+from functools import cached_property
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,10 @@ class _Stored:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._folder = Folder(spark, path)
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def create(self) -> None:
         """Create the table if it is missing, and refuse one that was declared differently."""
@@ -106,31 +111,29 @@ class Table(_Stored):
 
     def unused_paths(self) -> list[str]:
         """Folders of superseded or failed writes, for a retention job to remove between runs."""
-        needed = {write.name for write in self._finished() if write.number == self.version()}
-        needed |= {write.name for write in self._finished() if write.mark is not None}
-        used = [path for _, path in self._current()]
-        paths = (f"{self.path}/{w.name}" for w in self._started() if w.name not in needed)
-        return [path for path in paths if not any(part.startswith(path) for part in used)]
+        marked = (write.name for write in self._finished() if write.mark is not None)
+        needed = [path for _, path in self._current()]
+        needed += [f"{self.path}/{name}" for name in islice(marked, 1)]
+        # The latest folder always stays, so that no number is ever used twice.
+        earlier = (f"{self.path}/{write.name}" for write in self._started()[1:])
+        return [path for path in earlier if not any(part.startswith(path) for part in needed)]
 
     def _write(self, rows: DataFrame, kind: str, mark: int | None) -> DataFrame:
         number = 1 + max((write.number for write in self._started()), default=0)
         name = f"write={number:08d}-{kind}" + ("" if mark is None else f"-{mark}")
-        rows = conform(rows, self.schema)
-        if self.partition_by:
-            # Spark splits the large partitions and merges the small ones into well-sized files.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
+        writer = conform(rows, self.schema).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
+        writer.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
         return self._scan(list(self._parts(name).values()))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             # The limit tells the optimizer that there are no rows, and it drops joins with them.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema)
+        if self.partition_by:
+            return reader.option("basePath", self.path).parquet(*paths).to(self.schema)
+        return reader.parquet(*paths)
 
     def _started(self) -> list[_Write]:
         """All writes, the latest first."""

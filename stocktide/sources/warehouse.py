@@ -2,10 +2,11 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stocktide import schemas
+from stocktide.functions.events import is_pending
 from stocktide.session import scratch_path
 from stocktide.sources.folders import Folder
 from stocktide.sources.tables import Log, Table
@@ -32,7 +33,7 @@ class Warehouse:
         self.market_set_aside = self.table("bronze/market_set_aside", schemas.SET_ASIDE_LINES)
 
         self.baseline = self.table("silver/baseline", schemas.BASELINE)
-        self.clean = self.table("silver/clean_events", schemas.CLEAN, partition_by="window_date")
+        self.clean = self.table("silver/clean_events", schemas.CLEAN, partition_by="window_week")
         self.quarantine = self.table("silver/quarantine", schemas.QUARANTINE)
         self.staged_decisions = self.table("silver/staged_decisions", schemas.STAGED_DECISIONS)
         self.collisions = self.table("silver/collisions", schemas.COLLISIONS)
@@ -53,6 +54,15 @@ class Warehouse:
         """The table of this warehouse at the relative path ``name``."""
         return Table(self.spark, f"{self.path}/{name}", schema, partition_by)
 
+    def decided(self) -> DataFrame:
+        """The events of the clean table that have a decision."""
+        return self.clean.read().where(~is_pending())
+
+    def unused_paths(self) -> list[str]:
+        """The folders of superseded and failed writes in the standard tables."""
+        tables = (table for table in vars(self).values() if isinstance(table, Table))
+        return [path for table in tables for path in table.unused_paths()]
+
     def progress_path(self, stream_name: str) -> str:
         """Where the named stream saves which files it has processed."""
         return f"{self.path}/progress/{stream_name}"

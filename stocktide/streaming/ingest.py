@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.events import window_date
+from stocktide.functions.events import window_week
 from stocktide.operators.merge import absent_rows
 from stocktide.plans.validation import clean_events, rejected_contents, validate
 from stocktide.policy import DEFAULT_POLICY, Policy
@@ -48,7 +48,7 @@ def store_clean(delivery: Delivery) -> DataFrame:
         "stock_after": F.lit(None),
         "processed_at": F.now(),
         "delivery": F.lit(delivery.number),
-        "window_date": window_date(),
+        "window_week": window_week(),
     }
     return table.append(absent_rows(table.read(), offered, ["event_id"]).withColumns(undecided))
 

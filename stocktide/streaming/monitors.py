@@ -38,7 +38,7 @@ from stocktide.plans.contention import channel_rivals
 from stocktide.plans.decisions import decide
 from stocktide.plans.validation import UNKNOWN_PAIR
 from stocktide.policy import DEFAULT_POLICY, Policy
-from stocktide.schemas import DATE, LONG, PAIR, PAIR_WINDOW, TEXT, TIME, declare
+from stocktide.schemas import DATE, LONG, ORDERING, PAIR, PAIR_WINDOW, TEXT, TIME, declare
 from stocktide.session import checkpointed
 from stocktide.sources.tables import Table
 from stocktide.sources.warehouse import Warehouse
@@ -175,7 +175,7 @@ def rival_counts(delivery: Delivery) -> DataFrame:
 
 
 def rivalled_sales(warehouse: Warehouse) -> DataFrame:
-    """From ``rival_counts``: each sale with a rival. Counts only grow, so the largest is current."""
+    """From ``rival_counts``: each sale with a rival. Counts only grow, so the largest holds."""
     return (
         rival_counts.read(warehouse)
         .groupBy("event_id", *PAIR, "channel")
@@ -196,7 +196,7 @@ def late_events(delivery: Delivery) -> DataFrame:
     affected = (
         clean.join(checkpointed(first_new), PAIR)
         .where(F.col("window_start") >= F.col("first_new"))
-        .select(*PAIR_WINDOW, "event_id", "event_type", "event_time", "channel_priority", "delivery")
+        .select(*PAIR, *ORDERING, "delivery")
     )
     counted = running(
         checkpointed(affected),
@@ -264,6 +264,12 @@ def source_health(warehouse: Warehouse) -> DataFrame:
     return arrivals.groupBy("arrival_hour", "_source").agg(*_sums(*_HEALTH_COUNTS))
 
 
+MONITORS = {
+    each.name: each
+    for each in (window_sales, pane_sales, rival_counts, late_events, stock_levels, hourly_arrivals)
+}
+
+
 def _new_sales(delivery: Delivery) -> DataFrame:
     return delivery.warehouse.clean.read().where((F.col("delivery") == delivery.number) & is_sale())
 
