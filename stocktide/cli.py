@@ -29,6 +29,11 @@ def load_baseline(warehouse: Warehouse, options: argparse.Namespace) -> DataFram
     return master_data.load_baseline(warehouse, warehouse.spark.read.parquet(*options.paths))
 
 
+def correct_baseline(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Update the stored pairs that a partial Parquet extract changes."""
+    return master_data.correct_baseline(warehouse, warehouse.spark.read.parquet(*options.paths))
+
+
 def sync_baseline(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Make the baseline mirror a full Parquet extract."""
     synced = master_data.sync_baseline(warehouse, warehouse.spark.read.parquet(*options.paths))
@@ -102,7 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    for command in (append, load_baseline, sync_baseline):
+    for command in (append, load_baseline, correct_baseline, sync_baseline):
         add(command).add_argument("paths", nargs="+")
     files = add(load_files)
     files.add_argument("paths", nargs="+")

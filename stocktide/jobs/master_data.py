@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.operators.merge import KEEP, absent_rows, full_sync, surviving_rows
+from stocktide.operators.merge import KEEP, absent_rows, full_sync, surviving_rows, update_changed
 from stocktide.plans.master_data import COMPARED, usable_rows
 from stocktide.plans.validation import UNKNOWN_PAIR
 from stocktide.policy import DEFAULT_POLICY, Policy
@@ -27,6 +27,16 @@ def load_baseline(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     return warehouse.baseline.append(new.withColumn("updated_at", F.now()))
 
 
+def correct_baseline(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
+    """Take over a partial extract's values for stored pairs, adding and removing none.
+
+    Returns the baseline, in which only the pairs that really changed have a new ``updated_at``.
+    """
+    stored, corrections = warehouse.baseline.read(), usable_rows(extract)
+    corrected = update_changed(stored, corrections, PAIR, COMPARED, stamp="updated_at")
+    return warehouse.baseline.replace(corrected)
+
+
 def sync_baseline(
     warehouse: Warehouse,
     extract: DataFrame,
@@ -47,4 +57,4 @@ def release_quarantined(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -
     They are pending until the next run. The quarantine keeps its rows, as a record of what came.
     """
     waiting = warehouse.quarantine.read().where(F.col("reject_reason") == UNKNOWN_PAIR)
-    return store_clean(Delivery.of(warehouse, RELEASED, waiting, policy))
+    return store_clean(Delivery(warehouse, RELEASED, waiting, policy))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide import schemas
-from stocktide.plans.stock_history import WEEK_HOURS, carried_baseline, closing_time
+from stocktide.plans.decisions import carried_baseline
+from stocktide.plans.stock_history import WEEK_HOURS, closing_time
 from stocktide.schemas import PAIR
 from stocktide.sources.warehouse import Warehouse
 

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.events import is_pending, window_week
-from stocktide.operators.merge import full_sync, surviving_rows, update_changed
+from stocktide.operators.figures import stacked
+from stocktide.operators.merge import full_sync, surviving_rows
 from stocktide.plans import collisions, decisions, gold
 from stocktide.policy import DEFAULT_POLICY, Policy
-from stocktide.schemas import DECISION, PAIR_WINDOW
+from stocktide.schemas import PAIR_WINDOW
 from stocktide.sources.warehouse import Warehouse
 from stocktide.streaming.ingest import SILVER_SINKS, ingest
 from stocktide.streaming.monitors import Monitor
@@ -29,22 +30,24 @@ _log = logging.getLogger(__name__)
 def decide_stock(warehouse: Warehouse) -> DataFrame:
     """Decide the pending events and revise the decisions that they overturn; return the changes.
 
-    The changes are staged and then merged into the clean table, of which only the weeks with a
-    change are rewritten. All events are decided afresh only after the baseline has changed.
+    The new decisions are staged first; then only the weeks of the clean table that hold a change
+    are rewritten. All events are decided afresh only after the baseline has changed.
     """
     clean, staging = warehouse.clean, warehouse.staged_decisions
-    events, openings = clean.read(), warehouse.baseline.read()
+    events, baseline = clean.read(), warehouse.baseline.read()
     baseline_version = warehouse.baseline.version()
-    if clean.mark() == baseline_version:
-        if events.where(is_pending()).isEmpty():
-            return staging.read().limit(0)
-        events, openings = decisions.reopened(events, openings)
-    changes = decisions.changed_decisions(events, openings)
-    staged = staging.replace(changes.withColumn("window_week", window_week()))
-    weeks = staged.agg(F.collect_set("window_week").cast("array<string>")).first()[0]
-    revised = update_changed(clean.read(weeks), staged, ["event_id"], DECISION, "processed_at")
+    if clean.mark() != baseline_version:
+        reopened = decisions.reopen_all(events, baseline)
+    elif events.where(is_pending()).isEmpty():
+        return staging.read().limit(0)
+    else:
+        reopened = decisions.reopen_after_pending(events, baseline)
+    staged = staging.replace(decisions.revise(reopened))
+    changes = staged.where("changed")
+    weeks = changes.agg(F.collect_set("window_week").cast("array<string>")).first()[0]
+    revised = stacked(staged, reopened.standing).where(F.expr("string(window_week)").isin(weeks))
     clean.replace_partitions(revised, mark=baseline_version)
-    return staged
+    return changes
 
 
 def log_collisions(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:

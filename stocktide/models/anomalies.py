@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from stocktide.functions.events import arrival_lag, is_sale
 from stocktide.functions.labels import first_match
 from stocktide.functions.time import HOUR, MICROS, local_date
+from stocktide.operators.lookups import join_lookup
 from stocktide.operators.merge import agree
+from stocktide.plans.validation import validate
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.session import checkpointed
 
@@ -30,13 +32,13 @@ _SHAPE = 25
 
 
 def score_feeds(
-    validated: DataFrame, baseline: DataFrame, policy: Policy = DEFAULT_POLICY
+    events: DataFrame, baseline: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """One row per feed and day from the feed's first on, also for days on which it sent nothing.
 
     Rows that name no store of the baseline are scored together, under a null ``store_id``.
     """
-    counts = checkpointed(_daily_counts(validated, baseline, policy))
+    counts = checkpointed(_daily_counts(events, baseline, policy))
     rows = F.col("row_count")
     rates = counts.groupBy("_source").agg(
         *((F.sum(f"{fault}_rows") / F.sum(rows)).alias(f"{fault}_rate") for fault in _FAULTS)
@@ -63,13 +65,13 @@ def score_feeds(
     )
 
 
-def _daily_counts(validated: DataFrame, baseline: DataFrame, policy: Policy) -> DataFrame:
-    stores = checkpointed(baseline.select(F.col("store_id").alias("known_store")).distinct())
-    usual_limit = validated.where(is_sale()).agg(F.percentile_approx("quantity", 0.99)).scalar()
+def _daily_counts(events: DataFrame, baseline: DataFrame, policy: Policy) -> DataFrame:
+    stores = checkpointed(baseline.selectExpr("store_id", "store_id AS known_store").distinct())
+    usual_limit = events.where(is_sale()).agg(F.percentile_approx("quantity", 0.99)).scalar()
     outsized = is_sale() & (F.col("quantity") / _OUTSIZED_FACTOR >= usual_limit)
     return (
-        validated.withColumn("outsized", outsized)
-        .join(stores, F.col("store_id") == F.col("known_store"), "left")
+        join_lookup(validate(events, baseline, policy), stores, ["store_id"], "left", census=events)
+        .withColumn("outsized", outsized)
         .groupBy(
             F.col("known_store").alias("store_id"),
             "_source",

@@ -45,7 +45,7 @@ def allocate(
     """Return ``keys`` and ``columns`` of each row with its ``stock_before`` and ``stock_after``.
 
     Args:
-        rows: the movements. Those of groups that ``openings`` lacks are left out.
+        rows: the movements. Those of groups that ``openings`` lacks get a null stock.
         openings: one row per group.
         keys: the columns that name a group; they hold no nulls.
         order: a total order of each group's rows.

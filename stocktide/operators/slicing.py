@@ -17,7 +17,7 @@ SLICE = "_slice"
 
 # The session setting for the number of rows above which a group is sliced, and its default.
 SLICE_ROWS_SETTING = "spark.stocktide.sliceRows"
-DEFAULT_SLICE_ROWS = 500_000
+DEFAULT_SLICE_ROWS = 1_000_000
 
 # Sizes are estimated from a sample in which a group of one slice is expected this many times.
 _HITS_PER_SLICE = 200
@@ -26,6 +26,14 @@ _HITS_PER_SLICE = 200
 _MAX_HOT_GROUPS = 10_000
 
 
+class HotGroups(NamedTuple):
+    """A test for the rows of hot groups, and the slices that all of them and the largest need."""
+
+    matches: Column
+    slices: int
+    largest_slices: int
+
+
 class Split(NamedTuple):
     """Every input row, once, with a ``_slice`` column that ascends with the order in its group."""
 
@@ -33,6 +41,22 @@ class Split(NamedTuple):
     hot: DataFrame | None
 
 
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    """The groups that are larger than one slice, if there are any.
+
+    Sizes are estimated. That only chooses the route that a group takes, and every route is exact.
+    """
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    hits_per_slice = min(slice_rows, _HITS_PER_SLICE)
+    group = F.xxhash64(*keys)
+    hits = rows.sample(hits_per_slice / slice_rows, seed=0).groupBy(group).count()
+    largest = hits.where(f"count > {hits_per_slice}").orderBy(F.desc("count"))
+    slices = {key: math.ceil(n / hits_per_slice) for key, n in largest.take(_MAX_HOT_GROUPS)}
+    if not slices:
+        return None
+    return HotGroups(group.isin(list(slices)), sum(slices.values()), max(slices.values()))
+
+
 def split_hot_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -41,22 +65,18 @@ def split_hot_groups(
 ) -> Split:
     """Separate ordinary groups, which form one slice each, from the sliced hot groups.
 
-    The size estimate only chooses the route that a group takes; both routes are exact. ``rows``
-    is read more than once, so it should be a table or a checkpoint. If it is a costly plan, pass
-    as ``census`` a cheap table whose groups are at least as large: ``rows`` then runs only once.
+    ``rows`` is read more than once, so it should be a table or a checkpoint. If it is a costly
+    plan, pass as ``census`` a cheap table whose groups are at least as large: ``rows`` then runs
+    only once.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    group = F.xxhash64(*keys)
-    sizes = _hot_group_sizes(rows if census is None else census, group, slice_rows)
-    if not sizes:
+    hot = find_hot_groups(rows if census is None else census, keys)
+    if hot is None:
         return Split(rows.withColumn(SLICE, F.lit(0)), None)
     if census is not None:
         rows = checkpointed(rows)
-    is_hot = group.isin(list(sizes))
-    slices = math.ceil(sum(sizes.values()) / slice_rows)
     return Split(
-        rows.where(~is_hot).withColumn(SLICE, F.lit(0)),
-        range_slices(rows.where(is_hot), [*keys, *order], slices),
+        rows.where(~hot.matches).withColumn(SLICE, F.lit(0)),
+        range_slices(rows.where(hot.matches), [*keys, *order], hot.slices),
     )
 
 
@@ -72,10 +92,3 @@ def range_slices(
     order = [*order, F.spark_partition_id()]
     ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
     return checkpointed(ranged.withColumn(SLICE, F.spark_partition_id()))
-
-
-def _hot_group_sizes(rows: DataFrame, group: Column, slice_rows: int) -> dict[int, float]:
-    fraction = min(1.0, _HITS_PER_SLICE / slice_rows)
-    hits = rows.sample(fraction, seed=0).groupBy(group).count()
-    largest = hits.where(F.col("count") > slice_rows * fraction).orderBy(F.desc("count"))
-    return {key: count / fraction for key, count in largest.take(_MAX_HOT_GROUPS)}

@@ -39,24 +39,28 @@ def walk_partition(
 ) -> Iterator[pa.RecordBatch]:
     """Walk a sorted partition in which each group is led by a row holding its opening stock.
 
-    Only one batch is in memory at a time. Groups without such a row give no output.
+    Only one batch is in memory at a time. The stock of a group without such a row is null.
     """
     stock = None
     for batch, runs in _runs(batches, keys):
         moves = batch[MOVE].fill_null(0).to_numpy().tolist()
         before, after = np.zeros((2, batch.num_rows), np.int64)
-        keep = batch[MOVE].is_valid().to_numpy(zero_copy_only=False)
+        unknown = np.zeros(batch.num_rows, bool)
         for start, stop, is_new in runs:
             if is_new:
                 stock = batch[OPENING][start].as_py()
             if stock is None:
-                keep[start:stop] = False
+                unknown[start:stop] = True
                 continue
             after[start:stop] = walk(stock, moves[start:stop])
             before[start], before[start + 1 : stop] = stock, after[start : stop - 1]
             stock = int(after[stop - 1])
-        walked = batch.drop_columns([MOVE, OPENING]).append_column("stock_before", pa.array(before))
-        yield walked.append_column("stock_after", pa.array(after)).filter(keep)
+        yield (
+            batch.drop_columns([MOVE, OPENING])
+            .append_column("stock_before", pa.array(before, mask=unknown))
+            .append_column("stock_after", pa.array(after, mask=unknown))
+            .filter(batch[MOVE].is_valid())
+        )
 
 
 def pack_partition(

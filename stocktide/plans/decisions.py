@@ -1,19 +1,16 @@
 """Decide which sales the stock covers, and revise those decisions when late events arrive."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.events import (
-    decision_order,
-    is_pending,
-    or_zero,
-    signed_quantity,
-    stock_change,
-)
+from stocktide.functions.events import decision_order, is_pending, signed_quantity, stock_change
+from stocktide.functions.labels import first_match
 from stocktide.operators.allocation import allocate
-from stocktide.policy import ACCEPTED, REJECTED
+from stocktide.operators.lookups import fits_broadcast
+from stocktide.policy import ACCEPTED, PENDING, REJECTED
 from stocktide.schemas import DECISION, PAIR
 from stocktide.session import checkpointed
 
@@ -40,7 +37,7 @@ def decide(
 
     Args:
         events: clean events.
-        baseline: one row per pair.
+        baseline: one row per pair. Events of other pairs stay pending.
         columns: the event columns to return besides the keys; all of them by default.
         keys: what has a stock of its own.
         order: the order in which events are served; the decision order by default.
@@ -59,54 +56,67 @@ def decide(
         columns=columns,
         census=census,
     )
-    status = F.when(stock_change() == 0, REJECTED).otherwise(ACCEPTED)
-    return walked.withColumn("resolution_status", status)
+    not_accepted = {PENDING: F.isnull("stock_after"), REJECTED: stock_change() == 0}
+    return walked.withColumn("resolution_status", first_match(not_accepted, ACCEPTED))
 
 
-def reopened(clean: DataFrame, baseline: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events that pending ones can affect, and a baseline from which to decide just those.
+class Reopened(NamedTuple):
+    """Stored events whose decisions stand, those to decide again, and the stock to start from."""
+
+    standing: DataFrame
+    events: DataFrame
+    openings: DataFrame
+
+
+def reopen_all(clean: DataFrame, baseline: DataFrame) -> Reopened:
+    """Reopen every event."""
+    return Reopened(clean.limit(0), clean, baseline)
+
+
+def reopen_after_pending(clean: DataFrame, baseline: DataFrame) -> Reopened:
+    """Reopen the events that pending ones can affect.
 
     A decision depends only on the pair's earlier events. So everything before a pair's first
-    pending window stands, and is summed up into the stock at that moment.
+    pending window stands, and is summed up into the stock at that moment. If too many pairs are
+    affected to broadcast their windows, all pairs reopen at the earliest one: deciding some events
+    needlessly costs less than shuffling the whole table to find them.
     """
     first_pending = checkpointed(
         clean.where(is_pending()).groupBy(*PAIR).agg(F.min("window_start").alias("reopened_at"))
     )
-    touched = clean.join(first_pending, PAIR)
-    stands = F.col("window_start") < F.col("reopened_at")
-    standing = touched.where(stands).groupBy(*PAIR).agg(F.sum(stock_change()).alias("change"))
-    openings = (
-        baseline.join(first_pending, PAIR, "left_semi")
-        .join(standing, PAIR, "left")
-        .select(*PAIR, (F.col("initial_stock") + or_zero("change")).alias("initial_stock"))
+    if fits_broadcast(first_pending):
+        marked = clean.join(F.broadcast(first_pending), PAIR, "left")
+        baseline = baseline.join(F.broadcast(first_pending), PAIR, "left_semi")
+    else:
+        marked = clean.withColumn("reopened_at", first_pending.agg(F.min("reopened_at")).scalar())
+    earlier = F.expr("window_start < reopened_at")
+    return Reopened(
+        standing=marked.where(earlier | F.isnull("reopened_at")).drop("reopened_at"),
+        events=marked.where(~earlier).drop("reopened_at"),
+        openings=carried_baseline(marked.where(earlier), baseline),
     )
-    return checkpointed(touched.where(~stands).drop("reopened_at")), openings
 
 
-def changed_decisions(events: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Decide stored events afresh; return those whose decision differs, with the ``old_*`` one."""
-    old = list(_OLD_DECISION.values())
-    decided = decide(
-        events.withColumnsRenamed(_OLD_DECISION), baseline, ["event_id", "window_start", *old]
+def carried_baseline(earlier: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The baseline whose opening stock is what each pair had left after its ``earlier`` events."""
+    changes = earlier.groupBy(*PAIR).agg(F.sum(stock_change()).alias("change"))
+    return (
+        baseline.join(changes, PAIR, "left")
+        .withColumn("initial_stock", F.expr("initial_stock + zeroifnull(change)"))
+        .drop("change")
     )
-    return decided.where(~F.struct(*DECISION).eqNullSafe(F.struct(*old)))
 
 
-def decision_differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The events whose decision differs between two states of the clean table, old next to new."""
-    old = before.select("event_id", *DECISION).withColumnsRenamed(_OLD_DECISION)
-    differs = ~F.struct(*DECISION).eqNullSafe(F.struct(*_OLD_DECISION.values()))
-    return (
-        after.join(old, "event_id")
-        .where(differs)
-        .select(
-            "event_id",
-            *PAIR,
-            "old_status",
-            F.col("resolution_status").alias("new_status"),
-            "old_stock_before",
-            F.col("stock_before").alias("new_stock_before"),
-            "old_stock_after",
-            F.col("stock_after").alias("new_stock_after"),
-        )
+def revise(reopened: Reopened) -> DataFrame:
+    """The reopened rows with their new decision, their ``old_*`` one, and whether it ``changed``.
+
+    Rows travel whole through the allocation, so the result needs no join back to the table and
+    comes out clustered by pair. ``processed_at`` is renewed only where the decision changed. The
+    events of a pair that has left the baseline stay as they are.
+    """
+    decided = decide(reopened.events.withColumnsRenamed(_OLD_DECISION), reopened.openings)
+    differs = ~F.equal_null(F.struct(*DECISION), F.struct(*_OLD_DECISION.values()))
+    kept = {new: F.expr(f"if(changed, {new}, {old})") for new, old in _OLD_DECISION.items()}
+    return decided.withColumn("changed", differs & ~is_pending()).withColumns(
+        kept | {"processed_at": F.expr("if(changed, now(), processed_at)")}
     )

@@ -7,6 +7,7 @@ from stocktide.functions.channels import channel_mask, channel_names
 from stocktide.functions.events import arrival_lag, or_zero
 from stocktide.functions.labels import first_match, lookup
 from stocktide.functions.time import DAY, HOUR, MICROS, floor_time
+from stocktide.operators.lookups import join_lookup
 from stocktide.plans.validation import broken_rules, with_known_pair
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.schemas import CONTENT, TIME
@@ -91,6 +92,7 @@ def silences(valid: DataFrame, longer_than_seconds: int = 2 * HOUR) -> DataFrame
         is_long = F.unix_micros(end) - F.unix_micros(start) > longer_than_seconds * MICROS
         return F.when(is_long, F.struct(F.col(start).alias("start"), F.col(end).alias("end")))
 
+    valid = checkpointed(valid.select(*_FEED, "event_time", "_ingested_at"))
     happened = valid.select(*_FEED, bucket("event_time"), "event_time")
     arrived = valid.select(*_FEED, bucket("_ingested_at"), "_ingested_at")
     earlier = Window.partitionBy(*_FEED).rowsBetween(Window.unboundedPreceding, -1)
@@ -109,7 +111,7 @@ def silences(valid: DataFrame, longer_than_seconds: int = 2 * HOUR) -> DataFrame
     )
     inside = (F.col("event_time") > F.col("gap_start")) & (F.col("event_time") < F.col("gap_end"))
     return (
-        happened.join(gaps, [*_FEED, "bucket"])
+        join_lookup(happened, gaps, [*_FEED, "bucket"])
         .unionByName(gaps, allowMissingColumns=True)
         .groupBy(*_FEED, "gap_start", "gap_end")
         .agg(F.count_if(inside).alias("held_rows"))

@@ -13,6 +13,7 @@ from stocktide.functions.events import (
     units_where,
 )
 from stocktide.functions.time import HOUR, local_day, seconds_earlier
+from stocktide.operators.lookups import join_lookup
 from stocktide.operators.running import running
 from stocktide.plans.gold import MOVEMENTS, alert_level, as_of, hourly_rate, movement_totals
 from stocktide.policy import DEFAULT_POLICY, Policy
@@ -139,8 +140,7 @@ def dead_stock(decided: DataFrame, baseline: DataFrame, idle_hours: int = WEEK_H
         .where((F.col("current_stock") > 0) & is_idle)
     )
     sent_since = (
-        decided.where(is_restock())
-        .join(idle, PAIR)
+        join_lookup(decided.where(is_restock()), idle, PAIR)
         .where(last_sale.isNull() | (F.col("event_time") > last_sale))
         .groupBy(*PAIR)
         .agg(F.sum("quantity").alias("units_restocked_since"))
@@ -151,13 +151,3 @@ def dead_stock(decided: DataFrame, baseline: DataFrame, idle_hours: int = WEEK_H
 def closing_time(decided: DataFrame, open_hours: int = WEEK_HOURS) -> Column:
     """The moment before which windows can be closed while ``open_hours`` stay open."""
     return seconds_earlier(decided.agg(F.max("window_start")).scalar(), open_hours * HOUR)
-
-
-def carried_baseline(closed: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The baseline whose opening stock is what each pair had left after its ``closed`` events."""
-    changes = closed.groupBy(*PAIR).agg(F.sum(stock_change()).alias("change"))
-    return (
-        baseline.join(changes, PAIR, "left")
-        .withColumn("initial_stock", F.col("initial_stock") + or_zero("change"))
-        .drop("change")
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stocktide.functions.channels import channel_priority
 from stocktide.functions.labels import first_match
 from stocktide.functions.time import floor_time
+from stocktide.operators.lookups import join_lookup
 from stocktide.operators.merge import best_per_key
 from stocktide.policy import DEFAULT_POLICY, PENDING, RESTOCK, SALE, Policy
 from stocktide.schemas import CONTENT, EVENTS, PAIR
@@ -41,12 +42,8 @@ def broken_rules(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
 
 
 def with_known_pair(rows: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Add ``known_pair``: true where the baseline, which has each pair once, lists the row's pair.
-
-    There is no broadcast hint, as the baseline grows with the chain. Spark broadcasts it while its
-    files are small; beyond that it shuffles both sides and splits the partition of a hot pair.
-    """
-    return rows.join(baseline.select(*PAIR, F.lit(True).alias("known_pair")), PAIR, "left")
+    """Add ``known_pair``: true where the baseline, which has each pair once, lists the row's."""
+    return join_lookup(rows, baseline.selectExpr(*PAIR, "true AS known_pair"), PAIR, "left")
 
 
 def validate(events: DataFrame, baseline: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

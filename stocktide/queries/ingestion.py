@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.events import or_zero
 from stocktide.jobs.drills import ingest_halfway
+from stocktide.operators.figures import stacked
 from stocktide.operators.merge import INSERT, SKIP, agree
 from stocktide.plans import validation
 from stocktide.queries.common import clean, stocked_warehouse, validated, warehouse_after
@@ -71,8 +72,8 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each live event was inserted or skipped, and whether a skipped one said otherwise."""
     inputs = Inputs(spark, data_dir)
     warehouse = stocked_warehouse(inputs)
-    store_clean(Delivery.of(warehouse, 1, inputs.history))
-    live = Delivery.of(warehouse, 2, inputs.live)
+    store_clean(Delivery(warehouse, 1, inputs.history))
+    live = Delivery(warehouse, 2, inputs.live)
     store_clean(live)
     offered = validation.clean_events(live.validated).alias("source")
     skipped = F.col("delivery") != live.number

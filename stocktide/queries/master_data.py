@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.jobs.master_data import RELEASED, load_baseline, release_quarantined, sync_baseline
+from stocktide.jobs.master_data import (
+    RELEASED,
+    correct_baseline,
+    load_baseline,
+    release_quarantined,
+    sync_baseline,
+)
 from stocktide.jobs.refresh import decide_stock
 from stocktide.plans import master_data
 from stocktide.queries.common import stocked_warehouse
@@ -25,6 +31,16 @@ def baseline_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def baseline_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline after taking over the extract's values, with ``updated`` on restamped pairs."""
+    inputs = Inputs(spark, data_dir)
+    corrected = correct_baseline(stocked_warehouse(inputs), inputs.baseline_feed)
+    stamps = inputs.baseline.selectExpr(*PAIR, "updated_at AS loaded_at")
+    return corrected.join(stamps, PAIR).selectExpr(
+        *PAIR, *master_data.COMPARED, "updated_at <> loaded_at AS updated"
+    )
+
+
 def baseline_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """What making the baseline mirror the extract does to each pair."""
     inputs = Inputs(spark, data_dir)
@@ -36,7 +52,7 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that leave the quarantine once the extract has added their pair, decided."""
     inputs = Inputs(spark, data_dir)
     warehouse = stocked_warehouse(inputs)
-    history = Delivery.of(warehouse, 1, inputs.history)
+    history = Delivery(warehouse, 1, inputs.history)
     store_clean(history)
     store_quarantine(history)
     load_baseline(warehouse, inputs.baseline_feed)

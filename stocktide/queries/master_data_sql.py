@@ -11,6 +11,17 @@ SELECT store_id, product_id, {_VALUES}, false AS inserted FROM inventory_baselin
 UNION ALL
 SELECT store_id, product_id, {_VALUES}, true {_NEW_PAIRS}"""
 
+BASELINE_CORRECTION = f"""
+WITH corrections AS (
+    SELECT store_id, product_id, {_VALUES}
+    FROM ({USABLE_EXTRACT}) SEMI JOIN inventory_baseline USING (store_id, product_id)
+    EXCEPT SELECT store_id, product_id, {_VALUES} FROM inventory_baseline
+)
+SELECT *, true AS updated FROM corrections
+UNION ALL
+SELECT store_id, product_id, {_VALUES}, false
+FROM inventory_baseline ANTI JOIN corrections USING (store_id, product_id)"""
+
 BASELINE_FULL_SYNC = f"""
 WITH
 offered AS (SELECT *, ({_VALUES}) AS compared FROM ({USABLE_EXTRACT})),

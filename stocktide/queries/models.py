@@ -8,7 +8,7 @@ from stocktide.models.factors import fit_factors
 from stocktide.models.forecast import forecast_week
 from stocktide.models.min_stock import tune_min_stock
 from stocktide.models.risk import stockout_risk
-from stocktide.queries.common import clean, validated
+from stocktide.queries.common import clean
 from stocktide.queries.history import daily_stock_snapshot
 from stocktide.sources.inputs import Inputs
 
@@ -42,4 +42,4 @@ def min_stock_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each store's sending systems were on each day, and in what."""
     inputs = Inputs(spark, data_dir)
-    return score_feeds(validated(inputs), inputs.baseline)
+    return score_feeds(inputs.history, inputs.baseline)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stocktide.jobs import refresh
 from stocktide.operators.merge import full_sync
 from stocktide.plans import collisions, gold
-from stocktide.plans.decisions import decision_differences
 from stocktide.queries.common import decided, stocked_warehouse
 from stocktide.schemas import DECISION, PAIR, PAIR_WINDOW
 from stocktide.session import checkpointed
@@ -17,8 +16,8 @@ from stocktide.streaming.ingest import Delivery, store_clean
 
 def resolve_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table once every event of the history is accepted or refused."""
-    inputs = Inputs(spark, data_dir)
-    return _decided_history(inputs).clean.read().select(
+    warehouse = _decided_history(Inputs(spark, data_dir))
+    return warehouse.clean.read().select(
         "event_id",
         *PAIR,
         "channel",
@@ -35,10 +34,17 @@ def merge_changed_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events that deciding the live delivery updates, with old and new decision."""
     inputs = Inputs(spark, data_dir)
     warehouse = _decided_history(inputs)
-    store_clean(Delivery.of(warehouse, 2, inputs.live))
-    before = warehouse.clean.read()
-    refresh.decide_stock(warehouse)
-    return decision_differences(before, warehouse.clean.read())
+    store_clean(Delivery(warehouse, 2, inputs.live))
+    return refresh.decide_stock(warehouse).selectExpr(
+        "event_id",
+        *PAIR,
+        "old_status",
+        "resolution_status AS new_status",
+        "old_stock_before",
+        "stock_before AS new_stock_before",
+        "old_stock_after",
+        "stock_after AS new_stock_after",
+    )
 
 
 def collision_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +60,7 @@ def merge_collision_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _decided_history(inputs)
     refresh.log_collisions(warehouse)
     before = warehouse.collisions.read()
-    store_clean(Delivery.of(warehouse, 2, inputs.live))
+    store_clean(Delivery(warehouse, 2, inputs.live))
     refresh.decide_stock(warehouse)
     refresh.log_collisions(warehouse)
     return full_sync(before, warehouse.collisions.read(), PAIR_WINDOW, collisions.COMPARED).select(
@@ -91,6 +97,6 @@ def sales_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decided_history(inputs: Inputs) -> Warehouse:
     warehouse = stocked_warehouse(inputs)
-    store_clean(Delivery.of(warehouse, 1, inputs.history))
+    store_clean(Delivery(warehouse, 1, inputs.history))
     refresh.decide_stock(warehouse)
     return warehouse

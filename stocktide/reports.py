@@ -44,9 +44,9 @@ class Stored:
         return self.warehouse.baseline.read()
 
     @cached_property
-    def validated(self) -> DataFrame:
-        """The log's rows with their reject reasons."""
-        return validate(self.log, self.baseline, self.policy)
+    def valid(self) -> DataFrame:
+        """The log's valid rows, copies included."""
+        return valid_rows(validate(self.log, self.baseline, self.policy))
 
     @cached_property
     def decided(self) -> DataFrame:
@@ -85,13 +85,13 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     # The feed.
     "reject_reasons": lambda s: feed_audit.reason_counts(s.log, s.baseline, s.policy),
     "unknown_pairs": lambda s: master_data.unknown_pairs(s.log, s.baseline),
-    "repeated_ids": lambda s: feed_audit.repeated_ids(valid_rows(s.validated), s.policy),
+    "repeated_ids": lambda s: feed_audit.repeated_ids(s.valid, s.policy),
     "lag_profile": lambda s: feed_audit.lag_profile(s.log, s.policy),
-    "lag_quantiles": lambda s: sketches.lag_quantiles(valid_rows(s.validated)),
-    "silences": lambda s: feed_audit.silences(valid_rows(s.validated)),
+    "lag_quantiles": lambda s: sketches.lag_quantiles(s.valid),
+    "silences": lambda s: feed_audit.silences(s.valid),
     "column_profile": lambda s: feed_audit.column_profile(s.log),
     "hot_pairs": lambda s: sketches.hot_pairs(s.log),
-    "feed_anomalies": lambda s: anomalies.score_feeds(s.validated, s.baseline, s.policy),
+    "feed_anomalies": lambda s: anomalies.score_feeds(s.log, s.baseline, s.policy),
     # Stock and demand.
     "velocity": lambda s: gold.sales_velocity(s.decided),
     "reorders": lambda s: replenishment.reorders(s.outlook, s.policy),

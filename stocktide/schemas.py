@@ -48,7 +48,6 @@ EVENTS = declare(
 )
 
 _NAMED_PAIR = declare(store_id=TEXT, store_name=TEXT, product_id=TEXT, product_name=TEXT)
-_DECISION = declare(resolution_status=TEXT, stock_before=LONG, stock_after=LONG)
 
 BASELINE = declare(_NAMED_PAIR, initial_stock=INT, min_stock=INT, updated_at=TIME)
 
@@ -57,11 +56,20 @@ CARRIED_BASELINE = declare(
     _NAMED_PAIR, initial_stock=LONG, min_stock=INT, updated_at=TIME, closed_before=TIME
 )
 
-DECIDED = declare(EVENTS, declare(channel_priority=INT, window_start=TIME), _DECISION)
+DECIDED = declare(
+    EVENTS,
+    channel_priority=INT,
+    window_start=TIME,
+    resolution_status=TEXT,
+    stock_before=LONG,
+    stock_after=LONG,
+)
 
 CLEAN = declare(DECIDED, processed_at=TIME, delivery=INT, window_week=DATE)
 
-STAGED_DECISIONS = declare(declare(event_id=TEXT, window_week=DATE), _DECISION)
+STAGED_DECISIONS = declare(
+    CLEAN, old_status=TEXT, old_stock_before=LONG, old_stock_after=LONG, changed=T.BooleanType()
+)
 
 QUARANTINE = declare(
     declare(row_hash=LONG), EVENTS, reject_reason=TEXT, quarantined_at=TIME, delivery=INT

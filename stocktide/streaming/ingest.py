@@ -7,11 +7,13 @@ is no watermark: an event is never too late.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.events import window_week
+from stocktide.operators.lookups import narrowed_to
 from stocktide.operators.merge import absent_rows
 from stocktide.plans.validation import clean_events, rejected_contents, validate
 from stocktide.policy import DEFAULT_POLICY, Policy
@@ -21,19 +23,17 @@ from stocktide.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Delivery:
-    """Everything that reached the log between two runs, validated. Deliveries count from 1."""
+    """Everything that reached the log between two runs. Deliveries count from 1."""
 
     warehouse: Warehouse
     number: int
-    validated: DataFrame
+    events: DataFrame
     policy: Policy = DEFAULT_POLICY
 
-    @classmethod
-    def of(
-        cls, warehouse: Warehouse, number: int, events: DataFrame, policy: Policy = DEFAULT_POLICY
-    ) -> "Delivery":
-        """Validate raw events against the warehouse's baseline."""
-        return cls(warehouse, number, validate(events, warehouse.baseline.read(), policy), policy)
+    @cached_property
+    def validated(self) -> DataFrame:
+        """The events, checked against the warehouse's baseline."""
+        return validate(self.events, self.warehouse.baseline.read(), self.policy)
 
 
 Sink = Callable[[Delivery], object]
@@ -43,6 +43,9 @@ def store_clean(delivery: Delivery) -> DataFrame:
     """Add the delivery's events whose ids the clean table lacks, undecided; return them."""
     table = delivery.warehouse.clean
     offered = clean_events(delivery.validated, delivery.policy)
+    if table.version():
+        stored = narrowed_to(table.read(), delivery.events.select("event_id"))
+        offered = absent_rows(stored, offered, ["event_id"])
     undecided = {
         "stock_before": F.lit(None),
         "stock_after": F.lit(None),
@@ -50,7 +53,7 @@ def store_clean(delivery: Delivery) -> DataFrame:
         "delivery": F.lit(delivery.number),
         "window_week": window_week(),
     }
-    return table.append(absent_rows(table.read(), offered, ["event_id"]).withColumns(undecided))
+    return table.append(offered.withColumns(undecided))
 
 
 def store_quarantine(delivery: Delivery) -> DataFrame:
@@ -79,7 +82,7 @@ def ingest(
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            delivery = Delivery.of(warehouse, batch_id + 1, batch, policy)
+            delivery = Delivery(warehouse, batch_id + 1, batch, policy)
             for sink in sinks:
                 sink(delivery)
 

@@ -2,8 +2,8 @@
 
 An event of any age counts, so no watermark could ever evict a window from Spark's state store.
 Each monitor therefore appends a summary of every delivery to a table, once, and merges those
-summaries when it is read. Its work per delivery depends on the delivery and not on the history,
-and nothing grows in executor memory.
+summaries when it is read. Nothing grows in executor memory, and a monitor that needs earlier events
+takes them from the clean table, only for the pairs or windows that the delivery touches.
 
 Pass ``monitor.record`` to :func:`stocktide.streaming.ingest.ingest`, after ``store_clean``.
 """
@@ -33,6 +33,7 @@ from stocktide.functions.time import (
     seconds_between,
     seconds_earlier,
 )
+from stocktide.operators.lookups import join_lookup, narrowed_to
 from stocktide.operators.running import running
 from stocktide.plans.contention import channel_rivals
 from stocktide.plans.decisions import decide
@@ -169,8 +170,9 @@ def rival_counts(delivery: Delivery) -> DataFrame:
     if delivery.number > 1:
         length = delivery.policy.window_seconds
         around = F.array(*(seconds_earlier("window_start", by) for by in (length, 0, -length)))
-        nearby = _new_sales(delivery).select(*PAIR, F.explode(around).alias("window_start"))
-        clean = checkpointed(clean.join(checkpointed(nearby.distinct()), PAIR_WINDOW, "left_semi"))
+        windows = _new_sales(delivery).select(*PAIR, F.explode(around).alias("window_start"))
+        nearby = windows.distinct()
+        clean = checkpointed(join_lookup(clean, checkpointed(nearby), PAIR_WINDOW, "left_semi"))
     return channel_rivals(clean, delivery.policy)
 
 
@@ -194,7 +196,7 @@ def late_events(delivery: Delivery) -> DataFrame:
     clean = delivery.warehouse.clean.read()
     first_new = clean.where(is_new).groupBy(*PAIR).agg(F.min("window_start").alias("first_new"))
     affected = (
-        clean.join(checkpointed(first_new), PAIR)
+        join_lookup(clean, checkpointed(first_new), PAIR)
         .where(F.col("window_start") >= F.col("first_new"))
         .select(*PAIR, *ORDERING, "delivery")
     )
@@ -230,7 +232,7 @@ def stock_levels(delivery: Delivery) -> DataFrame:
         .agg(F.max(week).alias("week_start"), F.count("*").alias("new_events"))
         .join(baseline.select(*PAIR, "initial_stock"), PAIR)
     )
-    events = clean.join(touched, PAIR, "left_semi")
+    events = narrowed_to(clean, touched.select(*PAIR))
     totals = (
         decide(events, touched, ["event_type", "quantity"], census=clean)
         .groupBy(*PAIR)

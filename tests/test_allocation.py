@@ -83,7 +83,7 @@ def test_hundreds_of_realistic_slices_settle_in_a_few_passes():
     assert settle(100, slices)[1] <= 6
 
 
-@pytest.mark.parametrize("slice_rows", [25, 500_000])
+@pytest.mark.parametrize("slice_rows", [25, 1_000_000])
 def test_allocation_equals_the_sequential_loop(spark, settings, slice_rows):
     settings("spark.stocktide.sliceRows", slice_rows)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
@@ -109,8 +109,7 @@ def test_allocation_equals_the_sequential_loop(spark, settings, slice_rows):
         opening=F.col("stock"),
         columns=["no"],
     )
-    assert sorted(map(tuple, walked.collect())) == sorted(
-        (name, no, *step)
-        for name, (stock, moves) in groups.items()
-        for no, step in enumerate(one_by_one(stock, moves))
-    )
+    expected = [("without opening", no, None, None) for no in range(70)]
+    for name, (stock, moves) in groups.items():
+        expected += [(name, no, *step) for no, step in enumerate(one_by_one(stock, moves))]
+    assert sorted(map(tuple, walked.collect())) == sorted(expected)

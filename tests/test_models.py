@@ -10,7 +10,6 @@ from stocktide.models.clusters import cluster_stores
 from stocktide.models.forecast import forecast_week
 from stocktide.models.min_stock import MISS_COST, tune_min_stock
 from stocktide.models.risk import stockout_risk
-from stocktide.plans.validation import validate
 from stocktide.queries import models
 from stocktide.queries.common_sql import HISTORY
 from stocktide.queries.history import daily_stock_snapshot
@@ -134,7 +133,7 @@ def test_planted_faults_are_the_only_anomalies(spark):
         for number in range(0 if (store, day) == ("s4", 7) else 60)
     ]
     stocked = baseline(spark, *(pair(9, store_id=f"s{number}") for number in range(10)))
-    scores = checkpointed(score_feeds(validate(events(spark, *rows), stocked), stocked))
+    scores = checkpointed(score_feeds(events(spark, *rows), stocked))
     assert scores.count() == 80
     found = keyed(scores.dropna(subset="anomaly"), "store_id", "anomaly", F.day("arrival_date") - 3)
     assert found == {

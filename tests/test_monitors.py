@@ -47,5 +47,5 @@ def test_late_deliveries_merge_into_the_same_result(
 
 def test_a_repeated_delivery_is_recorded_once(streamed):
     before = bag(monitors.hourly_arrivals.read(streamed))
-    monitors.hourly_arrivals.record(Delivery.of(streamed, 3, streamed.log.read()))
+    monitors.hourly_arrivals.record(Delivery(streamed, 3, streamed.log.read()))
     assert bag(monitors.hourly_arrivals.read(streamed)) == before
