@@ -32,6 +32,11 @@ def is_pending() -> Column:
     return F.expr(f"resolution_status = '{PENDING}'")
 
 
+def names_pair() -> Column:
+    """A row with both a store and a product."""
+    return F.expr("store_id IS NOT NULL AND product_id IS NOT NULL")
+
+
 def signed_quantity() -> Column:
     """What the event does to the stock if it is accepted."""
     return F.expr(f"bigint(if(event_type = '{SALE}', -quantity, quantity))")
@@ -61,8 +66,3 @@ def decision_order() -> list[Column]:
 def units_where(condition: Column) -> Column:
     """Aggregate: the quantity of a group's matching rows, 0 if none match."""
     return F.sum(F.when(condition, F.expr("quantity")).otherwise(0))
-
-
-def or_zero(value: Column | str) -> Column:
-    """The value, or 0 where it is null."""
-    return F.zeroifnull(value)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.events import is_sale
+from stocktide.operators.figures import stacked
+from stocktide.operators.lookups import join_lookup, prepare_lookup
 from stocktide.schemas import PAIR
 from stocktide.session import checkpointed
 
@@ -20,6 +22,9 @@ from stocktide.session import checkpointed
 RELATIVE_TOLERANCE = 0.001
 ABSOLUTE_TOLERANCE = 0.5
 
+# The loop stops just inside the tolerance, so that summing in another order stays within it.
+_MARGIN = 0.999
+
 _FIRST_STRETCH = 0.99
 
 
@@ -30,48 +35,47 @@ def fit_factors(clean: DataFrame, baseline: DataFrame) -> DataFrame:
     products = checkpointed(
         pairs.groupBy("product_id").agg(F.avg("observed_sales").alias("product_factor"))
     )
+    with_products = prepare_lookup(pairs, products, ["product_id"])
+    with_stores = prepare_lookup(pairs, _matching_stores(with_products(products)), ["store_id"])
     stretch, last_error = _FIRST_STRETCH, float("inf")
     while True:
-        stores = checkpointed(_matching_stores(pairs, products))
-        totals = checkpointed(_product_totals(pairs, stores, products))
+        stores = _matching_stores(with_products(products))
+        totals = checkpointed(_product_totals(with_stores(stores), products))
         error, unmatched = totals.selectExpr(
             "sum(abs(expected - observed))",
             "count_if(abs(expected - observed) >= "
-            f"greatest(observed * {RELATIVE_TOLERANCE}, {ABSOLUTE_TOLERANCE}) * 0.999)",
+            f"greatest(observed * {RELATIVE_TOLERANCE}, {ABSOLUTE_TOLERANCE}) * {_MARGIN})",
         ).first()
         if not unmatched:
             break
         stretch, last_error = stretch / 2 if error > last_error else stretch, error
         products = _stepped_products(totals, stretch)
     return (
-        pairs.join(stores, "store_id")
-        .join(products, "product_id")
+        join_lookup(with_products(products), checkpointed(stores), ["store_id"], census=pairs)
         .select(*pairs.columns, "store_factor", "product_factor")
         .withColumn("expected_sales", F.expr("store_factor * product_factor"))
     )
 
 
-def _matching_stores(pairs: DataFrame, products: DataFrame) -> DataFrame:
+def _matching_stores(pairs_with_products: DataFrame) -> DataFrame:
     """The store factors that reproduce every store's total exactly."""
     factor = F.expr("zeroifnull(try_divide(sum(observed_sales), sum(product_factor)))")
-    return (
-        pairs.join(products, "product_id")
-        .groupBy("store_id")
-        .agg(factor.alias("store_factor"), F.sum("observed_sales").alias("store_sales"))
+    return pairs_with_products.groupBy("store_id").agg(
+        factor.alias("store_factor"), F.sum("observed_sales").alias("store_sales")
     )
 
 
-def _product_totals(pairs: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+def _product_totals(pairs_with_stores: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's observed and expected sales, and its average ``share`` of a store's sales."""
     return (
-        pairs.join(stores, "store_id")
+        stacked(pairs_with_stores, products)
         .groupBy("product_id")
         .agg(
+            F.max("product_factor").alias("product_factor"),
             F.sum("observed_sales").alias("observed"),
             F.sum("store_factor").alias("reach"),
             F.expr("sum(try_divide(store_factor * store_factor, store_sales))").alias("weight"),
         )
-        .join(products, "product_id")
         .selectExpr(
             "product_id",
             "product_factor",

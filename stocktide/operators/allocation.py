@@ -54,26 +54,29 @@ def allocate(
         columns: the other columns to return. Spark can't prune them behind the Python step.
         census: see :func:`stocktide.operators.slicing.split_hot_groups`.
     """
-    slice_keys = [*keys, SLICE]
     openings = openings.select(*keys, opening.cast("long").alias(OPENING))
-    moves, hot = split_hot_groups(rows.withColumn(MOVE, move.cast("long")), keys, order, census)
-    leaders = openings.withColumn(SLICE, F.lit(0))
-    if hot is not None:
-        hot = hot.withColumn(SLICE, F.col(SLICE) + 1)
-        moves = moves.unionByName(hot)
-        leaders = leaders.unionByName(_slice_openings(hot, openings, keys, order))
-    # Openings are sorted in ahead of their slices, which saves joining them to every row.
-    ordered = (
-        moves.unionByName(leaders, allowMissingColumns=True)
-        .repartition(*slice_keys)
-        .sortWithinPartitions(
-            F.xxhash64(*slice_keys), *slice_keys, F.asc_nulls_last(OPENING), *order
-        )
-        .select(*slice_keys, *columns, MOVE, OPENING)
-    )
+    ordinary, hot = split_hot_groups(rows.withColumn(MOVE, move.cast("long")), keys, order, census)
+    # Openings are sorted in ahead of their groups, which saves joining them to every row.
+    gathered = ordinary.unionByName(openings, allowMissingColumns=True).repartition(*keys)
+    walked = _walk(gathered, keys, order, columns)
+    if hot is None:
+        return walked
+    # There are about as many slices as tasks, and the slices are in their partitions already.
+    starts = F.broadcast(_slice_openings(hot, openings, keys, order))
+    sliced = _walk(hot.join(starts, [*keys, SLICE], "left"), [*keys, SLICE], order, columns)
+    return sliced.drop(SLICE).unionByName(walked)
+
+
+def _walk(
+    moves: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
+) -> DataFrame:
+    """Sort and walk partitions that each hold whole groups."""
+    # Ids often begin alike; a leading hash lets the sort tell groups apart by its 8-byte prefix.
+    ordered = moves.sortWithinPartitions(
+        F.xxhash64(*keys), *keys, F.asc_nulls_last(OPENING), *order
+    ).select(*keys, *columns, MOVE, OPENING)
     schema = declare(ordered.drop(MOVE, OPENING).schema, stock_before=LONG, stock_after=LONG)
-    walked = ordered.mapInArrow(partial(stock_walk.walk_partition, keys=slice_keys), schema)
-    return walked.drop(SLICE)
+    return ordered.mapInArrow(partial(stock_walk.walk_partition, keys=keys), schema)
 
 
 def _slice_openings(

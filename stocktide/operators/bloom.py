@@ -24,7 +24,7 @@ FILTER_SCHEMA = declare(blocks=LONG, block=LONG, **dict.fromkeys(_WORDS, LONG))
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
     """A filter of the non-null values of ``key``, sized for their estimated number."""
-    keys = rows.dropna(subset=key)
+    keys = rows.where(F.isnotnull(key))
     expected = keys.agg(F.approx_count_distinct(key)).first()[0]
     blocks = F.lit(max(1, math.ceil(expected / _KEYS_PER_BLOCK))).cast("long")
     words = (F.bit_or(bit).alias(word) for word, bit in _bits(key).items())

@@ -4,7 +4,7 @@ Adaptive execution also splits skewed joins, but not when an aggregate on the sa
 it usually does here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,16 +45,31 @@ def join_lookup(
     and only those keys' table rows are repeated. Both sides should be cheap to read twice, unless
     a ``census`` with the same keys as ``rows`` is there to show which are hot.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
+    return prepare_lookup(rows, table, keys, how, census)(table)
+
+
+def prepare_lookup(
+    rows: DataFrame,
+    example: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`join_lookup` for a loop: sizes are checked once, for all tables like ``example``."""
+    if fits_broadcast(example):
+        return lambda table: rows.join(F.broadcast(table), list(keys), how)
     hot = find_hot_groups(rows if census is None else census, keys)
     if hot is None:
-        return rows.join(table, list(keys), how)
+        return lambda table: rows.join(table, list(keys), how)
     # All rows of an input partition get one salt, so even identical rows are spread out.
     salt = F.when(hot.matches, F.spark_partition_id() % hot.largest_slices).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(hot.matches, hot.largest_slices - 1).otherwise(0))
-    repeated = table.withColumn(_SALT, F.explode(salts))
-    return rows.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+    def join_salted(table: DataFrame) -> DataFrame:
+        repeated = table.withColumn(_SALT, F.explode(salts))
+        return rows.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+    return join_salted
 
 
 def narrowed_to(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:

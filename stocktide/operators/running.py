@@ -39,7 +39,7 @@ def running(
     if not keys:
         return _scan_slices(range_slices(rows, order), keys, order, totals, exclusive)
     ordinary, hot = split_hot_groups(rows, keys, order, census)
-    scanned = _scan(ordinary.drop(SLICE), keys, order, totals, exclusive)
+    scanned = _scan(ordinary, keys, order, totals, exclusive)
     if hot is None:
         return scanned
     return scanned.unionByName(_scan_slices(hot, keys, order, totals, exclusive))
@@ -105,6 +105,8 @@ def _scan_slices(
     together = sliced.unionByName(
         checkpointed(carried.withColumn("_carried", F.lit(True))), allowMissingColumns=True
     )
+    # One task per slice: left to itself, Spark would merge slices that compress well.
+    apart = together.repartitionById(max(1, sliced.rdd.getNumPartitions()), SLICE)
     carried_first = [F.asc_nulls_last("_carried"), *order]
-    scanned = _scan(together, [*keys, SLICE], carried_first, totals, exclusive)
+    scanned = _scan(apart, [*keys, SLICE], carried_first, totals, exclusive)
     return scanned.where(F.col("_carried").isNull()).drop("_carried", SLICE)

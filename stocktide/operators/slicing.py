@@ -35,7 +35,7 @@ class HotGroups(NamedTuple):
 
 
 class Split(NamedTuple):
-    """Every input row, once, with a ``_slice`` column that ascends with the order in its group."""
+    """Every input row, once. Hot rows have a ``_slice`` that ascends with their group's order."""
 
     ordinary: DataFrame
     hot: DataFrame | None
@@ -63,7 +63,7 @@ def split_hot_groups(
     order: Sequence[Column | str],
     census: DataFrame | None = None,
 ) -> Split:
-    """Separate ordinary groups, which form one slice each, from the sliced hot groups.
+    """Separate the ordinary groups from the hot ones, and slice the latter.
 
     ``rows`` is read more than once, so it should be a table or a checkpoint. If it is a costly
     plan, pass as ``census`` a cheap table whose groups are at least as large: ``rows`` then runs
@@ -71,13 +71,12 @@ def split_hot_groups(
     """
     hot = find_hot_groups(rows if census is None else census, keys)
     if hot is None:
-        return Split(rows.withColumn(SLICE, F.lit(0)), None)
+        return Split(rows, None)
     if census is not None:
         rows = checkpointed(rows)
-    return Split(
-        rows.where(~hot.matches).withColumn(SLICE, F.lit(0)),
-        range_slices(rows.where(hot.matches), [*keys, *order], hot.slices),
-    )
+    slices = max(hot.slices, rows.sparkSession.sparkContext.defaultParallelism)
+    sliced = range_slices(rows.where(hot.matches), [*keys, *order], slices)
+    return Split(rows.where(~hot.matches), sliced)
 
 
 def range_slices(
@@ -89,6 +88,7 @@ def range_slices(
     the same rows. Without ``slices``, Spark chooses their number.
     """
     # Rows that tie are told apart by where they were read, so a mass of them is spread out too.
-    order = [*order, F.spark_partition_id()]
-    ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    return checkpointed(ranged.withColumn(SLICE, F.spark_partition_id()))
+    by = [*order, F.spark_partition_id()]
+    ranged = rows.repartitionByRange(slices, *by) if slices else rows.repartitionByRange(*by)
+    numbered = ranged.withColumn(SLICE, F.spark_partition_id())
+    return checkpointed(numbered.sortWithinPartitions(*order))

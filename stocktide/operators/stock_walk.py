@@ -37,9 +37,9 @@ def walk(stock: int, moves: Iterable[int]) -> list[int]:
 def walk_partition(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Walk a sorted partition in which each group is led by a row holding its opening stock.
+    """Walk a sorted partition in which each group's first row holds its opening stock, or null.
 
-    Only one batch is in memory at a time. The stock of a group without such a row is null.
+    Only one batch is in memory at a time. Rows that carry nothing but an opening are dropped.
     """
     stock = None
     for batch, runs in _runs(batches, keys):

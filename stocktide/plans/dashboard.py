@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.events import decision_order, is_refused, or_zero
+from stocktide.functions.events import decision_order, is_refused
 from stocktide.operators.figures import side_by_side
 from stocktide.operators.running import ranked, running
 from stocktide.plans.gold import urgency
@@ -18,7 +18,7 @@ def kpis(inventory: DataFrame, alerts: DataFrame) -> DataFrame:
     return side_by_side(
         inventory.agg(
             F.sum("current_stock").alias("total_inventory"),
-            or_zero(F.sum("units_rejected")).alias("oversell_avoided"),
+            F.zeroifnull(F.sum("units_rejected")).alias("oversell_avoided"),
         ),
         alerts.agg(
             F.count_if(level == OUT_OF_STOCK).alias("out_of_stock"),

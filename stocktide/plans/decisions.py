@@ -11,7 +11,7 @@ from stocktide.functions.labels import first_match
 from stocktide.operators.allocation import allocate
 from stocktide.operators.lookups import fits_broadcast
 from stocktide.policy import ACCEPTED, PENDING, REJECTED
-from stocktide.schemas import DECISION, PAIR
+from stocktide.schemas import DECISION, ORDERING, PAIR
 from stocktide.session import checkpointed
 
 _OLD_DECISION = {
@@ -40,14 +40,15 @@ def decide(
         baseline: one row per pair. Events of other pairs stay pending.
         columns: the event columns to return besides the keys; all of them by default.
         keys: what has a stock of its own.
-        order: the order in which events are served; the decision order by default.
+        order: another order to serve events in, over the columns of the decision order.
         census: the raw rows behind ``events``, if that is a plan and not a table. They show which
             pairs are hot without running the plan twice.
     """
     if columns is None:
         columns = [name for name in events.columns if name not in (*keys, *DECISION)]
+    unused = set(events.columns) - {*keys, *columns, *ORDERING, "quantity"}
     walked = allocate(
-        events,
+        events.drop(*unused),
         baseline,
         keys=keys,
         order=order or decision_order(),

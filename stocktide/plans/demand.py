@@ -9,7 +9,6 @@ from stocktide.functions.events import (
     is_restock,
     is_sale,
     is_sold,
-    or_zero,
     units_where,
 )
 from stocktide.functions.time import local_date, local_day, seconds_between
@@ -109,7 +108,7 @@ def lost_value(decided: DataFrame, prices: DataFrame, policy: Policy = DEFAULT_P
         .agg(
             F.sum("quantity").alias("units_rejected"),
             units_where(F.col("price").isNull()).alias("units_unpriced"),
-            or_zero(F.sum(F.col("quantity") * F.col("price"))).alias("lost_value"),
+            F.zeroifnull(F.sum(F.col("quantity") * F.col("price"))).alias("lost_value"),
         )
     )
 
@@ -127,7 +126,7 @@ def spikes(
         clean.where(is_sale())
         .groupBy(*PAIR, local_day("event_time", policy.utc_offset_hours).alias("day"))
         .agg(F.count("*").alias("sale_events"))
-        .withColumn("prior_events", or_zero(F.sum(sales).over(by_day.rangeBetween(-7, -1))))
+        .withColumn("prior_events", F.zeroifnull(F.sum(sales).over(by_day.rangeBetween(-7, -1))))
         .withColumn("age", day - F.min(day).over(by_day))
         .where((sales >= min_sales) & (7 * sales > min_lift * prior) & (F.col("age") >= 7))
         .select(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.channels import channel_mask, channel_names
-from stocktide.functions.events import arrival_lag, or_zero
+from stocktide.functions.events import arrival_lag
 from stocktide.functions.labels import first_match, lookup
 from stocktide.functions.time import DAY, HOUR, MICROS, floor_time
 from stocktide.operators.lookups import join_lookup
@@ -25,7 +25,7 @@ def reason_counts(
     labelled = contents.withColumn("label", first_match(rules, "VALID"))
 
     def rows_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("count"))))
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
     lines = (
         F.struct(
@@ -68,7 +68,7 @@ def lag_profile(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
         "LATER": lag > DAY * MICROS,
     }
     counts = (
-        events.dropna(subset="event_time")
+        events.where(F.isnotnull("event_time"))
         .groupBy("_source", first_match(bands).alias("lag_band"))
         .agg(F.count("*").alias("row_count"))
     )

@@ -10,7 +10,6 @@ from stocktide.functions.events import (
     is_restock,
     is_sale,
     is_sold,
-    or_zero,
     units_where,
 )
 from stocktide.functions.labels import first_match, lookup
@@ -119,7 +118,7 @@ def stock_outlook(
     )
     return (
         stock.join(recent, PAIR, "left")
-        .withColumn("rate", hourly_rate(or_zero("recent_units"), policy.velocity_hours))
+        .withColumn("rate", hourly_rate(F.zeroifnull("recent_units"), policy.velocity_hours))
         .withColumn("alert_level", alert_level(F.col("current_stock"), F.col("rate"), policy))
         .drop("recent_units")
     )

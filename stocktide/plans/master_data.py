@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.events import names_pair
 from stocktide.operators.merge import best_per_key
 from stocktide.schemas import PAIR
 
@@ -15,7 +16,7 @@ _PREFERENCE = ["updated_at", "initial_stock", "min_stock", "store_name", "produc
 
 def usable_rows(extract: DataFrame) -> DataFrame:
     """The newest row of each pair, among the rows that name a pair and its opening stock."""
-    complete = extract.dropna(subset=[*PAIR, "initial_stock"])
+    complete = extract.where(names_pair() & F.isnotnull("initial_stock"))
     return best_per_key(complete, PAIR, [F.desc(name) for name in _PREFERENCE])
 
 

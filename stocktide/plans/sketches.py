@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.events import arrival_lag
+from stocktide.functions.events import arrival_lag, names_pair
 from stocktide.functions.time import local_date
 from stocktide.operators.bloom import with_membership
 from stocktide.policy import DEFAULT_POLICY, Policy
@@ -63,7 +63,7 @@ def hot_pairs(events: DataFrame, share: float = 0.001) -> DataFrame:
     A frequent-items pass with ``2 / share`` counters can't miss such a pair. A second pass counts
     only those candidates, so no step keeps a count for every pair.
     """
-    named = events.dropna(subset=PAIR).select(*PAIR, F.xxhash64(*PAIR).alias("pair"))
+    named = events.where(names_pair()).select(*PAIR, F.xxhash64(*PAIR).alias("pair"))
     frequent = named.freqItems(["pair"], share / 2)
     candidates = frequent.select(F.explode("pair_freqItems").alias("pair"))
     return (
@@ -77,6 +77,6 @@ def hot_pairs(events: DataFrame, share: float = 0.001) -> DataFrame:
 
 def screen_ids(delivery: DataFrame, seen_ids: DataFrame) -> DataFrame:
     """Each id of a delivery with ``maybe_seen`` from a Bloom filter; false proves it new."""
-    named = delivery.dropna(subset="event_id")
+    named = delivery.where(F.isnotnull("event_id"))
     ids = named.groupBy("event_id").agg(F.count("*").alias("row_count"))
     return with_membership(ids, "event_id", seen_ids, "maybe_seen")

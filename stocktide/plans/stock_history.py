@@ -8,7 +8,6 @@ from stocktide.functions.events import (
     is_restock,
     is_sale,
     is_sold,
-    or_zero,
     stock_change,
     units_where,
 )
@@ -46,7 +45,7 @@ def daily_snapshot(
         .groupBy(*PAIR, day)
         .agg(
             F.max("initial_stock").alias("initial_stock"),
-            *(or_zero(F.sum(name)).alias(name) for name in MOVEMENTS),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in MOVEMENTS),
         )
     )
     change = F.col("units_restocked") - F.col("units_sold")
@@ -120,8 +119,8 @@ def stockout_episodes(decided: DataFrame, baseline: DataFrame) -> DataFrame:
     return numbered.groupBy(*PAIR, "episode_no").agg(
         F.max(F.when(F.col("starts") > 0, F.col("window_start"))).alias("started_at"),
         F.max(F.when(F.col("ends") > 0, F.col("window_start"))).alias("ended_at"),
-        or_zero(F.sum("rejected_sales")).alias("rejected_sales"),
-        or_zero(F.sum("units_rejected")).alias("units_rejected"),
+        F.zeroifnull(F.sum("rejected_sales")).alias("rejected_sales"),
+        F.zeroifnull(F.sum("units_rejected")).alias("units_rejected"),
     )
 
 
@@ -135,7 +134,7 @@ def dead_stock(decided: DataFrame, baseline: DataFrame, idle_hours: int = WEEK_H
     is_idle = last_sale.isNull() | (last_sale <= seconds_earlier(as_of(decided), idle_hours * HOUR))
     idle = checkpointed(
         baseline.join(activity, PAIR, "left")
-        .withColumn("current_stock", F.col("initial_stock") + or_zero("change"))
+        .withColumn("current_stock", F.col("initial_stock") + F.zeroifnull("change"))
         .select(*PAIR, "current_stock", last_sale)
         .where((F.col("current_stock") > 0) & is_idle)
     )

@@ -11,7 +11,6 @@ from stocktide.functions.events import (
     is_refused,
     is_sale,
     is_sold,
-    or_zero,
     signed_quantity,
     stock_change,
     units_where,
@@ -133,7 +132,7 @@ def required_openings(clean: DataFrame, baseline: DataFrame) -> DataFrame:
         .groupBy(*PAIR)
         .agg(F.min(F.struct("balance", *decision_order())).alias("low"))
     )
-    required = or_zero(-F.col("low.balance"))
+    required = F.zeroifnull(-F.col("low.balance"))
     return baseline.join(deepest, PAIR, "left").select(
         *PAIR,
         "initial_stock",

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.functions.events import or_zero
 from stocktide.jobs.drills import ingest_halfway
 from stocktide.operators.figures import stacked
 from stocktide.operators.merge import INSERT, SKIP, agree
@@ -64,7 +63,7 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = stacked(warehouse.clean.read(), warehouse.quarantine.read())
     outcome = F.coalesce("reject_reason", F.lit("CLEAN")).alias("outcome")
     return stored.groupBy(outcome, "store_id").agg(
-        F.count("*").alias("row_count"), or_zero(F.sum("quantity")).alias("units")
+        F.count("*").alias("row_count"), F.zeroifnull(F.sum("quantity")).alias("units")
     )
 
 

@@ -44,7 +44,22 @@ def with_other_last_days(snapshot, days):
     )
 
 
-@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
+@pytest.fixture
+def barely_linked_tables(tmp_path):
+    """Two stores that share only a pair without sales, so that the best fit lies at infinity."""
+    sales = {("north", "tea"): 400, ("north", "jam"): 0, ("south", "jam"): 300, ("south", "oil"): 1}
+    return write_inputs(
+        tmp_path,
+        baseline=[pair(0, product, store) for store, product in sales],
+        history=[
+            sale(f"{product}-{number}", 0, store_id=store, product_id=product)
+            for (store, product), count in sales.items()
+            for number in range(count)
+        ],
+    )
+
+
+@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "barely_linked_tables"])
 def test_factors_reproduce_the_total_of_every_store_and_product(spark, request, tables):
     folder = request.getfixturevalue(tables)
     result = models.demand_factor_fit(spark, folder).toArrow()

@@ -177,10 +177,12 @@ def test_late_events_revise_only_what_they_change(warehouse):
         sale("oil", 0, product_id="oil"),
         sale("web", later + 1, 1, "WEB"),
         sale("jam", later + 1, product_id="jam"),
+        sale("hopeless", later + 60),
     )
+    stamped = keyed(warehouse.clean.read(), "event_id", "processed_at")
     first_week = set(warehouse.clean.read(["2025-03-03"]).inputFiles())
-    resolved = keyed(warehouse.collisions.read(), "product_id", "resolved_at")
-    assert set(resolved) == {"jam", "oil"}
+    logged = bag(warehouse.collisions.read().select("product_id", "window_start", "resolved_at"))
+    assert logged.total() == 3
 
     deliver(
         warehouse,
@@ -193,14 +195,19 @@ def test_late_events_revise_only_what_they_change(warehouse):
         "oil": (REJECTED, 0, 0),
         "pos": (ACCEPTED, 1, 0),
         "web": (REJECTED, 0, 0),
+        "hopeless": (REJECTED, 0, 0),
         "truck": (ACCEPTED, 0, 1),
         "jam": (ACCEPTED, 1, 0),
     }
-    staged = keyed(warehouse.staged_decisions.read(), "event_id", "resolution_status")
-    assert set(staged) == {"pos", "web", "truck", "jam"}
+    staged = keyed(warehouse.staged_decisions.read(), "event_id", "changed")
+    assert staged == dict.fromkeys(["pos", "web", "truck", "jam"], True) | {"hopeless": False}
+    now_stamped = keyed(warehouse.clean.read(), "event_id", "processed_at")
+    unchanged = {event_id for event_id, _ in stamped.items() & now_stamped.items()}
+    assert unchanged == {"long ago", "oil", "hopeless"}
     assert first_week and set(warehouse.clean.read(["2025-03-03"]).inputFiles()) == first_week
-    now_resolved = keyed(warehouse.collisions.read(), "product_id", "resolved_at")
-    assert set(now_resolved) == {"tea", "oil"} and now_resolved["oil"] == resolved["oil"]
+    synced = bag(warehouse.collisions.read().select("product_id", "window_start", "resolved_at"))
+    assert [row[:2] for row in logged - synced] == [("jam", at(later))]
+    assert [row[:2] for row in synced - logged] == [("tea", at(later))]
 
 
 def test_an_interrupted_delivery_is_finished_once_and_an_idle_start_writes_nothing(warehouse):
@@ -242,6 +249,14 @@ def test_a_corrected_opening_stock_reopens_decisions_without_any_new_event(spark
     }
 
 
+def test_a_pair_that_leaves_the_baseline_keeps_its_stored_events(spark, own_morning):
+    before = bag(own_morning.clean.read())
+    sync_baseline(own_morning, baseline(spark, pair(11, "tea")))
+    assert keyed(decide_stock(own_morning), "event_id", "stock_after") == {"resent": 10}
+    after = bag(own_morning.clean.read())
+    assert [row[0] for row in (before - after) + (after - before)] == ["resent", "resent"]
+
+
 def test_a_reset_starts_empty_and_is_what_later_jobs_open(spark, own_morning):
     own_morning.reset()
     reopened = Warehouse(spark, own_morning.root)

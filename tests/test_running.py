@@ -32,7 +32,7 @@ def test_running_totals_equal_a_window(skewed, small_slices, exclusive):
 @pytest.mark.parametrize("order", ["id", "key"], ids=["distinct", "all tied"])
 def test_hot_groups_are_cut_into_small_slices_and_nothing_is_lost(skewed, small_slices, order):
     ordinary, hot = split_hot_groups(skewed, ["key"], [order])
-    together = ordinary.unionByName(hot)
+    together = ordinary.unionByName(hot, allowMissingColumns=True)
     assert bag(together.drop(SLICE)) == bag(skewed)
     assert together.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] <= 100
 
