@@ -5,8 +5,8 @@ products' factors, and so on. Both sets of factors stay in Spark tables.
 
 The plain method crawls when one pair makes up most of its store and of its product, because each
 side keeps undoing the other's step. So a product's step is stretched by the share that its stores
-are about to undo, which is a Newton step for that product alone. Whenever the fit gets worse the
-stretch is halved, and the method falls back towards the plain one, which always converges.
+are about to undo, which is a Newton step for that product alone. A product that overshoots
+stretches less from then on, and so falls back towards the plain method, which always converges.
 """
 
 from pyspark.sql import DataFrame
@@ -18,14 +18,12 @@ from stocktide.operators.lookups import join_lookup, prepare_lookup
 from stocktide.schemas import PAIR
 from stocktide.session import checkpointed
 
-# A total is matched when it is off by less than this share of itself, or by less than this many.
-RELATIVE_TOLERANCE = 0.001
-ABSOLUTE_TOLERANCE = 0.5
-
-# The loop stops just inside the tolerance, so that summing in another order stays within it.
-_MARGIN = 0.999
+# A total is matched when it is off by less than 0.1% or by less than half a sale. The loop stops
+# just inside that, so that summing in another order stays within it.
+_UNMATCHED = "abs(expected - observed) >= 0.999 * greatest(0.001 * observed, 0.5)"
 
 _FIRST_STRETCH = 0.99
+_STRETCH_DECAY = 0.9
 
 
 def fit_factors(clean: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -33,23 +31,19 @@ def fit_factors(clean: DataFrame, baseline: DataFrame) -> DataFrame:
     sales = clean.where(is_sale()).groupBy(*PAIR).agg(F.count("*").alias("observed_sales"))
     pairs = checkpointed(baseline.select(*PAIR).join(sales, PAIR, "left").fillna(0))
     products = checkpointed(
-        pairs.groupBy("product_id").agg(F.avg("observed_sales").alias("product_factor"))
+        pairs.groupBy("product_id")
+        .agg(F.avg("observed_sales").alias("product_factor"))
+        .withColumns({"stretch": F.lit(_FIRST_STRETCH), "last_step": F.lit(0.0)})
     )
     with_products = prepare_lookup(pairs, products, ["product_id"])
-    with_stores = prepare_lookup(pairs, _matching_stores(with_products(products)), ["store_id"])
-    stretch, last_error = _FIRST_STRETCH, float("inf")
+    stores = _matching_stores(with_products(products))
+    with_stores = prepare_lookup(pairs, stores, ["store_id"])
     while True:
-        stores = _matching_stores(with_products(products))
         totals = checkpointed(_product_totals(with_stores(stores), products))
-        error, unmatched = totals.selectExpr(
-            "sum(abs(expected - observed))",
-            "count_if(abs(expected - observed) >= "
-            f"greatest(observed * {RELATIVE_TOLERANCE}, {ABSOLUTE_TOLERANCE}) * {_MARGIN})",
-        ).first()
-        if not unmatched:
+        if totals.where(_UNMATCHED).isEmpty():
             break
-        stretch, last_error = stretch / 2 if error > last_error else stretch, error
-        products = _stepped_products(totals, stretch)
+        products = _stepped_products(totals)
+        stores = _matching_stores(with_products(products))
     return (
         join_lookup(with_products(products), checkpointed(stores), ["store_id"], census=pairs)
         .select(*pairs.columns, "store_factor", "product_factor")
@@ -71,26 +65,30 @@ def _product_totals(pairs_with_stores: DataFrame, products: DataFrame) -> DataFr
         stacked(pairs_with_stores, products)
         .groupBy("product_id")
         .agg(
-            F.max("product_factor").alias("product_factor"),
+            *(F.max(name).alias(name) for name in ("product_factor", "stretch", "last_step")),
             F.sum("observed_sales").alias("observed"),
             F.sum("store_factor").alias("reach"),
             F.expr("sum(try_divide(store_factor * store_factor, store_sales))").alias("weight"),
         )
         .selectExpr(
-            "product_id",
-            "product_factor",
-            "observed",
+            "*",
             "product_factor * reach AS expected",
             "try_divide(product_factor * weight, reach) AS share",
         )
     )
 
 
-def _stepped_products(totals: DataFrame, stretch: float) -> DataFrame:
+def _stepped_products(totals: DataFrame) -> DataFrame:
     """The next product factors. The stretch changes none of them by more than a factor of e."""
-    return totals.selectExpr(
-        "product_id",
-        "ln(try_divide(observed, expected)) AS step",
-        f"greatest(-1, least(1, step / (1 - {stretch}D * share) - step)) AS extra",
-        "zeroifnull(product_factor * exp(step + extra)) AS product_factor",
-    ).drop("step", "extra")
+    stretch = f"if(step * last_step < 0, {_STRETCH_DECAY} * stretch, stretch)"
+    extra = "greatest(-1, least(1, step / (1 - stretch * share) - step))"
+    return (
+        totals.withColumn("step", F.expr("ln(try_divide(observed, expected))"))
+        .withColumn("stretch", F.expr(stretch))
+        .selectExpr(
+            "product_id",
+            f"zeroifnull(product_factor * exp(step + {extra})) AS product_factor",
+            "stretch",
+            "step AS last_step",
+        )
+    )

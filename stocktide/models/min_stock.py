@@ -22,7 +22,7 @@ MISS_COST = 5
 _COVER_DAYS = (0.0, 0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0, 3.0)
 
 # The pairs of similar speed count this many times as much as the pair's own days.
-_PEER_WEIGHT = 4
+_PEER_WEIGHT = 20
 
 
 def tune_min_stock(snapshot: DataFrame, baseline: DataFrame, held_out_days: int = 7) -> DataFrame:
@@ -63,7 +63,7 @@ def _cheapest_minimums(days: DataFrame) -> DataFrame:
     cost = MISS_COST * F.count_if(_is_missed(minimum)) + F.count_if(_is_needless(minimum))
     costs = checkpointed(
         days.withColumn("cover", F.explode(F.lit(list(_COVER_DAYS))))
-        .withColumn("minimum", F.expr("ceil(cover * busy_day)"))
+        .withColumn("minimum", F.expr("bigint(rint(cover * busy_day))"))
         .groupBy(*PAIR, F.expr("floor(log2(1 + busy_day))").alias("speed"), "cover", minimum)
         .agg(cost.alias("cost"))
     )

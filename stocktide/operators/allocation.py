@@ -61,7 +61,7 @@ def allocate(
     walked = _walk(gathered, keys, order, columns)
     if hot is None:
         return walked
-    # There are about as many slices as tasks, and the slices are in their partitions already.
+    # The number of slices is bounded, so their openings come to them and no hot row moves again.
     starts = F.broadcast(_slice_openings(hot, openings, keys, order))
     sliced = _walk(hot.join(starts, [*keys, SLICE], "left"), [*keys, SLICE], order, columns)
     return sliced.drop(SLICE).unionByName(walked)
@@ -71,10 +71,8 @@ def _walk(
     moves: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
     """Sort and walk partitions that each hold whole groups."""
-    # Ids often begin alike; a leading hash lets the sort tell groups apart by its 8-byte prefix.
-    ordered = moves.sortWithinPartitions(
-        F.xxhash64(*keys), *keys, F.asc_nulls_last(OPENING), *order
-    ).select(*keys, *columns, MOVE, OPENING)
+    ordered = moves.sortWithinPartitions(*keys, F.asc_nulls_last(OPENING), *order)
+    ordered = ordered.select(*keys, *columns, MOVE, OPENING)
     schema = declare(ordered.drop(MOVE, OPENING).schema, stock_before=LONG, stock_after=LONG)
     return ordered.mapInArrow(partial(stock_walk.walk_partition, keys=keys), schema)
 
@@ -108,7 +106,7 @@ def _slice_openings(
         unsettled = slices.where(~F.col("_settled"))
         if unsettled.isEmpty():
             return slices.select(*slice_keys, OPENING)
-        probed = packed.join(unsettled, slice_keys).withColumn(
+        probed = packed.join(F.broadcast(unsettled), slice_keys).withColumn(
             "_outcomes", F.array_append("_outcomes", outcome("_moves", OPENING))
         )
         slices = slices.where("_settled").unionByName(probed.drop("_moves"))

@@ -25,9 +25,15 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def absent_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows whose key the target lacks. Appending them is an insert-if-absent."""
-    return source.alias("source").join(target.alias("target"), agree(keys), "left_anti")
+def absent_rows(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], null_keys: bool = True
+) -> DataFrame:
+    """The source rows whose key the target lacks. Appending them is an insert-if-absent.
+
+    If no key is null, say so: a source that is partitioned by its key then isn't shuffled again.
+    """
+    condition = agree(keys) if null_keys else list(keys)
+    return source.alias("source").join(target.alias("target"), condition, "left_anti")
 
 
 def update_changed(

@@ -25,6 +25,9 @@ _HITS_PER_SLICE = 200
 # Any group beyond this many largest holds under a ten-thousandth of the rows, and stays whole.
 _MAX_HOT_GROUPS = 10_000
 
+# Beyond this many slices they grow in size instead, which bounds every per-slice table.
+_MAX_SLICES = 100_000
+
 
 class HotGroups(NamedTuple):
     """A test for the rows of hot groups, and the slices that all of them and the largest need."""
@@ -75,7 +78,7 @@ def split_hot_groups(
     if census is not None:
         rows = checkpointed(rows)
     slices = max(hot.slices, rows.sparkSession.sparkContext.defaultParallelism)
-    sliced = range_slices(rows.where(hot.matches), [*keys, *order], slices)
+    sliced = range_slices(rows.where(hot.matches), [*keys, *order], min(slices, _MAX_SLICES))
     return Split(rows.where(~hot.matches), sliced)
 
 

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.events import is_refused, is_sale, is_sold
 from stocktide.functions.time import seconds_earlier
+from stocktide.operators.lookups import narrowed_to
 from stocktide.operators.running import covering_totals
 from stocktide.policy import DEFAULT_POLICY, Policy
-from stocktide.schemas import PAIR
+from stocktide.schemas import PAIR, PAIR_WINDOW
 
 
 def displaced_sales(decided: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The refused sales that a later, better-ranked sale of the same window was served before."""
-    overtakers = decided.where(is_sold()).select(
+    refused = decided.where(is_refused())
+    overtakers = narrowed_to(decided.where(is_sold()), refused.select(*PAIR_WINDOW)).select(
         *PAIR,
         "channel_priority",
         F.col("window_start").alias("span_start"),
@@ -24,9 +26,8 @@ def displaced_sales(decided: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         F.lit(1).alias("overtaking_sales"),
         F.col("quantity").alias("overtaking_units"),
     )
-    counted = _outranking_totals(
-        decided.where(is_refused()), overtakers, ["overtaking_sales", "overtaking_units"], policy
-    )
+    weights = ["overtaking_sales", "overtaking_units"]
+    counted = _outranking_totals(refused, overtakers, weights, policy)
     without_them = F.col("stock_before") + F.col("overtaking_units")
     return counted.where(F.col("overtaking_sales") > 0).select(
         "event_id",
@@ -34,8 +35,7 @@ def displaced_sales(decided: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         "window_start",
         "channel",
         "quantity",
-        "overtaking_sales",
-        "overtaking_units",
+        *weights,
         (F.col("quantity") <= without_them).alias("would_have_fit"),
     )
 

@@ -54,7 +54,8 @@ def alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         return gold.stock_outlook(gold.inventory(moved, inputs.baseline), moved)
 
     first = checkpointed(clean(inputs))
-    added = absent_rows(first, clean_events(validate(inputs.live, inputs.baseline)), ["event_id"])
+    live = clean_events(validate(inputs.live, inputs.baseline))
+    added = absent_rows(first, live, ["event_id"], null_keys=False)
     both = first.unionByName(checkpointed(added))
     return replenishment.level_changes(alerts_on(first), alerts_on(both))
 

@@ -74,6 +74,9 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "channels": lambda s: dashboard.channel_ranking(s.warehouse.channel_sales.read()),
     "stores": lambda s: dashboard.store_ranking(s.warehouse.inventory.read()),
     "alerts": lambda s: dashboard.open_alerts(s.warehouse.alerts.read()),
+    "alert_changes": lambda s: replenishment.level_changes(
+        s.warehouse.alerts.read_previous(), s.warehouse.alerts.read()
+    ),
     "collisions": lambda s: dashboard.latest_collisions(s.warehouse.collisions.read()),
     "decision_trail": lambda s: dashboard.decision_trail(s.decided),
     # Checks of the stored state.
@@ -124,4 +127,5 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "sliding_demand": lambda s: monitors.sliding_demand(s.warehouse),
     "rivalled_sales": lambda s: monitors.rivalled_sales(s.warehouse),
     "source_health": lambda s: monitors.source_health(s.warehouse),
+    "distinct_ids": lambda s: sketches.distinct_counts(monitors.id_sketches.read(s.warehouse)),
 }

@@ -6,12 +6,12 @@ A DataFrame that was read earlier keeps showing the earlier rows. Tables have on
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 from functools import cached_property
-from itertools import islice
+from itertools import islice, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from stocktide.schemas import conform
@@ -21,6 +21,13 @@ _SCHEMA_FILE = "_schema.txt"
 _WRITE_NAME = re.compile(r"write=(\d+)-(append|replace|patch)(?:-(\d+))?")
 _WHOLE = ""
 
+# Parquet would build a dictionary for these columns in every file, only to find it useless.
+_NEARLY_UNIQUE = ("event_id", "event_time", "_ingested_at", "window_start")
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _NEARLY_UNIQUE},
+}
+
 
 class _Write(NamedTuple):
     number: int
@@ -47,6 +54,9 @@ class _Stored:
         elif (stored := self._folder.read_text(_SCHEMA_FILE)) != declared:
             raise ValueError(f"{self.path} holds {stored}, not {declared}")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return conform(rows, self.schema).write.options(**_WRITE_OPTIONS)
+
 
 class Log(_Stored):
     """An append-only folder of Parquet files that can be read whole or as a stream."""
@@ -54,7 +64,7 @@ class Log(_Stored):
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving the earlier files as they are."""
         self.create()
-        conform(rows, self.schema).write.mode("append").parquet(self.path)
+        self._writer(rows).parquet(self.path, mode="append")
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
@@ -80,9 +90,12 @@ class Table(_Stored):
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the named ones."""
-        return self._scan(
-            [path for part, path in self._current() if partitions is None or part in partitions]
-        )
+        parts = self._live_parts(self._finished())
+        return self._scan([path for key, path in parts if partitions is None or key in partitions])
+
+    def read_previous(self) -> DataFrame:
+        """The rows as they were before the latest write, unless its unused folders are gone."""
+        return self._scan([path for _, path in self._live_parts(islice(self._finished(), 1, None))])
 
     def append(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
@@ -98,7 +111,7 @@ class Table(_Stored):
 
     def version(self) -> int:
         """The number of the latest finished write; 0 before the first."""
-        return max((write.number for write in self._finished()), default=0)
+        return next((write.number for write in self._finished()), 0)
 
     def mark(self) -> int | None:
         """The mark of the latest write that has one."""
@@ -106,13 +119,13 @@ class Table(_Stored):
 
     def partitions_written_after(self, version: int) -> list[str]:
         """The partitions that later writes than ``version`` have touched."""
-        later = (write for write in self._finished() if write.number > version)
+        later = takewhile(lambda write: write.number > version, self._finished())
         return sorted({part for write in later for part in self._parts(write.name)})
 
     def unused_paths(self) -> list[str]:
         """Folders of superseded or failed writes, for a retention job to remove between runs."""
         marked = (write.name for write in self._finished() if write.mark is not None)
-        needed = [path for _, path in self._current()]
+        needed = [path for _, path in self._live_parts(self._finished())]
         needed += [f"{self.path}/{name}" for name in islice(marked, 1)]
         # The latest folder always stays, so that no number is ever used twice.
         earlier = (f"{self.path}/{write.name}" for write in self._started()[1:])
@@ -121,9 +134,7 @@ class Table(_Stored):
     def _write(self, rows: DataFrame, kind: str, mark: int | None) -> DataFrame:
         number = 1 + max((write.number for write in self._started()), default=0)
         name = f"write={number:08d}-{kind}" + ("" if mark is None else f"-{mark}")
-        writer = conform(rows, self.schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
+        self._writer(rows).parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
         return self._scan(list(self._parts(name).values()))
 
     def _scan(self, paths: list[str]) -> DataFrame:
@@ -140,25 +151,20 @@ class Table(_Stored):
         found = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
         return sorted((_Write(int(m[1]), m[2], m[3] and int(m[3]), m[0]) for m in found))[::-1]
 
-    def _finished(self) -> list[_Write]:
-        """The finished writes since the table was last replaced, the latest first."""
-        finished = []
-        for write in self._started():
-            if self._folder.exists(f"{write.name}/_SUCCESS"):
-                finished.append(write)
-                if write.kind == "replace":
-                    break
-        return finished
-
-    def _current(self) -> list[tuple[str, str]]:
-        """Partition and path of every folder that no later write has replaced."""
-        current, replaced = [], set()
-        for write in self._finished():
+    def _finished(self) -> Iterator[_Write]:
+        """The complete writes, the latest first."""
+        return (write for write in self._started() if self._folder.exists(f"{write.name}/_SUCCESS"))
+
+    def _live_parts(self, writes: Iterable[_Write]) -> Iterator[tuple[str, str]]:
+        """Partition and path of every folder of ``writes`` that no later one has replaced."""
+        replaced = set()
+        for write in writes:
             parts = self._parts(write.name)
-            current += [(part, path) for part, path in parts.items() if part not in replaced]
+            yield from ((key, path) for key, path in parts.items() if key not in replaced)
+            if write.kind == "replace":
+                return
             if write.kind == "patch":
                 replaced.update(parts)
-        return current
 
     def _parts(self, name: str) -> dict[str, str]:
         """The path of each partition in one write."""

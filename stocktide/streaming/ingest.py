@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.events import window_week
-from stocktide.operators.lookups import narrowed_to
+from stocktide.operators.lookups import fits_broadcast, narrowed_to
 from stocktide.operators.merge import absent_rows
 from stocktide.plans.validation import clean_events, rejected_contents, validate
 from stocktide.policy import DEFAULT_POLICY, Policy
-from stocktide.schemas import CONTENT
+from stocktide.schemas import CONTENT, PAIR
+from stocktide.session import checkpointed
 from stocktide.sources.warehouse import Warehouse
 
 
@@ -32,8 +33,10 @@ class Delivery:
 
     @cached_property
     def validated(self) -> DataFrame:
-        """The events, checked against the warehouse's baseline."""
-        return validate(self.events, self.warehouse.baseline.read(), self.policy)
+        """The events, checked against the baseline; if that takes a shuffle, all sinks share it."""
+        known_pairs = self.warehouse.baseline.read().select(*PAIR)
+        validated = validate(self.events, known_pairs, self.policy)
+        return validated if fits_broadcast(known_pairs) else checkpointed(validated)
 
 
 Sink = Callable[[Delivery], object]
@@ -45,7 +48,7 @@ def store_clean(delivery: Delivery) -> DataFrame:
     offered = clean_events(delivery.validated, delivery.policy)
     if table.version():
         stored = narrowed_to(table.read(), delivery.events.select("event_id"))
-        offered = absent_rows(stored, offered, ["event_id"])
+        offered = absent_rows(stored, offered, ["event_id"], null_keys=False)
     undecided = {
         "stock_before": F.lit(None),
         "stock_after": F.lit(None),

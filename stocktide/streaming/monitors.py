@@ -35,6 +35,7 @@ from stocktide.functions.time import (
 )
 from stocktide.operators.lookups import join_lookup, narrowed_to
 from stocktide.operators.running import running
+from stocktide.plans import sketches
 from stocktide.plans.contention import channel_rivals
 from stocktide.plans.decisions import decide
 from stocktide.plans.validation import UNKNOWN_PAIR
@@ -53,6 +54,8 @@ _RIVAL_COUNTS = ["rivals", "rival_units", "rivals_next_window"]
 # Sliding windows advance by one pane and are made of whole panes.
 PANE_HOURS = 6
 
+Summarizer = Callable[[Delivery], DataFrame]
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -60,7 +63,7 @@ class Monitor:
 
     name: str
     schema: StructType
-    summarize: Callable[[Delivery], DataFrame]
+    summarize: Summarizer
 
     def record(self, delivery: Delivery) -> None:
         """Append the delivery's summary, unless an earlier attempt already did."""
@@ -76,9 +79,17 @@ class Monitor:
         return warehouse.table(f"monitors/{self.name}", self.schema)
 
 
-def monitor(schema: StructType) -> Callable[[Callable[[Delivery], DataFrame]], Monitor]:
-    """Turn a function that summarizes a delivery into the monitor of the same name."""
-    return lambda summarize: Monitor(summarize.__name__, schema, summarize)
+MONITORS: dict[str, Monitor] = {}
+
+
+def monitor(schema: StructType) -> Callable[[Summarizer], Monitor]:
+    """Turn a function that summarizes a delivery into a monitor, listed under the same name."""
+
+    def register(summarize: Summarizer) -> Monitor:
+        MONITORS[summarize.__name__] = Monitor(summarize.__name__, schema, summarize)
+        return MONITORS[summarize.__name__]
+
+    return register
 
 
 @monitor(declare(_SALES, channels=LONG, first_sale_time=TIME, last_sale_time=TIME))
@@ -266,10 +277,10 @@ def source_health(warehouse: Warehouse) -> DataFrame:
     return arrivals.groupBy("arrival_hour", "_source").agg(*_sums(*_HEALTH_COUNTS))
 
 
-MONITORS = {
-    each.name: each
-    for each in (window_sales, pane_sales, rival_counts, late_events, stock_levels, hourly_arrivals)
-}
+@monitor(sketches.DAILY_SKETCHES)
+def id_sketches(delivery: Delivery) -> DataFrame:
+    """Sketches of the event and product ids that each store sent on each day."""
+    return sketches.daily_sketches(delivery.events, delivery.policy)
 
 
 def _new_sales(delivery: Delivery) -> DataFrame:

@@ -36,8 +36,9 @@ def test_every_report_runs_on_the_stored_tables(spark, root):
     stored = Stored(Warehouse(spark, root))
     with ThreadPoolExecutor(5) as pool:
         sizes = pool.map(lambda report: report(stored).toArrow().num_rows, REPORTS.values())
-    # Nothing can be late in a first delivery.
-    assert [name for name, size in zip(REPORTS, sizes) if not size] == ["late_events"]
+    empty = {name for name, size in zip(REPORTS, sizes) if not size}
+    # A first delivery has nothing to change and nothing to be late for.
+    assert empty == {"alert_changes", "late_events"}
 
 
 def test_superseded_writes_are_listed(root, capsys):

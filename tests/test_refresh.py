@@ -16,6 +16,7 @@ from stocktide.plans import quality
 from stocktide.plans.decisions import decide
 from stocktide.policy import ACCEPTED, REJECTED
 from stocktide.queries import common
+from stocktide.reports import REPORTS, Stored
 from stocktide.schemas import DECISION
 from stocktide.session import checkpointed
 from stocktide.sources.inputs import Inputs
@@ -210,6 +211,19 @@ def test_late_events_revise_only_what_they_change(warehouse):
     assert [row[:2] for row in synced - logged] == [("tea", at(later))]
 
 
+def test_a_run_that_stopped_after_its_decisions_is_finished_without_new_input(spark, warehouse):
+    stock_up(warehouse, pair(9))
+    refresh(warehouse)
+    deliver(warehouse, sale("all", 0, 9), sale("one more", 1), stop_after="decisions")
+    assert decisions(warehouse) == {"all": (ACCEPTED, 9, 0), "one more": (REJECTED, 0, 0)}
+    assert tuple(quality.store_overview(warehouse).first()) == ("north", 2, 0, 0, 0, 9, 0, 0)
+
+    refresh(Warehouse(spark, warehouse.root))
+    assert tuple(quality.store_overview(warehouse).first()) == ("north", 2, 0, 1, 1, 0, 9, 1)
+    news = REPORTS["alert_changes"](Stored(warehouse))
+    assert keyed(news, "product_id", "new_level", "direction") == {"tea": ("OUT_OF_STOCK", "WORSE")}
+
+
 def test_an_interrupted_delivery_is_finished_once_and_an_idle_start_writes_nothing(warehouse):
     stock_up(warehouse, *PAIRS)
     warehouse.log.append(events(warehouse.spark, *MORNING).repartition(3))

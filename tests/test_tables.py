@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from stocktide.schemas import LONG, TEXT, conform, declare
 from stocktide.session import checkpointed, shared_folder
 from stocktide.sources.tables import Table
-from tests.rows import frame, keyed
+from tests.rows import bag, frame, keyed
 
 SCHEMA = declare(id=LONG, part=TEXT)
 
@@ -33,6 +33,7 @@ def test_replacing_partitions_leaves_the_others_and_earlier_reads_alone(spark, t
     assert keyed(table.read(), "id", "part") == {2: "b", 4: "a", 5: "c"}
     assert keyed(table.read(["b"]), "id", "part") == {2: "b"}
     assert keyed(earlier, "id", "part") == {1: "a", 2: "b", 3: "a"}
+    assert bag(table.read_previous()) == bag(earlier)
     assert table.partitions_written_after(version) == ["a", "c"]
     assert table.mark() == 0
 
