@@ -14,6 +14,9 @@ from stocktide.schemas import TEXT
 
 _SALT = "_salt"
 
+# Several salts will hash to the same task, so each stands for only a part of a slice.
+_SALTS_PER_SLICE = 4
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
@@ -61,9 +64,10 @@ def prepare_lookup(
     hot = find_hot_groups(rows if census is None else census, keys)
     if hot is None:
         return lambda table: rows.join(table, list(keys), how)
-    # All rows of an input partition get one salt, so even identical rows are spread out.
-    salt = F.when(hot.matches, F.spark_partition_id() % hot.largest_slices).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(hot.matches, hot.largest_slices - 1).otherwise(0))
+    # Salting by input partition spreads even identical rows, and a retried task salts as before.
+    count = _SALTS_PER_SLICE * hot.largest_slices
+    salt = F.when(hot.matches, F.spark_partition_id() % count).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(hot.matches, count - 1).otherwise(0))
 
     def join_salted(table: DataFrame) -> DataFrame:
         repeated = table.withColumn(_SALT, F.explode(salts))
