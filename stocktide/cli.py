@@ -78,6 +78,12 @@ def report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return REPORTS[options.name](Stored(warehouse, options.policy))
 
 
+def sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL statement over the stored tables; SHOW VIEWS lists them."""
+    warehouse.register_views()
+    return warehouse.spark.sql(options.statement)
+
+
 def reset(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Discard all tables and stream progress, and start empty."""
     print(f"{warehouse.path} is no longer used; the tables are now in {warehouse.reset().path}")
@@ -119,6 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     runner.add_argument("--monitor", choices=MONITORS, action="append", default=[])
     add(close_period).add_argument("--open-hours", type=int, default=periods.WEEK_HOURS)
     add(report).add_argument("name", choices=REPORTS)
+    add(sql).add_argument("statement")
     for command in (release, replay, reset, unused):
         add(command)
     return parser

@@ -54,7 +54,8 @@ def sync_baseline(
 def release_quarantined(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add to the clean table the quarantined events whose pair is now known, and return them.
 
-    They are pending until the next run. The quarantine keeps its rows, as a record of what came.
+    They are pending until the next run, and pass no stream monitor. The quarantine keeps its rows,
+    as a record of what came.
     """
     waiting = warehouse.quarantine.read().where(F.col("reject_reason") == UNKNOWN_PAIR)
     return store_clean(Delivery(warehouse, RELEASED, waiting, policy))

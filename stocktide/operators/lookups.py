@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 from stocktide.operators.slicing import find_hot_groups
 from stocktide.schemas import TEXT
 
+# The session setting for the uncompressed size up to which a table is broadcast, and its default.
+BROADCAST_BYTES_SETTING = "spark.stocktide.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+# A table that is estimated this many times below the limit isn't worth a job to measure it.
+_SAFE_MARGIN = 100
+
 _SALT = "_salt"
 
 # Several salts will hash to the same task, so each stands for only a part of a slice.
@@ -19,16 +26,16 @@ _SALTS_PER_SLICE = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether a table of plain columns is small enough to broadcast, if the session allows any.
 
-    Spark's own estimate is asked first. It takes no account of filters and grouping, so a table
-    that it finds too large is measured.
+    The table is measured: Spark's estimate knows nothing of filters, grouping or compression.
     """
-    plan = table._jdf.queryExecution().optimizedPlan()
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if limit < 0:
+    settings = table.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    if plan.stats().sizeInBytes() <= limit:
+    limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate * _SAFE_MARGIN <= limit:
         return True
     texts = (column.name for column in table.schema if column.dataType == TEXT)
     lengths = "".join(f" + zeroifnull(octet_length(`{name}`))" for name in texts)

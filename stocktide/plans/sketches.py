@@ -64,7 +64,9 @@ def hot_pairs(events: DataFrame, share: float = 0.001) -> DataFrame:
     only those candidates, so no step keeps a count for every pair.
     """
     named = events.where(names_pair()).select(*PAIR, F.xxhash64(*PAIR).alias("pair"))
-    frequent = named.freqItems(["pair"], share / 2)
+    # One set of counters per core, so that their merge doesn't grow with the number of files.
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    frequent = named.coalesce(cores).freqItems(["pair"], share / 2)
     candidates = frequent.select(F.explode("pair_freqItems").alias("pair"))
     return (
         named.join(F.broadcast(candidates), "pair", "left_semi")

@@ -58,10 +58,14 @@ class Warehouse:
         """The events of the clean table that have a decision."""
         return self.clean.read().where(~is_pending())
 
+    def register_views(self) -> None:
+        """Make the standard tables, as they are now, available to SQL under their folder names."""
+        for table in (self.log, *self._standard_tables()):
+            table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+
     def unused_paths(self) -> list[str]:
         """The folders of superseded and failed writes in the standard tables."""
-        tables = (table for table in vars(self).values() if isinstance(table, Table))
-        return [path for table in tables for path in table.unused_paths()]
+        return [path for table in self._standard_tables() for path in table.unused_paths()]
 
     def progress_path(self, stream_name: str) -> str:
         """Where the named stream saves which files it has processed."""
@@ -74,3 +78,6 @@ class Warehouse:
         """
         Folder(self.spark, self.root).make(f"generation-{self.generation + 1}")
         return Warehouse(self.spark, self.root)
+
+    def _standard_tables(self) -> list[Table]:
+        return [table for table in vars(self).values() if isinstance(table, Table)]

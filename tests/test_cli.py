@@ -1,11 +1,12 @@
 """The command line, from an empty folder to every report."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stocktide.cli import main
-from stocktide.queries import dashboard_sql
+from stocktide.queries import dashboard_sql, stock_sql
 from stocktide.reports import REPORTS, Stored
 from stocktide.sources.warehouse import Warehouse
 from stocktide.streaming.monitors import MONITORS
@@ -48,6 +49,26 @@ def test_superseded_writes_are_listed(root, capsys):
     ]
 
 
+def test_sql_sees_the_stored_tables(spark, root, awkward_tables, tmp_path):
+    statement = "SELECT * EXCEPT (generated_at) FROM stock_alerts"
+    main(["--output", str(tmp_path / "alerts"), root, "sql", statement])
+    expected = run_sql(awkward_tables, stock_sql.STOCK_ALERTS)
+    assert bag(spark.read.parquet(str(tmp_path / "alerts"))) == bag(expected)
+
+
+def test_decisions_stay_right_through_changes_of_master_data(spark, root, awkward_tables, tmp_path):
+    copy = str(shutil.copytree(root, tmp_path / "copy", ignore=shutil.ignore_patterns("progress")))
+    warehouse = Warehouse(spark, copy)
+    events_before = warehouse.clean.read().count()
+    main([copy, "correct-baseline", f"{awkward_tables}/baseline_feed.parquet"])
+    main([copy, "sync-baseline", f"{awkward_tables}/baseline_feed.parquet"])
+    main([copy, "release"])
+    assert warehouse.clean.read().count() > events_before
+    main([copy, "run", "--stop-after", "decisions"])
+    audit = REPORTS["ledger_audit"](Stored(warehouse))
+    assert set(bag(audit.select("unbalanced", "misjudged"))) == {(0, 0)}
+
+
 def test_a_senseless_policy_is_a_usage_error(tmp_path):
     with pytest.raises(SystemExit):
         main(["--policy", '{"window_seconds": 0}', str(tmp_path), "run"])

@@ -3,7 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.operators.lookups import fits_broadcast, join_lookup, narrowed_to
+from stocktide.operators.lookups import (
+    BROADCAST_BYTES_SETTING,
+    fits_broadcast,
+    join_lookup,
+    narrowed_to,
+)
 from tests.rows import bag
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -21,11 +26,13 @@ def table(spark):
     return spark.range(40).selectExpr("id AS key", "string(id) AS name")
 
 
-def test_a_table_that_is_estimated_too_large_is_measured(spark, settings):
-    settings(THRESHOLD, 10_000)
-    texts = spark.range(100_000).selectExpr("repeat('x', 100) AS text", "id")
-    assert fits_broadcast(texts.where("id < 50"))
-    assert not fits_broadcast(texts.where("id < 500"))
+def test_a_table_is_judged_by_its_real_size_and_not_by_its_files(spark, settings, tmp_path):
+    settings(BROADCAST_BYTES_SETTING, 100_000)
+    spark.range(2_000).selectExpr("repeat('x', 100) AS text", "id").write.parquet(f"{tmp_path}/t")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+    texts = spark.read.parquet(f"{tmp_path}/t")
+    assert not fits_broadcast(texts)
+    assert fits_broadcast(texts.where("id < 500"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -85,7 +85,9 @@ def test_rows_are_conformed_to_the_declared_schema(spark):
 
 
 def test_checkpoints_are_files_in_the_shared_folder(spark):
-    folder = Path(shared_folder(spark).removeprefix("file:"))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    assert folder.resolve().is_relative_to(shared.resolve())
     known = set(folder.iterdir())
     rows = checkpointed(spark.range(3))
     assert set(folder.iterdir()) - known
