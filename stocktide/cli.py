@@ -89,10 +89,17 @@ def reset(warehouse: Warehouse, _: argparse.Namespace) -> None:
     print(f"{warehouse.path} is no longer used; the tables are now in {warehouse.reset().path}")
 
 
+def compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Merge the many small appends of the quarantine and of the monitors."""
+    for table in (warehouse.quarantine, *(each.table(warehouse) for each in MONITORS.values())):
+        table.compact()
+
+
 def unused(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """List the folders of superseded and failed writes, which may be removed between runs."""
-    for path in warehouse.unused_paths():
-        print(path)
+    for table in (*warehouse.tables(), *(each.table(warehouse) for each in MONITORS.values())):
+        for path in table.unused_paths():
+            print(path)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -126,7 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(close_period).add_argument("--open-hours", type=int, default=periods.WEEK_HOURS)
     add(report).add_argument("name", choices=REPORTS)
     add(sql).add_argument("statement")
-    for command in (release, replay, reset, unused):
+    for command in (release, replay, reset, compact, unused):
         add(command)
     return parser
 

@@ -1,5 +1,8 @@
 """Listing and small files on any file system that Spark can reach. Nothing here deletes."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,21 +29,19 @@ class Folder:
         """Create the folder or one of its subfolders, unless it exists."""
         self._files.mkdirs(self._entry(subfolder))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        stream = self._files.open(self._entry(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, name: str, text: str) -> None:
-        """Write a small new file; an existing one is an error."""
-        stream = self._files.create(self._entry(name), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def pin(self, name: str, text: str) -> None:
+        """Record ``text`` in a small file on the first call, and refuse any other on later ones."""
+        if not self.exists(name):
+            # The rename keeps a half-written file from ever counting as the record.
+            draft = self._entry(f"{name}.{uuid.uuid4().hex}")
+            with closing(self._files.create(draft)) as stream:
+                stream.write(text.encode())
+            if self._files.rename(draft, self._entry(name)):
+                return
+        with closing(self._files.open(self._entry(name))) as stream:
+            recorded = bytes(stream.readAllBytes()).decode()
+        if recorded != text:
+            raise ValueError(f"{self.path} holds {recorded}, not {text}")
 
     def _entry(self, name: str):
         return self._to_path(f"{self.path}/{name}")

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from stocktide.schemas import conform
 from stocktide.sources.folders import Folder
 
-_SCHEMA_FILE = "_schema.txt"
 _WRITE_NAME = re.compile(r"write=(\d+)-(append|replace|patch)(?:-(\d+))?")
 _WHOLE = ""
 
@@ -48,11 +47,7 @@ class _Stored:
 
     def create(self) -> None:
         """Create the table if it is missing, and refuse one that was declared differently."""
-        declared = self.schema.simpleString()
-        if not self._folder.exists(_SCHEMA_FILE):
-            self._folder.write_text(_SCHEMA_FILE, declared)
-        elif (stored := self._folder.read_text(_SCHEMA_FILE)) != declared:
-            raise ValueError(f"{self.path} holds {stored}, not {declared}")
+        self._folder.pin("_schema.txt", self.schema.simpleString())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return conform(rows, self.schema).write.options(**_WRITE_OPTIONS)
@@ -109,6 +104,12 @@ class Table(_Stored):
         """Replace the partitions that occur in ``rows``, and return the new rows as stored."""
         return self._write(rows, "patch", mark)
 
+    def compact(self) -> None:
+        """Rewrite a table that has grown by appends as a single write with the same rows."""
+        latest = next(self._finished(), None)
+        if latest and latest.kind == "append":
+            self.replace(self.read(), self.mark())
+
     def version(self) -> int:
         """The number of the latest finished write; 0 before the first."""
         return next((write.number for write in self._finished()), 0)

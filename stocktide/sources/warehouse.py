@@ -1,5 +1,6 @@
 """The bronze, silver and gold tables of one retail chain, and the progress of its streams."""
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from stocktide import schemas
 from stocktide.functions.events import is_pending
+from stocktide.policy import Policy
 from stocktide.session import scratch_path
 from stocktide.sources.folders import Folder
 from stocktide.sources.tables import Log, Table
@@ -54,18 +56,23 @@ class Warehouse:
         """The table of this warehouse at the relative path ``name``."""
         return Table(self.spark, f"{self.path}/{name}", schema, partition_by)
 
+    def tables(self) -> list[Table]:
+        """The standard tables, apart from the log."""
+        return [table for table in vars(self).values() if isinstance(table, Table)]
+
     def decided(self) -> DataFrame:
         """The events of the clean table that have a decision."""
         return self.clean.read().where(~is_pending())
 
     def register_views(self) -> None:
         """Make the standard tables, as they are now, available to SQL under their folder names."""
-        for table in (self.log, *self._standard_tables()):
+        for table in (self.log, *self.tables()):
             table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
 
-    def unused_paths(self) -> list[str]:
-        """The folders of superseded and failed writes in the standard tables."""
-        return [path for table in self._standard_tables() for path in table.unused_paths()]
+    def pin_rules(self, policy: Policy) -> None:
+        """Refuse other channel ranks or windows than those with which events were stored."""
+        rules = {"channels": dict(policy.channel_priority), "window_seconds": policy.window_seconds}
+        Folder(self.spark, self.path).pin("_rules.json", json.dumps(rules, sort_keys=True))
 
     def progress_path(self, stream_name: str) -> str:
         """Where the named stream saves which files it has processed."""
@@ -78,6 +85,3 @@ class Warehouse:
         """
         Folder(self.spark, self.root).make(f"generation-{self.generation + 1}")
         return Warehouse(self.spark, self.root)
-
-    def _standard_tables(self) -> list[Table]:
-        return [table for table in vars(self).values() if isinstance(table, Table)]

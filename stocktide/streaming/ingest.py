@@ -89,6 +89,7 @@ def ingest(
             for sink in sinks:
                 sink(delivery)
 
+    warehouse.pin_rules(policy)
     events = warehouse.log.stream() if source is None else source
     writer = events.writeStream.trigger(availableNow=True).foreachBatch(deliver)
     writer.start(checkpointLocation=warehouse.progress_path("ingest")).awaitTermination()

@@ -67,15 +67,16 @@ class Monitor:
 
     def record(self, delivery: Delivery) -> None:
         """Append the delivery's summary, unless an earlier attempt already did."""
-        table = self._table(delivery.warehouse)
+        table = self.table(delivery.warehouse)
         if table.mark() != delivery.number:
             table.append(self.summarize(delivery), mark=delivery.number)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The summaries of all deliveries so far."""
-        return self._table(warehouse).read()
+        return self.table(warehouse).read()
 
-    def _table(self, warehouse: Warehouse) -> Table:
+    def table(self, warehouse: Warehouse) -> Table:
+        """Where the summaries are stored."""
         return warehouse.table(f"monitors/{self.name}", self.schema)
 
 

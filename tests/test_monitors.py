@@ -45,7 +45,12 @@ def test_late_deliveries_merge_into_the_same_result(
     assert bag(view(streamed)) == bag(run_sql(awkward_tables, statement))
 
 
-def test_a_repeated_delivery_is_recorded_once(streamed):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_repeated_delivery_is_recorded_once(streamed, compacted):
     before = bag(monitors.hourly_arrivals.read(streamed))
+    if compacted:
+        table = monitors.hourly_arrivals.table(streamed)
+        table.compact()
+        assert len(table.unused_paths()) == 3
     monitors.hourly_arrivals.record(Delivery(streamed, 3, streamed.log.read()))
     assert bag(monitors.hourly_arrivals.read(streamed)) == before

@@ -14,7 +14,7 @@ from stocktide.jobs.periods import close_period
 from stocktide.jobs.refresh import decide_stock, refresh
 from stocktide.plans import quality
 from stocktide.plans.decisions import decide
-from stocktide.policy import ACCEPTED, REJECTED
+from stocktide.policy import ACCEPTED, REJECTED, Policy
 from stocktide.queries import common
 from stocktide.reports import REPORTS, Stored
 from stocktide.schemas import DECISION
@@ -271,6 +271,14 @@ def test_a_pair_that_leaves_the_baseline_keeps_its_stored_events(spark, own_morn
     assert [row[0] for row in (before - after) + (after - before)] == ["resent", "resent"]
 
 
+def test_other_windows_are_refused_until_a_reset(warehouse):
+    ingest(warehouse)
+    ingest(warehouse, Policy(warning_hours=96))
+    with pytest.raises(ValueError, match='"window_seconds": 10'):
+        ingest(warehouse, Policy(window_seconds=30))
+    ingest(warehouse.reset(), Policy(window_seconds=30))
+
+
 def test_a_reset_starts_empty_and_is_what_later_jobs_open(spark, own_morning):
     own_morning.reset()
     reopened = Warehouse(spark, own_morning.root)
