@@ -54,7 +54,7 @@ def ranked(rows: DataFrame, by: Sequence[str], name: str, descending: bool = Fal
     order = [F.desc(column) if descending else F.asc(column) for column in by]
     values = rows.groupBy(*by).count()
     counted = running(values, [], order, exclusive=True, _earlier=(F.sum, F.col("count")))
-    ranks = checkpointed(counted.select(*by, (F.coalesce("_earlier", F.lit(0)) + 1).alias(name)))
+    ranks = checkpointed(counted.select(*by, (F.zeroifnull("_earlier") + 1).alias(name)))
     return rows.alias("target").join(ranks.alias("source"), agree(by)).select("target.*", name)
 
 
@@ -73,7 +73,7 @@ def covering_totals(
         F.stack(F.lit(2), "span_start", F.lit(1), "span_end", F.lit(-1)).alias(at, "_sign"),
     )
     timeline = points.unionByName(edges, allowMissingColumns=True)
-    totals = {name: (F.sum, F.coalesce(F.col(name) * F.col("_sign"), F.lit(0))) for name in weights}
+    totals = {name: (F.sum, F.zeroifnull(F.col(name) * F.col("_sign"))) for name in weights}
     scanned = running(timeline, keys, [at, F.asc_nulls_last("_sign")], **totals)
     return scanned.where(F.col("_sign").isNull()).drop("_sign")
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stocktide.operators.allocation import allocate
+from stocktide.operators.slicing import SLICE_ROWS_SETTING
 from stocktide.operators.stock_walk import OPENING, chain, probe, probe_all_magnitudes
 
 MOVE = st.sampled_from([-(2**31), -50, -7, -3, -2, -1, 1, 4, 30])
@@ -32,6 +33,12 @@ def packed(moves):
     return np.array(moves, np.int64).tobytes()
 
 
+def lose_shuffle_files(spark):
+    """Make Spark forget all shuffle output, as it does when an executor is lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def settle(opening, slices):
     """Each slice's opening stock, and the number of passes that it took to find them."""
     table = pd.DataFrame(
@@ -85,7 +92,7 @@ def test_hundreds_of_realistic_slices_settle_in_a_few_passes():
 
 @pytest.mark.parametrize("slice_rows", [25, 1_000_000])
 def test_allocation_equals_the_sequential_loop(spark, settings, slice_rows):
-    settings("spark.stocktide.sliceRows", slice_rows)
+    settings(SLICE_ROWS_SETTING, slice_rows)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     chance = random.Random(3)
     groups = {
@@ -113,3 +120,5 @@ def test_allocation_equals_the_sequential_loop(spark, settings, slice_rows):
     for name, (stock, moves) in groups.items():
         expected += [(name, no, *step) for no, step in enumerate(one_by_one(stock, moves))]
     assert sorted(map(tuple, walked.collect())) == sorted(expected)
+    lose_shuffle_files(spark)
+    assert sorted(map(tuple, walked.collect())) == sorted(expected)
