@@ -6,11 +6,12 @@ it usually does here.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from stocktide.operators.slicing import find_hot_groups
-from stocktide.schemas import TEXT
+from stocktide.session import estimated_bytes
 
 # The session setting for the uncompressed size up to which a table is broadcast, and its default.
 BROADCAST_BYTES_SETTING = "spark.stocktide.broadcastBytes"
@@ -26,20 +27,27 @@ _SALTS_PER_SLICE = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of plain columns is small enough to broadcast, if the session allows any.
+    """Whether a table is small enough to broadcast, if the session allows any.
 
-    The table is measured: Spark's estimate knows nothing of filters, grouping or compression.
+    Its columns must be plain values or arrays of numbers. The table is measured: Spark's estimate
+    knows nothing of filters, grouping or compression.
     """
     settings = table.sparkSession.conf
     if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate * _SAFE_MARGIN <= limit:
+    if estimated_bytes(table) * _SAFE_MARGIN <= limit:
         return True
-    texts = (column.name for column in table.schema if column.dataType == TEXT)
-    lengths = "".join(f" + zeroifnull(octet_length(`{name}`))" for name in texts)
-    return (table.selectExpr(f"sum({8 * len(table.columns)}{lengths})").first()[0] or 0) <= limit
+    return (table.agg(F.sum(sum(map(_cell_bytes, table.schema)))).first()[0] or 0) <= limit
+
+
+def _cell_bytes(column: StructField) -> Column:
+    value = F.col(f"`{column.name}`")
+    if isinstance(column.dataType, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    if isinstance(column.dataType, ArrayType):
+        return 8 + 8 * F.zeroifnull(F.array_size(value))
+    return F.lit(8)
 
 
 def join_lookup(

@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The size that Spark assumes for a table of which it knows nothing.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def session_builder(app_name: str = "stocktide") -> SparkSession.Builder:
     """A session builder with the recommended settings; master and sizing are left to the caller."""
@@ -46,5 +49,20 @@ def scratch_path(spark: SparkSession) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    if estimated_bytes(stored) < _UNKNOWN_BYTES:
+        return stored
+    # A checkpoint inherits its plan's estimate, which every self-join squares. In a loop the number
+    # would grow until planning stalls, so the same rows are handed on without it.
+    plan = stored._jdf
+    bare = spark._jsparkSession.internalCreateDataFrame(
+        plan.queryExecution().toRdd(), plan.schema(), False
+    )
+    return DataFrame(bare, spark)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of ``rows``, which runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

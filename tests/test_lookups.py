@@ -9,6 +9,7 @@ from stocktide.operators.lookups import (
     join_lookup,
     narrowed_to,
 )
+from stocktide.session import checkpointed, estimated_bytes
 from tests.rows import bag
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -53,3 +54,17 @@ def test_rows_are_narrowed_only_by_a_broadcast(rows, table, settings):
     assert narrowed_to(rows, wanted).count() == 610
     settings(THRESHOLD, -1)
     assert narrowed_to(rows, wanted) is rows
+
+
+def test_size_estimates_stay_small_through_a_loop_of_self_joins(spark):
+    rows = spark.range(10, numPartitions=1)
+    for _ in range(8):
+        rows = checkpointed(rows.join(rows, "id"))
+    assert estimated_bytes(rows) < 2**63 and rows.count() == 10 and fits_broadcast(rows)
+
+
+def test_bytes_and_arrays_count_towards_the_broadcast_limit(spark, settings):
+    settings(BROADCAST_BYTES_SETTING, 1000)
+    one = spark.range(1)
+    assert fits_broadcast(one.selectExpr("binary(space(400))", "sequence(1, 50)"))
+    assert not fits_broadcast(one.selectExpr("binary(space(600))", "sequence(1, 50)"))
