@@ -6,6 +6,8 @@ back into text order. The vocabulary travels with the tasks; its size is that of
 """
 
 import json
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -15,9 +17,10 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from stocktide.llm.batches import map_values, to_lists, whole_text
+from stocktide.llm.batches import map_values, pieces, to_lists, whole_text
 from stocktide.llm.bpe_trie import MergeRules
 from stocktide.llm.words import spaced_words
 
@@ -27,6 +30,7 @@ _REMEMBERED_WORDS = 1_000_000
 _DECODED_IDS = 2**19
 
 _IDS = pa.list_(pa.int32())
+_TRIP = StructType().add("packed", "binary").add("decoded", "string")
 
 # No word holds a space, so one in front tells a special token from a word of the same spelling.
 _SPECIAL_MARK = " "
@@ -78,18 +82,24 @@ class WordBpe:
 
     def decode(self, ids: Column | str) -> Column:
         """The tokens' names joined by spaces. Null and unknown ids are skipped; null is empty."""
-        names = self._names
+        return map_values(ids, partial(_decode, self._names), "string", _DECODED_IDS)
 
-        def compute(lists: pa.Array) -> pa.Array:
-            tokens = lists.flatten().fill_null(-1).to_numpy()
-            spelled = names.take(pa.array(tokens, mask=(tokens < 0) | (tokens >= len(names))))
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            if spelled.null_count:
-                owners = np.repeat(np.arange(len(lists)), lengths)[np.array(spelled.is_valid())]
-                spelled, lengths = spelled.drop_null(), np.bincount(owners, minlength=len(lists))
-            return pc.binary_join(to_lists(spelled, lengths), " ")
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ids, ``packed`` as little-endian 32-bit integers, and ``decoded``.
 
-        return map_values(ids, compute, "string", _DECODED_IDS)
+        It equals :meth:`encode` and :meth:`decode`, but a task needs only one Python worker and
+        Spark buffers no ids in between.
+        """
+        encoder, names = _TextEncoder(self._rules, self._specials, self._word_pattern), self._names
+
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in (one[part] for one in batches for part in pieces(one, _TRIE_TEXT_BYTES)):
+                lists = encoder(texts)
+                for ids in (lists[part] for part in pieces(lists, _DECODED_IDS)):
+                    packed = pa.array(one.values.to_numpy().astype("<u4").tobytes() for one in ids)
+                    yield pc.make_struct(packed, _decode(names, ids), field_names=_TRIP.names)
+
+        return F.arrow_udf(there_and_back, _TRIP)(whole_text(text))
 
 
 class _TextEncoder:
@@ -155,6 +165,16 @@ def encode_documents(docs: DataFrame, vocabulary: WordBpe) -> DataFrame:
     return encoded.select("doc_id", n_tokens, "ids", vocabulary.decode("ids").alias("decoded"))
 
 
+def _decode(names: pa.Array, lists: pa.Array) -> pa.Array:
+    tokens = lists.flatten().fill_null(-1).to_numpy()
+    spelled = names.take(pa.array(tokens, mask=(tokens < 0) | (tokens >= len(names))))
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    if spelled.null_count:
+        owners = np.repeat(np.arange(len(lists)), lengths)[np.array(spelled.is_valid())]
+        spelled, lengths = spelled.drop_null(), np.bincount(owners, minlength=len(lists))
+    return pc.binary_join(to_lists(spelled, lengths), " ")
+
+
 def _joined(lists: pa.Array, owners: np.ndarray, n_owners: int) -> pa.Array:
     """The consecutive lists of each owner as one."""
     lengths = np.bincount(owners, pc.list_value_length(lists).to_numpy(), n_owners)

@@ -4,15 +4,13 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.llm import bpe, language_model, mixing, quality, toxicity
-from stocktide.llm.batches import map_values, whole_text
+from stocktide.llm.batches import whole_text
 from stocktide.llm.embedding_dedup import near_duplicate_vectors
 from stocktide.llm.hamming import to_hex
 from stocktide.llm.html_extraction import extract_main_text
@@ -83,12 +81,12 @@ def default_vocabulary(folder: str | None = None) -> bpe.WordBpe:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of their decoding."""
-    encoded = bpe.encode_documents(read_table(spark, sf_dir, "documents"), default_vocabulary())
-    return encoded.select(
+    docs = read_table(spark, sf_dir, "documents")
+    return docs.select("doc_id", default_vocabulary().round_trip("text").alias("trip")).select(
         "doc_id",
-        "n_tokens",
-        map_values("ids", _sha256_of_ids, "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.length("trip.packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("trip.packed", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -136,8 +134,3 @@ def _in_fold(folds: int, fold: int) -> Column:
 def _verdicts(docs: DataFrame, score: Column, threshold: float, fold: tuple[int, int]) -> DataFrame:
     scored = docs.select("doc_id", _in_fold(*fold).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-
-
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed])

@@ -2,6 +2,7 @@
 
 import os
 import random
+import struct
 from pathlib import Path
 
 import pytest
@@ -64,6 +65,13 @@ def test_odd_texts_match_the_library(spark, vocabulary):
     assert rows_of(encoded) == by_library(rows)
 
 
+def test_the_round_trip_of_odd_texts_matches_the_library(spark, vocabulary):
+    trips = documents(spark, ODD_ROWS).select("doc_id", vocabulary.round_trip("text").alias("trip"))
+    assert rows_of(trips, "doc_id", "trip.*") == in_order(
+        (doc_id, struct.pack(f"<{n}I", *ids), text) for doc_id, n, ids, text in by_library(ODD_ROWS)
+    )
+
+
 def test_many_pieces_and_a_full_memory_change_nothing(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(bpe, "_TRIE_TEXT_BYTES", 2000)
     monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", 400)
