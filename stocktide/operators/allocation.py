@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.operators import stock_walk
+from stocktide.operators.joins import broadcast_if_fits, fits_broadcast
 from stocktide.operators.slicing import SLICE, split_hot_groups
 from stocktide.operators.stock_walk import MOVE, OPENING, probe, probe_all_magnitudes
 from stocktide.schemas import BINARY, LONG, declare
@@ -61,10 +62,12 @@ def allocate(
     walked = _walk(gathered, keys, order, columns)
     if hot is None:
         return walked
-    # The number of slices is bounded, so their openings come to them and no hot row moves again.
-    starts = F.broadcast(_slice_openings(hot, openings, keys, order))
-    sliced = _walk(hot.join(starts, [*keys, SLICE], "left"), [*keys, SLICE], order, columns)
-    return sliced.drop(SLICE).unionByName(walked)
+    starts, slice_keys = _slice_openings(hot, openings, keys, order), [*keys, SLICE]
+    if fits_broadcast(starts):
+        opened = hot.join(F.broadcast(starts), slice_keys, "left")
+    else:
+        opened = hot.unionByName(starts, allowMissingColumns=True).repartition(*slice_keys)
+    return _walk(opened, slice_keys, order, columns).drop(SLICE).unionByName(walked)
 
 
 def _walk(
@@ -106,7 +109,7 @@ def _slice_openings(
         unsettled = slices.where(~F.col("_settled"))
         if unsettled.isEmpty():
             return slices.select(*slice_keys, OPENING)
-        probed = packed.join(F.broadcast(unsettled), slice_keys).withColumn(
+        probed = packed.join(broadcast_if_fits(unsettled), slice_keys).withColumn(
             "_outcomes", F.array_append("_outcomes", outcome("_moves", OPENING))
         )
         slices = slices.where("_settled").unionByName(probed.drop("_moves"))

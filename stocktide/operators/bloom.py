@@ -13,20 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.schemas import LONG, declare
+from stocktide.session import checkpointed
 
 _WORDS = [f"word_{number}" for number in range(8)]
 
 # Two bytes per key, at which about one unseen key in a thousand passes for seen.
 _KEYS_PER_BLOCK = 32
 
+# A filter that is broadcast has at most this many blocks, 72 MiB. Past 33 million keys it gradually
+# lets more unwanted rows through.
+_MAX_BROADCAST_BLOCKS = 2**20
+
 FILTER_SCHEMA = declare(blocks=LONG, block=LONG, **dict.fromkeys(_WORDS, LONG))
 
 
-def build_filter(rows: DataFrame, key: str) -> DataFrame:
+def build_filter(rows: DataFrame, key: str, max_blocks: float = math.inf) -> DataFrame:
     """A filter of the non-null values of ``key``, sized for their estimated number."""
     keys = rows.where(F.isnotnull(key))
     expected = keys.agg(F.approx_count_distinct(key)).first()[0]
-    blocks = F.lit(max(1, math.ceil(expected / _KEYS_PER_BLOCK))).cast("long")
+    blocks = F.lit(max(1, min(math.ceil(expected / _KEYS_PER_BLOCK), max_blocks))).cast("long")
     words = (F.bit_or(bit).alias(word) for word, bit in _bits(key).items())
     return keys.groupBy(_block(key, blocks)).agg(*words).withColumn("blocks", blocks)
 
@@ -44,6 +49,14 @@ def with_membership(rows: DataFrame, key: str, bloom_filter: DataFrame, name: st
     )
 
 
+def screened(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """The rows that a broadcast filter of the wanted keys lets through."""
+    key = F.xxhash64(*wanted_keys.columns).alias("_key")
+    words = checkpointed(build_filter(wanted_keys.select(key), "_key", _MAX_BROADCAST_BLOCKS))
+    probed = with_membership(rows.select("*", key), "_key", F.broadcast(words), "_wanted")
+    return probed.where("_wanted").drop("_key", "_wanted")
+
+
 def _block(key: str, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit("block"), key), blocks).alias("block")
 

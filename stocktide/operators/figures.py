@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,8 @@ def side_by_side(*one_row_tables: DataFrame) -> DataFrame:
     """One row with the columns of all the given one-row tables, which are computed in parallel."""
     figures = stacked(*one_row_tables)
     return figures.agg(*(F.max(name).alias(name) for name in figures.columns))
+
+
+def sums(*names: str) -> list[Column]:
+    """Aggregates: each column's sum under its own name, 0 if it has no value."""
+    return [F.expr(f"zeroifnull(sum(`{name}`)) AS `{name}`") for name in names]

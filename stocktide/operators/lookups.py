@@ -6,19 +6,12 @@ it usually does here.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from stocktide.operators.slicing import find_hot_groups
-from stocktide.session import estimated_bytes
-
-# The session setting for the uncompressed size up to which a table is broadcast, and its default.
-BROADCAST_BYTES_SETTING = "spark.stocktide.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
-
-# A table that is estimated this many times below the limit isn't worth a job to measure it.
-_SAFE_MARGIN = 100
+from stocktide.operators.bloom import screened
+from stocktide.operators.joins import fits_broadcast
+from stocktide.operators.slicing import SLICES, find_hot_groups
 
 _SALT = "_salt"
 
@@ -26,30 +19,6 @@ _SALT = "_salt"
 _SALTS_PER_SLICE = 4
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is small enough to broadcast, if the session allows any.
-
-    Its columns must be plain values or arrays of numbers. The table is measured: Spark's estimate
-    knows nothing of filters, grouping or compression.
-    """
-    settings = table.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if estimated_bytes(table) * _SAFE_MARGIN <= limit:
-        return True
-    return (table.agg(F.sum(sum(map(_cell_bytes, table.schema)))).first()[0] or 0) <= limit
-
-
-def _cell_bytes(column: StructField) -> Column:
-    value = F.col(f"`{column.name}`")
-    if isinstance(column.dataType, StringType | BinaryType):
-        return 8 + F.zeroifnull(F.octet_length(value))
-    if isinstance(column.dataType, ArrayType):
-        return 8 + 8 * F.zeroifnull(F.array_size(value))
-    return F.lit(8)
-
-
 def join_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -80,19 +49,22 @@ def prepare_lookup(
     if hot is None:
         return lambda table: rows.join(table, list(keys), how)
     # Salting by input partition spreads even identical rows, and a retried task salts as before.
-    count = _SALTS_PER_SLICE * hot.largest_slices
-    salt = F.when(hot.matches, F.spark_partition_id() % count).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(hot.matches, count - 1).otherwise(0))
+    count = F.coalesce(_SALTS_PER_SLICE * F.col(SLICES), F.lit(1)).cast("int")
+    marked = hot.mark(rows.withColumn(_SALT, F.spark_partition_id()))
+    salted = marked.withColumn(_SALT, F.col(_SALT) % count).drop(SLICES)
 
     def join_salted(table: DataFrame) -> DataFrame:
-        repeated = table.withColumn(_SALT, F.explode(salts))
-        return rows.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
+        repeated = hot.mark(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), count - 1)))
+        return salted.join(repeated.drop(SLICES), [*keys, _SALT], how).drop(_SALT)
 
     return join_salted
 
 
 def narrowed_to(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
-    """At least the rows with a wanted key: the others are dropped only if that needs no shuffle."""
+    """All rows with a wanted key, and few others, without shuffling the rows.
+
+    Keys that are too many to broadcast are sent as a Bloom filter of bounded size.
+    """
     if fits_broadcast(wanted_keys):
         return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
-    return rows
+    return screened(rows, wanted_keys)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.operators.merge import agree
+from stocktide.operators.lookups import join_lookup
 from stocktide.operators.slicing import SLICE, range_slices, split_hot_groups
 from stocktide.session import checkpointed
 
@@ -54,8 +54,10 @@ def ranked(rows: DataFrame, by: Sequence[str], name: str, descending: bool = Fal
     order = [F.desc(column) if descending else F.asc(column) for column in by]
     values = rows.groupBy(*by).count()
     counted = running(values, [], order, exclusive=True, _earlier=(F.sum, F.col("count")))
-    ranks = checkpointed(counted.select(*by, (F.zeroifnull("_earlier") + 1).alias(name)))
-    return rows.alias("target").join(ranks.alias("source"), agree(by)).select("target.*", name)
+    # Within a struct, null equals null.
+    value = F.struct(*by).alias("_value")
+    ranks = checkpointed(counted.select(value, (F.zeroifnull("_earlier") + 1).alias(name)))
+    return join_lookup(rows.select("*", value), ranks, ["_value"]).drop("_value")
 
 
 def covering_totals(

@@ -11,9 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.operators.joins import fits_broadcast, join_spread
 from stocktide.session import checkpointed
 
 SLICE = "_slice"
+SLICES = "_slices"
 
 # The session setting for the number of rows above which a group is sliced, and its default.
 SLICE_ROWS_SETTING = "spark.stocktide.sliceRows"
@@ -22,19 +24,22 @@ DEFAULT_SLICE_ROWS = 1_000_000
 # Sizes are estimated from a sample in which a group of one slice is expected this many times.
 _HITS_PER_SLICE = 200
 
-# Any group beyond this many largest holds under a ten-thousandth of the rows, and stays whole.
-_MAX_HOT_GROUPS = 10_000
-
-# Beyond this many slices they grow in size instead, which bounds every per-slice table.
-_MAX_SLICES = 100_000
+_GROUP = "_group"
 
 
 class HotGroups(NamedTuple):
-    """A test for the rows of hot groups, and the slices that all of them and the largest need."""
+    """A table of the hot groups' hashes and slices, and the slices of all of them together."""
 
-    matches: Column
+    keys: Sequence[str]
+    table: DataFrame
     slices: int
-    largest_slices: int
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slices``: how many the row's group needs if it is hot, and else null."""
+        hashed = rows.withColumn(_GROUP, F.xxhash64(*self.keys))
+        if fits_broadcast(self.table):
+            return hashed.join(F.broadcast(self.table), _GROUP, "left").drop(_GROUP)
+        return join_spread(checkpointed(hashed), self.table, [_GROUP], F.struct("*")).drop(_GROUP)
 
 
 class Split(NamedTuple):
@@ -51,13 +56,13 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     hits_per_slice = min(slice_rows, _HITS_PER_SLICE)
-    group = F.xxhash64(*keys)
-    hits = rows.sample(hits_per_slice / slice_rows, seed=0).groupBy(group).count()
-    largest = hits.where(f"count > {hits_per_slice}").orderBy(F.desc("count"))
-    slices = {key: math.ceil(n / hits_per_slice) for key, n in largest.take(_MAX_HOT_GROUPS)}
-    if not slices:
+    group = F.xxhash64(*keys).alias(_GROUP)
+    hits = rows.select(group).sample(hits_per_slice / slice_rows, seed=0).groupBy(_GROUP)
+    sizes = hits.agg(F.ceil(F.count("*") / hits_per_slice).alias(SLICES))
+    table = checkpointed(sizes.where(F.col(SLICES) > 1))
+    if table.isEmpty():
         return None
-    return HotGroups(group.isin(list(slices)), sum(slices.values()), max(slices.values()))
+    return HotGroups(keys, table, table.agg(F.sum(SLICES)).first()[0])
 
 
 def split_hot_groups(
@@ -78,8 +83,9 @@ def split_hot_groups(
     if census is not None:
         rows = checkpointed(rows)
     slices = max(hot.slices, rows.sparkSession.sparkContext.defaultParallelism)
-    sliced = range_slices(rows.where(hot.matches), [*keys, *order], min(slices, _MAX_SLICES))
-    return Split(rows.where(~hot.matches), sliced)
+    marked, is_hot = hot.mark(rows), F.isnotnull(SLICES)
+    sliced = range_slices(marked.where(is_hot).drop(SLICES), [*keys, *order], slices)
+    return Split(marked.where(~is_hot).drop(SLICES), sliced)
 
 
 def range_slices(

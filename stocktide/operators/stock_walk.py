@@ -29,9 +29,18 @@ class Outcome(NamedTuple):
     net: int
 
 
-def walk(stock: int, moves: Iterable[int]) -> list[int]:
+def walk(stock: int, moves: np.ndarray) -> np.ndarray:
     """The stock after each move. A withdrawal that the stock doesn't cover leaves it unchanged."""
-    return [stock := (stock + move if move > 0 or stock + move >= 0 else stock) for move in moves]
+    after = stock + np.cumsum(moves)
+    refused = np.flatnonzero((after < 0) & (moves < 0))
+    # The running sum is right up to the first refusal; only the rest needs a loop.
+    if len(refused):
+        rest = moves[refused[0] :].tolist()
+        stock = int(after[refused[0]]) - rest[0]
+        after[refused[0] :] = [
+            stock := (stock + move if move > 0 or stock + move >= 0 else stock) for move in rest
+        ]
+    return after
 
 
 def walk_partition(
@@ -43,7 +52,7 @@ def walk_partition(
     """
     stock = None
     for batch, runs in _runs(batches, keys):
-        moves = batch[MOVE].fill_null(0).to_numpy().tolist()
+        moves = batch[MOVE].fill_null(0).to_numpy()
         before, after = np.zeros((2, batch.num_rows), np.int64)
         unknown = np.zeros(batch.num_rows, bool)
         for start, stop, is_new in runs:
@@ -81,7 +90,7 @@ def pack_partition(
 def probe(packed_moves: bytes, opening: int) -> Outcome:
     """Walk a slice from one opening stock and find how far the result carries over to others."""
     moves = np.frombuffer(packed_moves, np.int64)
-    after = np.array(walk(opening, moves.tolist()), np.int64)
+    after = walk(opening, moves)
     change = np.diff(after, prepend=opening)
     least_left = after[change < 0].min(initial=_UNBOUNDED)
     least_lacking = (-moves - after)[change == 0].min(initial=_UNBOUNDED)

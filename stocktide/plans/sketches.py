@@ -1,5 +1,9 @@
 """Estimates about the feed from small summaries, for when exact answers cost a full shuffle."""
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,20 +64,32 @@ def lag_quantiles(valid: DataFrame) -> DataFrame:
 def hot_pairs(events: DataFrame, share: float = 0.001) -> DataFrame:
     """The pairs that hold more than ``share`` of the rows that name a pair.
 
-    A frequent-items pass with ``2 / share`` counters can't miss such a pair. A second pass counts
-    only those candidates, so no step keeps a count for every pair.
+    Each task keeps ``2 / share`` counters (Misra and Gries, 1982), whose sums fall short of a count
+    by at most half that share. A second pass counts only the candidates that this leaves, so no
+    step keeps a count for every pair.
     """
+    counters = math.ceil(2 / share)
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(index=pd.Index([], "int64"), dtype="int64")
+        for batch in batches:
+            counts = counts.add(batch["pair"].value_counts(), fill_value=0)
+            if len(counts) > counters:
+                counts -= counts.nlargest(counters + 1).min()
+                counts = counts[counts > 0]
+        yield pd.DataFrame({"pair": counts.index, "least": counts.to_numpy("int64")})
+
     named = events.where(names_pair()).select(*PAIR, F.xxhash64(*PAIR).alias("pair"))
-    # One set of counters per core, so that their merge doesn't grow with the number of files.
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    frequent = named.coalesce(cores).freqItems(["pair"], share / 2)
-    candidates = frequent.select(F.explode("pair_freqItems").alias("pair"))
+    total = named.count()
+    summaries = named.select("pair").mapInPandas(summarize, "pair long, least long")
+    merged = summaries.groupBy("pair").agg(F.sum("least").alias("least"))
+    candidates = merged.where(F.col("least") > total * share / 2)
     return (
         named.join(F.broadcast(candidates), "pair", "left_semi")
         .groupBy(*PAIR)
         .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", named.agg(F.count("*")).scalar())
-        .where(F.col("estimated_rows") > F.col("total_rows") * share)
+        .withColumn("total_rows", F.lit(total).cast("long"))
+        .where(F.col("estimated_rows") > total * share)
     )
 
 

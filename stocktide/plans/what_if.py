@@ -16,6 +16,7 @@ from stocktide.functions.events import (
     units_where,
 )
 from stocktide.functions.time import floor_time
+from stocktide.operators.lookups import narrowed_to
 from stocktide.operators.running import running
 from stocktide.plans.decisions import decide
 from stocktide.policy import DEFAULT_POLICY, Policy
@@ -95,7 +96,7 @@ def corrected_openings(clean: DataFrame, baseline: DataFrame, corrected: DataFra
         .join(corrected.select(*PAIR, F.col("initial_stock").alias("new_initial_stock")), PAIR)
         .where(old != new)
     )
-    events = checkpointed(clean.join(pairs, PAIR, "left_semi").select(*PAIR, *_NEEDED))
+    events = checkpointed(narrowed_to(clean, pairs.select(PAIR)).select(*PAIR, *_NEEDED))
     from_old = decide(events, pairs.withColumn("initial_stock", old))
     from_new = decide(
         from_old.withColumn("old_change", stock_change()),

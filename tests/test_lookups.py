@@ -3,12 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.operators.lookups import (
-    BROADCAST_BYTES_SETTING,
-    fits_broadcast,
-    join_lookup,
-    narrowed_to,
-)
+from stocktide.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast
+from stocktide.operators.lookups import join_lookup, narrowed_to
+from stocktide.operators.slicing import SLICE_ROWS_SETTING, find_hot_groups
 from stocktide.session import checkpointed, estimated_bytes
 from tests.rows import bag
 
@@ -49,11 +46,17 @@ def test_no_task_gets_all_rows_of_a_hot_key(rows, table, settings, small_slices)
     assert joined.groupBy("key", "task").count().agg(F.max("count")).first()[0] <= 240
 
 
-def test_rows_are_narrowed_only_by_a_broadcast(rows, table, settings):
+def test_rows_are_narrowed_by_their_keys_or_by_a_filter_of_them(rows, table, settings):
     wanted = table.select("key").where("key = 0")
     assert narrowed_to(rows, wanted).count() == 610
     settings(THRESHOLD, -1)
-    assert narrowed_to(rows, wanted) is rows
+    assert bag(narrowed_to(rows, wanted)) == bag(rows.where("key = 0"))
+
+
+def test_any_number_of_groups_can_be_hot(spark, settings):
+    settings(SLICE_ROWS_SETTING, 1)
+    rows = spark.range(120_000).selectExpr("id % 20000 AS key")
+    assert find_hot_groups(rows, ["key"]).slices == 120_000
 
 
 def test_size_estimates_stay_small_through_a_loop_of_self_joins(spark):
