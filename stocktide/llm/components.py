@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.frames import join_spread, salt
+from stocktide.operators.joins import join_spread, salt
 from stocktide.session import checkpointed
 
 LINKS = "node long, root long"

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from stocktide.llm import pruned_graph
 from stocktide.llm.batches import pieces, to_lists, to_matrix
 from stocktide.llm.components import smallest_reachable, with_component_ids
-from stocktide.llm.frames import bounded_sample, join_spread, sum_vectors
+from stocktide.llm.frames import bounded_sample, sum_vectors
 from stocktide.llm.pruned_graph import NONE
 from stocktide.llm.vector_cells import fit_cells, unit_vectors
+from stocktide.operators.joins import join_spread
 from stocktide.operators.lookups import join_lookup
 from stocktide.session import checkpointed
 

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm.batches import map_values, text_pieces, whole_text
-from stocktide.llm.frames import join_spread, sum_vectors
+from stocktide.llm.frames import sum_vectors
 from stocktide.llm.hamming import BITS, BUCKET_ROWS, RADIUS, block_buckets, distance, vote_bits
 from stocktide.llm.words import plain_words
+from stocktide.operators.joins import join_spread
 from stocktide.session import checkpointed
 
 # Weights are whole multiples of one over this, so that no vote depends on the order of a sum.

@@ -1,14 +1,12 @@
-"""Samples, sums and joins that the corpus operators share."""
+"""Samples, sums and keys that the corpus operators share."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALT = "_salt"
-
 
 def uniform(by: Column | str, seed: int | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the arguments, so retries agree."""
@@ -42,22 +40,6 @@ def sum_vectors(
     return total
 
 
-def salt(rows: DataFrame, by: Column | str) -> Column:
-    """Deals rows out by ``by`` to as many salts as a shuffle has partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(by), F.lit(partitions))
-
-
-def join_spread(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """Left-join a table with one row per key, spreading the rows of a key over tasks by ``by``.
-
-    A table row is repeated only for the salts that its key has. The rows are read twice.
-    """
-    salted = rows.withColumn(_SALT, salt(rows, by))
-    repeated = salted.select(*keys, _SALT).distinct().join(table, list(keys))
-    return salted.join(repeated, [*keys, _SALT], "left").drop(_SALT)
-
-
 def document_key() -> Column:
     """Tells documents apart by id and text, also where ids are null or used twice."""
     return F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("key")

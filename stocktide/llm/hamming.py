@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.frames import join_spread
+from stocktide.operators.joins import join_spread
 from stocktide.session import checkpointed
 
 BITS = 64

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from stocktide.llm.html_extraction import extract_main_text, winning_paths
 from stocktide.llm.page_outline import Outline
-from stocktide.operators.lookups import BROADCAST_BYTES_SETTING
+from stocktide.operators.joins import BROADCAST_BYTES_SETTING
 from tests.llm.corpus import in_order, prose, rows_of, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"

@@ -13,7 +13,7 @@ from stocktide.llm.simhash_dedup import (
     link_fingerprints,
     near_duplicate_groups,
 )
-from stocktide.operators.lookups import BROADCAST_BYTES_SETTING
+from stocktide.operators.joins import BROADCAST_BYTES_SETTING
 from tests.llm.corpus import ODD_ROWS, components_by_walking, documents, in_order, prose, rows_of
 from tests.llm.test_fingerprints import bits_apart, clustered_fingerprints, signed
 
