@@ -1,6 +1,7 @@
 """What was known about a pair at the close of each day, and linear models fitted on that.
 
-Every window here is over one pair's rows of the daily snapshot, so it holds a few dozen rows.
+Every window here is over one pair's rows of the daily history, so it holds one row per day. Frames
+are spans of dates, since the history skips the days on which the whole chain was silent.
 """
 
 from collections.abc import Sequence
@@ -21,23 +22,23 @@ _DECIMALS = 6
 
 def last_days(days: int) -> WindowSpec:
     """The frame of the ``days`` that end with the row's day."""
-    return _by_day().rowsBetween(1 - days, 0)
+    return _by_day().rangeBetween(1 - days, 0)
 
 
 def next_days(days: int) -> WindowSpec:
     """The frame of the ``days`` after the row's day."""
-    return _by_day().rowsBetween(1, days)
+    return _by_day().rangeBetween(1, days)
 
 
 def refused_within(days: int) -> Column:
     """Whether the pair refuses a sale on one of the next ``days``."""
-    return F.max("units_rejected").over(next_days(days)) > 0
+    return F.zeroifnull(F.max("units_rejected").over(next_days(days))) > 0
 
 
 def with_days_ago(snapshot: DataFrame) -> DataFrame:
     """Add ``days_ago``, which is 0 on the snapshot's last day."""
-    last_day = F.max("stock_date").over(next_days(Window.unboundedFollowing))
-    return snapshot.withColumn("days_ago", F.zeroifnull(F.datediff(last_day, "stock_date")))
+    last_day = F.max("stock_date").over(Window.partitionBy(*PAIR))
+    return snapshot.withColumn("days_ago", F.datediff(last_day, "stock_date"))
 
 
 def with_recent_past(snapshot: DataFrame) -> DataFrame:
@@ -72,4 +73,4 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: Column, fami
 
 
 def _by_day() -> WindowSpec:
-    return Window.partitionBy(*PAIR).orderBy("stock_date")
+    return Window.partitionBy(*PAIR).orderBy(F.unix_date("stock_date"))

@@ -27,24 +27,22 @@ _CORRECTIONS = [
     f"least(0, stock + {WEEK} * restocked_14 - {_LEVEL})",
 ]
 
-# The model learns from the weeks that began this many days before the forecast one.
-_TRAINING_LAGS = (7, 10, 13)
-
 
 def forecast_week(snapshot: DataFrame, held_out_days: int = WEEK) -> DataFrame:
     """Forecast the week that begins with the snapshot's last ``held_out_days``, unseen.
 
+    The model learns from every day whose following week ends before that.
     ``actual_units`` is what was sold in that week, as far as it is known, and ``naive_units`` what
     the last day's rate would have said. With 0 the forecast is for the week after the snapshot.
     """
-    training_days = [held_out_days + lag for lag in _TRAINING_LAGS]
+    is_labelled = F.col("days_ago") >= held_out_days + WEEK
     days = checkpointed(
         with_recent_past(snapshot)
-        .withColumn("actual_units", F.sum("units_sold").over(next_days(WEEK)))
-        .where(F.col("days_ago").isin(held_out_days, *training_days))
+        .withColumn("actual_units", F.zeroifnull(F.sum("units_sold").over(next_days(WEEK))))
+        .where(is_labelled | (F.col("days_ago") == held_out_days))
     )
     correction = fit_linear(
-        days.where(F.col("days_ago") > held_out_days),
+        days.where(is_labelled),
         [_in_deviations(units) for units in _CORRECTIONS],
         F.expr(_in_deviations(f"actual_units - {_LEVEL}")),
         family="gaussian",

@@ -29,6 +29,7 @@ def tune_min_stock(snapshot: DataFrame, baseline: DataFrame, held_out_days: int
     """Each pair's ``tuned_min_stock``, learned without the snapshot's last ``held_out_days``.
 
     The misses and needless alerts of the current and the tuned minimum are counted on those days.
+    Without any earlier day, a pair keeps its current minimum.
     """
     known_sales = F.when(F.col("days_ago") >= held_out_days, F.col("units_sold"))
     pair = Window.partitionBy(*PAIR)
@@ -51,8 +52,9 @@ def tune_min_stock(snapshot: DataFrame, baseline: DataFrame, held_out_days: int
         for version, minimum in (("current", "min_stock"), ("tuned", "tuned_min_stock"))
         for name, error in (("missed", _is_missed), ("needless", _is_needless))
     )
+    learned = F.coalesce("tuned_min_stock", F.greatest("min_stock", F.lit(0)))
     return (
-        days.join(baseline.join(tuned, PAIR), PAIR)
+        days.join(baseline.join(tuned, PAIR, "left").withColumn("tuned_min_stock", learned), PAIR)
         .groupBy(*PAIR, "min_stock", "tuned_min_stock")
         .agg(*errors)
     )

@@ -25,24 +25,20 @@ _FEATURES = [
     f"tanh((stock - {_NEED}) / (3 * sqrt(1 + {_NEED} + pow(0.3 * {_NEED}, 2))))",
 ]
 
-# The model learns from this many horizons, which lie end to end before the predicted one.
-_TRAINING_PERIODS = 5
-
 
 def stockout_risk(snapshot: DataFrame, held_out_days: int = HORIZON_DAYS) -> DataFrame:
     """The risk for the period that begins with the snapshot's last ``held_out_days``, unseen.
 
     ``refused`` is what happened in it, as far as that is known. With 0 the risk is for the days
-    after the snapshot.
+    after the snapshot. The model learns from every day whose horizon ends before the period.
     """
-    closes = [held_out_days + HORIZON_DAYS * period for period in range(_TRAINING_PERIODS + 1)]
+    is_labelled = F.col("days_ago") >= held_out_days + HORIZON_DAYS
     days = checkpointed(
         with_recent_past(snapshot)
         .withColumn("refused", refused_within(HORIZON_DAYS))
-        .where(F.col("days_ago").isin(closes))
+        .where(is_labelled | (F.col("days_ago") == held_out_days))
     )
-    examples = days.where(F.col("days_ago") > held_out_days)
-    log_odds = fit_linear(examples, _FEATURES, F.col("refused"), family="binomial")
+    log_odds = fit_linear(days.where(is_labelled), _FEATURES, F.col("refused"), family="binomial")
     return days.where(F.col("days_ago") == held_out_days).select(
         *PAIR, "refused", (1 / (1 + F.exp(-log_odds))).alias("risk")
     )

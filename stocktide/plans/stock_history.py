@@ -1,4 +1,4 @@
-"""Stock over time: daily balances, periods without stock, idle stock and closed periods."""
+"""Stock over time: daily balances, periods without stock and idle stock."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,19 +26,37 @@ def daily_snapshot(
     decided: DataFrame, baseline: DataFrame, days: int = 28, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each pair's opening stock, movements and closing stock on the last ``days`` local days."""
+    daily = _daily_movements(decided, policy)
+    return _daily_balances(daily, baseline, _last_days(days))
+
+
+def daily_history(
+    decided: DataFrame, baseline: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The same for the whole history: every day on which the chain had an event, however long ago.
+
+    The last week and the day before it, from which predictions start, are there in any case.
+    """
+    days = F.array_union(F.collect_set("day"), _last_days(8))
+    return _daily_balances(_daily_movements(decided, policy), baseline, days)
+
+
+def _daily_movements(decided: DataFrame, policy: Policy) -> DataFrame:
+    day = local_day("event_time", policy.utc_offset_hours).alias("day")
+    return checkpointed(decided.groupBy(*PAIR, day).agg(*movement_totals()))
+
+
+def _last_days(days: int) -> Column:
+    return F.sequence(F.max("day") - (days - 1), F.max("day"))
+
+
+def _daily_balances(daily: DataFrame, baseline: DataFrame, days: Column) -> DataFrame:
+    """Every pair on each of ``days``, which is an aggregate over the daily movements."""
     day = F.col("day")
-    daily = checkpointed(
-        decided.groupBy(*PAIR, local_day("event_time", policy.utc_offset_hours).alias("day")).agg(
-            *movement_totals()
-        )
+    calendar = baseline.withColumn("days", daily.agg(days).scalar()).select(
+        *PAIR, "initial_stock", F.explode("days").alias("day")
     )
-    last_day = F.col("last_day")
-    calendar = (
-        baseline.select(*PAIR, "initial_stock", daily.agg(F.max(day)).scalar().alias("last_day"))
-        .withColumn("day", F.explode(F.sequence(last_day - (days - 1), last_day)))
-        .drop("last_day")
-    )
-    # Days before the report have no calendar row: they feed the balance and are then dropped.
+    # Other days have no calendar row: they feed the balance and are then dropped.
     ledger = (
         calendar.unionByName(daily, allowMissingColumns=True)
         .repartition(*PAIR)
@@ -145,8 +163,3 @@ def dead_stock(decided: DataFrame, baseline: DataFrame, idle_hours: int = WEEK_H
         .agg(F.sum("quantity").alias("units_restocked_since"))
     )
     return idle.join(sent_since, PAIR, "left").fillna(0, "units_restocked_since")
-
-
-def closing_time(decided: DataFrame, open_hours: int = WEEK_HOURS) -> Column:
-    """The moment before which windows can be closed while ``open_hours`` stay open."""
-    return seconds_earlier(decided.agg(F.max("window_start")).scalar(), open_hours * HOUR)

@@ -8,8 +8,7 @@ from stocktide.models.factors import fit_factors
 from stocktide.models.forecast import forecast_week
 from stocktide.models.min_stock import tune_min_stock
 from stocktide.models.risk import stockout_risk
-from stocktide.queries.common import clean
-from stocktide.queries.history import daily_stock_snapshot
+from stocktide.queries.common import clean, daily_history
 from stocktide.sources.inputs import Inputs
 
 
@@ -26,17 +25,18 @@ def store_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's forecast for the last week, next to what it sold and to the naive forecast."""
-    return forecast_week(daily_stock_snapshot(spark, data_dir))
+    return forecast_week(daily_history(Inputs(spark, data_dir)))
 
 
 def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's risk of refusing a sale in the last three days, and whether it did."""
-    return stockout_risk(daily_stock_snapshot(spark, data_dir))
+    return stockout_risk(daily_history(Inputs(spark, data_dir)))
 
 
 def min_stock_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned minimum stock per pair, compared with the current one on the last week."""
-    return tune_min_stock(daily_stock_snapshot(spark, data_dir), Inputs(spark, data_dir).baseline)
+    inputs = Inputs(spark, data_dir)
+    return tune_min_stock(daily_history(inputs), inputs.baseline)
 
 
 def feed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:

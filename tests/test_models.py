@@ -1,5 +1,7 @@
 """The models converge, beat simple rivals on days that they haven't seen, and don't peek."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,9 +12,9 @@ from stocktide.models.clusters import cluster_stores
 from stocktide.models.forecast import forecast_week
 from stocktide.models.min_stock import MISS_COST, tune_min_stock
 from stocktide.models.risk import stockout_risk
-from stocktide.queries import models
+from stocktide.plans.stock_history import daily_history
+from stocktide.queries import common, models
 from stocktide.queries.common_sql import HISTORY
-from stocktide.queries.history import daily_stock_snapshot
 from stocktide.schemas import PAIR
 from stocktide.session import checkpointed
 from stocktide.sources.inputs import Inputs
@@ -33,7 +35,7 @@ from tests.rows import (
 
 @pytest.fixture(scope="module")
 def snapshot(spark, medium_tables):
-    return checkpointed(daily_stock_snapshot(spark, medium_tables))
+    return checkpointed(common.daily_history(Inputs(spark, medium_tables)))
 
 
 def with_other_last_days(snapshot, days):
@@ -136,6 +138,34 @@ def test_tuned_minimums_cost_less_in_a_week_that_they_have_not_seen(spark, mediu
     assert bag(other.select(learned)) == bag(result.select(learned))
 
 
+def test_the_earliest_of_sixty_days_are_learned_from_and_held_out_ones_are_not(spark):
+    stocked = baseline(spark, *(pair(400, str(number)) for number in range(5)))
+
+    def learned(busier):
+        """The three models if every pair sells more on some days. One sale is dated 1970."""
+        decided = spark.range(301).selectExpr(
+            "'north' AS store_id",
+            "string(id % 5) AS product_id",
+            "id div 5 AS day",
+            "timestamp_seconds(if(id = 300, 0, (20000 + day) * 86400 + 43200)) AS event_time",
+            "'SALE' AS event_type",
+            f"1 + pmod(hash(id), 5) + if({busier}, 9, 0) AS quantity",
+            "if(day > 40 AND hash(id) > 0, 'REJECTED_NO_STOCK', 'ACCEPTED') AS resolution_status",
+        )
+        days = checkpointed(daily_history(decided, stocked))
+        assert days.count() == 5 * 61
+        low = days.withColumn("closing_stock", F.expr("pmod(closing_stock, 9)"))
+        return (
+            bag(forecast_week(days).select("product_id", "forecast_units")),
+            bag(stockout_risk(days).select("product_id", "risk")),
+            bag(tune_min_stock(low, stocked).select("product_id", "tuned_min_stock")),
+        )
+
+    with ThreadPoolExecutor(3) as pool:
+        usual, early, held_out = pool.map(learned, ["false", "day < 10", "day BETWEEN 57 AND 59"])
+    assert held_out == usual and all(ours != theirs for ours, theirs in zip(usual, early))
+
+
 def test_planted_faults_are_the_only_anomalies(spark):
     # Ten stores send 60 sales a day; four of those days are corrupted on purpose.
     faults = {("s1", 2): {"channel": "?"}, ("s2", 3): {"event_time": at(-DAY)}}
