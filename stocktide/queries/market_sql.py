@@ -50,3 +50,30 @@ SELECT file_name, column_no, column_name,
             WHEN bool_and(regexp_full_match(value, '{_NUMBER}')) THEN 'double'
             ELSE 'string' END AS inferred_type
 FROM cell GROUP BY ALL"""
+
+MARKET_INFERRED_LOAD = f"""{_SPLIT_LINES},
+header AS (
+    SELECT file_name, fields AS names FROM split
+    WHERE line_no = 1 AND well_quoted AND NOT list_contains(fields, '')
+      AND len(list_distinct(fields)) = len(fields)
+),
+cell AS (
+    SELECT file_name, line_no, column_name, cells[list_position(names, column_name)] AS value
+    FROM split JOIN header USING (file_name),
+         (SELECT DISTINCT unnest(names) AS column_name FROM header)
+    WHERE line_no <> 1 AND well_quoted AND len(fields) <= len(names)
+),
+types AS (
+    SELECT column_name,
+           CASE WHEN count(value) = 0 THEN 'double'
+                WHEN bool_and(regexp_full_match(value, '{_WHOLE}')) THEN 'bigint'
+                WHEN bool_and(regexp_full_match(value, '{_NUMBER}')) THEN 'double'
+                ELSE 'string' END AS stored_type
+    FROM cell GROUP BY ALL
+)
+SELECT file_name, line_no, column_name, stored_type,
+       CASE stored_type WHEN 'bigint' THEN value::BIGINT END AS bigint_value,
+       CASE stored_type WHEN 'double' THEN replace(value, ',', '.')::DOUBLE END AS double_value,
+       CASE stored_type WHEN 'string' THEN value END AS string_value,
+       'market_api' AS _source, '10.0000/market.1' AS _doi
+FROM cell JOIN types USING (column_name)"""

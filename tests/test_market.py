@@ -4,12 +4,13 @@ from datetime import date
 
 import pytest
 
-from stocktide.jobs.market import load_external, load_market, preview_market
-from stocktide.plans.market import inferred_layout
-from stocktide.schemas import MARKET_FIELDS, TEXT_LINES
+from stocktide.jobs.market import load_external, load_market, preview
+from stocktide.plans.market import as_cells
+from stocktide.queries.market import market_preview
+from stocktide.schemas import MARKET_FIELDS, SET_ASIDE_LINES, TEXT_LINES
 from stocktide.sources.text_files import read_lines
 from tests.awkward import HEADER
-from tests.rows import frame, keyed, numbered_lines
+from tests.rows import bag, frame, keyed, numbered_lines, write_inputs
 
 
 def lines(spark, *texts):
@@ -18,7 +19,7 @@ def lines(spark, *texts):
 
 def test_lines_are_typed_or_set_aside_and_each_load_replaces_the_last(spark, warehouse, caplog):
     load_market(warehouse, lines(spark, HEADER, *["old"] * 12), "supplier", "10.0/old")
-    assert preview_market(warehouse).count() == 10
+    assert preview(warehouse.market.read()).count() == 10
     delivered = lines(
         spark,
         HEADER,
@@ -57,7 +58,27 @@ def test_files_of_any_layout_get_the_types_that_fit_them_all(spark, warehouse, t
     }
 
 
-def test_files_with_different_headers_are_refused(spark):
-    mixed = frame(spark, TEXT_LINES, numbered_lines("a", "x;y") + numbered_lines("b", "x;z"))
-    with pytest.raises(ValueError, match="column 2"):
-        inferred_layout(mixed)
+def test_columns_match_by_name_and_files_without_a_usable_header_are_set_aside(spark, warehouse):
+    files = {"a": ["x;line_no", "1;2"], "b": ["X;x", "up;2,5", "1;2;3"], "c": ["x;x", "1"]}
+    rows = [line for name, texts in files.items() for line in numbered_lines(name, *texts)]
+    rows += numbered_lines("d", "no header", first=2)
+    loaded = load_external(warehouse, "mixed", frame(spark, TEXT_LINES, rows), "lab", "10.0/mixed")
+    assert set(bag(as_cells(loaded).drop("line_no", "_source", "_doi"))) == {
+        ("a", "x", "double", None, 1.0, None),
+        ("a", "X", "string", None, None, None),
+        ("a", "line_no", "bigint", 2, None, None),
+        ("b", "x", "double", None, 2.5, None),
+        ("b", "X", "string", None, None, "up"),
+        ("b", "line_no", "bigint", None, None, None),
+    }
+    set_aside = warehouse.table("bronze/external/mixed_set_aside", SET_ASIDE_LINES).read()
+    assert bag(set_aside.select("file_name", "problem")) == {
+        ("b", "TOO_MANY_FIELDS"): 1,
+        ("c", "UNUSABLE_HEADER"): 2,
+        ("d", "UNUSABLE_HEADER"): 1,
+    }
+
+
+def test_the_preview_shows_the_first_ten_rows(spark, tmp_path):
+    folder = write_inputs(tmp_path, lines=numbered_lines("a", "n", *map(str, range(12))))
+    assert keyed(market_preview(spark, folder), "line_no", "n") == {n + 2: n for n in range(10)}
