@@ -43,10 +43,10 @@ def sync_baseline(warehouse: Warehouse, options: argparse.Namespace) -> DataFram
 def load_files(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Load semicolon-separated files: market prices, or with --table files of any layout."""
     lines = read_lines(warehouse.spark, *options.paths)
+    provenance = (options.source, options.doi)
     if options.table:
-        return market.load_external(warehouse, options.table, lines, options.source, options.doi)
-    market.load_market(warehouse, lines, options.source, options.doi)
-    return market.preview_market(warehouse)
+        return market.preview(market.load_external(warehouse, options.table, lines, *provenance))
+    return market.preview(market.load_market(warehouse, lines, *provenance))
 
 
 def run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -62,10 +62,8 @@ def release(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def close_period(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Write an archive of the old events and a baseline that carries their stock over."""
-    stored = Stored(warehouse, options.policy)
-    period = periods.close_period(warehouse, stored.decided, stored.baseline, options.open_hours)
-    return period.summary()
+    """Move old events to the archive; later runs go on from the stock that they left."""
+    return periods.close_period(warehouse, options.open_hours, options.policy).summary()
 
 
 def replay(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -89,19 +87,6 @@ def reset(warehouse: Warehouse, _: argparse.Namespace) -> None:
     print(f"{warehouse.path} is no longer used; the tables are now in {warehouse.reset().path}")
 
 
-def compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """Merge the many small appends of the quarantine and of the monitors."""
-    for table in (warehouse.quarantine, *(each.table(warehouse) for each in MONITORS.values())):
-        table.compact()
-
-
-def unused(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """List the folders of superseded and failed writes, which may be removed between runs."""
-    for table in (*warehouse.tables(), *(each.table(warehouse) for each in MONITORS.values())):
-        for path in table.unused_paths():
-            print(path)
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser("stocktide", description="Omnichannel inventory on Spark.")
@@ -133,7 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(close_period).add_argument("--open-hours", type=int, default=periods.WEEK_HOURS)
     add(report).add_argument("name", choices=REPORTS)
     add(sql).add_argument("statement")
-    for command in (release, replay, reset, compact, unused):
+    for command in (release, replay, reset):
         add(command)
     return parser
 

@@ -8,6 +8,11 @@ HOUR = 3_600
 DAY = 24 * HOUR
 
 
+def instant(epoch_second: int | None) -> Column:
+    """A constant point in time, which a scan can compare with without reading anything else."""
+    return F.timestamp_seconds(F.lit(epoch_second).cast("long"))
+
+
 def floor_time(time: Column | str, seconds: Column | int) -> Column:
     """Start of the epoch-aligned window of ``seconds`` that holds ``time``, also before 1970."""
     epoch = F.unix_seconds(time)

@@ -21,7 +21,6 @@ RELEASED = 0
 def load_baseline(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     """Add and return the extract's pairs that the baseline lacks; stored pairs never change."""
     new = checkpointed(absent_rows(warehouse.baseline.read(), usable_rows(extract), PAIR))
-    # Any write to the baseline makes the next run decide all events afresh.
     if new.isEmpty():
         return new
     return warehouse.baseline.append(new.withColumn("updated_at", F.now()))
@@ -32,7 +31,11 @@ def correct_baseline(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
 
     Returns the baseline, in which only the pairs that really changed have a new ``updated_at``.
     """
-    stored, corrections = warehouse.baseline.read(), usable_rows(extract)
+    stored = warehouse.baseline.read()
+    listed = usable_rows(extract).join(stored, PAIR, "left_semi")
+    corrections = checkpointed(absent_rows(stored, listed, [*PAIR, *COMPARED]))
+    if corrections.isEmpty():
+        return stored
     corrected = update_changed(stored, corrections, PAIR, COMPARED, stamp="updated_at")
     return warehouse.baseline.replace(corrected)
 
@@ -54,8 +57,8 @@ def sync_baseline(
 def release_quarantined(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add to the clean table the quarantined events whose pair is now known, and return them.
 
-    They are pending until the next run, and pass no stream monitor. The quarantine keeps its rows,
-    as a record of what came.
+    The next run decides them and shows them to the monitors. The quarantine keeps its rows, as a
+    record of what came.
     """
     waiting = warehouse.quarantine.read().where(F.col("reject_reason") == UNKNOWN_PAIR)
     return store_clean(Delivery(warehouse, RELEASED, waiting, policy))

@@ -1,16 +1,27 @@
-"""Close old history into a new opening stock."""
+"""Close old history into an archive and a new opening stock.
+
+Later runs decide from the carried stock and the open period. An archived id never enters again. A
+new event older than the close is kept under its own time, and reopens its pair in the archive.
+"""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide import schemas
-from stocktide.plans.decisions import carried_baseline
-from stocktide.plans.stock_history import WEEK_HOURS, closing_time
+from stocktide.functions.time import HOUR, instant
+from stocktide.jobs.decide import carry_stock, decide_stock, log_collisions
+from stocktide.operators.figures import stacked, sums
+from stocktide.operators.lookups import join_lookup, narrowed_to
+from stocktide.operators.merge import absent_rows
+from stocktide.plans.stock_history import WEEK_HOURS
+from stocktide.policy import DEFAULT_POLICY, PENDING, Policy
 from stocktide.schemas import PAIR
+from stocktide.session import checkpointed
 from stocktide.sources.warehouse import Warehouse
 
+LATE_EFFECTS = ["archived_resends", "backdated_events", "revised_events"]
+
 
 class ClosedPeriod(NamedTuple):
     """The tables of a close. Deciding ``open_events`` from ``baseline`` repeats their decisions."""
@@ -18,6 +29,7 @@ class ClosedPeriod(NamedTuple):
     baseline: DataFrame
     closed_events: DataFrame
     open_events: DataFrame
+    revision: int
 
     def summary(self) -> DataFrame:
         """Per pair: the stock carried over and the number of events on either side of the close."""
@@ -34,23 +46,48 @@ class ClosedPeriod(NamedTuple):
 
 
 def close_period(
-    warehouse: Warehouse, decided: DataFrame, baseline: DataFrame, open_hours: int = WEEK_HOURS
+    warehouse: Warehouse, open_hours: int = WEEK_HOURS, policy: Policy = DEFAULT_POLICY
 ) -> ClosedPeriod:
-    """Archive the events before the last ``open_hours`` and carry each pair's stock over.
+    """Move the events before the last ``open_hours`` to the archive, and carry the stock over.
 
-    The three tables are written under ``period/``; the warehouse's other tables are left alone.
+    Outstanding decisions are made first, and a close never moves back. It takes effect with the
+    write of the carried stock; one that stopped earlier changed nothing and can be repeated.
     """
-    closed_before = closing_time(decided, open_hours)
-    is_closed = F.col("window_start") < closed_before
-    closed = warehouse.table("period/closed_events", schemas.DECIDED).replace(
-        decided.where(is_closed)
-    )
-    still_open = warehouse.table("period/open_events", schemas.DECIDED).replace(
-        decided.where(~is_closed)
-    )
-    carried = warehouse.table("period/baseline", schemas.CARRIED_BASELINE).replace(
-        carried_baseline(closed, baseline).withColumns(
-            {"closed_before": closed_before, "updated_at": F.now()}
-        )
+    decide_stock(warehouse)
+    log_collisions(warehouse, policy)
+    clean, revision = warehouse.clean, warehouse.revision()
+
+    def still_open(rows: DataFrame) -> DataFrame:
+        return rows.where(~clean.is_closed())
+
+    working, closed_before = clean.open_events(), clean.carried.mark()
+    latest = working.agg(F.unix_seconds(F.max("window_start"))).first()[0]
+    if latest is not None and (closed_before is None or closed_before < latest - open_hours * HOUR):
+        closed_before = latest - open_hours * HOUR
+        closing = working.where(F.col("window_start") < instant(closed_before))
+        copied = clean.archive.read(still_open, as_of=revision)
+        clean.archive.append(absent_rows(copied, closing, ["event_id"], null_keys=False), revision)
+    carried = carry_stock(warehouse, closed_before)
+    clean.decisions.replace(clean.decisions.read(still_open))
+    return ClosedPeriod(carried, clean.closed_events(), clean.open_events(), revision)
+
+
+def late_effects(warehouse: Warehouse, period: ClosedPeriod, valid: DataFrame) -> DataFrame:
+    """Per pair, what the runs since the latest close did to it, given their ``valid`` rows.
+
+    ``archived_resends`` counts the rows that came under a closed id, ``backdated_events`` the new
+    events before the close, and ``revised_events`` the closed decisions that those changed.
+    """
+    ids = narrowed_to(period.closed_events.select("event_id"), valid.select("event_id"))
+    resent = join_lookup(valid, checkpointed(ids), ["event_id"], "left_semi")
+    staged = warehouse.clean.decisions.table.read(after=period.revision)
+    is_new = F.col("old_status") == PENDING
+    effects = stacked(
+        resent.select(*PAIR, F.lit(1).alias("archived_resends")),
+        staged.where(warehouse.clean.is_closed() & F.col("changed")).select(
+            *PAIR,
+            is_new.cast("int").alias("backdated_events"),
+            (~is_new).cast("int").alias("revised_events"),
+        ),
     )
-    return ClosedPeriod(carried, closed, still_open)
+    return effects.groupBy(*PAIR).agg(*sums(*LATE_EFFECTS))

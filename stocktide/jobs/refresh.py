@@ -12,81 +12,55 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.events import is_pending, window_week
-from stocktide.operators.figures import stacked
-from stocktide.operators.merge import full_sync, surviving_rows
-from stocktide.plans import collisions, decisions, gold
+from stocktide.functions.time import HOUR, MICROS
+from stocktide.jobs.decide import decide_stock, log_collisions
+from stocktide.plans import gold
+from stocktide.plans.replenishment import level_changes
 from stocktide.policy import DEFAULT_POLICY, Policy
-from stocktide.schemas import PAIR_WINDOW
 from stocktide.sources.warehouse import Warehouse
-from stocktide.streaming.ingest import SILVER_SINKS, ingest
+from stocktide.streaming.ingest import ingest
 from stocktide.streaming.monitors import Monitor
 
-STAGES = ("ingest", "decisions", "collisions", "gold")
+STAGES = ("ingest", "decisions", "collisions", "gold", "monitors")
 
 _log = logging.getLogger(__name__)
 
 
-def decide_stock(warehouse: Warehouse) -> DataFrame:
-    """Decide the pending events and revise the decisions that they overturn; return the changes.
-
-    The new decisions are staged first; then only the weeks of the clean table that hold a change
-    are rewritten. All events are decided afresh only after the baseline has changed.
-    """
-    clean, staging = warehouse.clean, warehouse.staged_decisions
-    events, baseline = clean.read(), warehouse.baseline.read()
-    baseline_version = warehouse.baseline.version()
-    if clean.mark() != baseline_version:
-        reopened = decisions.reopen_all(events, baseline)
-    elif events.where(is_pending()).isEmpty():
-        return staging.read().limit(0)
-    else:
-        reopened = decisions.reopen_after_pending(events, baseline)
-    staged = staging.replace(decisions.revise(reopened))
-    changes = staged.where("changed")
-    weeks = changes.agg(F.collect_set("window_week").cast("array<string>")).first()[0]
-    revised = stacked(staged, reopened.standing).where(F.expr("string(window_week)").isin(weeks))
-    clean.replace_partitions(revised, mark=baseline_version)
-    return changes
-
-
-def log_collisions(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
-    """Sync the collision log on the weeks whose events have changed since its last sync."""
-    clean, log = warehouse.clean, warehouse.collisions
-    weeks = clean.partitions_written_after(log.mark() or 0)
-    if not weeks:
-        return
-    stored, is_stale = log.read(), window_week().cast("string").isin(weeks)
-    current = collisions.collisions(clean.read(weeks), policy).withColumn("resolved_at", F.now())
-    synced = full_sync(stored.where(is_stale), current, PAIR_WINDOW, collisions.COMPARED)
-    log.replace(surviving_rows(synced).unionByName(stored.where(~is_stale)), mark=clean.version())
-
-
-def publish_inventory(warehouse: Warehouse, decided: DataFrame, baseline: DataFrame) -> DataFrame:
+def store_inventory(warehouse: Warehouse, inventory: DataFrame) -> DataFrame:
     """Replace the gold inventory table and return it."""
-    rows = gold.inventory(decided, baseline)
-    return warehouse.inventory.replace(rows.withColumn("refreshed_at", F.now()))
+    return warehouse.inventory.replace(inventory.withColumn("refreshed_at", F.now()))
 
 
-def publish_channel_sales(warehouse: Warehouse, decided: DataFrame) -> DataFrame:
-    """Replace the gold channel table and return it."""
-    return warehouse.channel_sales.replace(gold.channel_sales(decided))
+def store_alerts(warehouse: Warehouse, outlook: DataFrame) -> DataFrame:
+    """Replace the gold alert table and return it."""
+    return warehouse.alerts.replace(gold.alerts(outlook).withColumn("generated_at", F.now()))
 
 
-def publish_alerts(
-    warehouse: Warehouse, decided: DataFrame, inventory: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Replace the gold alert table and return it."""
-    rows = gold.alerts(gold.stock_outlook(inventory, decided, policy))
-    return warehouse.alerts.replace(rows.withColumn("generated_at", F.now()))
+def stored_outlook(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each pair's stock, selling rate and alert level; only the latest events are read."""
+    latest = warehouse.totals.read().agg(F.unix_micros(F.max("last_event_time"))).first()[0] or 0
+    since = latest // MICROS - policy.velocity_hours * HOUR - policy.window_seconds
+    recent, now = warehouse.clean.decided(since), F.timestamp_micros(F.lit(latest))
+    return gold.stock_outlook(warehouse.inventory.read(), recent, policy, now)
 
 
 def publish_gold(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
-    """Replace the three gold tables. Alerts change even for idle pairs, as time moves on."""
-    decided = warehouse.decided()
-    inventory = publish_inventory(warehouse, decided, warehouse.baseline.read())
-    publish_channel_sales(warehouse, decided)
-    publish_alerts(warehouse, decided, inventory, policy)
+    """Replace the three gold tables from the running totals, and publish them.
+
+    The alerts that differ from the published ones are kept as news until a run has something new.
+    """
+    totals = warehouse.totals.read()
+    store_inventory(warehouse, gold.inventory_from_totals(totals, warehouse.baseline.read()))
+    warehouse.channel_sales.replace(gold.channel_sales_from_totals(totals))
+    alerts = store_alerts(warehouse, stored_outlook(warehouse, policy))
+
+    if (shown := warehouse.published(warehouse.alerts)) is not None:
+        news = level_changes(shown, alerts)
+        input_so_far = warehouse.revision() + warehouse.baseline.version()
+        if warehouse.alert_changes.mark() != input_so_far or not news.isEmpty():
+            warehouse.alert_changes.replace(news, mark=input_so_far)
+    for table in (warehouse.inventory, warehouse.channel_sales, warehouse.alerts):
+        warehouse.publish(table)
 
 
 def refresh(
@@ -96,12 +70,17 @@ def refresh(
     stop_after: str = STAGES[-1],
 ) -> None:
     """Run the stages in order: all of them, or up to and including ``stop_after``."""
-    sinks = [*SILVER_SINKS, *(monitor.record for monitor in monitors)]
+
+    def update_monitors() -> None:
+        for monitor in monitors:
+            monitor.catch_up(warehouse, policy)
+
     steps = (
-        partial(ingest, warehouse, policy, sinks),
+        partial(ingest, warehouse, policy),
         partial(decide_stock, warehouse),
         partial(log_collisions, warehouse, policy),
         partial(publish_gold, warehouse, policy),
+        update_monitors,
     )
     for stage, step in zip(STAGES[: STAGES.index(stop_after) + 1], steps):
         started = time.monotonic()

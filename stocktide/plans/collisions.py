@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.channels import channel_mask, channel_names
 from stocktide.functions.events import is_refused, is_sold, units_where
+from stocktide.operators.merge import DELETE, KEEP
 from stocktide.policy import DEFAULT_POLICY, OVERSELL_ATTEMPT, STOCK_COLLISION, Policy
 from stocktide.schemas import PAIR, PAIR_WINDOW
 
@@ -49,5 +50,12 @@ def collisions(decided: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     )
 
 
+def actions_since(syncs: DataFrame, revision: int) -> DataFrame:
+    """What the syncs after a revision did to each collision; those that they left out were kept."""
+    is_later, action = F.col("revision") > revision, F.col("merge_action")
+    concerned = syncs.where(is_later | (action != DELETE))
+    return concerned.withColumn("merge_action", F.when(is_later, action).otherwise(KEEP))
+
+
 def _collision_type(channels: Column) -> Column:
     return F.when(F.bit_count(channels) > 1, STOCK_COLLISION).otherwise(OVERSELL_ATTEMPT)

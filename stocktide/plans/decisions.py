@@ -1,18 +1,18 @@
 """Decide which sales the stock covers, and revise those decisions when late events arrive."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.events import decision_order, is_pending, signed_quantity, stock_change
 from stocktide.functions.labels import first_match
+from stocktide.functions.time import DAY, instant, seconds_between
 from stocktide.operators.allocation import allocate
-from stocktide.operators.lookups import fits_broadcast
+from stocktide.operators.joins import fits_broadcast
+from stocktide.operators.lookups import join_lookup, narrowed_to
 from stocktide.policy import ACCEPTED, PENDING, REJECTED
 from stocktide.schemas import DECISION, ORDERING, PAIR
-from stocktide.session import checkpointed
 
 _OLD_DECISION = {
     "resolution_status": "old_status",
@@ -61,63 +61,75 @@ def decide(
     return walked.withColumn("resolution_status", first_match(not_accepted, ACCEPTED))
 
 
-class Reopened(NamedTuple):
-    """Stored events whose decisions stand, those to decide again, and the stock to start from."""
+class Tails:
+    """For each pair of some reopenings, everything from its earliest ``reopened_at`` on.
 
-    standing: DataFrame
-    events: DataFrame
-    openings: DataFrame
+    A decision depends only on the pair's earlier events, so all that lies before a tail stands.
+    ``earliest`` and ``latest`` are the epoch seconds at which the first and the last tail begin.
+    """
 
+    def __init__(self, reopenings: DataFrame) -> None:
+        self._cuts = reopenings.groupBy(*PAIR).agg(F.min("reopened_at").alias("reopened_at"))
+        second = F.unix_seconds("reopened_at")
+        self.earliest, self.latest = reopenings.agg(F.min(second), F.max(second)).first()
 
-def reopen_all(clean: DataFrame, baseline: DataFrame) -> Reopened:
-    """Reopen every event."""
-    return Reopened(clean.limit(0), clean, baseline)
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows whose window lies in their pair's tail."""
+        near = rows.where(F.col("window_start") >= instant(self.earliest))
+        if not fits_broadcast(self._cuts):
+            # Ages double from class to class, so the join shuffles at most twice a tail's days.
+            classes = F.explode(F.sequence(F.lit(0), self._age_class("reopened_at")))
+            classed = near.withColumn("_age", self._age_class("window_start"))
+            near = narrowed_to(classed, self._cuts.select(*PAIR, classes.alias("_age")))
+        tails = join_lookup(near, self._cuts, PAIR).where("window_start >= reopened_at")
+        return tails.select(rows.columns)
 
+    def _age_class(self, time: str) -> Column:
+        days = F.greatest(seconds_between(time, instant(self.latest)) / DAY, F.lit(0))
+        return F.floor(F.log2(1 + days))
 
-def reopen_after_pending(clean: DataFrame, baseline: DataFrame) -> Reopened:
-    """Reopen the events that pending ones can affect.
 
-    A decision depends only on the pair's earlier events. So everything before a pair's first
-    pending window stands, and is summed up into the stock at that moment. If too many pairs are
-    affected to broadcast their windows, all pairs reopen at the earliest one: deciding some events
-    needlessly costs less than shuffling the whole table to find them.
-    """
-    first_pending = checkpointed(
-        clean.where(is_pending()).groupBy(*PAIR).agg(F.min("window_start").alias("reopened_at"))
-    )
-    if fits_broadcast(first_pending):
-        marked = clean.join(F.broadcast(first_pending), PAIR, "left")
-        baseline = baseline.join(F.broadcast(first_pending), PAIR, "left_semi")
-    else:
-        marked = clean.withColumn("reopened_at", first_pending.agg(F.min("reopened_at")).scalar())
-    earlier = F.expr("window_start < reopened_at")
-    return Reopened(
-        standing=marked.where(earlier | F.isnull("reopened_at")).drop("reopened_at"),
-        events=marked.where(~earlier).drop("reopened_at"),
-        openings=carried_baseline(marked.where(earlier), baseline),
-    )
+def standing_rows(rows: DataFrame, reopenings: DataFrame) -> DataFrame:
+    """The rows that no reopening of a later ``revision`` than theirs has superseded."""
+    cut = F.struct("revision", "reopened_at")
+    cuts = reopenings.groupBy(*PAIR).agg(F.collect_list(cut).alias("_cuts"))
+
+    def supersedes(cut: Column) -> Column:
+        return (cut["revision"] > F.col("revision")) & (cut["reopened_at"] <= F.col("window_start"))
+
+    stands = F.isnull("_cuts") | ~F.exists("_cuts", supersedes)
+    return join_lookup(rows, cuts, PAIR, "left").where(stands).select(rows.columns)
 
 
 def carried_baseline(earlier: DataFrame, baseline: DataFrame) -> DataFrame:
     """The baseline whose opening stock is what each pair had left after its ``earlier`` events."""
-    changes = earlier.groupBy(*PAIR).agg(F.sum(stock_change()).alias("change"))
-    return (
-        baseline.join(changes, PAIR, "left")
-        .withColumn("initial_stock", F.expr("initial_stock + zeroifnull(change)"))
-        .drop("change")
-    )
+    return _with_moved_opening(baseline, earlier, stock_change())
+
+
+def rewound_baseline(latest: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The reverse: from each pair's stock after its ``latest`` events, the stock before them."""
+    return _with_moved_opening(baseline, latest, -stock_change())
 
 
-def revise(reopened: Reopened) -> DataFrame:
-    """The reopened rows with their new decision, their ``old_*`` one, and whether it ``changed``.
+def revise(events: DataFrame, openings: DataFrame) -> DataFrame:
+    """The events with their new decision, their ``old_*`` one, and whether it ``changed``.
 
     Rows travel whole through the allocation, so the result needs no join back to the table and
     comes out clustered by pair. ``processed_at`` is renewed only where the decision changed. The
     events of a pair that has left the baseline stay as they are.
     """
-    decided = decide(reopened.events.withColumnsRenamed(_OLD_DECISION), reopened.openings)
+    decided = decide(events.withColumnsRenamed(_OLD_DECISION), openings)
     differs = ~F.equal_null(F.struct(*DECISION), F.struct(*_OLD_DECISION.values()))
     kept = {new: F.expr(f"if(changed, {new}, {old})") for new, old in _OLD_DECISION.items()}
     return decided.withColumn("changed", differs & ~is_pending()).withColumns(
         kept | {"processed_at": F.expr("if(changed, now(), processed_at)")}
     )
+
+
+def _with_moved_opening(baseline: DataFrame, events: DataFrame, change: Column) -> DataFrame:
+    changes = events.groupBy(*PAIR).agg(F.sum(change).alias("change"))
+    return (
+        baseline.join(changes, PAIR, "left")
+        .withColumn("initial_stock", F.expr("initial_stock + zeroifnull(change)"))
+        .drop("change")
+    )

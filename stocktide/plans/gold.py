@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.events import (
+    is_pending,
     is_refused,
     is_restock,
     is_sale,
@@ -14,12 +15,15 @@ from stocktide.functions.events import (
 )
 from stocktide.functions.labels import first_match, lookup
 from stocktide.functions.time import HOUR, seconds_earlier
+from stocktide.operators.figures import sums
 from stocktide.policy import (
+    ACCEPTED,
     ALERT_LEVELS,
     CRITICAL,
     DEFAULT_POLICY,
     OK,
     OUT_OF_STOCK,
+    REJECTED,
     WARNING,
     Policy,
 )
@@ -39,17 +43,7 @@ def inventory(decided: DataFrame, baseline: DataFrame) -> DataFrame:
     moved = decided.groupBy(*PAIR).agg(
         *movement_totals(), F.max("event_time").alias("last_event_time")
     )
-    current = F.col("initial_stock") + F.col("units_restocked") - F.col("units_sold")
-    return (
-        baseline.join(moved, PAIR, "left")
-        .fillna(0, MOVEMENTS)
-        .select(
-            *baseline.drop("updated_at").columns,
-            *MOVEMENTS,
-            current.alias("current_stock"),
-            "last_event_time",
-        )
-    )
+    return _with_stock(baseline, moved)
 
 
 def channel_sales(decided: DataFrame) -> DataFrame:
@@ -61,6 +55,52 @@ def channel_sales(decided: DataFrame) -> DataFrame:
     )
 
 
+def updated_totals(totals: DataFrame, staged: DataFrame) -> DataFrame:
+    """The totals per pair and channel once the staged events have exchanged their decisions."""
+
+    def gained(*statuses: str) -> Column:
+        new, old = (F.col(name).isin(*statuses) for name in ("resolution_status", "old_status"))
+        return new.cast("long") - old.cast("long")
+
+    changes = staged.select(
+        *PAIR,
+        "channel",
+        F.when(is_restock(), gained(ACCEPTED) * F.col("quantity")).alias("units_restocked"),
+        F.when(is_sale(), gained(ACCEPTED) * F.col("quantity")).alias("units_sold"),
+        (gained(REJECTED) * F.col("quantity")).alias("units_rejected"),
+        F.when(is_sale(), gained(ACCEPTED, REJECTED)).alias("sale_events"),
+        F.col("window_start").alias("first_window"),
+        F.when(~is_pending(), F.col("event_time")).alias("last_event_time"),
+    )
+    return (
+        totals.unionByName(changes)
+        .groupBy(*PAIR, "channel")
+        .agg(
+            *sums(*MOVEMENTS, "sale_events"),
+            F.min("first_window").alias("first_window"),
+            F.max("last_event_time").alias("last_event_time"),
+        )
+    )
+
+
+def inventory_from_totals(totals: DataFrame, baseline: DataFrame) -> DataFrame:
+    """:func:`inventory` without reading any event."""
+    last_event_time = F.max("last_event_time").alias("last_event_time")
+    return _with_stock(baseline, totals.groupBy(*PAIR).agg(*sums(*MOVEMENTS), last_event_time))
+
+
+def with_current_opening(baseline: DataFrame, totals: DataFrame) -> DataFrame:
+    """The baseline whose opening stock is what each pair has after all that the totals hold."""
+    stock = inventory_from_totals(totals, baseline)
+    return stock.withColumn("initial_stock", F.col("current_stock"))
+
+
+def channel_sales_from_totals(totals: DataFrame) -> DataFrame:
+    """:func:`channel_sales` without reading any event."""
+    channels = totals.dropna(subset="last_event_time").groupBy("store_id", "channel")
+    return channels.agg(*sums("units_sold", "units_rejected", "sale_events"))
+
+
 def as_of(events: DataFrame) -> Column:
     """The time of the latest event, as a scalar subquery. It stands in for "now"."""
     return events.agg(F.max("event_time")).scalar()
@@ -108,11 +148,15 @@ def urgency(level: str) -> Column:
 
 
 def stock_outlook(
-    stock: DataFrame, decided: DataFrame, policy: Policy = DEFAULT_POLICY
+    stock: DataFrame, decided: DataFrame, policy: Policy = DEFAULT_POLICY, now: Column | None = None
 ) -> DataFrame:
-    """The rows of :func:`inventory` with their six-decimal selling ``rate`` and ``alert_level``."""
+    """The rows of :func:`inventory` with their six-decimal selling ``rate`` and ``alert_level``.
+
+    If the time of the latest event is known, pass it as ``now``: a constant bounds the scan.
+    """
+    now = as_of(decided) if now is None else now
     recent = (
-        decided.where(is_sold() & within_hours(as_of(decided), policy.velocity_hours))
+        decided.where(is_sold() & within_hours(now, policy.velocity_hours))
         .groupBy(*PAIR)
         .agg(F.sum("quantity").alias("recent_units"))
     )
@@ -137,3 +181,17 @@ def alerts(outlook: DataFrame) -> DataFrame:
         F.try_divide("current_stock", "rate").cast("decimal(25,1)").alias("hours_to_stockout"),
         "alert_level",
     )
+
+
+def _with_stock(baseline: DataFrame, moved: DataFrame) -> DataFrame:
+    current = F.col("initial_stock") + F.col("units_restocked") - F.col("units_sold")
+    return (
+        baseline.join(moved, PAIR, "left")
+        .fillna(0, MOVEMENTS)
+        .select(
+            *baseline.drop("updated_at").columns,
+            *MOVEMENTS,
+            current.alias("current_stock"),
+            "last_event_time",
+        )
+    )

@@ -76,7 +76,10 @@ def rejected_contents(validated: DataFrame) -> DataFrame:
     Contents are compared column by column: at scale two of them will share a hash.
     """
     rejected = validated.where(F.col("reject_reason").isNotNull()).drop("channel_priority")
+    return best_per_key(rejected, CONTENT, ["_ingested_at", "_source"]).select("*", row_hash())
+
+
+def row_hash() -> Column:
+    """A 64-bit hash of what an event says."""
     # xxhash64 skips nulls, so without the flags a value could move to a null neighbour unnoticed.
-    row_hash = F.xxhash64(*CONTENT, *(F.col(name).isNull() for name in CONTENT))
-    first_arrivals = best_per_key(rejected, CONTENT, ["_ingested_at", "_source"])
-    return first_arrivals.withColumn("row_hash", row_hash)
+    return F.xxhash64(*CONTENT, *(F.col(name).isNull() for name in CONTENT)).alias("row_hash")

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from stocktide.jobs.decide import decide_stock
 from stocktide.jobs.refresh import refresh
-from stocktide.plans import gold
+from stocktide.plans import gold, stock_history
 from stocktide.plans.decisions import decide
 from stocktide.plans.validation import clean_events, validate
 from stocktide.session import checkpointed
 from stocktide.sources.inputs import Inputs
 from stocktide.sources.warehouse import Warehouse
+from stocktide.streaming.ingest import Delivery, store_clean
 
 
 def validated(inputs: Inputs) -> DataFrame:
@@ -33,6 +35,11 @@ def outlook(inputs: Inputs) -> DataFrame:
     return gold.stock_outlook(gold.inventory(events, inputs.baseline), events)
 
 
+def daily_history(inputs: Inputs) -> DataFrame:
+    """Every pair's stock and movements on every day of the history."""
+    return stock_history.daily_history(decided(inputs, "event_time"), inputs.baseline)
+
+
 def stocked_warehouse(inputs: Inputs) -> Warehouse:
     """A new warehouse that holds the baseline and nothing else."""
     warehouse = Warehouse.scratch(inputs.spark)
@@ -40,6 +47,14 @@ def stocked_warehouse(inputs: Inputs) -> Warehouse:
     return warehouse
 
 
+def decided_warehouse(inputs: Inputs) -> Warehouse:
+    """A new warehouse whose clean table holds the decided history."""
+    warehouse = stocked_warehouse(inputs)
+    store_clean(Delivery(warehouse, 1, inputs.history))
+    decide_stock(warehouse)
+    return warehouse
+
+
 def warehouse_after(inputs: Inputs, *deliveries: DataFrame, stop_after: str = "gold") -> Warehouse:
     """A new warehouse after one run of the main job for each of the deliveries."""
     warehouse = stocked_warehouse(inputs)

@@ -75,8 +75,11 @@ def decisions(events: str, openings: str, order: str = DECISION_ORDER) -> str:
     FROM numbered JOIN walk USING (store_id, product_id, step)"""
 
 
-def layers(log: str, baseline: str = "FROM inventory_baseline") -> str:
-    """A WITH clause of every silver and gold table, from a log with a ``delivery`` column."""
+def layers(log: str, baseline: str = "FROM inventory_baseline", listed: str = "true") -> str:
+    """A WITH clause of every silver and gold table, from a log with a ``delivery`` column.
+
+    ``listed`` tells whether the baseline's row ``b`` was there when the log's row ``e`` came.
+    """
     return f"""
     WITH
     log AS ({log}),
@@ -93,6 +96,7 @@ def layers(log: str, baseline: str = "FROM inventory_baseline") -> str:
                  WHEN b.store_id IS NULL THEN 'UNKNOWN_PRODUCT_STORE' END AS reject_reason,
             b.store_id IS NOT NULL AS known_pair
         FROM log e LEFT JOIN baseline b ON b.store_id = e.store_id AND b.product_id = e.product_id
+            AND {listed}
     ),
     valid AS (FROM validated WHERE reject_reason IS NULL),
     quarantine AS (

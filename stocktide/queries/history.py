@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.jobs.periods import close_period
-from stocktide.plans import demand, market, stock_history
-from stocktide.plans.decisions import decide
-from stocktide.queries.common import clean, decided
+from stocktide.plans import ageing, demand, market, stock_history
+from stocktide.queries.common import clean, decided, decided_warehouse
 from stocktide.schemas import ORDERING
 from stocktide.session import checkpointed
 from stocktide.sources.inputs import Inputs
-from stocktide.sources.warehouse import Warehouse
 
 
 def daily_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +36,13 @@ def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's new opening stock once all but the last week of events are archived."""
+    return close_period(decided_warehouse(Inputs(spark, data_dir))).summary()
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each restock sold through, oldest units first, and how old what is left is."""
     inputs = Inputs(spark, data_dir)
-    events = checkpointed(decide(clean(inputs), inputs.baseline, census=inputs.history))
-    return close_period(Warehouse.scratch(spark), events, inputs.baseline).summary()
+    return ageing.lots(checkpointed(decided(inputs, *ORDERING)), inputs.baseline)
 
 
 def fill_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

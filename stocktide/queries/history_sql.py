@@ -149,3 +149,32 @@ compared AS (
 )
 SELECT *, 7 * sale_events / nullif(prior_events, 0) AS lift
 FROM compared WHERE sale_events >= 10 AND 7 * sale_events > 3 * prior_events"""
+
+STOCK_AGEING = f"""{HISTORY},
+lots AS (
+    SELECT *, sum(size) OVER pair AS upto, row_number() OVER pair - 1 AS lot_no
+    FROM (
+        SELECT store_id, product_id, step, window_start AS received_at, quantity::BIGINT AS size
+        FROM decided WHERE event_type = 'RESTOCK'
+        UNION ALL SELECT store_id, product_id, 0, NULL, initial_stock FROM baseline
+    )
+    WINDOW pair AS (PARTITION BY store_id, product_id ORDER BY step)
+    QUALIFY size > 0
+),
+takings AS (
+    SELECT *, sum(quantity) OVER (PARTITION BY store_id, product_id ORDER BY step) AS sold
+    FROM decided WHERE {SOLD}
+),
+shares AS (
+    SELECT l.*, epoch(window_start) - epoch(received_at) AS waited,
+           if(sold IS NULL, 0, least(upto, sold) - greatest(upto - size, sold - quantity)) AS units
+    FROM lots l LEFT JOIN takings t ON t.store_id = l.store_id AND t.product_id = l.product_id
+         AND sold > upto - size AND sold - quantity < upto
+)
+SELECT store_id, product_id, lot_no, received_at, size AS units_received,
+       sum(units)::BIGINT AS units_sold,
+       (least(size, greatest(upto, 0)) - sum(units))::BIGINT AS units_left,
+       sum(units * waited) / nullif(sum(units), 0) / 3600 AS mean_shelf_hours,
+       CASE WHEN units_left > 0 THEN (epoch(latest) - epoch(received_at)) / 3600 END AS age_hours
+FROM shares, (SELECT max(window_start) AS latest FROM decided)
+GROUP BY store_id, product_id, lot_no, received_at, size, upto, latest"""

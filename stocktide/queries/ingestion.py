@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from stocktide.jobs.drills import ingest_halfway
 from stocktide.operators.figures import stacked
-from stocktide.operators.merge import INSERT, SKIP, agree
-from stocktide.plans import validation
 from stocktide.queries.common import clean, stocked_warehouse, validated, warehouse_after
-from stocktide.schemas import CONTENT, EVENTS
+from stocktide.schemas import EVENTS
 from stocktide.sources.inputs import Inputs
 from stocktide.sources.warehouse import Warehouse
-from stocktide.streaming.ingest import Delivery, ingest, store_clean, store_quarantine
+from stocktide.streaming.ingest import Delivery, ingest, merge_clean, store_clean, store_quarantine
 
 
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,15 +70,6 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = stocked_warehouse(inputs)
     store_clean(Delivery(warehouse, 1, inputs.history))
-    live = Delivery(warehouse, 2, inputs.live)
-    store_clean(live)
-    offered = validation.clean_events(live.validated).alias("source")
-    skipped = F.col("delivery") != live.number
-    return offered.join(warehouse.clean.read().alias("target"), "event_id").select(
-        "event_id",
-        F.when(skipped, SKIP).otherwise(INSERT).alias("merge_action"),
-        F.when(skipped, ~agree(CONTENT)).alias("differs"),
-        "target.channel",
-        "target.quantity",
-        "target.event_time",
+    return merge_clean(Delivery(warehouse, 2, inputs.live)).select(
+        "event_id", "merge_action", "differs", "kept.channel", "kept.quantity", "kept.event_time"
     )

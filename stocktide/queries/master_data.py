@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.jobs.decide import decide_stock
 from stocktide.jobs.master_data import (
     RELEASED,
     correct_baseline,
@@ -10,7 +11,6 @@ from stocktide.jobs.master_data import (
     release_quarantined,
     sync_baseline,
 )
-from stocktide.jobs.refresh import decide_stock
 from stocktide.plans import master_data
 from stocktide.queries.common import stocked_warehouse
 from stocktide.schemas import DECISION, PAIR

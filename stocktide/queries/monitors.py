@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktide.jobs.decide import decide_stock
 from stocktide.queries.common import stocked_warehouse
 from stocktide.sources.inputs import Inputs
 from stocktide.sources.warehouse import Warehouse
@@ -14,7 +15,8 @@ def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of stock levels when the history streams in week by week."""
     inputs = Inputs(spark, data_dir)
     warehouse = stocked_warehouse(inputs)
-    backfill_by_week(warehouse, inputs.history, sinks=[store_clean, monitors.stock_levels.record])
+    sinks = [store_clean, lambda _: decide_stock(warehouse), monitors.stock_levels.record]
+    backfill_by_week(warehouse, inputs.history, sinks=sinks)
     return monitors.stock_levels.read(warehouse)
 
 
@@ -55,7 +57,10 @@ def stream_channel_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each sending system delivered per hour, and the invalid and late ones."""
-    return monitors.source_health(_streamed(spark, data_dir, monitors.hourly_arrivals.record))
+    inputs = Inputs(spark, data_dir)
+    warehouse = stocked_warehouse(inputs)
+    monitors.hourly_arrivals.catch_up(warehouse, source=inputs.history_stream())
+    return monitors.source_health(warehouse)
 
 
 def _streamed(spark: SparkSession, data_dir: str, *sinks: Sink) -> Warehouse:

@@ -1,6 +1,6 @@
 """DuckDB statements of what the queries in :mod:`stocktide.queries.runs` return."""
 
-from stocktide.queries.common_sql import CONTENT, HISTORY, TWO_DELIVERIES, layers
+from stocktide.queries.common_sql import CONTENT, HISTORY, TWO_DELIVERIES, USABLE_EXTRACT, layers
 
 _PAIR_OVERVIEW = """
 SELECT store_id, product_id, units_restocked, units_sold, units_rejected, i.current_stock,
@@ -29,6 +29,65 @@ SELECT store_id,
        {_per_store("count_if(alert_level <> 'OK')", "alerts")} AS open_alerts
 FROM (SELECT DISTINCT store_id FROM baseline) s"""
 
+RUN_AFTER_PERIOD_CLOSE = f"""{TWO_DELIVERIES},
+earlier AS ({HISTORY} FROM decided),
+closing AS (SELECT max(window_start) - INTERVAL 168 HOUR AS closed_before FROM earlier),
+closed AS (FROM earlier WHERE window_start < (FROM closing)),
+effects AS (
+    SELECT store_id, product_id, 'resent' AS effect
+    FROM valid SEMI JOIN closed USING (event_id) WHERE delivery = 2
+    UNION ALL SELECT store_id, product_id, 'backdated'
+    FROM clean WHERE delivery = 2 AND window_start < (FROM closing)
+    UNION ALL SELECT store_id, product_id, 'revised'
+    FROM closed ANTI JOIN decided USING (event_id, resolution_status, stock_before, stock_after)
+)
+SELECT o.*, count(*) FILTER (effect = 'resent') AS archived_resends,
+       count(*) FILTER (effect = 'backdated') AS backdated_events,
+       count(*) FILTER (effect = 'revised') AS revised_events
+FROM ({_PAIR_OVERVIEW}) o LEFT JOIN effects USING (store_id, product_id)
+GROUP BY ALL"""
+
+_CHANGING_BASELINE = layers(
+    "SELECT *, 1 AS delivery FROM inventory_events_raw "
+    "UNION ALL SELECT *, 2 FROM inventory_events_live",
+    baseline=f"""
+    SELECT *, min(delivery) OVER (PARTITION BY store_id, product_id) AS first_delivery
+    FROM (SELECT *, 1 AS delivery FROM inventory_baseline
+          UNION ALL SELECT *, 2 FROM ({USABLE_EXTRACT}))
+    QUALIFY delivery = max(delivery) OVER (PARTITION BY store_id, product_id)""",
+    listed="e.delivery BETWEEN b.first_delivery AND b.delivery",
+)
+
+
+def _rows_of_pair(table: str) -> str:
+    return f"""(SELECT count(*) FROM {table} t
+                WHERE t.store_id = b.store_id AND t.product_id = b.product_id)"""
+
+
+RUN_MASTER_DATA_CHANGE = f"""{_CHANGING_BASELINE}
+SELECT b.store_id, b.product_id, {_rows_of_pair("clean")} AS clean_rows,
+       {_rows_of_pair("quarantine")} AS quarantine_rows,
+       {_rows_of_pair("collisions")} AS collisions,
+       units_sold, units_rejected, current_stock, alert_level
+FROM baseline b
+LEFT JOIN (FROM inventory JOIN alerts USING (store_id, product_id, current_stock)) g
+  ON g.store_id = b.store_id AND g.product_id = b.product_id AND b.delivery = 2"""
+
+_PUBLISHED = f"""
+SELECT store_id,
+       {_per_store("count(*)", "inventory")} AS inventory_rows,
+       {_per_store("count(*)", "channel_sales")} AS channel_rows,
+       {_per_store("count(*)", "alerts")} AS alert_rows,
+       {_per_store("sum(current_stock)", "inventory")} AS current_stock,
+       {_per_store("sum(units_sold)", "channel_sales")} AS units_sold,
+       {_per_store("sum(units_rejected)", "channel_sales")} AS units_rejected,
+       {_per_store("count_if(alert_level <> 'OK')", "alerts")} AS open_alerts
+FROM (SELECT DISTINCT store_id FROM baseline) s"""
+
+PUBLISH_GOLD_TABLES = f"""
+SELECT 1 AS run_no, * FROM ({HISTORY} {_PUBLISHED})
+UNION ALL SELECT unnest([2, 3]), * FROM ({TWO_DELIVERIES} {_PUBLISHED})"""
+
 _ONE_DELIVERY = layers(
     "SELECT *, 1 AS delivery FROM (FROM inventory_events_raw UNION ALL FROM inventory_events_live)"
 )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.jobs import refresh
-from stocktide.operators.merge import full_sync
+from stocktide.jobs.decide import decide_stock, log_collisions
+from stocktide.jobs.refresh import store_alerts, store_inventory
+from stocktide.operators.merge import INSERT
 from stocktide.plans import collisions, gold
-from stocktide.queries.common import decided, stocked_warehouse
+from stocktide.queries.common import decided, decided_warehouse, outlook
 from stocktide.schemas import DECISION, PAIR, PAIR_WINDOW
 from stocktide.session import checkpointed
 from stocktide.sources.inputs import Inputs
@@ -16,7 +17,7 @@ from stocktide.streaming.ingest import Delivery, store_clean
 
 def resolve_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table once every event of the history is accepted or refused."""
-    warehouse = _decided_history(Inputs(spark, data_dir))
+    warehouse = decided_warehouse(Inputs(spark, data_dir))
     return warehouse.clean.read().select(
         "event_id",
         *PAIR,
@@ -33,9 +34,9 @@ def resolve_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_changed_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events that deciding the live delivery updates, with old and new decision."""
     inputs = Inputs(spark, data_dir)
-    warehouse = _decided_history(inputs)
+    warehouse = decided_warehouse(inputs)
     store_clean(Delivery(warehouse, 2, inputs.live))
-    return refresh.decide_stock(warehouse).selectExpr(
+    return decide_stock(warehouse).selectExpr(
         "event_id",
         *PAIR,
         "old_status",
@@ -50,20 +51,19 @@ def merge_changed_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def collision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log of the history's windows with a refused sale."""
     rows = collisions.collisions(decided(Inputs(spark, data_dir), "window_start", "channel"))
-    stored = Warehouse.scratch(spark).collisions.replace(rows.withColumn("resolved_at", F.now()))
-    return stored.drop("resolved_at")
+    log = Warehouse.scratch(spark).collisions
+    log.syncs.append(rows.withColumns({"resolved_at": F.now(), "merge_action": F.lit(INSERT)}), 1)
+    return log.read().drop("resolved_at")
 
 
 def merge_collision_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collisions that the live delivery adds to the stored log, changes, removes and leaves."""
     inputs = Inputs(spark, data_dir)
-    warehouse = _decided_history(inputs)
-    refresh.log_collisions(warehouse)
-    before = warehouse.collisions.read()
+    warehouse = decided_warehouse(inputs)
+    log_collisions(warehouse)
     store_clean(Delivery(warehouse, 2, inputs.live))
-    refresh.decide_stock(warehouse)
-    refresh.log_collisions(warehouse)
-    return full_sync(before, warehouse.collisions.read(), PAIR_WINDOW, collisions.COMPARED).select(
+    decide_stock(warehouse)
+    return log_collisions(warehouse).select(
         *PAIR_WINDOW, "merge_action", "collision_type", "events_count", *collisions.COMPARED
     )
 
@@ -71,32 +71,22 @@ def merge_collision_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table of each pair's movements and current stock."""
     inputs = Inputs(spark, data_dir)
-    events = decided(inputs, "event_time")
-    stored = refresh.publish_inventory(Warehouse.scratch(spark), events, inputs.baseline)
-    return stored.drop("refreshed_at")
+    inventory = gold.inventory(decided(inputs, "event_time"), inputs.baseline)
+    return store_inventory(Warehouse.scratch(spark), inventory).drop("refreshed_at")
 
 
 def sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table of units sold and refused per store and channel."""
     events = decided(Inputs(spark, data_dir), "channel")
-    return refresh.publish_channel_sales(Warehouse.scratch(spark), events)
+    return Warehouse.scratch(spark).channel_sales.replace(gold.channel_sales(events))
 
 
 def stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table of each pair's selling rate, hours of stock left and alert level."""
-    inputs = Inputs(spark, data_dir)
-    events = checkpointed(decided(inputs, "event_time"))
-    inventory = gold.inventory(events, inputs.baseline)
-    return refresh.publish_alerts(Warehouse.scratch(spark), events, inventory).drop("generated_at")
+    stored = store_alerts(Warehouse.scratch(spark), outlook(Inputs(spark, data_dir)))
+    return stored.drop("generated_at")
 
 
 def sales_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's selling rate over the six hours, the day and the week up to the latest event."""
     return gold.sales_velocity(checkpointed(decided(Inputs(spark, data_dir), "event_time")))
-
-
-def _decided_history(inputs: Inputs) -> Warehouse:
-    warehouse = stocked_warehouse(inputs)
-    store_clean(Delivery(warehouse, 1, inputs.history))
-    refresh.decide_stock(warehouse)
-    return warehouse

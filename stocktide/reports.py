@@ -6,8 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from stocktide.jobs.refresh import stored_outlook
 from stocktide.models import anomalies, clusters, factors, forecast, min_stock, risk
 from stocktide.plans import (
+    ageing,
     contention,
     dashboard,
     demand,
@@ -51,18 +53,23 @@ class Stored:
     @cached_property
     def decided(self) -> DataFrame:
         """The decided events."""
-        return self.warehouse.decided()
+        return self.warehouse.clean.decided()
 
     @cached_property
     def outlook(self) -> DataFrame:
         """Each pair's stock, selling rate and alert level."""
-        return gold.stock_outlook(self.warehouse.inventory.read(), self.decided, self.policy)
+        return stored_outlook(self.warehouse, self.policy)
 
     @cached_property
     def days(self) -> DataFrame:
         """The daily snapshot of the last four weeks."""
         return stock_history.daily_snapshot(self.decided, self.baseline, policy=self.policy)
 
+    @cached_property
+    def history(self) -> DataFrame:
+        """The same for all days."""
+        return stock_history.daily_history(self.decided, self.baseline, self.policy)
+
 
 REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     # Stored tables.
@@ -74,9 +81,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "channels": lambda s: dashboard.channel_ranking(s.warehouse.channel_sales.read()),
     "stores": lambda s: dashboard.store_ranking(s.warehouse.inventory.read()),
     "alerts": lambda s: dashboard.open_alerts(s.warehouse.alerts.read()),
-    "alert_changes": lambda s: replenishment.level_changes(
-        s.warehouse.alerts.read_previous(), s.warehouse.alerts.read()
-    ),
+    "alert_changes": lambda s: s.warehouse.alert_changes.read(),
     "collisions": lambda s: dashboard.latest_collisions(s.warehouse.collisions.read()),
     "decision_trail": lambda s: dashboard.decision_trail(s.decided),
     # Checks of the stored state.
@@ -103,6 +108,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "alert_backtest": lambda s: stock_history.alert_backtest(s.days, s.baseline, s.policy),
     "stockouts": lambda s: stock_history.stockout_episodes(s.decided, s.baseline),
     "dead_stock": lambda s: stock_history.dead_stock(s.decided, s.baseline),
+    "ageing": lambda s: ageing.lots(s.decided, s.baseline),
     "fill_rates": lambda s: demand.fill_rates(s.decided),
     "most_refused": lambda s: demand.most_refused_products(s.decided, s.baseline),
     "restock_waits": lambda s: demand.restock_waits(s.decided),
@@ -116,9 +122,9 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     # Models. Here the predictions are for the days after the latest event.
     "demand_factors": lambda s: factors.fit_factors(s.decided, s.baseline),
     "store_clusters": lambda s: clusters.cluster_stores(s.decided, policy=s.policy),
-    "forecast": lambda s: forecast.forecast_week(s.days, held_out_days=0).drop("actual_units"),
-    "stockout_risk": lambda s: risk.stockout_risk(s.days, held_out_days=0).drop("refused"),
-    "min_stock": lambda s: min_stock.tune_min_stock(s.days, s.baseline),
+    "forecast": lambda s: forecast.forecast_week(s.history, held_out_days=0).drop("actual_units"),
+    "stockout_risk": lambda s: risk.stockout_risk(s.history, held_out_days=0).drop("refused"),
+    "min_stock": lambda s: min_stock.tune_min_stock(s.history, s.baseline),
     # What the monitors of earlier runs have recorded.
     "stock_levels": lambda s: monitors.stock_levels.read(s.warehouse),
     "late_events": lambda s: monitors.late_events.read(s.warehouse),

@@ -65,10 +65,31 @@ DECIDED = declare(
     stock_after=LONG,
 )
 
-CLEAN = declare(DECIDED, processed_at=TIME, delivery=INT, window_week=DATE)
+# An intake is one addition to the clean events: a delivery, or a release from the quarantine.
+CLEAN = declare(DECIDED, processed_at=TIME, delivery=INT, intake=INT, window_week=DATE)
+
+ARCHIVED = declare(CLEAN, revision=INT)
 
 STAGED_DECISIONS = declare(
-    CLEAN, old_status=TEXT, old_stock_before=LONG, old_stock_after=LONG, changed=T.BooleanType()
+    ARCHIVED, old_status=TEXT, old_stock_before=LONG, old_stock_after=LONG, changed=T.BooleanType()
+)
+
+_PAIR = declare(store_id=TEXT, product_id=TEXT)
+
+REOPENINGS = declare(_PAIR, reopened_at=TIME, revision=INT)
+
+# The opening stock from which each pair's stored events were decided.
+OPENINGS = declare(_PAIR, initial_stock=INT)
+
+TOTALS = declare(
+    _PAIR,
+    channel=TEXT,
+    units_restocked=LONG,
+    units_sold=LONG,
+    units_rejected=LONG,
+    sale_events=LONG,
+    first_window=TIME,
+    last_event_time=TIME,
 )
 
 QUARANTINE = declare(
@@ -92,6 +113,8 @@ COLLISIONS = declare(
     resolved_at=TIME,
 )
 
+COLLISION_SYNCS = declare(COLLISIONS, merge_action=TEXT, revision=INT)
+
 INVENTORY = declare(
     _NAMED_PAIR,
     initial_stock=INT,
@@ -118,6 +141,10 @@ ALERTS = declare(
     generated_at=TIME,
 )
 
+ALERT_CHANGES = declare(
+    _PAIR, old_level=TEXT, new_level=TEXT, old_stock=LONG, new_stock=LONG, direction=TEXT
+)
+
 TEXT_LINES = declare(file_name=TEXT, line_no=LONG, line_text=TEXT)
 
 SET_ASIDE_LINES = declare(TEXT_LINES, problem=TEXT)

@@ -1,5 +1,6 @@
 """Listing and small files on any file system that Spark can reach. Nothing here deletes."""
 
+import re
 import uuid
 from contextlib import closing
 
@@ -25,6 +26,18 @@ class Folder:
         entries = self._files.listStatus(self._entry(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def names_holding(self, file_name: str) -> list[str]:
+        """The subfolders that hold a file of that name, found in a single listing."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        entries = self._files.globStatus(self._to_path(f"{literal}/*/{file_name}")) or []
+        return [entry.getPath().getParent().getName() for entry in entries]
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must be free."""
+        self._files.mkdirs(self._entry(new_name).getParent())
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
     def make(self, subfolder: str = "") -> None:
         """Create the folder or one of its subfolders, unless it exists."""
         self._files.mkdirs(self._entry(subfolder))

@@ -5,10 +5,10 @@ So every write goes to a new subfolder and counts only once Spark has put ``_SUC
 A DataFrame that was read earlier keeps showing the earlier rows. Tables have one writer at a time.
 """
 
+import math
 import re
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from stocktide.schemas import conform
 from stocktide.sources.folders import Folder
 
-_WRITE_NAME = re.compile(r"write=(\d+)-(append|replace|patch)(?:-(\d+))?")
+_WRITE_NAME = re.compile(r"write=(\d+)-(append|replace)(?:-(-?\d+))?")
 _WHOLE = ""
 
 # Parquet would build a dictionary for these columns in every file, only to find it useless.
@@ -39,6 +39,7 @@ class _Stored:
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
         self.schema = schema
 
     @cached_property
@@ -83,14 +84,10 @@ class Table(_Stored):
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only of the named ones."""
-        parts = self._live_parts(self._finished())
-        return self._scan([path for key, path in parts if partitions is None or key in partitions])
-
-    def read_previous(self) -> DataFrame:
-        """The rows as they were before the latest write, unless its unused folders are gone."""
-        return self._scan([path for _, path in self._live_parts(islice(self._finished(), 1, None))])
+    def read(self, after: int | None = None, through: float = math.inf) -> DataFrame:
+        """The current rows, or only those written with a mark above ``after`` up to ``through``."""
+        writes = self._current()
+        return self._scan([one for one in writes if after is None or after < one.mark <= through])
 
     def append(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
@@ -100,80 +97,45 @@ class Table(_Stored):
         """Replace all rows, whatever schema they had, and return the new ones as stored."""
         return self._write(rows, "replace", mark)
 
-    def replace_partitions(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
-        """Replace the partitions that occur in ``rows``, and return the new rows as stored."""
-        return self._write(rows, "patch", mark)
-
-    def compact(self) -> None:
-        """Rewrite a table that has grown by appends as a single write with the same rows."""
-        latest = next(self._finished(), None)
-        if latest and latest.kind == "append":
-            self.replace(self.read(), self.mark())
-
     def version(self) -> int:
         """The number of the latest finished write; 0 before the first."""
-        return next((write.number for write in self._finished()), 0)
+        return next((write.number for write in self._current()), 0)
+
+    def next_version(self) -> int:
+        """The number that the next write will get; that of a failed write is never used again."""
+        return 1 + max((write.number for write in _parsed(self._folder.names())), default=0)
+
+    def marks(self) -> list[int]:
+        """The marks with which the current rows were written, the latest first."""
+        return [write.mark for write in self._current() if write.mark is not None]
 
     def mark(self) -> int | None:
-        """The mark of the latest write that has one."""
-        return next((write.mark for write in self._finished() if write.mark is not None), None)
-
-    def partitions_written_after(self, version: int) -> list[str]:
-        """The partitions that later writes than ``version`` have touched."""
-        later = takewhile(lambda write: write.number > version, self._finished())
-        return sorted({part for write in later for part in self._parts(write.name)})
-
-    def unused_paths(self) -> list[str]:
-        """Folders of superseded or failed writes, for a retention job to remove between runs."""
-        marked = (write.name for write in self._finished() if write.mark is not None)
-        needed = [path for _, path in self._live_parts(self._finished())]
-        needed += [f"{self.path}/{name}" for name in islice(marked, 1)]
-        # The latest folder always stays, so that no number is ever used twice.
-        earlier = (f"{self.path}/{write.name}" for write in self._started()[1:])
-        return [path for path in earlier if not any(part.startswith(path) for part in needed)]
+        """The latest of the :meth:`marks`."""
+        return next(iter(self.marks()), None)
 
     def _write(self, rows: DataFrame, kind: str, mark: int | None) -> DataFrame:
-        number = 1 + max((write.number for write in self._started()), default=0)
-        name = f"write={number:08d}-{kind}" + ("" if mark is None else f"-{mark}")
+        name = f"write={self.next_version():08d}-{kind}" + ("" if mark is None else f"-{mark}")
         self._writer(rows).parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
-        return self._scan(list(self._parts(name).values()))
+        return self._scan(_parsed([name]))
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        if not writes:
             # The limit tells the optimizer that there are no rows, and it drops joins with them.
             return self.spark.createDataFrame([], self.schema).limit(0)
+        paths = [f"{self.path}/{write.name}" for write in writes]
         reader = self.spark.read.schema(self.schema)
         if self.partition_by:
             return reader.option("basePath", self.path).parquet(*paths).to(self.schema)
         return reader.parquet(*paths)
 
-    def _started(self) -> list[_Write]:
-        """All writes, the latest first."""
-        found = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
-        return sorted((_Write(int(m[1]), m[2], m[3] and int(m[3]), m[0]) for m in found))[::-1]
-
-    def _finished(self) -> Iterator[_Write]:
-        """The complete writes, the latest first."""
-        return (write for write in self._started() if self._folder.exists(f"{write.name}/_SUCCESS"))
-
-    def _live_parts(self, writes: Iterable[_Write]) -> Iterator[tuple[str, str]]:
-        """Partition and path of every folder of ``writes`` that no later one has replaced."""
-        replaced = set()
-        for write in writes:
-            parts = self._parts(write.name)
-            yield from ((key, path) for key, path in parts.items() if key not in replaced)
-            if write.kind == "replace":
-                return
-            if write.kind == "patch":
-                replaced.update(parts)
-
-    def _parts(self, name: str) -> dict[str, str]:
-        """The path of each partition in one write."""
-        if not self.partition_by:
-            return {_WHOLE: f"{self.path}/{name}"}
-        prefix = f"{self.partition_by}="
-        return {
-            entry.removeprefix(prefix): f"{self.path}/{name}/{entry}"
-            for entry in self._folder.names(name)
-            if entry.startswith(prefix)
-        }
+    def _current(self) -> list[_Write]:
+        """The complete writes back to the last one that replaced all rows, the latest first."""
+        writes = _parsed(self._folder.names_holding("_SUCCESS"))
+        replacing = (n for n, write in enumerate(writes, 1) if write.kind == "replace")
+        return writes[: next(replacing, None)]
+
+
+def _parsed(names: Iterable[str]) -> list[_Write]:
+    """The writes among the names of subfolders, the latest first."""
+    found = filter(None, map(_WRITE_NAME.fullmatch, names))
+    return sorted((_Write(int(m[1]), m[2], m[3] and int(m[3]), m[0]) for m in found), reverse=True)

@@ -2,18 +2,20 @@
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stocktide import schemas
-from stocktide.functions.events import is_pending
 from stocktide.policy import Policy
 from stocktide.session import scratch_path
 from stocktide.sources.folders import Folder
+from stocktide.sources.revised import CleanEvents, CollisionLog, RevisedRows
 from stocktide.sources.tables import Log, Table
 
 _GENERATION_NAME = re.compile(r"generation-(\d+)")
+_PUBLISHED = "published"
 
 
 class Warehouse:
@@ -35,16 +37,28 @@ class Warehouse:
         self.market_set_aside = self.table("bronze/market_set_aside", schemas.SET_ASIDE_LINES)
 
         self.baseline = self.table("silver/baseline", schemas.BASELINE)
-        self.clean = self.table("silver/clean_events", schemas.CLEAN, partition_by="window_week")
         self.quarantine = self.table("silver/quarantine", schemas.QUARANTINE)
-        self.staged_decisions = self.table("silver/staged_decisions", schemas.STAGED_DECISIONS)
-        self.collisions = self.table("silver/collisions", schemas.COLLISIONS)
+        self.reopenings = self.table("silver/reopenings", schemas.REOPENINGS)
+        self.openings = self.table("silver/decided_openings", schemas.OPENINGS)
+        self.totals = self.table("silver/totals", schemas.TOTALS)
+        working = self.table("silver/clean_events", schemas.STAGED_DECISIONS, "window_week")
+        archive = self.table("period/closed_events", schemas.ARCHIVED, "window_week")
+        self.clean = CleanEvents(
+            pending=self.table("silver/pending_events", schemas.CLEAN),
+            decisions=RevisedRows(working, self.reopenings),
+            archive=RevisedRows(archive, self.reopenings),
+            carried=self.table("period/baseline", schemas.CARRIED_BASELINE),
+        )
+        syncs = self.table("silver/collisions", schemas.COLLISION_SYNCS)
+        self.collisions = CollisionLog(RevisedRows(syncs, self.reopenings))
 
         self.inventory = self.table("gold/inventory_by_store", schemas.INVENTORY)
         self.channel_sales = self.table("gold/sales_by_channel", schemas.CHANNEL_SALES)
         self.alerts = self.table("gold/stock_alerts", schemas.ALERTS)
+        self.alert_changes = self.table("gold/alert_changes", schemas.ALERT_CHANGES)
+        self.published_folder = f"{root}/{_PUBLISHED}"
 
-        for table in (self.log, self.baseline, self.clean, self.quarantine, self.collisions):
+        for table in (self.log, self.baseline, working, self.quarantine, syncs):
             table.create()
 
     @classmethod
@@ -56,18 +70,39 @@ class Warehouse:
         """The table of this warehouse at the relative path ``name``."""
         return Table(self.spark, f"{self.path}/{name}", schema, partition_by)
 
-    def tables(self) -> list[Table]:
-        """The standard tables, apart from the log."""
-        return [table for table in vars(self).values() if isinstance(table, Table)]
+    def revision(self) -> int:
+        """The latest revision that was begun; 0 before the first."""
+        return self.reopenings.mark() or 0
 
-    def decided(self) -> DataFrame:
-        """The events of the clean table that have a decision."""
-        return self.clean.read().where(~is_pending())
+    def staged(self) -> DataFrame:
+        """The events that the latest revision decided, with their old decisions."""
+        return self.clean.decisions.table.read(after=self.revision() - 1)
 
     def register_views(self) -> None:
         """Make the standard tables, as they are now, available to SQL under their folder names."""
-        for table in (self.log, *self.tables()):
-            table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+        bronze = (self.log, self.market, self.market_set_aside)
+        gold = (self.inventory, self.channel_sales, self.alerts, self.alert_changes)
+        views = {table.name: table for table in (*bronze, self.baseline, self.quarantine, *gold)}
+        views |= {"clean_events": self.clean, "collisions": self.collisions}
+        for name, table in views.items():
+            table.read().createOrReplaceTempView(name)
+
+    def publish(self, table: Table) -> None:
+        """Put a table's rows at ``published/NAME`` under the root, as plain Parquet for any reader.
+
+        They are written aside first. The rows that were there before are kept under ``retired/``.
+        """
+        root, unique = Folder(self.spark, self.root), f"{table.name}-{uuid.uuid4().hex}"
+        table.read().write.parquet(f"{self.root}/drafts/{unique}")
+        if root.exists(f"{_PUBLISHED}/{table.name}"):
+            root.move(f"{_PUBLISHED}/{table.name}", f"retired/{unique}")
+        root.move(f"drafts/{unique}", f"{_PUBLISHED}/{table.name}")
+
+    def published(self, table: Table) -> DataFrame | None:
+        """The published rows of a table, if any; they can be read until it is published again."""
+        if not Folder(self.spark, self.published_folder).exists(table.name):
+            return None
+        return self.spark.read.schema(table.schema).parquet(f"{self.published_folder}/{table.name}")
 
     def pin_rules(self, policy: Policy) -> None:
         """Refuse other channel ranks or windows than those with which events were stored."""

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.events import window_week
-from stocktide.operators.lookups import fits_broadcast, narrowed_to
-from stocktide.operators.merge import absent_rows
-from stocktide.plans.validation import clean_events, rejected_contents, validate
+from stocktide.operators.joins import fits_broadcast
+from stocktide.operators.lookups import narrowed_to
+from stocktide.operators.merge import INSERT, SKIP, absent_rows
+from stocktide.plans.validation import clean_events, rejected_contents, row_hash, validate
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.schemas import CONTENT, PAIR
 from stocktide.session import checkpointed
@@ -44,25 +45,38 @@ Sink = Callable[[Delivery], object]
 
 def store_clean(delivery: Delivery) -> DataFrame:
     """Add the delivery's events whose ids the clean table lacks, undecided; return them."""
-    table = delivery.warehouse.clean
     offered = clean_events(delivery.validated, delivery.policy)
-    if table.version():
-        stored = narrowed_to(table.read(), delivery.events.select("event_id"))
-        offered = absent_rows(stored, offered, ["event_id"], null_keys=False)
-    undecided = {
-        "stock_before": F.lit(None),
-        "stock_after": F.lit(None),
-        "processed_at": F.now(),
-        "delivery": F.lit(delivery.number),
-        "window_week": window_week(),
+    if delivery.warehouse.clean.pending.version():
+        offered = absent_rows(_stored_copies(delivery), offered, ["event_id"], null_keys=False)
+    return _add_pending(delivery, offered)
+
+
+def merge_clean(delivery: Delivery) -> DataFrame:
+    """:func:`store_clean`, but return every offered event with its ``merge_action``.
+
+    ``kept`` is the content that the table holds afterwards, and ``differs`` tells of a skipped
+    event whether it said something else.
+    """
+    content = F.struct(*CONTENT)
+    stored = _stored_copies(delivery).select("event_id", content.alias("kept")).distinct()
+    is_new = F.isnull("kept")
+    outcome = {
+        "merge_action": F.when(is_new, INSERT).otherwise(SKIP),
+        "differs": F.col("kept") != content,
+        "kept": F.coalesce("kept", content),
     }
-    return table.append(offered.withColumns(undecided))
+    offered = clean_events(delivery.validated, delivery.policy)
+    merged = checkpointed(offered.join(stored, "event_id", "left").withColumns(outcome))
+    _add_pending(delivery, merged.where(F.col("merge_action") == INSERT))
+    return merged
 
 
 def store_quarantine(delivery: Delivery) -> DataFrame:
     """Add the delivery's invalid contents that the quarantine lacks; return them."""
-    table = delivery.warehouse.quarantine
-    unseen = absent_rows(table.read(), rejected_contents(delivery.validated), CONTENT)
+    table, unseen = delivery.warehouse.quarantine, rejected_contents(delivery.validated)
+    if table.version():
+        hashes = delivery.validated.dropna(subset="reject_reason").select(row_hash())
+        unseen = absent_rows(narrowed_to(table.read(), hashes), unseen, CONTENT)
     return table.append(
         unseen.withColumns({"quarantined_at": F.now(), "delivery": F.lit(delivery.number)})
     )
@@ -76,11 +90,12 @@ def ingest(
     policy: Policy = DEFAULT_POLICY,
     sinks: Sequence[Sink] = SILVER_SINKS,
     source: DataFrame | None = None,
+    name: str = "ingest",
 ) -> None:
     """Hand all rows that arrived since the last call to the sinks, as one delivery, and stop.
 
     ``source`` replaces the warehouse's own log with another stream of events. Progress is saved in
-    the warehouse, so it must be the same source on every call.
+    the warehouse under ``name``, so it must be the same source on every call.
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -92,4 +107,22 @@ def ingest(
     warehouse.pin_rules(policy)
     events = warehouse.log.stream() if source is None else source
     writer = events.writeStream.trigger(availableNow=True).foreachBatch(deliver)
-    writer.start(checkpointLocation=warehouse.progress_path("ingest")).awaitTermination()
+    writer.start(checkpointLocation=warehouse.progress_path(name)).awaitTermination()
+
+
+def _stored_copies(delivery: Delivery) -> DataFrame:
+    """The stored events, archived ones included, that may have an id of the delivery."""
+    return narrowed_to(delivery.warehouse.clean.copies(), delivery.events.select("event_id"))
+
+
+def _add_pending(delivery: Delivery, events: DataFrame) -> DataFrame:
+    table = delivery.warehouse.clean.pending
+    undecided = {
+        "stock_before": F.lit(None),
+        "stock_after": F.lit(None),
+        "processed_at": F.now(),
+        "delivery": F.lit(delivery.number),
+        "intake": F.lit(table.next_version()),
+        "window_week": window_week(),
+    }
+    return table.append(events.withColumns(undecided), mark=delivery.warehouse.revision() + 1)

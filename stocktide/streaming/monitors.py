@@ -5,7 +5,8 @@ Each monitor therefore appends a summary of every delivery to a table, once, and
 summaries when it is read. Nothing grows in executor memory, and a monitor that needs earlier events
 takes them from the clean table, only for the pairs or windows that the delivery touches.
 
-Pass ``monitor.record`` to :func:`stocktide.streaming.ingest.ingest`, after ``store_clean``.
+Every monitor keeps its own progress. One that starts late, or misses a run, catches up on all that
+it has not recorded, including events that were released from the quarantine.
 """
 
 from collections.abc import Callable
@@ -16,15 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.functions.channels import channel_mask, channel_names
-from stocktide.functions.events import (
-    arrival_lag,
-    decision_order,
-    is_refused,
-    is_sale,
-    is_sold,
-    stock_change,
-    units_where,
-)
+from stocktide.functions.events import arrival_lag, decision_order, is_pending, is_sale
 from stocktide.functions.time import (
     HOUR,
     MICROS,
@@ -33,18 +26,20 @@ from stocktide.functions.time import (
     seconds_between,
     seconds_earlier,
 )
-from stocktide.operators.lookups import join_lookup, narrowed_to
+from stocktide.operators.figures import stacked, sums
+from stocktide.operators.lookups import narrowed_to
 from stocktide.operators.running import running
-from stocktide.plans import sketches
+from stocktide.plans import gold, sketches
 from stocktide.plans.contention import channel_rivals
-from stocktide.plans.decisions import decide
+from stocktide.plans.decisions import Tails, decide
 from stocktide.plans.validation import UNKNOWN_PAIR
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.schemas import DATE, LONG, ORDERING, PAIR, PAIR_WINDOW, TEXT, TIME, declare
 from stocktide.session import checkpointed
+from stocktide.sources.revised import Narrowing
 from stocktide.sources.tables import Table
 from stocktide.sources.warehouse import Warehouse
-from stocktide.streaming.ingest import Delivery
+from stocktide.streaming.ingest import Delivery, ingest
 
 _PAIR = declare(store_id=TEXT, product_id=TEXT)
 _SALES = declare(_PAIR, window_start=TIME, sale_events=LONG, units_requested=LONG)
@@ -54,25 +49,48 @@ _RIVAL_COUNTS = ["rivals", "rival_units", "rivals_next_window"]
 # Sliding windows advance by one pane and are made of whole panes.
 PANE_HOURS = 6
 
-Summarizer = Callable[[Delivery], DataFrame]
+
+@dataclass(frozen=True)
+class Intake:
+    """One addition to the clean events: a delivery, or a release from the quarantine."""
+
+    warehouse: Warehouse
+    number: int
+    policy: Policy
+
+    def is_new(self) -> Column:
+        """Whether the row came with this intake."""
+        return F.col("intake") == self.number
+
+    def events(self) -> DataFrame:
+        """The events that it added."""
+        return self.warehouse.clean.read(lambda rows: rows.where(self.is_new()))
+
+    def known(self, narrow: Narrowing, since: int | None = None) -> DataFrame:
+        """Some of the events that were there right after it."""
+        return self.warehouse.clean.read(narrow, since).where(F.col("intake") <= self.number)
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """A table that gains one summary per delivery."""
+    """A table that gains one summary per :class:`Intake` of clean events."""
 
     name: str
     schema: StructType
-    summarize: Summarizer
+    summarize: Callable[..., DataFrame]
+
+    def catch_up(self, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
+        """Summarize, in order, all that has not been recorded yet."""
+        table = self.table(warehouse)
+        for number in range((table.mark() or 0) + 1, warehouse.clean.pending.version() + 1):
+            table.append(self.summarize(Intake(warehouse, number, policy)), mark=number)
 
     def record(self, delivery: Delivery) -> None:
-        """Append the delivery's summary, unless an earlier attempt already did."""
-        table = self.table(delivery.warehouse)
-        if table.mark() != delivery.number:
-            table.append(self.summarize(delivery), mark=delivery.number)
+        """A sink for :func:`stocktide.streaming.ingest.ingest`, to follow ``store_clean``."""
+        self.catch_up(delivery.warehouse, delivery.policy)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The summaries of all deliveries so far."""
+        """All summaries so far."""
         return self.table(warehouse).read()
 
     def table(self, warehouse: Warehouse) -> Table:
@@ -80,29 +98,48 @@ class Monitor:
         return warehouse.table(f"monitors/{self.name}", self.schema)
 
 
+class LogMonitor(Monitor):
+    """A monitor of all delivered rows, valid or not, which reads the log as a stream of its own.
+
+    Rows are judged by the baseline as it is when they are read.
+    """
+
+    def catch_up(
+        self, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, source: DataFrame | None = None
+    ) -> None:
+        """Summarize the rows of the log, or of another ``source``, that it has not seen."""
+        ingest(warehouse, policy, [self.record], source, name=f"monitor-{self.name}")
+
+    def record(self, delivery: Delivery) -> None:
+        """Append the summary of a delivery of its stream, unless an earlier attempt already did."""
+        table = self.table(delivery.warehouse)
+        if table.mark() != delivery.number:
+            table.append(self.summarize(delivery), mark=delivery.number)
+
+
 MONITORS: dict[str, Monitor] = {}
 
 
-def monitor(schema: StructType) -> Callable[[Summarizer], Monitor]:
-    """Turn a function that summarizes a delivery into a monitor, listed under the same name."""
+def monitor(schema: StructType, kind: type[Monitor] = Monitor) -> Callable[[Callable], Monitor]:
+    """Turn a function that summarizes into a monitor, listed under the same name."""
 
-    def register(summarize: Summarizer) -> Monitor:
-        MONITORS[summarize.__name__] = Monitor(summarize.__name__, schema, summarize)
+    def register(summarize: Callable[..., DataFrame]) -> Monitor:
+        MONITORS[summarize.__name__] = kind(summarize.__name__, schema, summarize)
         return MONITORS[summarize.__name__]
 
     return register
 
 
 @monitor(declare(_SALES, channels=LONG, first_sale_time=TIME, last_sale_time=TIME))
-def window_sales(delivery: Delivery) -> DataFrame:
+def window_sales(intake: Intake) -> DataFrame:
     """The new sales of each pair and collision window."""
     return (
-        _new_sales(delivery)
+        _new_sales(intake)
         .groupBy(*PAIR_WINDOW)
         .agg(
             F.count("*").alias("sale_events"),
             F.sum("quantity").alias("units_requested"),
-            channel_mask(delivery.policy).alias("channels"),
+            channel_mask(intake.policy).alias("channels"),
             F.min("event_time").alias("first_sale_time"),
             F.max("event_time").alias("last_sale_time"),
         )
@@ -114,7 +151,7 @@ def contested_windows(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) ->
     return (
         window_sales.read(warehouse)
         .groupBy(*PAIR_WINDOW)
-        .agg(*_sums("sale_events", "units_requested"), F.bit_or("channels").alias("channels"))
+        .agg(*sums("sale_events", "units_requested"), F.bit_or("channels").alias("channels"))
         .where(F.bit_count("channels") > 1)
         .withColumn("channels", channel_names(F.col("channels"), policy))
     )
@@ -137,7 +174,7 @@ def sale_bursts(
         .groupBy(*PAIR, F.col("burst").alias("first_sale_time"))
         .agg(
             F.max(last).alias("last_sale_time"),
-            *_sums("sale_events", "units_requested"),
+            *sums("sale_events", "units_requested"),
             F.bit_count(F.bit_or("channels")).alias("channel_count"),
         )
         .where(F.col("sale_events") >= min_sales)
@@ -145,10 +182,10 @@ def sale_bursts(
 
 
 @monitor(_SALES)
-def pane_sales(delivery: Delivery) -> DataFrame:
+def pane_sales(intake: Intake) -> DataFrame:
     """The new sales of each pair and pane."""
     return (
-        _new_sales(delivery)
+        _new_sales(intake)
         .groupBy(*PAIR, floor_time("event_time", PANE_HOURS * HOUR).alias("window_start"))
         .agg(F.count("*").alias("sale_events"), F.sum("quantity").alias("units_requested"))
     )
@@ -160,7 +197,7 @@ def sliding_demand(warehouse: Warehouse, panes: int = 4) -> DataFrame:
     return (
         pane_sales.read(warehouse)
         .groupBy(*PAIR, F.window("window_start", f"{hours} hours", f"{PANE_HOURS} hours"))
-        .agg(*_sums("sale_events", "units_requested"))
+        .agg(*sums("sale_events", "units_requested"))
         .select(
             *PAIR,
             F.col("window.start").alias("window_start"),
@@ -172,20 +209,20 @@ def sliding_demand(warehouse: Warehouse, panes: int = 4) -> DataFrame:
 
 
 @monitor(declare(_PAIR, event_id=TEXT, channel=TEXT, **dict.fromkeys(_RIVAL_COUNTS, LONG)))
-def rival_counts(delivery: Delivery) -> DataFrame:
+def rival_counts(intake: Intake) -> DataFrame:
     """The rivals of the sales in and next to the windows that gained a sale.
 
     A sale at the edge of that stretch may be undercounted here, but then it gained no rival and an
     earlier summary has its full count.
     """
-    clean = delivery.warehouse.clean.read()
-    if delivery.number > 1:
-        length = delivery.policy.window_seconds
-        around = F.array(*(seconds_earlier("window_start", by) for by in (length, 0, -length)))
-        windows = _new_sales(delivery).select(*PAIR, F.explode(around).alias("window_start"))
-        nearby = windows.distinct()
-        clean = checkpointed(join_lookup(clean, checkpointed(nearby), PAIR_WINDOW, "left_semi"))
-    return channel_rivals(clean, delivery.policy)
+    if intake.number == 1:
+        return channel_rivals(intake.events(), intake.policy)
+    length = intake.policy.window_seconds
+    around = F.array(*(seconds_earlier("window_start", by) for by in (length, 0, -length)))
+    windows = _new_sales(intake).select(*PAIR, F.explode(around).alias("window_start"))
+    nearby = checkpointed(windows.distinct())
+    events = intake.known(lambda rows: narrowed_to(rows, nearby))
+    return channel_rivals(checkpointed(events), intake.policy)
 
 
 def rivalled_sales(warehouse: Warehouse) -> DataFrame:
@@ -202,16 +239,12 @@ def rivalled_sales(warehouse: Warehouse) -> DataFrame:
         declare(event_id=TEXT), _PAIR, event_type=TEXT, reopened_events=LONG, behind_seconds=LONG
     )
 )
-def late_events(delivery: Delivery) -> DataFrame:
+def late_events(intake: Intake) -> DataFrame:
     """The new events that are decided before events of earlier deliveries, and before how many."""
-    is_new = F.col("delivery") == delivery.number
-    clean = delivery.warehouse.clean.read()
-    first_new = clean.where(is_new).groupBy(*PAIR).agg(F.min("window_start").alias("first_new"))
-    affected = (
-        join_lookup(clean, checkpointed(first_new), PAIR)
-        .where(F.col("window_start") >= F.col("first_new"))
-        .select(*PAIR, *ORDERING, "delivery")
-    )
+    is_new = intake.is_new()
+    # The first intake has nothing to be late for.
+    tails = _tails_from(intake.events().where(F.lit(intake.number > 1)))
+    affected = intake.known(tails.narrow, tails.earliest).select(*PAIR, *ORDERING, "intake")
     counted = running(
         checkpointed(affected),
         PAIR,
@@ -234,31 +267,18 @@ def late_events(delivery: Delivery) -> DataFrame:
         units_rejected=LONG,
     )
 )
-def stock_levels(delivery: Delivery) -> DataFrame:
+def stock_levels(intake: Intake) -> DataFrame:
     """The revised stock of each pair that gained an event, under the week in which that arrived."""
-    clean, baseline = delivery.warehouse.clean.read(), delivery.warehouse.baseline.read()
-    week = local_monday("_ingested_at", delivery.policy.utc_offset_hours)
-    touched = checkpointed(
-        clean.where(F.col("delivery") == delivery.number)
-        .groupBy(*PAIR)
-        .agg(F.max(week).alias("week_start"), F.count("*").alias("new_events"))
-        .join(baseline.select(*PAIR, "initial_stock"), PAIR)
-    )
-    events = narrowed_to(clean, touched.select(*PAIR))
-    totals = (
-        decide(events, touched, ["event_type", "quantity"], census=clean)
-        .groupBy(*PAIR)
-        .agg(
-            F.sum(stock_change()).alias("change"),
-            units_where(is_sold()).alias("units_sold"),
-            units_where(is_refused()).alias("units_rejected"),
-        )
-    )
-    current_stock = F.col("initial_stock") + F.col("change")
-    return touched.join(totals, PAIR).withColumn("current_stock", current_stock)
+    warehouse = intake.warehouse
+    week = F.max(local_monday("_ingested_at", intake.policy.utc_offset_hours)).alias("week_start")
+    touched = intake.events().groupBy(*PAIR).agg(week, F.count("*").alias("new_events"))
+    stock = gold.inventory_from_totals(_totals_after(intake), warehouse.baseline.read())
+    return touched.join(stock, PAIR)
 
 
-@monitor(declare(arrival_hour=TIME, _source=TEXT, **dict.fromkeys(_HEALTH_COUNTS, LONG)))
+@monitor(
+    declare(arrival_hour=TIME, _source=TEXT, **dict.fromkeys(_HEALTH_COUNTS, LONG)), LogMonitor
+)
 def hourly_arrivals(delivery: Delivery) -> DataFrame:
     """All rows of each sending system and hour of arrival, and the invalid and late among them."""
     reason = F.col("reject_reason")
@@ -275,18 +295,38 @@ def hourly_arrivals(delivery: Delivery) -> DataFrame:
 def source_health(warehouse: Warehouse) -> DataFrame:
     """From ``hourly_arrivals``: the totals of each sending system and hour."""
     arrivals = hourly_arrivals.read(warehouse)
-    return arrivals.groupBy("arrival_hour", "_source").agg(*_sums(*_HEALTH_COUNTS))
+    return arrivals.groupBy("arrival_hour", "_source").agg(*sums(*_HEALTH_COUNTS))
 
 
-@monitor(sketches.DAILY_SKETCHES)
+@monitor(sketches.DAILY_SKETCHES, LogMonitor)
 def id_sketches(delivery: Delivery) -> DataFrame:
     """Sketches of the event and product ids that each store sent on each day."""
     return sketches.daily_sketches(delivery.events, delivery.policy)
 
 
-def _new_sales(delivery: Delivery) -> DataFrame:
-    return delivery.warehouse.clean.read().where((F.col("delivery") == delivery.number) & is_sale())
+def _new_sales(intake: Intake) -> DataFrame:
+    return intake.events().where(is_sale())
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
+def _tails_from(events: DataFrame) -> Tails:
+    return Tails(events.select(*PAIR, F.col("window_start").alias("reopened_at")))
+
+
+def _totals_after(intake: Intake) -> DataFrame:
+    """Rows that add up to each pair's movements as they were right after an intake.
+
+    For the latest one, once it is decided, these are the stored totals. Otherwise the stored
+    decisions hold up to each pair's first later or undecided event, and the rest is decided again.
+    """
+    warehouse, clean = intake.warehouse, intake.warehouse.clean
+    totals = warehouse.totals.read()
+    if (intake.number, warehouse.totals.mark()) == (clean.pending.version(), clean.pending.mark()):
+        return totals
+    is_later = F.col("intake") > intake.number
+    tails = _tails_from(clean.read(lambda rows: rows.where(is_later | is_pending())))
+    events = checkpointed(clean.read(tails.narrow, tails.earliest))
+    undone = events.withColumn("quantity", -F.col("quantity"))
+    standing = checkpointed(stacked(totals, undone.groupBy(*PAIR).agg(*gold.movement_totals())))
+    openings = gold.with_current_opening(warehouse.baseline.read(), standing)
+    again = decide(events.where(~is_later), openings, ["event_type", "quantity"])
+    return stacked(standing, again.groupBy(*PAIR).agg(*gold.movement_totals()))

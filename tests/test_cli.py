@@ -42,13 +42,6 @@ def test_every_report_runs_on_the_stored_tables(spark, root):
     assert empty == {"alert_changes", "late_events"}
 
 
-def test_superseded_writes_are_listed(root, capsys):
-    main([root, "unused"])
-    assert capsys.readouterr().out.split() == [
-        f"{root}/generation-1/silver/clean_events/write=00000001-append"
-    ]
-
-
 def test_sql_sees_the_stored_tables(spark, root, awkward_tables, tmp_path):
     statement = "SELECT * EXCEPT (generated_at) FROM stock_alerts"
     main(["--output", str(tmp_path / "alerts"), root, "sql", statement])

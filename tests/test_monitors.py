@@ -1,14 +1,19 @@
 """The monitors give the same answers however the stream is cut into deliveries."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from stocktide.jobs.master_data import load_baseline, release_quarantined
+from stocktide.jobs.refresh import refresh
 from stocktide.queries import monitors_sql
 from stocktide.queries.common import stocked_warehouse
 from stocktide.sources.inputs import Inputs
 from stocktide.streaming import monitors
 from stocktide.streaming.ingest import Delivery, ingest, store_clean
-from tests.rows import bag, run_sql
+from tests.rows import bag, baseline, events, keyed, pair, run_sql, sale
 
 WATCHING = (
     monitors.window_sales,
@@ -45,12 +50,34 @@ def test_late_deliveries_merge_into_the_same_result(
     assert bag(view(streamed)) == bag(run_sql(awkward_tables, statement))
 
 
-@pytest.mark.parametrize("compacted", [False, True])
-def test_a_repeated_delivery_is_recorded_once(streamed, compacted):
-    before = bag(monitors.hourly_arrivals.read(streamed))
-    if compacted:
-        table = monitors.hourly_arrivals.table(streamed)
-        table.compact()
-        assert len(table.unused_paths()) == 3
-    monitors.hourly_arrivals.record(Delivery(streamed, 3, streamed.log.read()))
-    assert bag(monitors.hourly_arrivals.read(streamed)) == before
+def test_a_repeated_delivery_is_recorded_once(streamed):
+    before = [bag(monitor.read(streamed)) for monitor in WATCHING]
+    for monitor in WATCHING:
+        monitor.record(Delivery(streamed, 3, streamed.log.read()))
+    assert [bag(monitor.read(streamed)) for monitor in WATCHING] == before
+
+
+def test_a_monitor_that_starts_late_has_the_rows_of_one_that_always_ran(spark, warehouse):
+    always = [monitors.window_sales, monitors.stock_levels, monitors.late_events]
+    late = [replace(monitor, name=f"late_{monitor.name}") for monitor in always]
+
+    def run(watching):
+        refresh(warehouse, stop_after="decisions")
+        with ThreadPoolExecutor(4) as pool:
+            list(pool.map(lambda monitor: monitor.catch_up(warehouse), watching))
+
+    load_baseline(warehouse, baseline(spark, pair(5)))
+    unlisted = sale("c", 0, product_id="x")
+    warehouse.log.append(events(spark, sale("a", 0), sale("b", 50, 4), unlisted))
+    run(always)
+    load_baseline(warehouse, baseline(spark, pair(3, "x")))
+    release_quarantined(warehouse)
+    warehouse.log.append(events(spark, sale("d", 20, 2)))
+    run(always)
+    run([*late, monitors.hourly_arrivals])
+
+    for one, other in zip(late, always):
+        assert bag(one.read(warehouse)) == bag(other.read(warehouse))
+    levels = monitors.stock_levels.read(warehouse).drop("store_id", "week_start")
+    assert sorted(bag(levels)) == [("tea", 1, 2, 3, 4), ("tea", 2, 0, 5, 0), ("x", 1, 2, 1, 0)]
+    assert keyed(monitors.source_health(warehouse), "_source", "row_count") == {"till": 4}

@@ -8,10 +8,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from stocktide.jobs.decide import decide_stock
 from stocktide.jobs.drills import ingest_halfway, replay_log
 from stocktide.jobs.master_data import load_baseline, release_quarantined, sync_baseline
 from stocktide.jobs.periods import close_period
-from stocktide.jobs.refresh import decide_stock, refresh
+from stocktide.jobs.refresh import refresh
 from stocktide.plans import quality
 from stocktide.plans.decisions import decide
 from stocktide.policy import ACCEPTED, REJECTED, Policy
@@ -22,31 +23,36 @@ from stocktide.session import checkpointed
 from stocktide.sources.inputs import Inputs
 from stocktide.sources.warehouse import Warehouse
 from stocktide.streaming.ingest import ingest
-from tests.rows import DAY, START, at, bag, baseline, events, keyed, pair, restock, sale
+from tests.rows import DAY, at, bag, baseline, events, keyed, pair, restock, sale
 
 PAIRS = [
-    pair(10, "tea", min_stock=5),
-    pair(10, "jam", min_stock=5),
-    pair(2, "rare"),
-    pair(10, "oil", "south", 5),
-    pair(10, "rye", "south", 5),
+    pair(7, "tea", min_stock=2),
+    pair(5, "lamp"),
+    pair(4, "jam"),
+    pair(0, "rope", "south"),
+    pair(30, "salt", "south", min_stock=30),
 ]
 
-# A resend, three channels after two units, a window with enough for all, a restock, and four rows
-# that are deliberately invalid.
-MORNING = [
-    sale("resent", 5, arrived=6),
-    sale("resent", 5, arrived=9),
-    sale("rare by web", 1, 1, "WEB", product_id="rare"),
-    sale("rare by app", 2, 1, "APP", product_id="rare"),
-    sale("rare by pos", 3, 1, "POS", product_id="rare"),
-    sale("jam by pos", 1, 1, "POS", product_id="jam"),
-    sale("jam by web", 2, 1, "WEB", product_id="jam"),
-    restock("truck", 8, 30, product_id="rye", store_id="south"),
-    sale("negative", 10, -3),
-    sale("kiosk", 10, 1, "KIOSK"),
-    sale("unlisted", 10, product_id="fig"),
-    sale(None, 10),
+FIRST_HOUR = [
+    # Two copies of one id disagree, and the one that arrives later has the better rank.
+    sale("tea box", 40, 4, "WEB"),
+    sale("tea box", 40, 3, "APP", arrived=500),
+    # Sales are whole: a small one still fits after a large one was refused.
+    sale("tea crate", 55, 6),
+    sale("tea bag", 57),
+    # The first and the last second of a window, and the first of the next.
+    sale("lamps early", 120, 2, "WEB", product_id="lamp"),
+    sale("lamps in bulk", 123, 4, "APP", product_id="lamp"),
+    sale("lamps at the till", 129, 2, product_id="lamp"),
+    sale("last lamp", 130, product_id="lamp"),
+    # A restock serves a sale that came just before it.
+    sale("rope order", 3601, 8, "APP", product_id="rope", store_id="south"),
+    restock("rope van", 3609, 12, "WEB", product_id="rope", store_id="south"),
+    # These rows are deliberately invalid.
+    sale("refund", 900, event_type="RETURN"),
+    sale("undated", None),
+    sale("unlisted", 700, product_id="fig"),
+    sale("unlisted", 700, product_id="fig", arrived=2000),
 ]
 
 
@@ -67,105 +73,114 @@ def table_files(warehouse):
     return set(Path(warehouse.path, "silver").rglob("*"))
 
 
+def first_week_files(warehouse):
+    return {file for file in table_files(warehouse) if "window_week=2025-03-03" in file.parts}
+
+
 @pytest.fixture(scope="module")
-def morning(spark, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("morning")))
+def first_hour(spark, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("first_hour")))
     stock_up(warehouse, *PAIRS)
-    deliver(warehouse, *MORNING)
+    deliver(warehouse, *FIRST_HOUR)
     return warehouse
 
 
 @pytest.fixture
-def own_morning(spark, morning, tmp_path):
-    """A copy of the morning's tables that a test may change."""
-    shutil.copytree(morning.root, tmp_path / "copy")
+def own_copy(spark, first_hour, tmp_path):
+    """A copy of the first hour's tables that a test may change."""
+    shutil.copytree(first_hour.root, tmp_path / "copy")
     return Warehouse(spark, str(tmp_path / "copy"))
 
 
-def test_the_morning_is_decided_by_rank(morning):
-    assert decisions(morning) == {
-        "resent": (ACCEPTED, 10, 9),
-        "rare by pos": (ACCEPTED, 2, 1),
-        "rare by app": (ACCEPTED, 1, 0),
-        "rare by web": (REJECTED, 0, 0),
-        "jam by pos": (ACCEPTED, 10, 9),
-        "jam by web": (ACCEPTED, 9, 8),
-        "truck": (ACCEPTED, 10, 40),
+def test_sales_are_decided_by_window_and_rank(first_hour):
+    assert decisions(first_hour) == {
+        "tea box": (ACCEPTED, 7, 4),
+        "tea crate": (REJECTED, 4, 4),
+        "tea bag": (ACCEPTED, 4, 3),
+        "lamps at the till": (ACCEPTED, 5, 3),
+        "lamps in bulk": (REJECTED, 3, 3),
+        "lamps early": (ACCEPTED, 3, 1),
+        "last lamp": (ACCEPTED, 1, 0),
+        "rope van": (ACCEPTED, 0, 12),
+        "rope order": (ACCEPTED, 12, 4),
     }
-    assert keyed(morning.quarantine.read(), "event_id", "reject_reason") == {
-        "negative": "INVALID_QUANTITY",
-        "kiosk": "INVALID_CHANNEL",
+    assert keyed(first_hour.quarantine.read(), "event_id", "reject_reason") == {
+        "refund": "INVALID_EVENT_TYPE",
+        "undated": "NULL_EVENT_TIME",
         "unlisted": "UNKNOWN_PRODUCT_STORE",
-        None: "NULL_EVENT_ID",
     }
-    assert list(bag(morning.collisions.read().drop("collision_id", "resolved_at")).elements()) == [
-        ("north", "rare", START, "STOCK_COLLISION", "POS,APP,WEB", 3, 3, 2, 2, 1, "POS,APP", "WEB")
+    logged = first_hour.collisions.read().drop("collision_id", "store_id", "resolved_at")
+    assert sorted(bag(logged).elements()) == [
+        ("lamp", at(120), "STOCK_COLLISION", "POS,APP,WEB", 3, 8, 5, 4, 4, "POS,WEB", "APP"),
+        ("tea", at(50), "OVERSELL_ATTEMPT", "POS", 2, 7, 4, 1, 6, "POS", "POS"),
     ]
+    assert all(keyed(quality.acceptance_checks(first_hour), "check_name", "passed").values())
 
 
-def test_the_mornings_gold_tables(morning):
-    assert keyed(morning.inventory.read(), "product_id", "current_stock", "last_event_time") == {
-        "tea": (9, at(5)),
-        "jam": (8, at(2)),
-        "rare": (0, at(3)),
-        "oil": (10, None),
-        "rye": (40, at(8)),
+def test_the_gold_tables(first_hour):
+    assert keyed(first_hour.inventory.read(), "product_id", "current_stock", "last_event_time") == {
+        "tea": (3, at(57)),
+        "lamp": (0, at(130)),
+        "jam": (4, None),
+        "rope": (4, at(3609)),
+        "salt": (30, None),
     }
-    assert set(bag(morning.channel_sales.read())) == {
-        ("north", "POS", 3, 0, 3),
-        ("north", "APP", 1, 0, 1),
-        ("north", "WEB", 1, 1, 2),
-        ("south", "POS", 0, 0, 0),
+    assert set(bag(first_hour.channel_sales.read())) == {
+        ("north", "POS", 4, 6, 4),
+        ("north", "APP", 3, 4, 2),
+        ("north", "WEB", 2, 0, 1),
+        ("south", "APP", 8, 0, 1),
+        ("south", "WEB", 0, 0, 0),
     }
     columns = ("units_per_hour", "hours_to_stockout", "alert_level")
-    assert keyed(morning.alerts.read(), "product_id", *columns) == {
-        "tea": (Decimal("0.042"), 216, "OK"),
-        "jam": (Decimal("0.083"), 96, "OK"),
-        "rare": (Decimal("0.083"), 0, "OUT_OF_STOCK"),
-        "oil": (0, None, "OK"),
-        "rye": (0, None, "OK"),
+    assert keyed(first_hour.alerts.read(), "product_id", *columns) == {
+        "tea": (Decimal("0.167"), 18, "CRITICAL"),
+        "lamp": (Decimal("0.208"), 0, "OUT_OF_STOCK"),
+        "jam": (0, None, "OK"),
+        "rope": (Decimal("0.333"), 12, "CRITICAL"),
+        "salt": (0, None, "CRITICAL"),
     }
 
 
-def test_the_fingerprint_can_be_recomputed_without_spark(morning):
+def test_the_fingerprint_can_be_recomputed_without_spark(first_hour):
     checksum = 0
-    for event_id, (status, *stocks) in decisions(morning).items():
+    for event_id, (status, *stocks) in decisions(first_hour).items():
         digest = 42
         numbers = (stock.to_bytes(8, "little") for stock in stocks)
         for part in (event_id.encode(), status.encode(), *numbers):
             digest = xxhash.xxh64_intdigest(part, digest)
         checksum += int.from_bytes(digest.to_bytes(8), signed=True) % (2**31 - 1)
-    assert tuple(quality.fingerprint(morning).first()) == (7, 7, 4, 1, 67, 5, checksum)
+    assert tuple(quality.fingerprint(first_hour).first()) == (9, 9, 3, 2, 41, 17, checksum)
 
 
-def test_sending_everything_again_changes_not_even_a_timestamp(morning):
-    silver = (morning.clean, morning.quarantine, morning.collisions)
+def test_sending_everything_again_changes_not_even_a_timestamp(first_hour):
+    silver = (first_hour.clean, first_hour.quarantine, first_hour.collisions)
     before = [bag(table.read()) for table in silver]
-    metrics = keyed(replay_log(morning), "metric", "value_before", "value_after", "same")
-    assert metrics.pop("bronze_rows") == (12, 24, False)
+    metrics = keyed(replay_log(first_hour), "metric", "value_before", "value_after", "same")
+    assert metrics.pop("bronze_rows") == (14, 28, False)
     assert len(metrics) == 7 and all(same for _, _, same in metrics.values())
     assert [bag(table.read()) for table in silver] == before
 
 
-def test_every_check_notices_its_kind_of_damage(own_morning):
+def test_every_check_notices_its_kind_of_damage(own_copy):
     # The stored tables are corrupted on purpose.
-    warehouse, event_id = own_morning, F.col("event_id")
-    clean = warehouse.clean.read()
+    warehouse, event_id = own_copy, F.col("event_id")
+    clean = warehouse.clean.decisions.read()
     status = (
-        F.when(event_id == "jam by pos", REJECTED)
-        .when(event_id == "resent", "PENDING")
+        F.when(event_id.isin("lamps at the till", "rope order"), REJECTED)
+        .when(event_id == "tea box", "PENDING")
         .otherwise(F.col("resolution_status"))
     )
-    second_truck = clean.where(event_id == "truck").withColumn("stock_after", F.lit(-1))
-    warehouse.clean.replace(clean.withColumn("resolution_status", status).union(second_truck))
-    warehouse.inventory.replace(warehouse.inventory.read().replace(40, -40, "current_stock"))
-    warehouse.quarantine.replace(warehouse.quarantine.read().dropna(subset="event_id"))
+    twin = clean.where(event_id == "rope van").withColumn("stock_after", F.lit(-1))
+    warehouse.clean.decisions.replace(clean.withColumn("resolution_status", status).union(twin))
+    warehouse.inventory.replace(warehouse.inventory.read().replace(30, -30, "current_stock"))
+    warehouse.quarantine.replace(warehouse.quarantine.read().dropna(subset="event_time"))
 
     checks = keyed(quality.acceptance_checks(warehouse), "check_name", "violations", "passed")
     assert list(checks.values()) == [(1, False)] * 8
     audit = quality.ledger_audit(warehouse.clean.read(), warehouse.baseline.read())
     findings = keyed(audit, "store_id", "unbalanced", "misjudged")
-    assert findings["north"] == (3, 2) and findings["south"][0] > 0
+    assert findings["north"] == (7, 4) and findings["south"][0] > 0
     assert keyed(quality.log_reconciliation(warehouse), "_source", "unaccounted")["till"] > 0
 
 
@@ -181,7 +196,7 @@ def test_late_events_revise_only_what_they_change(warehouse):
         sale("hopeless", later + 60),
     )
     stamped = keyed(warehouse.clean.read(), "event_id", "processed_at")
-    first_week = set(warehouse.clean.read(["2025-03-03"]).inputFiles())
+    first_week = first_week_files(warehouse)
     logged = bag(warehouse.collisions.read().select("product_id", "window_start", "resolved_at"))
     assert logged.total() == 3
 
@@ -200,12 +215,12 @@ def test_late_events_revise_only_what_they_change(warehouse):
         "truck": (ACCEPTED, 0, 1),
         "jam": (ACCEPTED, 1, 0),
     }
-    staged = keyed(warehouse.staged_decisions.read(), "event_id", "changed")
+    staged = keyed(warehouse.staged(), "event_id", "changed")
     assert staged == dict.fromkeys(["pos", "web", "truck", "jam"], True) | {"hopeless": False}
     now_stamped = keyed(warehouse.clean.read(), "event_id", "processed_at")
     unchanged = {event_id for event_id, _ in stamped.items() & now_stamped.items()}
     assert unchanged == {"long ago", "oil", "hopeless"}
-    assert first_week and set(warehouse.clean.read(["2025-03-03"]).inputFiles()) == first_week
+    assert first_week and first_week_files(warehouse) == first_week
     synced = bag(warehouse.collisions.read().select("product_id", "window_start", "resolved_at"))
     assert [row[:2] for row in logged - synced] == [("jam", at(later))]
     assert [row[:2] for row in synced - logged] == [("tea", at(later))]
@@ -226,13 +241,13 @@ def test_a_run_that_stopped_after_its_decisions_is_finished_without_new_input(sp
 
 def test_an_interrupted_delivery_is_finished_once_and_an_idle_start_writes_nothing(warehouse):
     stock_up(warehouse, *PAIRS)
-    warehouse.log.append(events(warehouse.spark, *MORNING).repartition(3))
+    warehouse.log.append(events(warehouse.spark, *FIRST_HOUR).repartition(3))
     ingest_halfway(warehouse)
     stored = bag(warehouse.clean.read())
-    assert (stored.total(), warehouse.quarantine.read().count()) == (7, 0)
+    assert (stored.total(), warehouse.quarantine.read().count()) == (9, 0)
 
     ingest(warehouse)
-    assert (bag(warehouse.clean.read()), warehouse.quarantine.read().count()) == (stored, 4)
+    assert (bag(warehouse.clean.read()), warehouse.quarantine.read().count()) == (stored, 3)
 
     files = table_files(warehouse)
     ingest(warehouse)
@@ -241,34 +256,36 @@ def test_an_interrupted_delivery_is_finished_once_and_an_idle_start_writes_nothi
     assert table_files(warehouse) == files
 
 
-def test_new_master_data_releases_waiting_events_once(own_morning):
-    before = decisions(own_morning)
-    added = stock_up(own_morning, pair(99), pair(3, "fig"))
+def test_new_master_data_releases_waiting_events_once(own_copy):
+    before = decisions(own_copy)
+    added = stock_up(own_copy, pair(99), pair(3, "fig"))
     assert keyed(added, "product_id", "initial_stock") == {"fig": 3}
-    assert stock_up(own_morning, pair(4, "fig")).isEmpty()
-    assert release_quarantined(own_morning).count() == 1
-    assert release_quarantined(own_morning).isEmpty()
-    decide_stock(own_morning)
-    assert decisions(own_morning) == before | {"unlisted": (ACCEPTED, 3, 2)}
-    assert decide_stock(own_morning).isEmpty()
-
-
-def test_a_corrected_opening_stock_reopens_decisions_without_any_new_event(spark, own_morning):
-    corrected = [pair(3, "rare") if row["product_id"] == "rare" else row for row in PAIRS]
-    sync_baseline(own_morning, baseline(spark, *corrected))
-    assert keyed(decide_stock(own_morning), "event_id", *DECISION) == {
-        "rare by pos": (ACCEPTED, 3, 2),
-        "rare by app": (ACCEPTED, 2, 1),
-        "rare by web": (ACCEPTED, 1, 0),
+    assert stock_up(own_copy, pair(4, "fig")).isEmpty()
+    assert release_quarantined(own_copy).count() == 1
+    assert release_quarantined(own_copy).isEmpty()
+    decide_stock(own_copy)
+    assert decisions(own_copy) == before | {"unlisted": (ACCEPTED, 3, 2)}
+    assert decide_stock(own_copy).isEmpty()
+
+
+def test_a_corrected_opening_stock_reopens_decisions_without_any_new_event(spark, own_copy):
+    corrected = [pair(6, "lamp") if row["product_id"] == "lamp" else row for row in PAIRS]
+    sync_baseline(own_copy, baseline(spark, *corrected))
+    assert keyed(decide_stock(own_copy), "event_id", *DECISION) == {
+        "lamps at the till": (ACCEPTED, 6, 4),
+        "lamps in bulk": (ACCEPTED, 4, 0),
+        "lamps early": (REJECTED, 0, 0),
+        "last lamp": (REJECTED, 0, 0),
     }
 
 
-def test_a_pair_that_leaves_the_baseline_keeps_its_stored_events(spark, own_morning):
-    before = bag(own_morning.clean.read())
-    sync_baseline(own_morning, baseline(spark, pair(11, "tea")))
-    assert keyed(decide_stock(own_morning), "event_id", "stock_after") == {"resent": 10}
-    after = bag(own_morning.clean.read())
-    assert [row[0] for row in (before - after) + (after - before)] == ["resent", "resent"]
+def test_a_pair_that_leaves_the_baseline_keeps_its_stored_events(spark, own_copy):
+    before = bag(own_copy.clean.read())
+    sync_baseline(own_copy, baseline(spark, pair(1, "rope", "south")))
+    changed = keyed(decide_stock(own_copy), "event_id", "stock_after")
+    assert changed == {"rope van": 13, "rope order": 5}
+    after = bag(own_copy.clean.read())
+    assert sorted(row[0] for row in (before - after) + (after - before)) == sorted([*changed] * 2)
 
 
 def test_other_windows_are_refused_until_a_reset(warehouse):
@@ -279,17 +296,17 @@ def test_other_windows_are_refused_until_a_reset(warehouse):
     ingest(warehouse.reset(), Policy(window_seconds=30))
 
 
-def test_a_reset_starts_empty_and_is_what_later_jobs_open(spark, own_morning):
-    own_morning.reset()
-    reopened = Warehouse(spark, own_morning.root)
+def test_a_reset_starts_empty_and_is_what_later_jobs_open(spark, own_copy):
+    own_copy.reset()
+    reopened = Warehouse(spark, own_copy.root)
     assert tuple(quality.layer_counts(reopened).first()) == (0, 0, 0, 0)
     assert not Path(reopened.progress_path("ingest")).exists()
 
 
-def test_the_open_period_alone_repeats_its_decisions(spark, warehouse, awkward_tables):
+def test_the_open_period_alone_repeats_its_decisions(spark, awkward_tables):
     inputs = Inputs(spark, awkward_tables)
     everything = checkpointed(decide(common.clean(inputs), inputs.baseline))
-    period = close_period(warehouse, everything, inputs.baseline)
+    period = close_period(common.decided_warehouse(inputs))
     columns = ["event_id", *DECISION]
     assert not period.closed_events.isEmpty()
     both = period.closed_events.union(period.open_events)

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from stocktide.schemas import LONG, TEXT, conform, declare
 from stocktide.session import checkpointed, shared_folder
 from stocktide.sources.tables import Table
-from tests.rows import bag, frame, keyed
+from tests.rows import frame, keyed
 
 SCHEMA = declare(id=LONG, part=TEXT)
 
@@ -24,18 +24,18 @@ def rows(spark, parts):
     return frame(spark, SCHEMA, ({"id": key, "part": part} for key, part in parts.items()))
 
 
-def test_replacing_partitions_leaves_the_others_and_earlier_reads_alone(spark, table):
+def test_writes_are_read_by_their_marks_and_earlier_reads_stay_as_they_were(spark, table):
     assert table.read().isEmpty()
-    table.append(rows(spark, {1: "a", 2: "b"}))
-    table.append(rows(spark, {3: "a"}), mark=0)
-    earlier, version = table.read(), table.version()
-    table.replace_partitions(rows(spark, {4: "a", 5: "c"}))
-    assert keyed(table.read(), "id", "part") == {2: "b", 4: "a", 5: "c"}
-    assert keyed(table.read(["b"]), "id", "part") == {2: "b"}
+    table.append(rows(spark, {1: "a", 2: "b"}), mark=-1)
+    table.append(rows(spark, {}), mark=0)
+    table.append(rows(spark, {3: "a"}), mark=2)
+    earlier = table.read()
+    assert keyed(table.read(after=-1), "id", "part") == {3: "a"}
+    assert table.read(after=-1, through=1).isEmpty()
+    assert table.marks() == [2, 0, -1]
+    table.replace(rows(spark, {4: "c"}), mark=3)
+    assert (keyed(table.read(), "id", "part"), table.marks()) == ({4: "c"}, [3])
     assert keyed(earlier, "id", "part") == {1: "a", 2: "b", 3: "a"}
-    assert bag(table.read_previous()) == bag(earlier)
-    assert table.partitions_written_after(version) == ["a", "c"]
-    assert table.mark() == 0
 
 
 def test_a_failed_write_leaves_no_trace_in_the_table(spark, table):
@@ -48,14 +48,12 @@ def test_a_failed_write_leaves_no_trace_in_the_table(spark, table):
     assert keyed(table.read(), "id", "part") == {2: "b"}
 
 
-def test_a_table_reads_the_same_without_its_unused_folders(spark, table, tmp_path):
+def test_a_table_needs_no_folder_from_before_its_last_replace(spark, table, tmp_path):
     table.append(rows(spark, {1: "a"}))
-    table.append(rows(spark, {2: "a", 3: "b"}))
-    table.replace_partitions(rows(spark, {}), mark=7)
-    table.replace_partitions(rows(spark, {4: "a"}))
-    unused = [Path(path).name for path in table.unused_paths()]
-    assert len(unused) == 1
-    shutil.copytree(table.path, tmp_path / "copy", ignore=shutil.ignore_patterns(*unused))
+    table.append(rows(spark, {2: "a"}))
+    table.replace(rows(spark, {3: "b"}), mark=7)
+    table.append(rows(spark, {4: "a"}))
+    shutil.copytree(table.path, tmp_path / "copy", ignore=shutil.ignore_patterns("write=*[12]-a*"))
     copy = Table(spark, str(tmp_path / "copy"), SCHEMA, "part")
     assert keyed(copy.read(), "id", "part") == {3: "b", 4: "a"}
     assert (copy.mark(), copy.version()) == (7, 4)
