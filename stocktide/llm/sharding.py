@@ -69,7 +69,7 @@ def shard_documents(
     rows = checkpointed(grouped.select("row", "turn", "size", "at", unit))
     units = rows.groupBy("unit", "at").agg(F.sum("size").alias("bytes"))
 
-    leaves = _leaves(checkpointed(units), total, shards).select("unit", "shard")
+    leaves = _leaves(units, total, shards).select("unit", "shard")
     placed = checkpointed(join_spread(rows.drop("at"), leaves, ["unit"], "turn"))
     slotted = running(placed, ["shard"], ["turn"], slot=(F.sum, F.lit(1)))
     return slotted.select("row.*", "size", "shard", (F.col("slot") - 1).alias("slot"))
@@ -98,9 +98,10 @@ def write_shards(
 
 def _leaves(units: DataFrame, total_bytes: int, shards: int) -> DataFrame:
     """Split rows (unit, at, bytes) until each is in a node of one ``shard``."""
-    dimensions = units.schema["at"].dataType.fields
+    nodes = checkpointed(units.withColumns({"shard": F.lit(0), "span": F.lit(shards)}))
+    dimensions = nodes.schema["at"].dataType.fields
     widths = [_width(dimension) for dimension in dimensions]
-    relative = [width / (whole or 1) for width, whole in zip(widths, units.agg(*widths).first())]
+    relative = [width / (whole or 1) for width, whole in zip(widths, nodes.agg(*widths).first())]
     widest = F.array_position(F.array(*relative), F.array_max(F.array(*relative))) - 1
     along = [F.when(F.col("widest") == n, F.col("at")[d.name]) for n, d in enumerate(dimensions)]
 
@@ -112,7 +113,6 @@ def _leaves(units: DataFrame, total_bytes: int, shards: int) -> DataFrame:
         "shard": F.when(goes_right, first + half).otherwise(first),
         "span": F.when(goes_right, span - half).otherwise(half),
     }
-    nodes = units.withColumns({"shard": F.lit(0), "span": F.lit(shards)})
     for _ in range(math.ceil(math.log2(shards))):
         choices = nodes.groupBy("shard").agg(widest.alias("widest"))
         chosen = nodes.join(F.broadcast(choices), "shard")
