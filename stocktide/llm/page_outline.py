@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from operator import attrgetter
 
 # Tags by their part in a page. Containers are the blocks that may be the whole article.
 _CONTAINERS = frozenset("article body center div form main section td".split())
@@ -30,7 +31,8 @@ _ENDED_BY = {
 }
 
 # Words in classes, ids and roles that speak for or against an element.
-_ARTICLE_WORDS = frozenset("article body content entry main post prose story text".split())
+_ARTICLE_KINDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _ARTICLE_KINDS | frozenset("body content main prose text".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog disqus footer form gdpr header
@@ -39,8 +41,9 @@ _FURNITURE_WORDS = frozenset(
     widget""".split()
 )
 
+# Names that don't say what an element is: generated ones, and those of its states and subjects.
+_IDLE_NAME = re.compile(r"[0-9][a-zA-Z]|^(?:category|has|no|tag|with|without)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"[0-9][a-zA-Z]")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]+|[0-9]{3,}")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -75,6 +78,7 @@ class Element:
     link_chars: int = 0
     links: int = 0
     title_chars: int = 0
+    titles_itself: bool = False
     holds_main: bool = False
     score: float = 0
 
@@ -111,8 +115,8 @@ class Outline(HTMLParser):
             return None
         if best.article:
             return best.article
-        wider = best
-        while wider.parent and wider.parent.chars - wider.parent.title_chars <= best.chars:
+        wider, chars = best, sum(part.chars for part in self._with_sequels(best))
+        while wider.parent and wider.parent.chars - wider.parent.title_chars <= chars:
             wider = wider.parent
             if wider.tag in _CONTAINERS and wider.title_chars and not best.title_chars:
                 return wider
@@ -121,13 +125,7 @@ class Outline(HTMLParser):
     def text_at(self, path: str) -> str | None:
         """The text of the best container with that path, and of its sequels; null without one."""
         matches = [element for element in self.containers if element.path == path]
-        if not matches:
-            return None
-        best = max(matches, key=Element.merit)
-        if best.tag == "section" or best.tag != "article" and best.words & _ARTICLE_WORDS:
-            twin = (best.parent, best.classes, best.words)
-            return self._text([e for e in matches if (e.parent, e.classes, e.words) == twin])
-        return self._text([best])
+        return self._text(self._with_sequels(max(matches, key=Element.merit))) if matches else None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -183,6 +181,7 @@ class Outline(HTMLParser):
         for element in reversed(self._elements[1:]):
             if element.tag == "h1":
                 element.title_chars = element.chars
+                element.parent.titles_itself = element.parent.tag != "body"
             element.holds_main |= element.tag == "main"
             element.dropped |= _is_furniture(element, page_chars)
             if not element.dropped:
@@ -196,6 +195,19 @@ class Outline(HTMLParser):
         for element in self._elements[1:]:
             element.dropped |= element.parent.dropped
 
+    def _with_sequels(self, part: Element) -> list[Element]:
+        """A container and its siblings of the same make, over which one article may be spread.
+
+        Without a class, siblings may be any columns of a layout, unless their parent vouches for
+        them with its name or a title beside them.
+        """
+        parent = part.parent or part
+        vouched_for = parent.words & _ARTICLE_KINDS or parent.titles_itself
+        if part.tag == "article" or not (part.classes or part.tag == "section" or vouched_for):
+            return [part]
+        make = attrgetter("parent", "tag", "classes", "words")
+        return [element for element in self.containers if make(element) == make(part)]
+
     def _text(self, containers: Sequence[Element]) -> str:
         parts = (
             "".join(text for text, owner in self._strings[one.start : one.end] if not owner.dropped)
@@ -207,7 +219,7 @@ class Outline(HTMLParser):
 def _read_attributes(element: Element, attributes: dict[str, str | None]) -> None:
     element.classes = attributes.get("class") or ""
     names = f"{element.classes} {attributes.get('id') or ''} {attributes.get('role') or ''}"
-    spoken = " ".join(name for name in names.split() if not _GENERATED_NAME.search(name))
+    spoken = " ".join(name for name in names.split() if not _IDLE_NAME.search(name))
     element.words = frozenset(word.lower() for word in _NAME_WORD.findall(spoken))
     element.links = int(element.tag == "a" and "href" in attributes)
     style = attributes.get("style") or ""
@@ -218,7 +230,8 @@ def _is_furniture(element: Element, page_chars: int) -> bool:
     """Whether an element is a menu, advert, form or the like, and doesn't wrap the article."""
     if element.tag in _NEVER_ARTICLE:
         return True
-    if element.tag == "body" or element.holds_main or element.title_chars and element.article:
+    heads_article = element.title_chars and (element.article or element.words & _ARTICLE_KINDS)
+    if element.tag == "body" or element.holds_main or heads_article:
         return False
     if element.tag in _FURNITURE_WORDS or element.words & _FURNITURE_WORDS:
         titled_prose = element.chars - element.link_chars - element.title_chars

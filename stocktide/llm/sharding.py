@@ -50,13 +50,13 @@ def shard_documents(
     """
     size = F.zeroifnull(F.octet_length("text")).cast("long") + ROW_BYTES
     dimensions = dimensions or ["source", "lang", F.log(size)]
-    place = F.struct(*(F.coalesce(one).alias(f"d{n}") for n, one in enumerate(dimensions)))
+    values = (F.col(one) if isinstance(one, str) else one for one in dimensions)
     columns = {
         "row": F.struct(*carried),
         "turn": F.struct("doc_id", F.monotonically_increasing_id()),
         "size": size,
         "group": F.xxhash64("text"),
-        "place": place,
+        "place": F.struct(*(value.alias(f"d{n}") for n, value in enumerate(values))),
     }
     rows = checkpointed(docs.select(*(column.alias(name) for name, column in columns.items())))
     total, largest = rows.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()

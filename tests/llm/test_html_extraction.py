@@ -46,6 +46,11 @@ def blog_page(number, article):
         (f'<form><div class="has-sidebar"><h1>Title</h1><p>{BODY}</div></form>', f"Title {BODY}"),
         (f"<table><tr><td><ul>{MENU}</ul><td>{BODY}<tr><td>Imprint</table>", BODY),
         (f"<section>{BODY}</section><div>Buy</div><section>More</section>", f"{BODY} More"),
+        (f'<div><div class="k">{BODY}</div><div class="k">More</div></div>End', f"{BODY} More"),
+        (f"<div><h1>Title</h1><div>{BODY}</div><div>More</div></div>End", f"Title {BODY} More"),
+        (f"<div><div>Start</div><div>{BODY}</div><div>End</div></div>", BODY),
+        (f'<div class="has-comments">{BODY}</div><div class="comments">{BODY}</div>', BODY),
+        (f'<div><div class="post-header"><h1>Title</h1></div><p>{BODY}</div>', f"Title {BODY}"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:24],
