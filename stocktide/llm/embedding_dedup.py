@@ -235,7 +235,7 @@ def _edges_within(shard: pa.Table) -> np.ndarray:
 
 
 def _is_reported_here(queries: pa.Table, members: pa.Table, homes: int) -> np.ndarray:
-    """A pair can meet in several cells, and either way round; exactly one meeting reports it.
+    """A pair can meet in several cells, with either one asking; exactly one meeting reports it.
 
     That is the lowest cell that is home to both, or else the lowest in which one visits the other.
     """

@@ -50,10 +50,10 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's chance of being toxic, and the verdict."""
+    """Every document's chance of being toxic, and the predicted label."""
     score = toxicity_model(spark, sf_dir).score("text")
     docs = read_table(spark, sf_dir, "documents")
-    return _verdicts(docs, score, toxicity.TOXIC_FROM, TOXICITY_HELD_OUT)
+    return _predictions(docs, score, toxicity.TOXIC_FROM, TOXICITY_HELD_OUT)
 
 
 def quality_model(spark: SparkSession, sf_dir: str) -> quality.QualityModel:
@@ -63,10 +63,10 @@ def quality_model(spark: SparkSession, sf_dir: str) -> quality.QualityModel:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's chance of being good, and the verdict."""
+    """Every document's chance of being good, and the predicted label."""
     score = quality_model(spark, sf_dir).score("text")
     docs = read_table(spark, sf_dir, "documents")
-    return _verdicts(docs, score, quality.GOOD_FROM, QUALITY_HELD_OUT)
+    return _predictions(docs, score, quality.GOOD_FROM, QUALITY_HELD_OUT)
 
 
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,6 +131,8 @@ def _in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def _verdicts(docs: DataFrame, score: Column, threshold: float, fold: tuple[int, int]) -> DataFrame:
+def _predictions(
+    docs: DataFrame, score: Column, threshold: float, fold: tuple[int, int]
+) -> DataFrame:
     scored = docs.select("doc_id", _in_fold(*fold).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
