@@ -4,7 +4,6 @@ Slices are ranges of the complete sort key rather than spans of time, so they st
 a third of all rows fall into the same second.
 """
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import pytest
-
 from stocktide.jobs.market import load_external, load_market, preview
 from stocktide.plans.market import as_cells
 from stocktide.queries.market import market_preview
