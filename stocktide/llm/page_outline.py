@@ -45,6 +45,8 @@ _FURNITURE_WORDS = frozenset(
 _IDLE_NAME = re.compile(r"[0-9][a-zA-Z]|^(?:category|has|no|tag|with|without)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]+|[0-9]{3,}")
+_TAG_START = re.compile(r"<[a-zA-Z/!?]")
+_LONG_CHARACTER_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A path names this many of the innermost steps.
@@ -103,7 +105,7 @@ class Outline(HTMLParser):
         self._open.block = self._open
         self._elements = [self._open]
         self._open_tags: Counter[str] = Counter()
-        self.feed(html)
+        self.feed(_defused(html))
         self.close()
         self._weigh()
         self.containers = [e for e in self._elements if e.tag in _CONTAINERS and not e.dropped]
@@ -216,6 +218,16 @@ class Outline(HTMLParser):
         return " ".join(" ".join(parts).split())
 
 
+def _defused(html: str) -> str:
+    """Cut off an unfinished last tag, as browsers do, and shorten endless character numbers.
+
+    The standard library takes quadratic time over the one and raises on the other.
+    """
+    if unfinished := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
+    return _LONG_CHARACTER_NUMBER.sub(r"&#\1", html)
+
+
 def _read_attributes(element: Element, attributes: dict[str, str | None]) -> None:
     element.classes = attributes.get("class") or ""
     names = f"{element.classes} {attributes.get('id') or ''} {attributes.get('role') or ''}"

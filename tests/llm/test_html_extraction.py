@@ -51,6 +51,8 @@ def blog_page(number, article):
         (f"<div><div>Start</div><div>{BODY}</div><div>End</div></div>", BODY),
         (f'<div class="has-comments">{BODY}</div><div class="comments">{BODY}</div>', BODY),
         (f'<div><div class="post-header"><h1>Title</h1></div><p>{BODY}</div>', f"Title {BODY}"),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A"),
+        ("<p>1 < 2" + "<a " * 100_000, "1 < 2"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:24],
