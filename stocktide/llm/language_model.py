@@ -32,7 +32,7 @@ class ModelSettings:
         shard_keys: about the most n-grams that are counted in one shard of the filter.
         broadcast_bytes: the measured size up to which the filter is broadcast. Scores don't
             depend on it.
-        block_tokens: about the tokens that ask a filter together if it isn't broadcast.
+        block_bytes: about the bytes of text whose repeated n-grams are merged before a shuffle.
         max_frequent: the most tokens whose exact counts are broadcast.
     """
 
@@ -40,7 +40,7 @@ class ModelSettings:
     history_weight: float = 0.2
     shard_keys: int = 2**21
     broadcast_bytes: int = 160 * 2**20
-    block_tokens: int = 2**19
+    block_bytes: int = 12 * 2**20
     max_frequent: int = unigrams.MAX_FREQUENT_TOKENS
 
 
@@ -78,15 +78,16 @@ def score_documents(
         scores = {"score": tokens.per_text(np.log10(chances))}
         return pa.record_batch(kept | base.tally(tokens, hashes) | scores)
 
-    shards = checkpointed(ngram_store.build_filter(rows.where("training"), keys_of))
+    learned = rows.where("training")
+    shards = checkpointed(ngram_store.build_filter(learned, keys_of, settings.block_bytes))
     results = StructType.fromDDL(f"{unigrams.TALLY_COLUMNS}, score double")
     schema = StructType(rows.schema.fields[:2] + results.fields)
     if (shards.agg(F.sum(F.length("words"))).first()[0] or 0) <= settings.broadcast_bytes:
         scored = ngram_store.read_broadcast(shards, rows, score, schema)
     else:
-        n_blocks = math.ceil(counts.agg(F.sum("uses")).first()[0] / settings.block_tokens)
-        blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
-        scored = ngram_store.read_shuffled(shards, blocks, keys_of, score, schema)
+        scored = ngram_store.read_shuffled(
+            shards, rows, keys_of, score, schema, settings.block_bytes
+        )
 
     tallies = checkpointed(scored.withColumn("row", F.monotonically_increasing_id()))
     train_tokens = F.lit(base.total).cast("long").alias("train_tokens")

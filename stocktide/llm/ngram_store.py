@@ -1,21 +1,24 @@
 """Count n-grams into a sharded log-frequency Bloom filter, and bring it together with texts.
 
-Keys travel as packed arrays, one per shard and batch of texts, in which repeats are already summed.
-A filter within the size limit is broadcast. A larger one stays in its shards: blocks of texts send
-their distinct keys there and get the levels back. Both routes read the very same bits.
+Each task cuts its texts into blocks. A block's distinct keys travel as one row per shard, which
+holds the compressed gaps between them. A filter within the size limit is broadcast. A larger one
+stays in its shards: blocks send their keys there and get the levels back. Both routes read the very
+same bits.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.llm import log_bloom
-from stocktide.llm.batches import runs, text_pieces
+from stocktide.llm.batches import PIECE_SIZE, pieces, runs, text_pieces
 from stocktide.llm.log_bloom import SHARD_SHIFT
+from stocktide.session import checkpointed
 
 # The keys of all n-grams in some texts.
 KeysOf = Callable[[pa.Array], np.ndarray]
@@ -27,15 +30,15 @@ Reader = Callable[[pa.RecordBatch, Callable[[np.ndarray], np.ndarray]], pa.Recor
 _KEYS_PER_MERGE = 2**22
 
 
-def build_filter(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
+def build_filter(texts: DataFrame, keys_of: KeysOf, block_bytes: int) -> DataFrame:
     """Rows (shard, words) that hold the count of every n-gram of every ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_pieces(batches):
-            keys, counts = np.unique(keys_of(batch["text"]), return_counts=True)
-            yield _by_shard(keys, keys=keys.astype("<u4"), counts=counts.astype("<u4"))
+        for block in _blocks(batches, block_bytes):
+            keys, counts = _counted_keys(block, keys_of)
+            yield _by_shard(keys, counts=counts)
 
-    parts = texts.select("text").mapInArrow(count, "shard long, keys binary, counts binary")
+    parts = texts.select("text").mapInArrow(count, "shard long, gaps binary, counts binary")
     return parts.groupBy("shard").applyInArrow(_fill_shard, "shard long, words binary")
 
 
@@ -63,44 +66,102 @@ def read_broadcast(
 
 
 def read_shuffled(
-    shards: DataFrame, rows: DataFrame, keys_of: KeysOf, read: Reader, schema: StructType
+    shards: DataFrame,
+    rows: DataFrame,
+    keys_of: KeysOf,
+    read: Reader,
+    schema: StructType,
+    block_bytes: int,
 ) -> DataFrame:
-    """Apply ``read`` to each ``block`` of the rows, after asking the shards for its levels."""
-
-    def ask(block: pa.Table) -> pa.Table:
-        keys, _ = np.unique(keys_of(block["text"].combine_chunks()), return_counts=True)
-        asked = _by_shard(keys, keys=keys.astype("<u4"))
-        return pa.table(asked.append_column("block", pa.repeat(block["block"][0], len(asked))))
-
-    def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
-        levels = _unpacked(answers.sort_by("shard")["levels"], np.uint8)
-        return pa.table(read(block.combine_chunks().to_batches()[0], lambda keys: levels))
-
-    asked = rows.groupBy("block").applyInArrow(ask, "shard long, keys binary, block long")
+    """Apply ``read`` to each block of the rows, after asking the shards for its levels."""
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, block_bytes):
+            yield pa.record_batch({"rows": [_serialized(block)]})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, stored in zip(batch["block"], batch["rows"]):
+                keys, _ = _counted_keys(pa.ipc.open_stream(stored.as_buffer()), keys_of)
+                asked = _by_shard(keys)
+                yield asked.append_column("block", pa.repeat(number, len(asked)))
+
+    def apply(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        block = list(pa.ipc.open_stream(stored["rows"][0].as_buffer()))
+        keys, _ = _counted_keys(block, keys_of)
+        levels = np.concatenate(_unpacked(answers.sort_by("shard")["levels"]))
+        return pa.Table.from_batches(
+            read(piece, lambda wanted: levels[np.searchsorted(keys, wanted)]) for piece in block
+        )
+
+    # Blocks are stored, since a retried task might cut them differently than they were asked for.
+    blocks = rows.mapInArrow(store, "rows binary")
+    blocks = checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
+    asked = blocks.mapInArrow(ask, "shard long, gaps binary, block long")
     together = asked.unionByName(shards, allowMissingColumns=True).repartition("shard")
     words_first = together.sortWithinPartitions("shard", F.asc_nulls_first("block"))
     answers = words_first.mapInArrow(_answer, "block long, shard long, levels binary")
-    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """The rows as lists of pieces that together have about ``size`` bytes."""
+    block, filled = [], 0
+    for batch in batches:
+        for piece in pieces(batch["text"], min(size, PIECE_SIZE)):
+            block.append(batch[piece])
+            filled += block[-1].nbytes
+            if filled >= size:
+                yield block
+                block, filled = [], 0
+    if block:
+        yield block
+
+
+def _serialized(block: list[pa.RecordBatch]) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, block[0].schema, options=options) as writer:
+        writer.write_table(pa.Table.from_batches(block))
+    return sink.getvalue().to_pybytes()
+
+
+def _counted_keys(
+    block: Iterable[pa.RecordBatch], keys_of: KeysOf
+) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.concatenate([keys_of(piece["text"]) for piece in block])
+    return np.unique(keys, return_counts=True)
 
 
 def _by_shard(ascending_keys: np.ndarray, /, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per shard, with its stretch of each column as bytes."""
-    shards = (ascending_keys >> SHARD_SHIFT).astype(np.int64)
+    """One row per shard, with the ``gaps`` between its keys and its stretch of each column."""
+    shards, hashes = (ascending_keys >> SHARD_SHIFT).view(np.int64), ascending_keys.astype("<u4")
     stretches = list(runs(shards))
-    packed = {name: [whole[one].tobytes() for one in stretches] for name, whole in columns.items()}
-    return pa.record_batch({"shard": shards[[one.start for one in stretches]], **packed})
+    gaps = [_packed(np.diff(hashes[one], prepend=0)) for one in stretches]
+    more = {name: [_packed(whole[one]) for one in stretches] for name, whole in columns.items()}
+    firsts = [one.start for one in stretches]
+    return pa.record_batch({"shard": shards[firsts], "gaps": gaps, **more})
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with bytes of one rank together, as the high ones are mostly 0."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(cells: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    by_rank = (np.frombuffer(zstandard.decompress(cell), np.uint8) for cell in cells.to_pylist())
+    return [one.reshape(4, -1).T.ravel().view("<u4") for one in by_rank]
 
 
-def _unpacked(cells: pa.Array | pa.ChunkedArray, kind: type | str) -> np.ndarray:
-    return np.frombuffer(b"".join(cells.to_pylist()), kind)
+def _hashes(gaps: pa.Array) -> list[np.ndarray]:
+    return [np.cumsum(some, dtype=np.uint32) for some in _unpacked(gaps)]
 
 
 def _fill_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes, counts = [], []
     for batch in batches:
         shard = batch["shard"][0].as_py()
-        hashes.append(_unpacked(batch["keys"], "<u4"))
-        counts.append(_unpacked(batch["counts"], "<u4"))
+        hashes += _hashes(batch["gaps"])
+        counts += _unpacked(batch["counts"])
         if sum(map(len, hashes[1:])) > _KEYS_PER_MERGE:
             hashes, counts = ([merged] for merged in _summed(hashes, counts))
     distinct, totals = _summed(hashes, counts)
@@ -121,15 +182,21 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream through each shard's words and then the questions to it."""
     current: dict[int, np.ndarray] = {}
     for batch in batches:
-        answers = []
-        for row in batch.to_pylist():
-            if row["block"] is None:
-                current = {row["shard"]: np.frombuffer(row["words"], np.uint64)}
-                continue
-            words = current.get(row["shard"], np.zeros(0, np.uint64))
-            keys = _keys(row["shard"], np.frombuffer(row["keys"], "<u4"))
-            starts = np.zeros(len(keys), np.intp)
-            levels = log_bloom.read_levels(words, starts, starts + len(words), keys).tobytes()
-            answers.append({"block": row["block"], "shard": row["shard"], "levels": levels})
-        if answers:
-            yield pa.RecordBatch.from_pylist(answers)
+        for rows in (batch[stretch] for stretch in runs(batch["shard"].to_numpy())):
+            shard = rows["shard"][0].as_py()
+            if rows["words"][0].is_valid:
+                current = {shard: np.frombuffer(rows["words"][0].as_py(), np.uint64)}
+                rows = rows[1:]
+            if len(rows):
+                levels = _levels(current.get(shard, np.zeros(0, np.uint64)), shard, rows["gaps"])
+                yield rows.select(["block", "shard"]).append_column("levels", levels)
+
+
+def _levels(words: np.ndarray, shard: int, gaps: pa.Array) -> pa.Array:
+    """The packed levels for each of many questions to one shard, which are probed together."""
+    hashes = _hashes(gaps)
+    keys = _keys(shard, np.concatenate(hashes))
+    starts = np.zeros(len(keys), np.intp)
+    levels = log_bloom.read_levels(words, starts, starts + len(words), keys)
+    ends = np.cumsum([len(some) for some in hashes])
+    return pa.array([_packed(some) for some in np.split(levels, ends[:-1])])

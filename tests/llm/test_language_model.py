@@ -58,7 +58,7 @@ def test_the_filter_never_undercounts_and_rarely_overcounts():
 @pytest.mark.parametrize("order", [2, 3])
 def test_scores_match_a_plain_model_on_either_route(spark, order):
     docs, training = documents(spark, ROWS, clashing=True), F.col("doc_id") % 10 > 0
-    small = ModelSettings(order, shard_keys=20_000, block_tokens=10_000, max_frequent=200)
+    small = ModelSettings(order, shard_keys=20_000, block_bytes=5_000, max_frequent=200)
     broadcast, shuffled = (
         np.array(sorted(rows_of(score_documents(docs, training, one).drop("training").fillna(0))))
         for one in (small, replace(small, broadcast_bytes=0))
@@ -80,7 +80,9 @@ def test_held_out_text_in_the_learned_order_beats_the_same_words_reversed(spark)
     assert forwards.score > max(backwards.score, forwards.base_score) + 100
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
 @pytest.mark.parametrize("rows", [[], [(1, "two words"), (2, None)]])
-def test_without_training_rows_scores_are_zero(spark, rows):
-    scored = score_documents(documents(spark, rows), F.lit(False))
+def test_without_training_rows_scores_are_zero(spark, rows, broadcast_bytes):
+    settings = ModelSettings(broadcast_bytes=broadcast_bytes)
+    scored = score_documents(documents(spark, rows), F.lit(False), settings)
     assert rows_of(scored) == [(1, False, 3, 0, 0, 0, 0), (2, False, 1, 0, 0, 0, 0)][: len(rows)]
