@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found by searching a robustly pruned neighbour graph.
 
-1. Equal vectors become one node. Each node joins the shards of its few nearest cluster cells, and a
-   crowded cell is cut into several shards.
+1. Equal vectors become one node, and a large crowd of near copies is linked exactly by way of its
+   centre (:mod:`stocktide.llm.vector_crowds`). Each other node joins the shards of its few nearest
+   cluster cells, and a full cell is cut into several shards.
 2. Every shard builds a graph (:mod:`stocktide.llm.pruned_graph`), and each node's lists are united.
 3. Every node searches all shards of its nearest cells, and each match is verified in double
    precision. Tasks return counts and spanning links, never all pairs.
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 
 from stocktide.llm import pruned_graph
 from stocktide.llm.batches import pieces, to_lists, to_matrix
-from stocktide.llm.components import smallest_reachable, with_component_ids
+from stocktide.llm.components import with_component_ids
 from stocktide.llm.frames import bounded_sample, sum_vectors
 from stocktide.llm.pruned_graph import NONE
-from stocktide.llm.vector_cells import fit_cells, unit_vectors
+from stocktide.llm.vector_cells import by_length, fit_cells, unit_vectors
+from stocktide.llm.vector_crowds import split_off_crowds
+from stocktide.llm.vector_matches import MATCHES, QUERIES_AT_ONCE, tally_pairs
 from stocktide.operators.joins import join_spread
 from stocktide.operators.lookups import join_lookup
 from stocktide.session import checkpointed
@@ -35,7 +38,6 @@ _log = logging.getLogger(__name__)
 # The search is in single precision, so it offers everything this close to the threshold.
 _SEARCH_SLACK = 1e-4
 
-_QUERIES_AT_ONCE = 512
 _AUDIT_PIECE_SIZE = 2**19
 _SHARD = ["length", "cell", "part"]
 
@@ -51,7 +53,8 @@ class GraphSettings:
         degree: a node's neighbours in each of its shards.
         alpha: above 1, pruning keeps some longer edges.
         beam: the nodes that a search holds at first.
-        sample_rows: the most vectors on which the cells are fitted.
+        crowd_rows: about the near copies from which on they are counted instead of searched.
+        sample_rows: the most vectors on which the cells and the centres of crowds are fitted.
         audit_rows: the most vectors whose links are counted by brute force.
         least_recall: the share of those links that the search must find.
     """
@@ -62,6 +65,7 @@ class GraphSettings:
     degree: int = 24
     alpha: float = 1.2
     beam: int = 32
+    crowd_rows: int = 512
     sample_rows: int = 20_000
     audit_rows: int = 2_000
     least_recall: float = 0.95
@@ -105,21 +109,24 @@ def _audited_matches(
     points: DataFrame, threshold: float, settings: GraphSettings
 ) -> tuple[DataFrame, float]:
     """Rows (node, root, found) of spanning links and partial link counts, and their recall."""
-    n_points = points.count()
-    if not n_points:
-        return points.selectExpr("node", "node as root", "0L as found"), 1.0
-    wanted_cells = math.ceil(2 * settings.homes * n_points / settings.shard_rows)
-    cells = fit_cells(points, wanted_cells, settings.sample_rows)
-    routed = checkpointed(points.withColumn("cells", cells.nearest("vector", settings.probes)))
+    others, of_crowds = split_off_crowds(
+        points, threshold, settings.crowd_rows, settings.sample_rows, settings.shard_rows
+    )
+    n_others = others.count()
+    if not n_others:
+        return checkpointed(of_crowds), 1.0
+    wanted_cells = math.ceil(2 * settings.homes * n_others / settings.shard_rows)
+    cells = fit_cells(others, wanted_cells, settings.sample_rows)
+    routed = checkpointed(others.withColumn("cells", cells.nearest("vector", settings.probes)))
     graph = checkpointed(_united_graph(routed, settings))
     while True:
-        matches = checkpointed(_search(routed, graph, threshold, settings))
-        recall = _audit(points, matches, threshold, settings.audit_rows)
-        if recall >= settings.least_recall or settings.beam >= n_points:
+        matches = checkpointed(_search(routed, graph, threshold, settings).union(of_crowds))
+        recall = _audit(points, others, matches, threshold, settings.audit_rows)
+        if recall >= settings.least_recall or settings.beam >= n_others:
             return matches, recall
         settings = replace(settings, probes=2 * settings.probes, beam=2 * settings.beam)
         _log.info("recall is %.3f; searching again with %s", recall, settings)
-        routed = checkpointed(points.withColumn("cells", cells.nearest("vector", settings.probes)))
+        routed = checkpointed(others.withColumn("cells", cells.nearest("vector", settings.probes)))
 
 
 def _in_cells(routed: DataFrame, count: int) -> DataFrame:
@@ -173,24 +180,11 @@ def _search(
     queries = queries.select(*(F.col(name).alias(name) for name in queries.columns))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard.sort_by("hash"), block, threshold, settings)
+        shard = shard.sort_by("hash")
+        return tally_pairs(shard, block, _verified_pairs(shard, block, threshold, settings))
 
     met = members.groupBy(*_SHARD, "block").cogroup(queries.groupBy(*_SHARD, "block"))
-    return met.applyInArrow(search, "node long, root long, found long")
-
-
-def _search_shard(
-    shard: pa.Table, queries: pa.Table, threshold: float, settings: GraphSettings
-) -> pa.Table:
-    nodes = np.concatenate([shard["node"].to_numpy(), queries["node"].to_numpy()])
-    copies = np.concatenate([shard["count"].to_numpy(), queries["count"].to_numpy()])
-    roots, found = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for askers, members in _verified_pairs(shard, queries, threshold, settings):
-        askers += len(shard)
-        np.add.at(found, askers, copies[members])
-        np.add.at(found, members, copies[askers])
-        roots = smallest_reachable(len(nodes), roots[askers], roots[members])[roots]
-    return pa.table({"node": nodes, "root": nodes[roots], "found": found}).filter(found > 0)
+    return met.applyInArrow(search, MATCHES)
 
 
 def _verified_pairs(
@@ -202,8 +196,8 @@ def _verified_pairs(
     exact = unit_vectors(shard["vector"])
     points, edges = exact.astype(np.float32), _edges_within(shard)
     medoids = pruned_graph.medoids(points)
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = queries.slice(start, _QUERIES_AT_ONCE)
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        some = queries.slice(start, QUERIES_AT_ONCE)
         wanted = unit_vectors(some["vector"])
         # A query that is a member also starts at its own node, which is next to its nearest.
         own = _positions(some["node"], shard)
@@ -259,16 +253,18 @@ def _with_found(points: DataFrame, matches: DataFrame) -> DataFrame:
     return points.join(totals, "node", "left").fillna(0, "found")
 
 
-def _audit(points: DataFrame, matches: DataFrame, threshold: float, audit_rows: int) -> float:
-    """The recall of a sample's links, over all links or by node, whichever is lower."""
-    sample = _with_found(bounded_sample(points, "check", audit_rows), matches).toArrow()
-    sampled = _by_length(sample["vector"].combine_chunks())
+def _audit(
+    points: DataFrame, searched: DataFrame, matches: DataFrame, threshold: float, audit_rows: int
+) -> float:
+    """The recall for a sample of the searched points, by link or by node, whichever is lower."""
+    sample = _with_found(bounded_sample(searched, "check", audit_rows), matches).toArrow()
+    sampled = by_length(sample["vector"].combine_chunks())
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         counts = np.zeros(audit_rows)
         for batch in batches:
             for block in (batch[piece] for piece in pieces(batch["vector"], _AUDIT_PIECE_SIZE)):
-                for length, (rows, vectors) in _by_length(block["vector"]).items():
+                for length, (rows, vectors) in by_length(block["vector"]).items():
                     if length in sampled:
                         places, wanted = sampled[length]
                         near = wanted @ vectors.T >= threshold
@@ -279,10 +275,3 @@ def _audit(points: DataFrame, matches: DataFrame, threshold: float, audit_rows:
     exact = exact[: len(sample)] - sample["count"].to_numpy()
     found, exact = sample["found"].to_numpy()[exact > 0], exact[exact > 0]
     return float(min(found.sum() / exact.sum(), (found / exact).mean())) if len(exact) else 1.0
-
-
-def _by_length(vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each length, the positions of such vectors and the vectors scaled to length 1."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    places = {length: np.flatnonzero(lengths == length) for length in set(lengths.tolist())}
-    return {length: (rows, unit_vectors(vectors.take(rows))) for length, rows in places.items()}

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +66,13 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
 
 
+def by_length(vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length, the positions of such vectors and the vectors scaled to length 1."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    places = {length: np.flatnonzero(lengths == length) for length in set(lengths.tolist())}
+    return {length: (rows, unit_vectors(vectors.take(rows))) for length, rows in places.items()}
+
+
 def _resized(vector: Column | str, length: int) -> Column:
     """Cut or padded to the usual length. This only chooses cells; whole vectors are compared."""
     return F.slice(F.concat(vector, F.array_repeat(F.lit(0).cast("float"), length)), 1, length)

@@ -4,11 +4,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from stocktide.llm import pruned_graph
 from stocktide.llm.batches import from_matrix
 from stocktide.llm.components import smallest_reachable
 from stocktide.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
+from stocktide.llm.vector_crowds import split_off_crowds
 from tests.llm.corpus import in_order, rows_of, with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -27,8 +29,18 @@ def planted_vectors():
     return np.vstack([base, partners, crowd, base[[5] * 40]]).astype(np.float32)
 
 
-def found_and_true(spark, settings):
-    vectors = planted_vectors()
+def touching_crowds():
+    """Two crowds about the linking angle apart, vectors around their rims, and copies of both."""
+    chance = np.random.default_rng(2)
+    centres = np.zeros((2, 16))
+    centres[:, :2] = [[1, 0], [0.88, math.sqrt(1 - 0.88**2)]]
+    members = centres[[0, 1] * 500] + 0.01 * chance.normal(size=(1000, 16))
+    around = centres[[0, 1] * 40] + 0.12 * chance.normal(size=(80, 16))
+    return np.vstack([members, around, members[:30], around[:5]])
+
+
+def found_and_true(spark, settings, make_vectors=planted_vectors):
+    vectors = make_vectors()
     table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": from_matrix(vectors)})
     found = near_duplicate_vectors(spark.createDataFrame(table), 0.9, settings)
     exact = unit(vectors.astype(float))
@@ -53,8 +65,10 @@ def test_a_narrow_beam_expands_to_the_whole_range():
     assert (found & in_range).sum() >= 0.99 * in_range.sum() and not (found & ~in_range).any()
 
 
-def test_small_shards_find_nearly_all_links_and_no_false_one(spark):
-    found, linked = found_and_true(spark, GraphSettings(shard_rows=256, degree=12, beam=16))
+@pytest.mark.parametrize("crowd_rows", [200, 10**6], ids=["crowd counted", "crowd searched"])
+def test_small_shards_find_nearly_all_links_and_no_false_one(spark, crowd_rows):
+    small = GraphSettings(shard_rows=256, degree=12, beam=16, crowd_rows=crowd_rows)
+    found, linked = found_and_true(spark, small)
     degrees, roots = linked.sum(axis=1), smallest_reachable(len(linked), *np.nonzero(linked))
     assert (found.n_links <= degrees).all() and found.n_links.sum() % 2 == 0
     assert (found.n_links == degrees)[(0 < degrees) & (degrees < 50)].mean() >= 0.9
@@ -72,6 +86,31 @@ def test_the_audit_widens_a_search_that_finds_too_little(spark):
     assert recall >= found.audited_recall.max() - 1e-9 >= 0.97
 
 
+def test_crowds_that_touch_each_other_and_their_surroundings_are_linked_exactly(spark):
+    small = GraphSettings(shard_rows=128, crowd_rows=200)
+    found, linked = found_and_true(spark, small, touching_crowds)
+    assert 0 < linked[:1000:2, 1:1000:2].mean() < 1
+    assert found.n_links.tolist() == linked.sum(axis=1).tolist()
+    assert (found.component_id == smallest_reachable(len(linked), *np.nonzero(linked))).all()
+
+
+def test_a_crowd_is_counted_in_one_row_per_member_and_needs_no_search(spark):
+    points = spark.range(50_000).selectExpr(
+        "id node", "array(1d, id / 1e6) vector", "2L count", "xxhash64(id) hash"
+    )
+    others, matches = split_off_crowds(points, 0.9, crowd_rows=512, sample_rows=100, block_rows=512)
+    assert others.isEmpty()
+    assert rows_of(matches.groupBy("root", "found").count()) == [(0, 99_998, 50_000)]
+
+
+def test_a_crowd_links_with_no_vector_of_another_length(spark):
+    rows = [(n, [1.0, n / 1e4]) for n in range(100)] + [(100, [1.0, 0.0, 0.0]), (101, None)]
+    table = spark.createDataFrame(rows, EMBEDDINGS)
+    found = near_duplicate_vectors(table, settings=GraphSettings(crowd_rows=20))
+    groups = found.groupBy("component_id", "n_links").count()
+    assert rows_of(groups) == [(0, 99, 100), (100, 0, 1), (101, 0, 1)]
+
+
 def test_odd_vectors(spark):
     rows = [
         (1, [1.0, 0.0], 4, 1),
