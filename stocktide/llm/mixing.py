@@ -1,30 +1,20 @@
 """Sample a corpus so that its tokens meet target shares by source, language and topic at once.
 
-Spark sums the tokens of each combination of values. Iterative proportional fitting then scales that
-table to one column's targets after another until all of them hold (Deming and Stephan, 1940). A
-cell's scale, which is never more than 1, is the chance with which its documents are drawn.
+Spark sums the tokens of each combination of values, however many there are. That table is raked to
+one column's targets after another until all of them hold (:mod:`stocktide.llm.raking`). A cell's
+scale, which is never more than 1, is the chance with which its documents are drawn.
 """
 
-import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm.frames import uniform
-
-_log = logging.getLogger(__name__)
-
-_SWEEPS = 500
-
-# Raking ends once no marginal is off by more than this share of the budget.
-_TOLERANCE = 1e-6
-
-# Factors grow without end where targets contradict each other; past this they change nothing.
-_LARGEST_FACTOR = 1e12
+from stocktide.llm.raking import LOCAL_CELLS, goal_of, rake, share_out
+from stocktide.operators.lookups import join_lookup
+from stocktide.session import checkpointed
 
 
 class Targets(NamedTuple):
@@ -33,29 +23,47 @@ class Targets(NamedTuple):
     weights: Mapping[str, float]
     others: float = 0.0
 
+    def value(self, text: Column) -> Column:
+        """The value by which a row is raked."""
+        return F.when(self._weight(text).isNotNull(), text)
+
+    def weighted(self, totals: DataFrame) -> DataFrame:
+        """Rows (value, tokens) with their ``weight``."""
+        weight = F.coalesce(self._weight(F.col("value")), F.lit(self.others))
+        return totals.withColumn("weight", weight)
+
+    def _weight(self, text: Column) -> Column:
+        names = F.array(*map(F.lit, self.weights)).cast("array<string>")
+        weights = F.array(*map(F.lit, self.weights.values())).cast("array<double>")
+        return F.try_element_at(F.map_from_arrays(names, weights), text)
 
-def tempered_targets(
-    profiles: DataFrame, column: str, exponent: float, named: int = 100
-) -> Targets:
-    """Weigh each value by its tokens to a power: 1 keeps the shares and 0 makes them equal.
 
-    The ``named`` largest values are listed, and the others share the sum of their weights. Null,
-    which is no value, keeps the share that it has.
+class Tempered(NamedTuple):
+    """Weighs every value by its tokens to a power: 1 keeps the shares and 0 makes them equal.
+
+    Null, which is no value, keeps the share that it has.
     """
-    value, tokens = F.col("value"), F.col("tokens")
-    totals = profiles.groupBy(F.col(column).cast("string").alias("value"))
-    totals = totals.agg(F.sum("n_tokens").alias("tokens")).where(tokens > 0)
-    weight = F.when(value.isNotNull(), F.pow(tokens, exponent))
-    largest = totals.dropna().orderBy(tokens.desc(), value).select(value, weight).take(named)
-    if not largest:
-        return Targets({}, 1.0)
-    known_share = F.sum(F.when(value.isNotNull(), tokens)) / F.sum(tokens)
-    total = totals.agg(F.sum(weight) / known_share).first()[0]
-    return Targets(dict(largest), max(total - sum(dict(largest).values()), 0.0))
+
+    exponent: float
+
+    def value(self, text: Column) -> Column:
+        """The value by which a row is raked."""
+        return text
+
+    def weighted(self, totals: DataFrame) -> DataFrame:
+        """Rows (value, tokens) with their ``weight``."""
+        known, power = F.col("value").isNotNull(), F.pow("tokens", self.exponent)
+        per_token = totals.where(known).agg(F.sum(power) / F.sum("tokens")).first()[0] or 1.0
+        weight = F.when(known, power).otherwise(per_token * F.col("tokens"))
+        return totals.withColumn("weight", weight)
 
 
 def mix(
-    profiles: DataFrame, targets: Mapping[str, Targets], token_share: float, seed: int = 0
+    profiles: DataFrame,
+    targets: Mapping[str, Targets | Tempered],
+    token_share: float,
+    seed: int = 0,
+    local_cells: int = LOCAL_CELLS,
 ) -> DataFrame:
     """Set ``probability`` and ``sampled`` on rows with doc_id, n_tokens and the targets' columns.
 
@@ -66,65 +74,31 @@ def mix(
 
     Args:
         profiles: a table or checkpoint, such as :func:`stocktide.llm.topics.profile_documents`.
-        targets: by column. The raked table has one cell per combination of the named values.
+        targets: for one or more columns.
         token_share: the expected share of all tokens in the sample, from 0 to 1.
+        local_cells: the most combinations of values that are raked in memory and not by Spark jobs.
     """
     if not 0 <= token_share <= 1:
         raise ValueError("the share of tokens must be from 0 to 1")
-    weights = [np.array([one.others, *one.weights.values()], float) for one in targets.values()]
-    cell = F.when(F.col("n_tokens") > 0, _cell(targets)).alias("cell")
-    sums = profiles.groupBy(cell).agg(F.sum("n_tokens").alias("tokens")).dropna().toArrow()
-    tokens = np.zeros([len(some) for some in weights])
-    tokens.flat[sums["cell"].to_numpy()] = sums["tokens"].to_numpy()
-
-    chances = rake(tokens, weights, token_share * tokens.sum()).flat[sums["cell"].to_numpy()]
-    table = profiles.sparkSession.createDataFrame(sums.append_column("chance", pa.array(chances)))
-    packed = profiles.drop("probability", "sampled").select(cell, F.struct("*").alias("row"))
-    chance = F.zeroifnull("chance")
+    axes = [f"axis{n}" for n in range(len(targets))]
+    values = F.array(*(one.value(F.col(column).cast("string")) for column, one in targets.items()))
+    rows = profiles.drop("probability", "sampled")
+    rows = rows.select(values.alias("values"), F.struct("*").alias("row"))
+    # As hashes, values have a fixed width, and null joins like any other.
+    rows = rows.withColumns({axis: F.xxhash64(F.col("values")[n]) for n, axis in enumerate(axes)})
+    has_tokens, tokens = F.col("row.n_tokens") > 0, F.sum("row.n_tokens").alias("tokens")
+    cells = checkpointed(rows.where(has_tokens).groupBy("values", *axes).agg(tokens))
+    budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+
+    aimed = cells.drop("values")
+    for n, (axis, target) in enumerate(zip(axes, targets.values())):
+        by_value = cells.groupBy(axis, F.col("values")[n].alias("value"))
+        weighted = target.weighted(checkpointed(by_value.agg(F.sum("tokens").alias("tokens"))))
+        goals = share_out(weighted, budget).select(axis, F.col("goal").alias(goal_of(axis)))
+        aimed = join_lookup(aimed, goals, [axis], census=cells)
+    chances = rake(checkpointed(aimed), axes, budget, local_cells)
+
+    chance = F.zeroifnull(F.when(has_tokens, F.col("chance")))
     sampled = uniform("row.doc_id", seed) < chance
-    joined = packed.join(F.broadcast(table), "cell", "left")
+    joined = join_lookup(rows, chances, axes, "left")
     return joined.select("row.*", chance.alias("probability"), sampled.alias("sampled"))
-
-
-def rake(tokens: np.ndarray, weights: list[np.ndarray], budget: float) -> np.ndarray:
-    """The share to take of each cell so that ``budget`` tokens follow the weights of every axis."""
-    axes = range(tokens.ndim)
-    rests = [tuple(other for other in axes if other != axis) for axis in axes]
-    goals = [_affordable(weights[axis], tokens.sum(rests[axis]), budget) for axis in axes]
-    factors = np.ones(tokens.shape)
-    for _ in range(_SWEEPS):
-        gap = 0.0
-        for goal, rest in reversed(list(zip(goals, rests))):
-            taken = (tokens * np.minimum(factors, 1)).sum(rest)
-            gap = max(gap, np.abs(goal - taken).max())
-            ratio = np.divide(goal, taken, out=np.ones(len(goal)), where=taken > 0)
-            factors = np.minimum(factors * np.expand_dims(ratio, rest), _LARGEST_FACTOR)
-        if gap <= _TOLERANCE * budget:
-            break
-    else:
-        _log.warning("the targets contradict each other by %.2g of the sample", gap / budget)
-    return np.minimum(factors, 1)
-
-
-def _affordable(weights: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
-    """Share out the budget by weight, giving no value more than it has."""
-    goals, open_values = np.zeros(len(weights)), weights > 0
-    while open_values.any():
-        left = budget - goals[~open_values].sum()
-        goals[open_values] = left * weights[open_values] / weights[open_values].sum()
-        short = goals > supply
-        if not short.any():
-            break
-        goals[short] = supply[short]
-        open_values &= ~short
-    return goals
-
-
-def _cell(targets: Mapping[str, Targets]) -> Column:
-    """A row's position in the flattened table; on each axis, unnamed values come first."""
-    cell = F.lit(0).cast("long")
-    for column, one in targets.items():
-        names = F.array(*(F.lit(name).cast("string") for name in one.weights))
-        place = F.array_position(names.cast("array<string>"), F.col(column).cast("string"))
-        cell = cell * (len(one.weights) + 1) + F.zeroifnull(place)
-    return cell

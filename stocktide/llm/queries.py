@@ -92,12 +92,8 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def balanced_mixture(docs: DataFrame) -> DataFrame:
     """The profile of every document, its chance to be in the production mixture, and the draw."""
-    profiles = profile_documents(docs)
-    targets = {
-        column: mixing.tempered_targets(profiles, column, exponent)
-        for column, exponent in MIXTURE_EXPONENTS.items()
-    }
-    return mixing.mix(profiles, targets, MIXTURE_TOKEN_SHARE)
+    targets = {column: mixing.Tempered(exponent) for column, exponent in MIXTURE_EXPONENTS.items()}
+    return mixing.mix(profile_documents(docs), targets, MIXTURE_TOKEN_SHARE)
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

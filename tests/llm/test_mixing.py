@@ -4,31 +4,55 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.llm.mixing import Targets, mix, rake, tempered_targets
+from stocktide.llm.mixing import Targets, Tempered, mix
 from stocktide.llm.queries import balanced_mixture
 from stocktide.llm.topics import profile_documents
+from stocktide.operators.joins import BROADCAST_BYTES_SETTING
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, with_clashing_columns
 
-EVEN = np.ones(2)
+EVEN = [1, 1]
 
 
-def test_raking_meets_both_marginals_and_keeps_the_odds_ratio():
-    tokens = np.array([[800.0, 200.0], [100.0, 100.0]])
-    assert tokens * rake(tokens, [EVEN, EVEN], 60) == pytest.approx(np.array([[20, 10], [10, 20]]))
+def expected_tokens(mixed):
+    return np.array([row.n_tokens * row.probability for row in mixed.orderBy("doc_id").collect()])
 
 
-def test_a_value_that_is_short_gives_all_and_the_others_make_up():
-    tokens = np.array([1000.0, 10.0, 500.0, 0.0])
-    taken = tokens * rake(tokens, [np.array([1, 1, 0, 1.0])], 300)
+def raked(spark, tokens, weights, budget, **options):
+    """The tokens taken of each cell of an array, given the weights along each of its axes."""
+    rows = [(n, int(tokens[at]), *at) for n, at in enumerate(np.ndindex(tokens.shape))]
+    targets = {f"column{n}": Targets(dict(enumerate(some))) for n, some in enumerate(weights)}
+    profiles = spark.createDataFrame(rows, ["doc_id", "n_tokens", *targets])
+    mixed = mix(profiles, targets, budget / int(tokens.sum()), **options)
+    return expected_tokens(mixed).reshape(tokens.shape)
+
+
+@pytest.mark.parametrize("local_cells, broadcast_bytes", [(4, 2**26), (3, 1)])
+def test_raking_meets_both_marginals_and_keeps_the_odds_ratio(
+    spark, settings, local_cells, broadcast_bytes
+):
+    settings(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    tokens = np.array([[800, 200], [100, 100]])
+    taken = raked(spark, tokens, [EVEN, EVEN], 60, local_cells=local_cells)
+    assert taken == pytest.approx(np.array([[20, 10], [10, 20]]))
+
+
+@pytest.mark.parametrize("local_cells", [0, 4])
+def test_a_value_that_is_short_gives_all_and_the_others_make_up(spark, local_cells):
+    tokens = np.array([1000, 10, 500, 0])
+    taken = raked(spark, tokens, [[1, 1, 0, 1]], 300, local_cells=local_cells)
     assert taken == pytest.approx([290, 10, 0, 0])
 
 
-def test_contradicting_targets_favour_the_first_column(caplog):
-    tokens = np.diag([1000.0, 1000.0])
-    taken = tokens * rake(tokens, [np.array([3.0, 1.0]), EVEN], 400)
+def test_contradicting_targets_favour_the_first_column(spark, caplog):
+    taken = raked(spark, np.diag([1000, 1000]), [[3, 1], EVEN], 400)
     assert taken.sum(axis=1) == pytest.approx([300, 100]) and "contradict" in caplog.text
 
 
+@pytest.mark.parametrize("budget", [0, 1010])
+def test_a_budget_of_nothing_or_everything(spark, budget):
+    assert raked(spark, np.array([1000, 10]), [EVEN], budget).sum() == pytest.approx(budget)
+
+
 def test_a_sample_meets_three_marginals_however_it_is_partitioned(spark):
     profiles = with_clashing_columns(spark.range(60_000)).withColumns(
         {
@@ -61,9 +85,16 @@ def test_a_sample_meets_three_marginals_however_it_is_partitioned(spark):
 
 def test_tempering_lifts_rare_values_but_not_null(spark):
     rows = [("a", 64), ("b", 9), ("b", 7), ("c", 4), ("d", 0), (None, 12)]
-    profiles = spark.createDataFrame(rows, "lang string, n_tokens long")
-    weights, others = tempered_targets(profiles, "lang", 0.5, named=2)
-    assert weights == {"a": 8, "b": 4} and others == pytest.approx(2 + 2)
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    profiles = spark.createDataFrame(numbered, "doc_id long, lang string, n_tokens long")
+    taken = expected_tokens(mix(profiles, {"lang": Tempered(0.5)}, 16 / 96))
+    assert taken == pytest.approx([8, 4 * 9 / 16, 4 * 7 / 16, 2, 0, 2])
+
+
+def test_each_of_thousands_of_sources_meets_its_own_target(spark):
+    profiles = spark.range(5000).selectExpr("id doc_id", "id source", "1000 + id n_tokens")
+    taken = expected_tokens(mix(profiles, {"source": Tempered(0)}, 0.1))
+    assert taken == pytest.approx(np.full(5000, 349.95))
 
 
 def test_topics_cut_across_languages(spark):
