@@ -2,7 +2,8 @@
 
 A page on its own can mislead: a long biography beside a short article outscores it. But a host
 fills the same few templates, so every page votes for the path of its best container, and all pages
-are then read again at the paths that won.
+are then read again at the paths that won. A vote weighs as much as its container scores, since it
+is the pages with little article that mislead.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,9 @@ from stocktide.session import checkpointed
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
+# No vote weighs more than this score, so that a few endless pages can't decide for a host.
+_FULL_VOTE = 5_000
+
 
 def host_of(url: Column | str) -> Column:
     """A URL's host in lower case, without user and port; null if it has none."""
@@ -30,17 +34,19 @@ def winning_paths(
 ) -> DataFrame:
     """Rows (host, place, path, votes): up to ``templates`` paths per host, the first from 1.
 
-    A path needs ``min_votes`` pages, and ``min_share`` of the votes of its host's first path. Ties
+    A path needs ``min_votes`` pages, and ``min_share`` of the weight of its host's first path. Ties
     go to the path that sorts first. Pages without a host or without text don't vote.
     """
-    ballots = pages.select(host_of("url").alias("host"), "html").dropna(subset="host")
-    path = map_values(whole_text("html"), _best_paths, "string").alias("path")
-    votes = ballots.select("host", path).groupBy("host", "path").agg(F.count("path").alias("votes"))
-    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    placed = votes.select("host", F.row_number().over(by_votes).alias("place"), "path", "votes")
+    hosted = pages.select(host_of("url").alias("host"), "html").dropna(subset="host")
+    ballot = map_values(whole_text("html"), _ballots, "path string, weight long").alias("ballot")
+    by_path = hosted.select("host", ballot).select("host", "ballot.*").groupBy("host", "path")
+    votes = by_path.agg(F.count("path").alias("votes"), F.sum("weight").alias("weight"))
+    by_weight = Window.partitionBy("host").orderBy(F.desc("weight"), "path")
+    backed = votes.where(F.col("votes") >= min_votes)
+    placed = backed.withColumn("place", F.row_number().over(by_weight))
     leaders = placed.where(F.col("place") <= templates)
-    needed = F.greatest(F.lit(min_votes), min_share * F.first("votes").over(by_votes))
-    return leaders.withColumn("needed", needed).where("votes >= needed").drop("needed")
+    leaders = leaders.withColumn("needed", min_share * F.first("weight").over(by_weight))
+    return leaders.where("weight >= needed").select("host", "place", "path", "votes")
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -67,9 +73,10 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     return joined.select("page_id", "url", html, "paths").mapInArrow(_extract_pages, schema)
 
 
-def _best_paths(pages: pa.Array) -> pa.Array:
+def _ballots(pages: pa.Array) -> pa.Array:
     choices = (Outline(html).best() for html in pages.to_pylist())
-    return pa.array([best and best.path for best in choices], pa.string())
+    votes = [(one.path, int(min(one.score, _FULL_VOTE))) if one else (None, 0) for one in choices]
+    return pa.array(votes, pa.struct({"path": pa.string(), "weight": pa.int64()}))
 
 
 def _extract_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,9 +96,10 @@ def _extract(html: str, winners: str | None) -> tuple[str, str | None, bool]:
     outline = Outline(html)
     best = outline.best()
     paths = (winners or "").split()
-    # A host with two templates has wrappers around one that are the article of the other.
-    if best and best.path in paths:
-        paths = [path for path in paths if not best.path.startswith(f"{path}>")]
+    # A winner may wrap another: in a second template, or together with comments and side columns.
+    # The inner one is meant if the page itself prefers it, or has its title and more in it.
+    inner = [path for path in paths if best and path == best.path or outline.is_titled_text(path)]
+    paths = [path for path in paths if not any(one.startswith(f"{path}>") for one in inner)]
     for path in paths:
         if (text := outline.text_at(path)) is not None:
             return text, path, True

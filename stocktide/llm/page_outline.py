@@ -129,6 +129,10 @@ class Outline(HTMLParser):
         matches = [element for element in self.containers if element.path == path]
         return self._text(self._with_sequels(max(matches, key=Element.merit))) if matches else None
 
+    def is_titled_text(self, path: str) -> bool:
+        """Whether a container with that path holds a main heading and other text."""
+        return any(0 < one.title_chars < one.chars and one.path == path for one in self.containers)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             while self._open.block.tag in ("p", *_ENDED_BY.get(tag, ())):
@@ -248,9 +252,11 @@ def _is_furniture(element: Element, page_chars: int) -> bool:
     if element.tag in _FURNITURE_WORDS or element.words & _FURNITURE_WORDS:
         titled_prose = element.chars - element.link_chars - element.title_chars
         return element.tag == "header" or not element.title_chars or 2 * titled_prose < page_chars
+    # A box of its own for nothing but a link is a teaser or an advert, whatever it is called.
+    is_link_box = element.tag == "div" and element.classes and element.link_chars == element.chars
     return (
         element.tag in ("div", "ol", "section", "td", "ul")
-        and element.links >= _MENU_LINKS
+        and element.links >= (1 if is_link_box else _MENU_LINKS)
         and element.link_chars >= _MENU_SHARE * element.chars
         and not element.title_chars
     )

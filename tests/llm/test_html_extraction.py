@@ -51,6 +51,10 @@ def blog_page(number, article):
         (f"<div><div>Start</div><div>{BODY}</div><div>End</div></div>", BODY),
         (f'<div class="has-comments">{BODY}</div><div class="comments">{BODY}</div>', BODY),
         (f'<div><div class="post-header"><h1>Title</h1></div><p>{BODY}</div>', f"Title {BODY}"),
+        (
+            f'<article>{BODY}<div class="k7"><a href="/">Buy</a></div><p><a href="/">Source</a>',
+            f"{BODY} Source",
+        ),
         (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A"),
         ("<p>1 < 2" + "<a " * 100_000, "1 < 2"),
         ("<div>" * 20_000 + "deep", "deep"),
@@ -80,6 +84,30 @@ def test_the_host_outvotes_a_misleading_page(spark, settings, small_slices, broa
     assert rows_of(found, "page_id", "text", "by_consensus") == in_order(expected)
 
 
+def test_a_wrapper_with_unnamed_comments_loses_though_most_pages_prefer_it(spark):
+    articles = [prose(n, 30 if n % 4 else 250) for n in range(40)]
+    remarks = "".join(f'<div class="k6"><p>{prose(n, 50)}</div>' for n in range(5))
+    around = f'<div class="k5">{remarks}</div><div class="k3"><p>{prose(99, 30)}</div>'
+    pages = [
+        f'<div class="k1"><div class="k2"><h1>Title</h1><p>{one}</div>{around}</div>'
+        for one in articles
+    ]
+    assert sum(Outline(html).best().path == "page>div.k1" for html in pages) == 30
+    rows = [(n, "//blog.test", html) for n, html in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES))
+    assert rows_of(found, "text") == in_order((f"Title {one}",) for one in articles)
+
+
+def test_a_heading_that_only_tiny_articles_prefer_does_not_win(spark):
+    articles = [prose(n, 200 if n % 2 else 1) for n in range(20)]
+    head = '<div class="k2"><h1>A long enough title</h1><p>A lead</div>'
+    pages = [f'<div class="k1">{head}<p>{one}</div>' for one in articles]
+    rows = [(n, "//blog.test", html) for n, html in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES))
+    expected = [(f"A long enough title A lead {one}",) for one in articles]
+    assert rows_of(found, "text") == in_order(expected)
+
+
 def test_odd_pages(spark):
     long = prose(3, 60_000)
     rows = [
