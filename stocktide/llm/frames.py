@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.operators.lookups import narrowed_to
+from stocktide.session import checkpointed
+
 
 def uniform(by: Column | str, seed: int | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the arguments, so retries agree."""
@@ -46,6 +49,10 @@ def document_key() -> Column:
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each :func:`document_key` in ``keys``."""
-    packed = docs.select(document_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return packed.join(keys, "key", "left_semi").select("row.*")
+    """One row of ``docs``, with all its columns, for each :func:`document_key` in ``keys``.
+
+    Unwanted rows are screened out where they lie, so that their texts aren't shuffled.
+    """
+    wanted = checkpointed(keys.select("key"))
+    packed = narrowed_to(docs.select(document_key(), F.struct("*").alias("row")), wanted)
+    return packed.dropDuplicates(["key"]).join(wanted, "key", "left_semi").select("row.*")
