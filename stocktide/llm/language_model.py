@@ -2,7 +2,8 @@
 
 Every n-gram of every training text is counted, however rare. A token's probability starts as its
 add-k unigram estimate, and each longer history that has been seen mixes in its own relative
-frequency (Jelinek and Mercer, 1980). All of these counts come from probing the filter.
+frequency (Jelinek and Mercer, 1980), the more so the more often it was seen. All of these counts
+come from probing the filter.
 """
 
 import math
@@ -28,7 +29,8 @@ class ModelSettings:
 
     Attributes:
         order: the most tokens in an n-gram.
-        history_weight: the share of a longer history in the mixture.
+        even_history: the count at which a history weighs as much as all shorter ones. Its odds grow
+            with the cube root of its count, slowly, since copies make counts overstate evidence.
         shard_keys: about the most n-grams that are counted in one shard of the filter.
         broadcast_bytes: the measured size up to which the filter is broadcast. Scores don't
             depend on it.
@@ -37,7 +39,7 @@ class ModelSettings:
     """
 
     order: int = 2
-    history_weight: float = 0.2
+    even_history: float = 1000
     shard_keys: int = 2**21
     broadcast_bytes: int = 160 * 2**20
     block_bytes: int = 12 * 2**20
@@ -73,7 +75,7 @@ def score_documents(
         distinct, places = np.unique(keys.compressed(), return_inverse=True)
         found = np.full(keys.shape, np.nan)
         found[~keys.mask] = log_bloom.to_counts(levels_of(distinct))[places]
-        chances = _probabilities(found, base, settings.history_weight)
+        chances = _probabilities(found, base, settings.even_history)
         kept = {"doc_id": batch["doc_id"], "training": batch["training"]}
         scores = {"score": tokens.per_text(np.log10(chances))}
         return pa.record_batch(kept | base.tally(tokens, hashes) | scores)
@@ -111,14 +113,16 @@ def _ngram_keys(tokens: Words, hashes: np.ndarray, order: int, n_shards: int) ->
     return np.ma.array(keys, mask=np.arange(order)[:, None] > positions + 1)
 
 
-def _probabilities(counts: np.ndarray, base: Unigrams, history_weight: float) -> np.ndarray:
+def _probabilities(counts: np.ndarray, base: Unigrams, even_history: float) -> np.ndarray:
     """Each token's chance from the counts of the n-grams that end at it; NaN where none does."""
-    shorter = counts[0]
+    # A level can stand for more than there are tokens, which would give a chance above 1.
+    shorter = np.minimum(counts[0], base.total)
     chances = base.probability(shorter)
     for longer in counts[1:]:
         history = np.roll(shorter, 1)
         # No n-gram is more frequent than its parts, which undoes most false positives.
         shorter = np.minimum(longer, np.minimum(history, shorter))
-        mixed = (1 - history_weight) * chances + history_weight * shorter / np.maximum(history, 1)
+        odds = np.cbrt(history / even_history)
+        mixed = (chances + odds * shorter / np.maximum(history, 1)) / (1 + odds)
         chances = np.where((history > 0) & ~np.isnan(longer), mixed, chances)
     return chances

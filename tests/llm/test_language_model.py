@@ -38,7 +38,8 @@ def plain_scores(order):
         for single, *longer in zip(*(ngrams(text, n) for n in lengths)):
             chance = (quantised(single) + 0.1) / mass
             for gram in (gram for gram in longer if gram and counts[gram[:-1]]):
-                chance = 0.8 * chance + 0.2 * quantised(gram) / quantised(gram[:-1])
+                weight = 1 / (1 + (1000 / quantised(gram[:-1])) ** (1 / 3))
+                chance += weight * (quantised(gram) / quantised(gram[:-1]) - chance)
             score += math.log10(chance)
         own = [counts[gram] for gram in ngrams(text, 1)]
         base = sum(math.log10((count + 0.1) / mass) for count in own)
@@ -86,3 +87,10 @@ def test_without_training_rows_scores_are_zero(spark, rows, broadcast_bytes):
     settings = ModelSettings(broadcast_bytes=broadcast_bytes)
     scored = score_documents(documents(spark, rows), F.lit(False), settings)
     assert rows_of(scored) == [(1, False, 3, 0, 0, 0, 0), (2, False, 1, 0, 0, 0, 0)][: len(rows)]
+
+
+def test_a_count_that_is_rounded_up_gives_no_chance_above_one(spark):
+    scored = score_documents(documents(spark, [(n, "") for n in range(4)]), F.lit(True))
+    unigram_weight = 1 / (1 + (4 / 1000) ** (1 / 3))
+    expected = math.log10(1 - unigram_weight * 0.1 / 4.2)
+    assert [row.score for row in scored.collect()] == pytest.approx([expected] * 4)
