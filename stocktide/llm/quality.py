@@ -4,8 +4,12 @@ Web text is a mixture: a share of it, the class prior, looks like the trusted do
 documents would add to the loss is then the loss on all text less that share of the loss on trusted
 text. That estimate is unbiased, and is kept from going below zero, where a model would only be
 memorising its positives (Kiryo et al., 2017).
+
+The risk is that of all documents. Spark measures it and its gradient, and a bounded sample, shifted
+to agree with both, proposes the next weights (Jordan et al., 2019). So a few passes are enough.
 """
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stocktide.llm.batches import from_matrix, map_values, to_matrix, whole_text
 from stocktide.llm.fitting import Objective, minimise, sigmoid, softplus
-from stocktide.llm.frames import bounded_sample
+from stocktide.llm.frames import bounded_sample, sum_vectors
 from stocktide.llm.text_style import style_figures
 from stocktide.session import checkpointed
 
@@ -29,6 +33,9 @@ _PENALTY = 0.05
 
 _SCORE_BINS = 1000
 
+# After a proposal that raised the risk, moving the weights costs this many times more.
+_CAUTION = 10
+
 
 class QualityModel(NamedTuple):
     """The estimated share of good documents, the style of trusted ones, and linear weights.
@@ -59,7 +66,9 @@ class QualityModel(NamedTuple):
         return np.column_stack([np.log1p(excess), np.ones(len(figures))])
 
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = 30_000) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, trusted: DataFrame, sample_rows: int = 30_000, passes: int = 3
+) -> QualityModel:
     """Learn to score from rows (doc_id, text), of which those with an id in ``trusted`` are good.
 
     Texts that are null or have no words take no part. If no trusted document is left, nothing can
@@ -67,8 +76,9 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = 30_000)
     null trusted ids don't, and other columns are ignored.
 
     Args:
-        sample_rows: the most trusted documents, and the most of all documents, on which weights are
-            fitted. The class prior is always estimated from all documents.
+        sample_rows: the most trusted documents, and the most of all documents, from which weights
+            are proposed. The class prior and the risk are always those of all documents.
+        passes: how many proposals are tried on all documents, unless the samples hold them all.
     """
     style = map_values(whole_text("text"), lambda t: from_matrix(style_figures(t)), "array<double>")
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
@@ -85,10 +95,15 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = 30_000)
     model = QualityModel(means=good.mean(axis=0), deviations=good.std(axis=0) + 0.01)
     good, mixed = model.features(good), model.features(mixed)
     # Any prior that is surely too low still ranks good documents above bad ones.
-    ranker = model._replace(weights=_fit(good, mixed, prior=0.1))
-    prior, error = estimate_prior(*_score_histograms(styles, ranker))
+    ranker = model._replace(weights=fit_weights(good, mixed, prior=0.1))
+    all_good, all_mixed = _score_histograms(styles, ranker)
+    prior, error = estimate_prior(all_good, all_mixed)
     # Too low a prior only lowers all scores a little; too high a one lets bad documents pass.
-    return model._replace(prior=prior, weights=_fit(good, mixed, max(prior - error, prior / 2)))
+    safe_prior = max(prior - error, prior / 2)
+    weights = fit_weights(good, mixed, safe_prior)
+    if len(good) + len(mixed) < all_good.sum() + all_mixed.sum():
+        weights = refine(weights, good, mixed, safe_prior, _losses_of_all(styles, model), passes)
+    return model._replace(prior=prior, weights=weights)
 
 
 def drop_low_quality(
@@ -98,21 +113,67 @@ def drop_low_quality(
     return docs.where(model.score("text") >= threshold)
 
 
+def summed_losses(good: np.ndarray, mixed: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The logistic losses of calling positives good, positives bad, and unlabelled rows bad.
+
+    Each of the three is a number of rows, their summed loss, and then its gradient.
+    """
+
+    def of_calling(rows: np.ndarray, sign: int) -> list[float]:
+        errors = -sign * (rows @ weights)
+        return [len(rows), softplus(errors).sum(), *(-sign * sigmoid(errors) @ rows)]
+
+    return np.array([of_calling(good, 1), of_calling(good, -1), of_calling(mixed, -1)])
+
+
 def non_negative_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> Objective:
     """The logistic risk of linear weights, from features of positive and of unlabelled rows."""
+    return lambda weights: _risk(_means(summed_losses(good, mixed, weights)), prior)
+
+
+def fit_weights(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
+    """The weights of least penalised risk on these rows, whose last feature is a one."""
+    risk = _penalised(non_negative_risk(good, mixed, prior), _penalties(good))
+    return minimise(risk, np.zeros(good.shape[1]))
+
+
+def refine(
+    weights: np.ndarray,
+    good: np.ndarray,
+    mixed: np.ndarray,
+    prior: float,
+    losses_of_all: Callable[[np.ndarray], np.ndarray],
+    passes: int,
+) -> np.ndarray:
+    """Lower the penalised risk of all rows, given samples of them and their :func:`summed_losses`.
+
+    A proposal is taken only if it lowers that risk.
+    """
+    penalties, damping = _penalties(good), 1 / len(mixed)
 
-    def risk(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        on_good, on_mixed = good @ weights, mixed @ weights
-        value = prior * softplus(-on_good).mean()
-        gradient = -prior * sigmoid(-on_good) @ good / len(good)
-        on_bad = softplus(on_mixed).mean() - prior * softplus(on_good).mean()
-        if on_bad > 0:
-            value += on_bad
-            gradient += sigmoid(on_mixed) @ mixed / len(mixed)
-            gradient -= prior * sigmoid(on_good) @ good / len(good)
-        return value, gradient
+    def penalised_risk(point: np.ndarray, losses: np.ndarray) -> float:
+        return _risk(losses, prior)[0] + penalties @ np.square(point)
 
-    return risk
+    def propose(start: np.ndarray, losses: np.ndarray, cost: float) -> np.ndarray:
+        gaps = losses - _means(summed_losses(good, mixed, start))
+
+        def shifted_risk(point: np.ndarray) -> tuple[float, np.ndarray]:
+            moved, shifted = point - start, _means(summed_losses(good, mixed, point)) + gaps
+            shifted[:, 0] += gaps[:, 1:] @ moved
+            value, gradient = _risk(shifted, prior)
+            return value + cost * (moved @ moved), gradient + 2 * cost * moved
+
+        return minimise(_penalised(shifted_risk, penalties), start)
+
+    losses = _means(losses_of_all(weights))
+    for _ in range(passes):
+        proposal = propose(weights, losses, damping)
+        measured = _means(losses_of_all(proposal))
+        if penalised_risk(proposal, measured) < penalised_risk(weights, losses):
+            weights, losses = proposal, measured
+        else:
+            damping *= _CAUTION
+    return weights
 
 
 def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> tuple[float, float]:
@@ -134,15 +195,43 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> tuple[float, float]:
     return float(prior), float(prior * np.sqrt(relative_variance))
 
 
-def _fit(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
-    risk = non_negative_risk(good, mixed, prior)
-    penalties = np.append(np.full(good.shape[1] - 1, _PENALTY / len(good)), 0)
+def _means(sums: np.ndarray) -> np.ndarray:
+    return sums[:, 1:] / sums[:, :1]
+
+
+def _risk(mean_losses: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
+    good_as_good, good_as_bad, mixed_as_bad = mean_losses
+    bad_as_bad = mixed_as_bad - prior * good_as_bad
+    risk = prior * good_as_good + bad_as_bad * (bad_as_bad[0] > 0)
+    return risk[0], risk[1:]
+
+
+def _penalties(good: np.ndarray) -> np.ndarray:
+    return np.append(np.full(good.shape[1] - 1, _PENALTY / len(good)), 0)
 
+
+def _penalised(risk: Objective, penalties: np.ndarray) -> Objective:
     def penalised(weights: np.ndarray) -> tuple[float, np.ndarray]:
         value, gradient = risk(weights)
         return value + penalties @ np.square(weights), gradient + 2 * penalties * weights
 
-    return minimise(penalised, np.zeros(good.shape[1]))
+    return penalised
+
+
+def _losses_of_all(styles: DataFrame, model: QualityModel) -> Callable[[np.ndarray], np.ndarray]:
+    """The :func:`summed_losses` of all stored styles, at one Spark pass for each call."""
+
+    def losses(weights: np.ndarray) -> np.ndarray:
+        def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for batch in batches:
+                mixed = model.features(to_matrix(batch["style"]))
+                good = mixed[np.array(batch["trusted"].fill_null(False))]
+                yield summed_losses(good, mixed, weights).ravel()
+
+        size = 3 * (2 + len(weights))
+        return sum_vectors(styles.select("style", "trusted"), per_batch, size).reshape(3, -1)
+
+    return losses
 
 
 def _score_histograms(styles: DataFrame, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,15 @@ import numpy as np
 import pytest
 
 from stocktide.llm.fitting import minimise, softplus
-from stocktide.llm.quality import drop_low_quality, estimate_prior, fit_quality, non_negative_risk
+from stocktide.llm.quality import (
+    drop_low_quality,
+    estimate_prior,
+    fit_quality,
+    fit_weights,
+    non_negative_risk,
+    refine,
+    summed_losses,
+)
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, rows_of
 
 
@@ -61,3 +69,15 @@ def test_the_risk_equals_the_supervised_one_and_its_negative_part_stops_at_zero(
 def test_the_prior_is_read_where_only_positives_score():
     prior, error = estimate_prior(np.array([0, 100, 4900, 5000]), np.array([6000, 40, 1960, 2000]))
     assert prior == pytest.approx(0.4) and error < 0.01
+
+
+def test_junk_that_the_sample_lacks_is_learned_from_all_rows():
+    kinds = np.array([[0.0, 0, 1], [2, 0, 1], [0, 2, 1]])
+    good, sample = kinds[[0] * 300], np.repeat(kinds, [700, 300, 0], axis=0)
+    whole = np.repeat(kinds, [7000, 2800, 200], axis=0)
+    sampled = fit_weights(good, sample, 0.68)
+    refined = refine(sampled, good, sample, 0.68, lambda w: summed_losses(good, whole, w), 3)
+    assert (kinds @ sampled > 0).tolist() == [True, False, True]
+    assert (kinds @ refined > 0).tolist() == [True, False, False]
+    risk = non_negative_risk(good, whole, 0.68)
+    assert risk(refined)[0] < risk(sampled)[0]
