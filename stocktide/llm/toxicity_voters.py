@@ -49,35 +49,40 @@ _LEAST_LIFT = 8
 # About how many new terms a text brings; the evidence for a term must outweigh that many tries.
 _TERMS_PER_TEXT = 100
 
+# Any term turns up by chance in a long enough text, so a longer one than this counts for less.
+_SHORT_TEXT_WORDS = 400
+
+# A text's weight is a whole multiple of one over this, so that no sum depends on its order.
+_WEIGHT_STEPS = 256
+
+# Up to this many different words with one stem count as evidence from one text.
+_FORMS_PER_TEXT = 3
+
 _MIN_HASHES = 4
 _SHINGLE_WORDS = 5
 
 
 class Voters(NamedTuple):
-    """Named lists of whole words, lists of word beginnings, and regular expressions."""
+    """Named lists of whole words, word beginnings, and named regular expressions."""
 
     words: Mapping[str, Sequence[str]]
-    stems: Mapping[str, Sequence[str]]
+    stems: Sequence[str]
     patterns: Mapping[str, str]
 
     def names(self) -> list[str]:
         """All voters, in the order of their columns."""
-        return [*self.words, *self.stems, *self.patterns]
+        of_stems = [f"stems_{n}" for n in range(_STEM_VOTERS)] if self.stems else []
+        return [*self.words, *of_stems, *self.patterns]
 
     def hits(self, texts: pa.Array, words: Words) -> np.ndarray:
         """How often each voter finds something in each text, given the texts' plain words."""
-        beginnings = [pc.utf8_slice_codeunits(words.distinct, 0, n) for n in _STEM_LETTERS]
-        listed = _listed([words.distinct], self.words)
-        listed |= _listed(beginnings, self.stems) << len(self.words)
-        found = np.flatnonzero((listed > 0)[words.codes])
-        owners, lists = words.owners[found], listed[words.codes[found]]
-        n_lists = len(self.words) + len(self.stems)
-        counts = [np.bincount(owners, lists >> bit & 1, len(texts)) for bit in range(n_lists)]
+        counts = _word_hits(words, list(self.words.values()))
+        counts += _stem_hits(words, self.stems) if self.stems else []
         counts += [pc.count_substring_regex(texts, pattern) for pattern in self.patterns.values()]
         return np.column_stack(counts)
 
 
-WRITTEN_VOTERS = Voters({name: terms.split() for name, terms in _LEXICONS.items()}, {}, _PATTERNS)
+WRITTEN_VOTERS = Voters({name: terms.split() for name, terms in _LEXICONS.items()}, [], _PATTERNS)
 
 
 def with_mined_voters(voters: Voters, examples: DataFrame, max_terms: int) -> Voters:
@@ -85,13 +90,17 @@ def with_mined_voters(voters: Voters, examples: DataFrame, max_terms: int) -> Vo
 
     ``examples`` is a bounded sample of rows (doc_id, text, toxic) without nulls.
     """
-    originals = _without_near_copies(examples)
-    n_texts, n_toxic = originals.agg(F.count("*"), F.count_if("toxic")).first()
-    if n_toxic in (0, n_texts):
+    n_words = F.greatest(F.regexp_count("text", F.lit(r"\S+")), F.lit(_SHORT_TEXT_WORDS))
+    weight = F.ceil(_WEIGHT_STEPS * _SHORT_TEXT_WORDS / n_words) / _WEIGHT_STEPS
+    originals = _without_near_copies(examples.withColumn("weight", weight))
+    toxic_weight = F.sum(F.when(F.col("toxic"), F.col("weight")))
+    n_texts, share = originals.agg(F.count("*"), toxic_weight / F.sum("weight")).first()
+    if share in (None, 1):
         return voters
-    counted = originals.mapInArrow(_count_terms, "term string, stem boolean, bad long, good long")
+    schema = "term string, stem boolean, bad double, good double"
+    counted = originals.select("text", "toxic", "weight").mapInArrow(_count_terms, schema)
     terms = counted.groupBy("term", "stem").agg(*(F.sum(n).alias(n) for n in ("bad", "good")))
-    bad, good, share = F.col("bad"), F.col("good"), n_toxic / n_texts
+    bad, good = F.col("bad"), F.col("good")
     evidence = sum(
         F.when(seen > 0, seen * F.log(seen / (expected * (bad + good)))).otherwise(0)
         for seen, expected in [(bad, share), (good, 1 - share)]
@@ -100,18 +109,31 @@ def with_mined_voters(voters: Voters, examples: DataFrame, max_terms: int) -> Vo
     proven = marking.where(evidence >= math.log(_TERMS_PER_TEXT * n_texts))
     mined = proven.orderBy(evidence.desc(), "term", "stem").take(max_terms)
     words = _dealt("mined_words", [row.term for row in mined if not row.stem], _WORD_VOTERS)
-    stems = _dealt("mined_stems", [row.term for row in mined if row.stem], _STEM_VOTERS)
-    return Voters({**voters.words, **words}, {**voters.stems, **stems}, voters.patterns)
+    stems = [row.term for row in mined if row.stem]
+    return Voters({**voters.words, **words}, [*voters.stems, *stems], voters.patterns)
+
+
+def _word_hits(words: Words, lists: Sequence[Sequence[str]]) -> list[np.ndarray]:
+    """Per list, how often each text has one of its words."""
+    found = words.only(_is_among(words.distinct, [term for terms in lists for term in terms]))
+    return [found.per_text(_is_among(found.distinct, terms)[found.codes]) for terms in lists]
+
+
+def _stem_hits(words: Words, stems: Sequence[str]) -> list[np.ndarray]:
+    """Per voter, how often each text has a word that begins with a stem.
+
+    The whole word chooses the voter, so several forms of one stem are several votes. Harmless words
+    share stems too, so all of these voters abstain on a long text with few such words.
+    """
+    beginnings = (pc.utf8_slice_codeunits(words.distinct, 0, n) for n in _STEM_LETTERS)
+    found = words.only(np.logical_or.reduce([_is_among(some, stems) for some in beginnings]))
+    is_dense = found.once_per_text().per_text() * _SHORT_TEXT_WORDS >= words.per_text()
+    voters = (found.hashes() % _STEM_VOTERS)[found.codes]
+    return [found.per_text(voters == voter) * is_dense for voter in range(_STEM_VOTERS)]
 
 
-def _listed(forms: Sequence[pa.Array], lists: Mapping[str, Sequence[str]]) -> np.ndarray:
-    """Per word, one bit for each list that holds any of its forms."""
-    bits: dict[str, int] = {}
-    for position, terms in enumerate(lists.values()):
-        bits |= {term: bits.get(term, 0) | 1 << position for term in terms}
-    terms, values = pa.array(list(bits), forms[0].type), np.array([*bits.values(), 0])
-    places = (pc.index_in(form, terms).fill_null(len(bits)).to_numpy() for form in forms)
-    return np.bitwise_or.reduce([values[some] for some in places])
+def _is_among(forms: pa.Array, terms: Sequence[str]) -> np.ndarray:
+    return np.array(pc.is_in(forms, pa.array(terms, forms.type)))
 
 
 def _dealt(name: str, terms: list[str], voters: int) -> dict[str, list[str]]:
@@ -131,7 +153,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     firsts = [np.unique(one, return_index=True)[1] for one in to_matrix(signatures["hashes"]).T]
     original = np.bincount(np.concatenate(firsts), minlength=len(signatures)) == _MIN_HASHES
     kept = examples.sparkSession.createDataFrame(signatures.select(["doc_id"]).filter(original))
-    return stored.join(F.broadcast(kept), "doc_id", "left_semi").select("text", "toxic")
+    return stored.join(F.broadcast(kept), "doc_id", "left_semi")
 
 
 def _min_hashes(texts: pa.Array) -> pa.Array:
@@ -144,17 +166,18 @@ def _min_hashes(texts: pa.Array) -> pa.Array:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The toxic and the other texts that hold each word and each stem."""
+    """The weight of the toxic and of the other texts that hold each word and each stem."""
     for batch in text_pieces(batches):
-        words, toxic = plain_words(batch["text"]), np.array(batch["toxic"])
+        words = plain_words(batch["text"]).once_per_text()
+        toxic, weights = np.array(batch["toxic"]), batch["weight"].to_numpy()
         for letters in (None, *_STEM_LETTERS):
             forms = pc.utf8_slice_codeunits(words.distinct, 0, letters).dictionary_encode()
-            owners, codes, _ = words.tally(forms.indices.to_numpy()[words.codes])
-            terms = forms.dictionary
+            owners, codes, n_forms = words.tally(forms.indices.to_numpy()[words.codes])
+            terms, seen = forms.dictionary, weights[owners] * np.minimum(n_forms, _FORMS_PER_TEXT)
             counts = {
                 "term": terms,
                 "stem": np.full(len(terms), letters is not None),
-                "bad": np.bincount(codes[toxic[owners]], minlength=len(terms)),
-                "good": np.bincount(codes[~toxic[owners]], minlength=len(terms)),
+                "bad": np.bincount(codes, seen * toxic[owners], len(terms)).astype(float),
+                "good": np.bincount(codes, seen * ~toxic[owners], len(terms)).astype(float),
             }
             yield pa.record_batch(counts).filter(pc.utf8_length(terms).to_numpy() >= (letters or 0))

@@ -38,6 +38,17 @@ class Words(NamedTuple):
         pairs, counts = np.unique(self.owners << 32 | labels.astype(np.int64), return_counts=True)
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
+    def only(self, wanted: np.ndarray) -> "Words":
+        """The occurrences of those distinct words for which ``wanted`` is true."""
+        kept = np.flatnonzero(wanted[self.codes])
+        codes = (np.cumsum(wanted) - 1)[self.codes[kept]]
+        return Words(self.distinct.filter(wanted), codes, self.owners[kept], self.n_texts)
+
+    def once_per_text(self) -> "Words":
+        """The different words of each text, no longer in the order in which it has them."""
+        owners, codes, _ = self.tally(self.codes)
+        return self._replace(codes=codes, owners=owners)
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The stretches between ASCII white space, as they are written."""

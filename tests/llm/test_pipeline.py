@@ -25,7 +25,7 @@ def test_each_stage_takes_effect(spark, medium_tables, tmp_path, monkeypatch):
     )
     assert all(stage.dtypes == docs.dtypes for stage in stages[:-1])
     assert harmless > good > unique > mixed == encoded == set(rows_of(result, "doc_id"))
-    assert len(toxic & harmless) < 0.4 * len(toxic) and len(junk & good) < 0.1 * len(junk)
+    assert len(toxic & harmless) < 0.2 * len(toxic) and len(junk & good) < 0.1 * len(junk)
     assert len(clean & good) > 0.97 * len(clean)
     assert stages[2].select("text").distinct().count() == len(unique)
     before, after = (stage.agg(F.sum("n_chars")).first()[0] for stage in stages[2:4])

@@ -3,10 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stocktide.llm.label_model import fit_label_model
 from stocktide.llm.toxicity import drop_toxic, fit_toxicity
+from stocktide.llm.toxicity_voters import Voters, with_mined_voters
+from stocktide.llm.words import plain_words
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, rows_of
 
 LABELS = "doc_id long, toxic int"
@@ -14,6 +17,7 @@ LABELS = "doc_id long, toxic int"
 # The abuse in these tests is made up; the slang is in no lexicon and has to be learned.
 INSULTS = ["idiot", "loser", "scum", "disgusting", "shut up", "you moron"]
 SLANG = ["quaxil", "jorwhy", "yecchu", "whoxxa", "xuqqoy"]
+INFLECTED = [f"wyxq{first}{second}" for first in "aeiou" for second in "bdfgklmnprst"]
 
 
 def abusive(number, terms):
@@ -61,6 +65,24 @@ def test_slang_is_mined_but_not_the_words_of_a_much_copied_text(model):
     assert set(SLANG) <= mined and "marmalade" not in mined
 
 
+def test_a_stem_is_mined_from_three_short_texts_but_not_their_common_words(spark):
+    rows = [(n, abusive(n, INFLECTED), True) for n in range(3)]
+    rows += [(n, prose(n, 5000), False) for n in range(3, 100)] + [(100, "", False)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
+    mined = with_mined_voters(Voters({}, [], {}), examples, max_terms=100)
+    assert mined == Voters({}, ["wyxq"], {})
+
+
+def test_forms_of_a_stem_are_separate_votes_and_a_stray_one_in_a_long_text_is_none():
+    texts = pa.array([" ".join(INFLECTED), "Wyxqab!", f"{prose(1, 900)} wyxqab quaxil", ""])
+    voters = Voters({"slang": SLANG}, ["wyxq"], {})
+    fired = voters.hits(texts, plain_words(texts)) > 0
+    assert fired.shape[1] == len(voters.names())
+    assert fired[:, 0].tolist() == [False, False, True, False]
+    assert fired[:, 1:].sum(axis=1).tolist() == [3, 1, 0, 0]
+    assert not voters.hits(texts[3:], plain_words(texts[3:])).any()
+
+
 def test_odd_rows_are_scored_and_kept_whole(spark, model):
     docs = documents(spark, ODD_ROWS, clashing=True)
     assert rows_of(drop_toxic(docs, model)) == rows_of(docs)
