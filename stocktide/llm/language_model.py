@@ -22,6 +22,9 @@ from stocktide.llm.unigrams import Unigrams, tokenize
 from stocktide.llm.words import Words, scramble
 from stocktide.session import checkpointed
 
+# Repeated n-grams are hoped to make a filter at most this many times smaller.
+_HOPED_REPEATS = 4
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -80,16 +83,13 @@ def score_documents(
         scores = {"score": tokens.per_text(np.log10(chances))}
         return pa.record_batch(kept | base.tally(tokens, hashes) | scores)
 
-    learned = rows.where("training")
-    shards = checkpointed(ngram_store.build_filter(learned, keys_of, settings.block_bytes))
     results = StructType.fromDDL(f"{unigrams.TALLY_COLUMNS}, score double")
     schema = StructType(rows.schema.fields[:2] + results.fields)
-    if (shards.agg(F.sum(F.length("words"))).first()[0] or 0) <= settings.broadcast_bytes:
-        scored = ngram_store.read_broadcast(shards, rows, score, schema)
+    shards = _filter_to_broadcast(rows.where("training"), base.total, keys_of, settings)
+    if shards is None:
+        scored = ngram_store.read_shuffled(rows, keys_of, score, schema, settings.block_bytes)
     else:
-        scored = ngram_store.read_shuffled(
-            shards, rows, keys_of, score, schema, settings.block_bytes
-        )
+        scored = ngram_store.read_broadcast(shards, rows, score, schema)
 
     tallies = checkpointed(scored.withColumn("row", F.monotonically_increasing_id()))
     train_tokens = F.lit(base.total).cast("long").alias("train_tokens")
@@ -98,6 +98,17 @@ def score_documents(
     )
 
 
+def _filter_to_broadcast(
+    learned: DataFrame, n_tokens: int, keys_of: ngram_store.KeysOf, settings: ModelSettings
+) -> DataFrame | None:
+    """The stored filter if its measured size allows a broadcast; it isn't built without hope."""
+    if log_bloom.most_bytes(n_tokens * settings.order) > _HOPED_REPEATS * settings.broadcast_bytes:
+        return None
+    shards = checkpointed(ngram_store.build_filter(learned, keys_of, settings.block_bytes))
+    size = shards.agg(F.sum(F.length("words"))).first()[0] or 0
+    return shards if size <= settings.broadcast_bytes else None
+
+
 def _ngram_keys(tokens: Words, hashes: np.ndarray, order: int, n_shards: int) -> np.ma.MaskedArray:
     """Row n - 1 holds the keys of the n-grams that end at each token.
 

@@ -24,11 +24,16 @@ _BITS_SET = 5
 _COUNTS = np.append(0, np.sqrt(2.0 ** np.arange(64) * (2.0 ** np.arange(1, 65) - 1)))
 
 
+def most_bytes(n_grams: int) -> int:
+    """About the size of a filter of that many n-grams if none of them is repeated."""
+    return n_grams * _BITS_PER_EVENT // 8
+
+
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The words of the shard that holds these distinct keys."""
     levels = np.frexp(counts)[1]
     words = np.zeros(8 + int(levels.sum()) * _BITS_PER_EVENT // 64, np.uint64)
-    for level in range(1, levels.max() + 1):
+    for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
         np.bitwise_or.at(words, *_event(keys, level, np.uint64(len(words))))
     return words

@@ -2,14 +2,16 @@
 
 Each task cuts its texts into blocks. A block's distinct keys travel as one row per shard, which
 holds the compressed gaps between them. A filter within the size limit is broadcast. A larger one
-stays in its shards: blocks send their keys there and get the levels back. Both routes read the very
-same bits.
+is never stored: the keys that fill a shard also probe it, and each block gets its levels back. Both
+routes read the very same bits.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,14 +68,9 @@ def read_broadcast(
 
 
 def read_shuffled(
-    shards: DataFrame,
-    rows: DataFrame,
-    keys_of: KeysOf,
-    read: Reader,
-    schema: StructType,
-    block_bytes: int,
+    rows: DataFrame, keys_of: KeysOf, read: Reader, schema: StructType, block_bytes: int
 ) -> DataFrame:
-    """Apply ``read`` to each block of the rows, after asking the shards for its levels."""
+    """Count the ``training`` rows and apply ``read`` to all rows, with one shuffle of the keys."""
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, block_bytes):
@@ -82,8 +79,8 @@ def read_shuffled(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, stored in zip(batch["block"], batch["rows"]):
-                keys, _ = _counted_keys(pa.ipc.open_stream(stored.as_buffer()), keys_of)
-                asked = _by_shard(keys)
+                keys, counts = _learned_keys(list(pa.ipc.open_stream(stored.as_buffer())), keys_of)
+                asked = _by_shard(keys, counts=counts)
                 yield asked.append_column("block", pa.repeat(number, len(asked)))
 
     def apply(stored: pa.Table, answers: pa.Table) -> pa.Table:
@@ -97,10 +94,11 @@ def read_shuffled(
     # Blocks are stored, since a retried task might cut them differently than they were asked for.
     blocks = rows.mapInArrow(store, "rows binary")
     blocks = checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
-    asked = blocks.mapInArrow(ask, "shard long, gaps binary, block long")
-    together = asked.unionByName(shards, allowMissingColumns=True).repartition("shard")
-    words_first = together.sortWithinPartitions("shard", F.asc_nulls_first("block"))
-    answers = words_first.mapInArrow(_answer, "block long, shard long, levels binary")
+    asked = blocks.mapInArrow(ask, "shard long, gaps binary, counts binary, block long")
+    # Rows are doubled behind the shuffle, so that a task sees them twice without holding them.
+    turn = F.explode(F.sequence(2 * F.col("shard"), 2 * F.col("shard") + 1))
+    twice = asked.repartition("shard").withColumn("turn", turn).sortWithinPartitions("turn")
+    answers = twice.mapInArrow(_fill_and_answer, "block long, shard long, levels binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
 
 
@@ -128,8 +126,15 @@ def _serialized(block: list[pa.RecordBatch]) -> bytes:
 def _counted_keys(
     block: Iterable[pa.RecordBatch], keys_of: KeysOf
 ) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([keys_of(piece["text"]) for piece in block])
-    return np.unique(keys, return_counts=True)
+    keys = (keys_of(piece["text"]) for piece in block if len(piece))
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
+
+
+def _learned_keys(block: list[pa.RecordBatch], keys_of: KeysOf) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all rows, and how often the ``training`` rows have each."""
+    learned, counts = _counted_keys((one.filter(one["training"]) for one in block), keys_of)
+    others, _ = _counted_keys((one.filter(pc.invert(one["training"])) for one in block), keys_of)
+    return _summed([learned, others], [counts, np.zeros(len(others), np.int64)])
 
 
 def _by_shard(ascending_keys: np.ndarray, /, **columns: np.ndarray) -> pa.RecordBatch:
@@ -157,16 +162,26 @@ def _hashes(gaps: pa.Array) -> list[np.ndarray]:
 
 
 def _fill_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(batches)
+    shard = first["shard"][0].as_py()
+    words = _shard_words(shard, chain([first], batches))
+    yield pa.record_batch({"shard": [shard], "words": [words.tobytes()]})
+
+
+def _shard_words(shard: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     hashes, counts = [], []
     for batch in batches:
-        shard = batch["shard"][0].as_py()
-        hashes += _hashes(batch["gaps"])
-        counts += _unpacked(batch["counts"])
+        hashes.append(np.concatenate(_hashes(batch["gaps"])))
+        counts.append(np.concatenate(_unpacked(batch["counts"])))
         if sum(map(len, hashes[1:])) > _KEYS_PER_MERGE:
-            hashes, counts = ([merged] for merged in _summed(hashes, counts))
+            hashes, counts = ([merged] for merged in _seen(hashes, counts))
+    distinct, totals = _seen(hashes, counts)
+    return log_bloom.build_shard(_keys(shard, distinct), totals)
+
+
+def _seen(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     distinct, totals = _summed(hashes, counts)
-    words = log_bloom.build_shard(_keys(shard, distinct), totals)
-    yield pa.record_batch({"shard": [shard], "words": [words.tobytes()]})
+    return distinct[totals > 0], totals[totals > 0]
 
 
 def _summed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -178,18 +193,17 @@ def _keys(shard: int, hashes: np.ndarray) -> np.ndarray:
     return hashes.astype(np.uint64) | shard << SHARD_SHIFT
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream through each shard's words and then the questions to it."""
-    current: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for rows in (batch[stretch] for stretch in runs(batch["shard"].to_numpy())):
-            shard = rows["shard"][0].as_py()
-            if rows["words"][0].is_valid:
-                current = {shard: np.frombuffer(rows["words"][0].as_py(), np.uint64)}
-                rows = rows[1:]
-            if len(rows):
-                levels = _levels(current.get(shard, np.zeros(0, np.uint64)), shard, rows["gaps"])
-                yield rows.select(["block", "shard"]).append_column("levels", levels)
+def _fill_and_answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream through each shard's rows twice: in an even turn to fill it, in the next to probe."""
+    stretches = (batch[one] for batch in batches for one in runs(batch["turn"].to_numpy()))
+    turns = groupby(stretches, lambda rows: rows["turn"][0].as_py())
+    for turn, counted in turns:
+        shard = turn // 2
+        words = _shard_words(shard, counted)
+        _, questions = next(turns)
+        for rows in questions:
+            levels = _levels(words, shard, rows["gaps"])
+            yield rows.select(["block", "shard"]).append_column("levels", levels)
 
 
 def _levels(words: np.ndarray, shard: int, gaps: pa.Array) -> pa.Array:

@@ -71,6 +71,17 @@ def test_scores_match_a_plain_model_on_either_route(spark, order):
     assert broadcast[:, -1] == pytest.approx(expected[:, -1], rel=0.05, abs=2)
 
 
+def test_a_filter_that_turns_out_too_large_gives_the_same_scores(spark):
+    docs, training = documents(spark, [(n, prose(n, 30)) for n in range(9)]), F.col("doc_id") == 4
+    # So many shards that some are asked for n-grams without having any.
+    sparse = ModelSettings(shard_keys=1, block_bytes=500)
+    broadcast, shuffled = (
+        rows_of(score_documents(docs, training, one), "doc_id", "score")
+        for one in (sparse, replace(sparse, broadcast_bytes=100))
+    )
+    assert shuffled == broadcast
+
+
 def test_held_out_text_in_the_learned_order_beats_the_same_words_reversed(spark):
     text = prose(1, 200)
     rows = [(n, prose(n, 200)) for n in range(1, 9)]
