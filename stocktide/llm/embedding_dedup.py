@@ -6,8 +6,8 @@
 2. Every shard builds a graph (:mod:`stocktide.llm.pruned_graph`), and each node's lists are united.
 3. Every node searches all shards of its nearest cells, and each match is verified in double
    precision. Tasks return counts and spanning links, never all pairs.
-4. A sample of nodes is compared with all nodes. If the search found too few of their links, it is
-   repeated with more cells and a wider beam.
+4. A sample with enough linked nodes is compared with all nodes (:mod:`stocktide.llm.vector_audit`).
+   Until it proves the wanted recall, the search is repeated with more cells and a wider beam.
 """
 
 import logging
@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm import pruned_graph
-from stocktide.llm.batches import pieces, to_lists, to_matrix
+from stocktide.llm.batches import to_lists, to_matrix
 from stocktide.llm.components import with_component_ids
-from stocktide.llm.frames import bounded_sample, sum_vectors
 from stocktide.llm.pruned_graph import NONE
-from stocktide.llm.vector_cells import by_length, fit_cells, unit_vectors
+from stocktide.llm.vector_audit import draw_audit, linked_to_prove
+from stocktide.llm.vector_cells import fit_cells, unit_vectors
 from stocktide.llm.vector_crowds import split_off_crowds
 from stocktide.llm.vector_matches import MATCHES, QUERIES_AT_ONCE, tally_pairs
 from stocktide.operators.joins import join_spread
@@ -38,7 +38,10 @@ _log = logging.getLogger(__name__)
 # The search is in single precision, so it offers everything this close to the threshold.
 _SEARCH_SLACK = 1e-4
 
-_AUDIT_PIECE_SIZE = 2**19
+# More cells part more near pairs. Beyond this many, the probes grow with the cube root of their
+# number, which keeps the share of pairs that meet about level.
+_FEW_CELLS = 16
+
 _SHARD = ["length", "cell", "part"]
 
 
@@ -49,13 +52,16 @@ class GraphSettings:
     Attributes:
         shard_rows: about the most vectors in a shard, and the most queries in a task's block.
         homes: the nearest cells whose shards a vector joins.
-        probes: the nearest cells in which it is searched for at first; at least ``homes``.
+        probes: the nearest cells in which it is searched for at first, and more if there are many
+            cells; at least ``homes``.
         degree: a node's neighbours in each of its shards.
         alpha: above 1, pruning keeps some longer edges.
         beam: the nodes that a search holds at first.
         crowd_rows: about the near copies from which on they are counted instead of searched.
-        sample_rows: the most vectors on which the cells and the centres of crowds are fitted.
-        audit_rows: the most vectors whose links are counted by brute force.
+        sample_rows: the most vectors on which the cells and the centres of crowds are fitted, and
+            about the most that the audit adds in a step.
+        audit_rows: about the vectors whose links are counted by brute force at first.
+        audit_linked: the audit grows until at least this many of them have a link, or it has all.
         least_recall: the share of those links that the search must find.
     """
 
@@ -68,8 +74,14 @@ class GraphSettings:
     crowd_rows: int = 512
     sample_rows: int = 20_000
     audit_rows: int = 2_000
+    audit_linked: int = 300
     least_recall: float = 0.95
 
+    def for_cells(self, n_cells: int) -> "GraphSettings":
+        """These settings with the probes that a first search among so many cells needs."""
+        growth = math.cbrt(max(1, n_cells / _FEW_CELLS))
+        return replace(self, probes=math.ceil(self.probes * growth))
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.9, settings: GraphSettings = GraphSettings()
@@ -81,7 +93,8 @@ def near_duplicate_vectors(
     null or non-finite component, links with nothing. ``component_id`` is the smallest id that links
     lead to, and ``kept`` tells whether that is the row's own. Every row is returned and counted,
     also if it is repeated or its id is null. Other columns are ignored, and an empty table gives an
-    empty one.
+    empty one. ``audited_recall`` is the share of links found for the vectors that were searched:
+    exact if the audit took in all of them, and otherwise a lower confidence bound.
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
@@ -117,11 +130,14 @@ def _audited_matches(
         return checkpointed(of_crowds), 1.0
     wanted_cells = math.ceil(2 * settings.homes * n_others / settings.shard_rows)
     cells = fit_cells(others, wanted_cells, settings.sample_rows)
+    settings = settings.for_cells(cells.size())
+    linked = max(settings.audit_linked, linked_to_prove(settings.least_recall))
+    audit = draw_audit(points, others, threshold, linked, settings.audit_rows, settings.sample_rows)
     routed = checkpointed(others.withColumn("cells", cells.nearest("vector", settings.probes)))
     graph = checkpointed(_united_graph(routed, settings))
     while True:
         matches = checkpointed(_search(routed, graph, threshold, settings).union(of_crowds))
-        recall = _audit(points, others, matches, threshold, settings.audit_rows)
+        recall = audit.recall(matches)
         if recall >= settings.least_recall or settings.beam >= n_others:
             return matches, recall
         settings = replace(settings, probes=2 * settings.probes, beam=2 * settings.beam)
@@ -251,27 +267,3 @@ def _is_reported_here(queries: pa.Table, members: pa.Table, homes: int) -> np.nd
 def _with_found(points: DataFrame, matches: DataFrame) -> DataFrame:
     totals = matches.groupBy("node").agg(F.sum("found").alias("found"))
     return points.join(totals, "node", "left").fillna(0, "found")
-
-
-def _audit(
-    points: DataFrame, searched: DataFrame, matches: DataFrame, threshold: float, audit_rows: int
-) -> float:
-    """The recall for a sample of the searched points, by link or by node, whichever is lower."""
-    sample = _with_found(bounded_sample(searched, "check", audit_rows), matches).toArrow()
-    sampled = by_length(sample["vector"].combine_chunks())
-
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        counts = np.zeros(audit_rows)
-        for batch in batches:
-            for block in (batch[piece] for piece in pieces(batch["vector"], _AUDIT_PIECE_SIZE)):
-                for length, (rows, vectors) in by_length(block["vector"]).items():
-                    if length in sampled:
-                        places, wanted = sampled[length]
-                        near = wanted @ vectors.T >= threshold
-                        counts[places] += near @ block["count"].to_numpy()[rows]
-        yield counts
-
-    exact = sum_vectors(points.select("vector", "count"), count_links, audit_rows)
-    exact = exact[: len(sample)] - sample["count"].to_numpy()
-    found, exact = sample["found"].to_numpy()[exact > 0], exact[exact > 0]
-    return float(min(found.sum() / exact.sum(), (found / exact).mean())) if len(exact) else 1.0

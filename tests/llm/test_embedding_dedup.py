@@ -10,6 +10,8 @@ from stocktide.llm import pruned_graph
 from stocktide.llm.batches import from_matrix
 from stocktide.llm.components import smallest_reachable
 from stocktide.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
+from stocktide.llm.vector_audit import Audit
+from stocktide.llm.vector_cells import fit_cells
 from stocktide.llm.vector_crowds import split_off_crowds
 from tests.llm.corpus import in_order, rows_of, with_clashing_columns
 
@@ -39,6 +41,15 @@ def touching_crowds():
     return np.vstack([members, around, members[:30], around[:5]])
 
 
+def barely_linked(n_vectors, n_partners):
+    """Random vectors, and for the first ones a partner at a cosine of 0.91."""
+    chance = np.random.default_rng(3)
+    base = unit(chance.normal(size=(n_vectors, 64)))
+    firsts, aside = base[:n_partners], chance.normal(size=(n_partners, 64))
+    aside = unit(aside - (aside * firsts).sum(axis=1, keepdims=True) * firsts)
+    return base, 0.91 * firsts + math.sqrt(1 - 0.91**2) * aside
+
+
 def found_and_true(spark, settings, make_vectors=planted_vectors):
     vectors = make_vectors()
     table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": from_matrix(vectors)})
@@ -86,6 +97,37 @@ def test_the_audit_widens_a_search_that_finds_too_little(spark):
     assert recall >= found.audited_recall.max() - 1e-9 >= 0.97
 
 
+def test_rare_links_are_found_though_the_first_audit_sample_has_none(spark):
+    weak = GraphSettings(shard_rows=256, homes=1, probes=1, audit_rows=20)
+    found, linked = found_and_true(spark, weak, lambda: np.vstack(barely_linked(2000, 12)))
+    assert found.n_links.sum() == linked.sum() == 24
+    assert (found.audited_recall == 1).all()
+
+
+def test_a_partial_audit_reports_a_bound_below_the_true_recall(spark):
+    partial = GraphSettings(audit_rows=200)
+    found, linked = found_and_true(spark, partial, lambda: np.vstack(barely_linked(800, 800)))
+    assert 0.95 <= found.audited_recall.max() < found.n_links.sum() / linked.sum()
+
+
+def test_two_lucky_nodes_prove_little_unless_they_are_all_that_have_links(spark):
+    linked = pa.table({"node": [1, 2], "links": [1, 1]})
+    matches = spark.createDataFrame([(1, 1), (2, 1)], "node long, found long")
+    assert Audit(linked, is_whole=False).recall(matches) < 0.5
+    assert Audit(linked, is_whole=True).recall(matches) == 1
+    assert Audit(linked[:0], is_whole=False).recall(matches) == 0
+
+
+def test_near_pairs_still_meet_among_a_thousand_cells(spark):
+    base, partners = barely_linked(3000, 3000)
+    pairs = spark.createDataFrame(pa.table({"a": from_matrix(base), "b": from_matrix(partners)}))
+    cells = fit_cells(pairs.selectExpr("a as vector"), 1000, sample_rows=3000)
+    probes = GraphSettings().for_cells(cells.size()).probes
+    routed = pairs.select(*(cells.nearest(side, probes).alias(side) for side in "ab"))
+    met = routed.where("arrays_overlap(a, slice(b, 1, 2)) or arrays_overlap(b, slice(a, 1, 2))")
+    assert met.count() >= 0.97 * len(base)
+
+
 def test_crowds_that_touch_each_other_and_their_surroundings_are_linked_exactly(spark):
     small = GraphSettings(shard_rows=128, crowd_rows=200)
     found, linked = found_and_true(spark, small, touching_crowds)
