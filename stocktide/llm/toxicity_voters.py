@@ -52,6 +52,9 @@ _TERMS_PER_TEXT = 100
 # Any term turns up by chance in a long enough text, so a longer one than this counts for less.
 _SHORT_TEXT_WORDS = 400
 
+# This many matches of stems within a short text's length are a passage; two often meet by chance.
+_PASSAGE_MATCHES = 3
+
 # A text's weight is a whole multiple of one over this, so that no sum depends on its order.
 _WEIGHT_STEPS = 256
 
@@ -123,13 +126,25 @@ def _stem_hits(words: Words, stems: Sequence[str]) -> list[np.ndarray]:
     """Per voter, how often each text has a word that begins with a stem.
 
     The whole word chooses the voter, so several forms of one stem are several votes. Harmless words
-    share stems too, so all of these voters abstain on a long text with few such words.
+    share stems too, so in a long text with few such words only those count that stand together in
+    a passage, wherever it lies.
     """
     beginnings = (pc.utf8_slice_codeunits(words.distinct, 0, n) for n in _STEM_LETTERS)
-    found = words.only(np.logical_or.reduce([_is_among(some, stems) for some in beginnings]))
+    has_stem = np.logical_or.reduce([_is_among(some, stems) for some in beginnings])
+    found = words.only(has_stem)
     is_dense = found.once_per_text().per_text() * _SHORT_TEXT_WORDS >= words.per_text()
+    places = np.flatnonzero(has_stem[words.codes])
+    counted = is_dense[found.owners] | _is_in_passage(places, found.owners)
     voters = (found.hashes() % _STEM_VOTERS)[found.codes]
-    return [found.per_text(voters == voter) * is_dense for voter in range(_STEM_VOTERS)]
+    return [found.per_text((voters == voter) & counted) for voter in range(_STEM_VOTERS)]
+
+
+def _is_in_passage(places: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each match, by its place among the words, is one of enough in a sliding window."""
+    neighbours = np.arange(len(places) - _PASSAGE_MATCHES + 1)[:, None] + range(_PASSAGE_MATCHES)
+    first, last = neighbours[:, 0], neighbours[:, -1]
+    is_close = (places[last] - places[first] < _SHORT_TEXT_WORDS) & (owners[first] == owners[last])
+    return np.bincount(neighbours[is_close].ravel(), minlength=len(places)) > 0
 
 
 def _is_among(forms: pa.Array, terms: Sequence[str]) -> np.ndarray:

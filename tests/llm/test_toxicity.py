@@ -83,6 +83,22 @@ def test_forms_of_a_stem_are_separate_votes_and_a_stray_one_in_a_long_text_is_no
     assert not voters.hits(texts[3:], plain_words(texts[3:])).any()
 
 
+def test_stems_vote_on_a_passage_anywhere_in_a_text_of_any_length():
+    filler, passage = "calm " * 15_000, " ".join(INFLECTED[:30])
+    cases = [
+        (f"{passage} {filler}", 30),
+        (f"{filler} {passage} {filler}", 30),
+        (f"{filler} {passage}", 30),
+        ("wyxqab calm " * 7_000, 7_000),
+        (f"wyxqab {filler} wyxqab {'calm ' * 397} wyxqed wyxqed", 3),
+        (f"{filler} wyxqab {'calm ' * 398} wyxqed wyxqed", 0),
+        (f"wyxqab {filler}", 0),
+    ]
+    texts = pa.array(text for text, _ in cases)
+    hits = Voters({}, ["wyxq"], {}).hits(texts, plain_words(texts))
+    assert hits.sum(axis=1).tolist() == [expected for _, expected in cases]
+
+
 def test_odd_rows_are_scored_and_kept_whole(spark, model):
     docs = documents(spark, ODD_ROWS, clashing=True)
     assert rows_of(drop_toxic(docs, model)) == rows_of(docs)
