@@ -23,30 +23,37 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 # No vote weighs more than this score, so that a few endless pages can't decide for a host.
 _FULL_VOTE = 5_000
 
+# A host's winners travel with each of its pages up to this many; more are matched by a join.
+_CARRIED_PATHS = 32
+
 
 def host_of(url: Column | str) -> Column:
     """A URL's host in lower case, without user and port; null if it has none."""
     return F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
 
 
-def winning_paths(
-    pages: DataFrame, templates: int = 4, min_votes: int = 2, min_share: float = 0.25
-) -> DataFrame:
-    """Rows (host, place, path, votes): up to ``templates`` paths per host, the first from 1.
+def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.25) -> DataFrame:
+    """Rows (host, place, path, votes): every path with enough backing, the first in place 1.
 
-    A path needs ``min_votes`` pages, and ``min_share`` of the weight of its host's first path. Ties
-    go to the path that sorts first. Pages without a host or without text don't vote.
+    A path needs ``min_votes`` pages, and ``min_share`` of the weight of its host's heaviest path.
+    Places go by the share of weight that a path wins among the pages that have it, since what holds
+    the article in one template may hold a teaser in another. Ties go to the heavier path, then to
+    the one that sorts first. Pages without a host or without text don't vote.
     """
     hosted = pages.select(host_of("url").alias("host"), "html").dropna(subset="host")
-    ballot = map_values(whole_text("html"), _ballots, "path string, weight long").alias("ballot")
-    by_path = hosted.select("host", ballot).select("host", "ballot.*").groupBy("host", "path")
-    votes = by_path.agg(F.count("path").alias("votes"), F.sum("weight").alias("weight"))
-    by_weight = Window.partitionBy("host").orderBy(F.desc("weight"), "path")
+    kind = "array<struct<path: string, chosen: boolean, weight: long>>"
+    ballots = hosted.select("host", F.inline_outer(map_values(whole_text("html"), _ballots, kind)))
+    votes = ballots.groupBy("host", "path").agg(
+        F.count_if("chosen").alias("votes"),
+        F.sum(F.when(F.col("chosen"), F.col("weight"))).alias("won"),
+        F.sum("weight").alias("offered"),
+    )
+    by_host = Window.partitionBy("host")
     backed = votes.where(F.col("votes") >= min_votes)
-    placed = backed.withColumn("place", F.row_number().over(by_weight))
-    leaders = placed.where(F.col("place") <= templates)
-    leaders = leaders.withColumn("needed", min_share * F.first("weight").over(by_weight))
-    return leaders.where("weight >= needed").select("host", "place", "path", "votes")
+    backed = backed.withColumn("needed", min_share * F.max("won").over(by_host))
+    by_share = by_host.orderBy(F.try_divide("won", "offered").desc(), F.desc("won"), "path")
+    place = F.row_number().over(by_share).alias("place")
+    return backed.where("won >= needed").select("host", place, "path", "votes")
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -63,20 +70,52 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
         winners: the :func:`winning_paths` of an earlier crawl; by default those of ``pages``.
     """
     winners = winning_paths(pages) if winners is None else winners
-    in_order = F.array_sort(F.collect_list(F.struct("place", "path")))["path"]
-    per_host = checkpointed(winners.groupBy("host").agg(F.array_join(in_order, " ").alias("paths")))
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    joined = join_lookup(hosted, per_host, ["host"], "left")
+    joined = _with_winners(hosted, winners)
     schema = StructType(hosted.schema.fields[:2])
     schema.add("text", "string").add("path", "string").add("by_consensus", "boolean")
     html = whole_text("html").alias("html")
     return joined.select("page_id", "url", html, "paths").mapInArrow(_extract_pages, schema)
 
 
+def _with_winners(pages: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add ``paths``: winners of the page's host by place, among them all that the page has."""
+    is_varied = F.count("*").over(Window.partitionBy("host")) > _CARRIED_PATHS
+    winners = checkpointed(winners.select("host", "place", "path", is_varied.alias("varied")))
+    per_host, varied = _listed(winners.where("not varied"), ["host"]), winners.where("varied")
+    if varied.isEmpty():
+        return join_lookup(pages, per_host, ["host"], "left")
+
+    hosts, page = checkpointed(varied.select("host").distinct()), ["host", "digest"]
+    plain, others = (join_lookup(pages, hosts, ["host"], how) for how in ("left_anti", "left_semi"))
+    others = others.withColumn("digest", F.sha2("html", 256))
+    paths = map_values(whole_text("html"), _container_paths, "array<string>")
+    held = checkpointed(others.select(*page, F.explode_outer(paths).alias("path")).distinct())
+    per_page = _listed(join_lookup(held, varied, ["host", "path"]), page)
+    matched = join_lookup(others, per_page, page, "left").drop("digest")
+    return join_lookup(plain, per_host, ["host"], "left").unionByName(matched)
+
+
+def _listed(winners: DataFrame, keys: list[str]) -> DataFrame:
+    in_order = F.array_sort(F.collect_list(F.struct("place", "path")))["path"]
+    return checkpointed(winners.groupBy(*keys).agg(F.array_join(in_order, " ").alias("paths")))
+
+
+def _container_paths(pages: pa.Array) -> pa.Array:
+    return pa.array([Outline(html).paths() for html in pages.to_pylist()], pa.list_(pa.string()))
+
+
 def _ballots(pages: pa.Array) -> pa.Array:
-    choices = (Outline(html).best() for html in pages.to_pylist())
-    votes = [(one.path, int(min(one.score, _FULL_VOTE))) if one else (None, 0) for one in choices]
-    return pa.array(votes, pa.struct({"path": pa.string(), "weight": pa.int64()}))
+    line = pa.struct({"path": pa.string(), "chosen": pa.bool_(), "weight": pa.int64()})
+    return pa.array([_ballot(Outline(html)) for html in pages.to_pylist()], pa.list_(line))
+
+
+def _ballot(outline: Outline) -> list[tuple[str, bool, int]]:
+    """Each path of a page, whether the page votes for it, and the weight of the page's vote."""
+    if not (best := outline.best()):
+        return []
+    chosen, weight = best.path, int(min(best.score, _FULL_VOTE))
+    return [(path, path == chosen, weight) for path in outline.paths()]
 
 
 def _extract_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -124,6 +124,10 @@ class Outline(HTMLParser):
                 return wider
         return best
 
+    def paths(self) -> list[str]:
+        """The different paths of the containers."""
+        return sorted({element.path for element in self.containers})
+
     def text_at(self, path: str) -> str | None:
         """The text of the best container with that path, and of its sequels; null without one."""
         matches = [element for element in self.containers if element.path == path]

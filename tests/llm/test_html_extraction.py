@@ -84,6 +84,28 @@ def test_the_host_outvotes_a_misleading_page(spark, settings, small_slices, broa
     assert rows_of(found, "page_id", "text", "by_consensus") == in_order(expected)
 
 
+@pytest.mark.parametrize("templates, broadcast_bytes", [(6, 2**26), (40, 1)])
+def test_every_template_of_a_host_gets_its_consensus(spark, settings, templates, broadcast_bytes):
+    settings(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    rows = [
+        (n, "//blog.test", blog_page(n, one).replace("k2", f"t{n}"), one, True)
+        for n in range(templates)
+        for one in [prose(n, 200), prose(n, 200), *["A short note."] * (n == 5)]
+    ]
+    rows += [(None, "//blog.test", None, "", False), (98, None, "<p>Alone", "Alone", False)]
+    rows += [(99, "//other.test", "<main>Other</main>", "Other", True)] * 2
+    found = extract_main_text(spark.createDataFrame([row[:3] for row in rows], PAGES))
+    expected = [(page_id, text, agreed) for page_id, _, _, text, agreed in rows]
+    assert rows_of(found, "page_id", "text", "by_consensus") == in_order(expected)
+
+
+def test_a_teaser_at_the_path_of_a_commoner_template_is_not_the_article(spark):
+    pages = [f'<div class="k1">{BODY}</div>'] * 4
+    pages += [f'<div class="k1">A teaser</div><div class="k2">{BODY}</div>'] * 2
+    rows = [(n, "//blog.test", html) for n, html in enumerate(pages)]
+    assert rows_of(extract_main_text(spark.createDataFrame(rows, PAGES)), "text") == [(BODY,)] * 6
+
+
 def test_a_wrapper_with_unnamed_comments_loses_though_most_pages_prefer_it(spark):
     articles = [prose(n, 30 if n % 4 else 250) for n in range(40)]
     remarks = "".join(f'<div class="k6"><p>{prose(n, 50)}</div>' for n in range(5))
