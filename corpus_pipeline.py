@@ -6,6 +6,7 @@ columns. An empty table passes through every stage as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktide.llm import queries
 from stocktide.llm.bpe import encode_documents
@@ -37,8 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rows (doc_id, n_tokens, ids), one for each row; a null text has no tokens."""
-    return encode_documents(docs, queries.default_vocabulary()).drop("decoded")
+    """Rows (doc_id, n_tokens, ids, decoded_sha256), one for each row; a null text has no tokens."""
+    encoded = encode_documents(docs, queries.default_vocabulary())
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

@@ -1,10 +1,14 @@
 """The stages of the corpus pipeline, on the sample tables and on odd rows."""
 
+import os
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from stocktide.llm.queries import read_table
+from stocktide.llm.queries import VOCABULARY_FILE, read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of
 
 
@@ -32,6 +36,16 @@ def test_each_stage_takes_effect(spark, medium_tables, tmp_path, monkeypatch):
     assert after / before == pytest.approx(0.5, abs=0.08)
 
 
+def test_the_last_stage_decodes_its_ids(spark):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    rows, expected = [(1, prose(1, 20)), (2, "Déjà vu!"), (3, None)], []
+    for n, text in rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        expected.append((n, len(ids), sha256(library.decode(ids).encode()).hexdigest()))
+    found = corpus_pipeline.tokenize(spark, documents(spark, rows), "")
+    assert rows_of(found, "doc_id", "n_tokens", "decoded_sha256") == expected
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS + [(n, prose(n)) for n in range(20, 60)]])
 def test_odd_and_empty_tables_pass_through(spark, tmp_path, monkeypatch, rows):
     docs = documents(spark, rows, clashing=True)
