@@ -40,6 +40,16 @@ def text_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[piece] for piece in pieces(batch["text"]))
 
 
+def value_pieces(batches: Iterator[pa.Array], size: int = PIECE_SIZE) -> Iterator[pa.Array]:
+    """The same values, cut into :func:`pieces`.
+
+    Workers outlive their tasks, so the memory that a batch took is handed back to the system.
+    """
+    for batch in batches:
+        yield from (batch[piece] for piece in pieces(batch, size))
+        pa.default_memory_pool().release_unused()
+
+
 def map_values(
     values: Column | str,
     compute: Callable[[pa.Array], pa.Array],
@@ -49,8 +59,7 @@ def map_values(
     """A column of type ``returns`` that ``compute`` makes from pieces of a text or array column."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from (compute(batch[piece]) for piece in pieces(batch, size))
+        yield from map(compute, value_pieces(batches, size))
 
     return F.arrow_udf(apply, returns)(values)
 

@@ -6,7 +6,7 @@ back into text order. The vocabulary travels with the tasks; its size is that of
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from stocktide.llm.batches import map_values, pieces, to_lists, whole_text
+from stocktide.llm.batches import map_values, pieces, to_lists, value_pieces, whole_text
 from stocktide.llm.bpe_trie import MergeRules
 from stocktide.llm.words import spaced_words
 
@@ -31,6 +31,7 @@ _DECODED_IDS = 2**19
 
 _IDS = pa.list_(pa.int32())
 _TRIP = StructType().add("packed", "binary").add("decoded", "string")
+_LISTED_TRIP = StructType().add("ids", ArrayType(IntegerType())).add("decoded", "string")
 
 # No word holds a space, so one in front tells a special token from a word of the same spelling.
 _SPECIAL_MARK = " "
@@ -90,16 +91,23 @@ class WordBpe:
         It equals :meth:`encode` and :meth:`decode`, but a task needs only one Python worker and
         Spark buffers no ids in between.
         """
+        return self._round_trip(text, _packed, _TRIP)
+
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """:meth:`round_trip` with the ``ids`` as an array."""
+        return self._round_trip(text, lambda ids: ids, _LISTED_TRIP)
+
+    def _round_trip(
+        self, text: Column | str, form: Callable[[pa.Array], pa.Array], returns: StructType
+    ) -> Column:
         encoder, names = _TextEncoder(self._rules, self._specials, self._word_pattern), self._names
 
         def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in (one[part] for one in batches for part in pieces(one, _TRIE_TEXT_BYTES)):
-                lists = encoder(texts)
+            for lists in map(encoder, value_pieces(batches, _TRIE_TEXT_BYTES)):
                 for ids in (lists[part] for part in pieces(lists, _DECODED_IDS)):
-                    packed = pa.array(one.values.to_numpy().astype("<u4").tobytes() for one in ids)
-                    yield pc.make_struct(packed, _decode(names, ids), field_names=_TRIP.names)
+                    yield pc.make_struct(form(ids), _decode(names, ids), field_names=returns.names)
 
-        return F.arrow_udf(there_and_back, _TRIP)(whole_text(text))
+        return F.arrow_udf(there_and_back, returns)(whole_text(text))
 
 
 class _TextEncoder:
@@ -155,14 +163,17 @@ class _TextEncoder:
 
 
 def encode_documents(docs: DataFrame, vocabulary: WordBpe) -> DataFrame:
-    """Rows (doc_id, n_tokens, ids, decoded); Spark skips the decoding unless it is selected.
+    """Rows (doc_id, n_tokens, ids, decoded), for which a task needs a single Python worker.
 
     Every row is returned, also if it is repeated or its id is null; a null text has no tokens.
     Other columns are ignored, and an empty table gives an empty one.
     """
-    encoded = docs.select("doc_id", vocabulary.encode("text").alias("ids"))
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", n_tokens, "ids", vocabulary.decode("ids").alias("decoded"))
+    trips = docs.select("doc_id", vocabulary.encode_and_decode("text").alias("trip"))
+    return trips.select("doc_id", F.size("trip.ids").cast("long").alias("n_tokens"), "trip.*")
+
+
+def _packed(lists: pa.Array) -> pa.Array:
+    return pa.array(one.values.to_numpy().astype("<u4").tobytes() for one in lists)
 
 
 def _decode(names: pa.Array, lists: pa.Array) -> pa.Array:

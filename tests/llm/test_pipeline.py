@@ -46,6 +46,11 @@ def test_the_last_stage_decodes_its_ids(spark):
     assert rows_of(found, "doc_id", "n_tokens", "decoded_sha256") == expected
 
 
+def test_the_last_stage_needs_one_python_worker_per_task(spark, capsys):
+    corpus_pipeline.tokenize(spark, documents(spark, [(1, prose(1))]), "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS + [(n, prose(n)) for n in range(20, 60)]])
 def test_odd_and_empty_tables_pass_through(spark, tmp_path, monkeypatch, rows):
     docs = documents(spark, rows, clashing=True)
