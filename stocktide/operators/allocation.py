@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stocktide.operators import stock_walk
 from stocktide.operators.joins import broadcast_if_fits, fits_broadcast
-from stocktide.operators.slicing import SLICE, split_hot_groups
+from stocktide.operators.slicing import SLICE, group_hash, split_hot_groups
 from stocktide.operators.stock_walk import MOVE, OPENING, probe, probe_all_magnitudes
 from stocktide.schemas import BINARY, LONG, declare
 from stocktide.session import checkpointed
@@ -56,10 +56,10 @@ def allocate(
         census: see :func:`stocktide.operators.slicing.split_hot_groups`.
     """
     openings = openings.select(*keys, opening.cast("long").alias(OPENING))
-    ordinary, hot = split_hot_groups(rows.withColumn(MOVE, move.cast("long")), keys, order, census)
+    moves = rows.withColumn(MOVE, move.cast("long"))
     # Openings are sorted in ahead of their groups, which saves joining them to every row.
-    gathered = ordinary.unionByName(openings, allowMissingColumns=True).repartition(*keys)
-    walked = _walk(gathered, keys, order, columns)
+    ordinary, hot = split_hot_groups(moves, keys, order, census, headers=openings)
+    walked = _walk(ordinary, keys, order, columns)
     if hot is None:
         return walked
     starts, slice_keys = _slice_openings(hot, openings, keys, order), [*keys, SLICE]
@@ -74,7 +74,8 @@ def _walk(
     moves: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
     """Sort and walk partitions that each hold whole groups."""
-    ordered = moves.sortWithinPartitions(*keys, F.asc_nulls_last(OPENING), *order)
+    hashed = moves.withColumn("_hash", group_hash(keys))
+    ordered = hashed.sortWithinPartitions("_hash", *keys, F.asc_nulls_last(OPENING), *order)
     ordered = ordered.select(*keys, *columns, MOVE, OPENING)
     schema = declare(ordered.drop(MOVE, OPENING).schema, stock_before=LONG, stock_after=LONG)
     return ordered.mapInArrow(partial(stock_walk.walk_partition, keys=keys), schema)
