@@ -12,13 +12,14 @@ it has not recorded, including events that were released from the quarantine.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.functions.channels import channel_mask, channel_names
 from stocktide.functions.events import arrival_lag, decision_order, is_pending, is_sale
 from stocktide.functions.time import (
+    DAY,
     HOUR,
     MICROS,
     floor_time,
@@ -29,6 +30,7 @@ from stocktide.functions.time import (
 from stocktide.operators.figures import stacked, sums
 from stocktide.operators.lookups import narrowed_to
 from stocktide.operators.running import running
+from stocktide.operators.slicing import gathered
 from stocktide.plans import gold, sketches
 from stocktide.plans.contention import channel_rivals
 from stocktide.plans.decisions import Tails, decide
@@ -163,21 +165,46 @@ def sale_bursts(
     """From ``window_sales``: the runs of sales with at most one window length between any two.
 
     The sales of one window always share a burst, so summaries are chained and not single sales.
+    They are first chained within each day, which has only so many windows however busy its pair
+    is. Of the short runs, only those that may go on across midnight are kept for the second pass.
     """
     first, last = F.col("first_sale_time"), F.col("last_sale_time")
-    summaries = window_sales.read(warehouse)
-    followed = running(summaries, PAIR, [first], exclusive=True, previous=(F.max, last))
-    continues = F.col("previous") >= seconds_earlier(first, policy.window_seconds)
+    gap, pair_day = policy.window_seconds, [*PAIR, "day"]
+    continues = F.col("previous") >= seconds_earlier(first, gap)
     opening = F.when(continues, None).otherwise(first)
-    return (
-        running(followed, PAIR, [first, continues], census=summaries, burst=(F.max, opening))
-        .groupBy(*PAIR, F.col("burst").alias("first_sale_time"))
-        .agg(
+
+    def merged(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys, F.col("burst").alias("first_sale_time")).agg(
             F.max(last).alias("last_sale_time"),
             *sums("sale_events", "units_requested"),
-            F.bit_count(F.bit_or("channels")).alias("channel_count"),
+            F.bit_or("channels").alias("channels"),
         )
-        .where(F.col("sale_events") >= min_sales)
+
+    def on_other_day(time: Column) -> Column:
+        return floor_time(time, DAY) != F.col("day")
+
+    is_long = F.col("sale_events") >= min_sales
+    # A window may itself reach across midnight, and its last sale one gap further.
+    reach_back, reach_on = seconds_earlier(first, 2 * gap), seconds_earlier(last, -gap)
+    at_edge = on_other_day(reach_back) | on_other_day(reach_on)
+    goes_on = last >= seconds_earlier("next", gap)
+    in_day = Window.partitionBy("day_hash", *pair_day).orderBy(first)
+    earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    summaries = window_sales.read(warehouse).withColumn("day", floor_time(first, DAY))
+    chained = (
+        gathered(summaries, pair_day, summaries.count())
+        .withColumn("day_hash", F.xxhash64(*pair_day))
+        .withColumns({"previous": F.max(last).over(earlier), "next": F.lead(first).over(in_day)})
+        .where(continues | goes_on | is_long | at_edge)
+        .withColumn("burst", F.max(opening).over(in_day))
+    )
+    runs = checkpointed(merged(chained, pair_day).where(is_long | at_edge).drop("day"))
+    followed = running(runs, PAIR, [first], exclusive=True, previous=(F.max, last))
+    return (
+        merged(running(followed, PAIR, [first], census=runs, burst=(F.max, opening)), PAIR)
+        .where(is_long)
+        .withColumn("channel_count", F.bit_count("channels"))
+        .drop("channels")
     )
 
 

@@ -4,6 +4,9 @@ from pyspark.sql import functions as F
 
 from stocktide.operators.allocation import allocate
 from stocktide.operators.slicing import SLICE_ROWS_SETTING
+from stocktide.queries import monitors as monitor_queries
+from stocktide.streaming import monitors
+from tests.rows import HOUR, at, bag, pair, sale, write_inputs
 
 
 def largest_task(rows):
@@ -22,3 +25,19 @@ def test_the_allocation_uses_more_tasks_for_more_rows(spark, settings):
         columns=[],
     )
     assert largest_task(walked) <= 1_000
+
+
+def test_lone_sales_are_set_aside_and_bursts_span_midnight(spark, tmp_path, monkeypatch):
+    midnight, chained, running = 18 * HOUR, [], monitors.running
+    seconds = [*range(0, 5_000, 100), midnight - 20, midnight - 10, midnight]
+    history = [sale(f"at {second}", second) for second in seconds]
+
+    def counted(rows, *arguments, **totals):
+        chained.append(rows.count())
+        return running(rows, *arguments, **totals)
+
+    monkeypatch.setattr(monitors, "running", counted)
+    folder = write_inputs(tmp_path, history=history, baseline=[pair(1)])
+    bursts = monitor_queries.stream_sale_bursts(spark, folder)
+    assert list(bag(bursts)) == [("north", "tea", at(midnight - 20), at(midnight), 3, 3, 1)]
+    assert max(chained) == 2
