@@ -1,11 +1,14 @@
 """Tasks stay small as tables grow, and rows are shuffled only where the result needs them."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from stocktide.operators.allocation import allocate
 from stocktide.operators.slicing import SLICE_ROWS_SETTING
+from stocktide.queries import common
 from stocktide.queries import monitors as monitor_queries
-from stocktide.streaming import monitors
+from stocktide.sources.inputs import Inputs
+from stocktide.streaming import ingest, monitors
 from tests.rows import HOUR, at, bag, pair, sale, write_inputs
 
 
@@ -41,3 +44,11 @@ def test_lone_sales_are_set_aside_and_bursts_span_midnight(spark, tmp_path, monk
     bursts = monitor_queries.stream_sale_bursts(spark, folder)
     assert list(bag(bursts)) == [("north", "tea", at(midnight - 20), at(midnight), 3, 3, 1)]
     assert max(chained) == 2
+
+
+def test_a_resend_of_everything_builds_no_filter_of_its_ids(spark, small_tables, monkeypatch):
+    inputs = Inputs(spark, small_tables)
+    warehouse = common.stocked_warehouse(inputs)
+    ingest.store_clean(ingest.Delivery(warehouse, 1, inputs.history))
+    monkeypatch.setattr(ingest, "narrowed_to", lambda *_: pytest.fail("the ids were screened"))
+    assert ingest.store_clean(ingest.Delivery(warehouse, 2, inputs.history)).isEmpty()
