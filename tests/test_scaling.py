@@ -52,3 +52,14 @@ def test_a_resend_of_everything_builds_no_filter_of_its_ids(spark, small_tables,
     ingest.store_clean(ingest.Delivery(warehouse, 1, inputs.history))
     monkeypatch.setattr(ingest, "narrowed_to", lambda *_: pytest.fail("the ids were screened"))
     assert ingest.store_clean(ingest.Delivery(warehouse, 2, inputs.history)).isEmpty()
+
+
+def test_stored_events_take_less_room_than_plain_parquet(spark, warehouse, medium_tables, tmp_path):
+    history = Inputs(spark, medium_tables).history
+    history.write.parquet(str(tmp_path / "plain"))
+    warehouse.log.append(history)
+    stored, plain = (
+        sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet"))
+        for name in ("warehouse", "plain")
+    )
+    assert stored < 0.75 * plain
