@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.operators.lookups import join_lookup
-from stocktide.operators.slicing import SLICE, range_slices, split_hot_groups
+from stocktide.operators.slicing import SLICE, group_hash, range_slices, split_hot_groups
 from stocktide.session import checkpointed
 
 # An aggregate that can be applied to its own results (sum, min or max), and what it aggregates.
@@ -88,7 +88,8 @@ def _scan(
     exclusive: bool,
 ) -> DataFrame:
     last = -1 if exclusive else Window.currentRow
-    frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    in_group = Window.partitionBy([group_hash(keys), *keys] if keys else []).orderBy(*order)
+    frame = in_group.rowsBetween(Window.unboundedPreceding, last)
     return rows.withColumns({name: fold(name).over(frame) for name, (fold, _) in totals.items()})
 
 

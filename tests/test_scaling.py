@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from stocktide.operators.allocation import allocate
 from stocktide.operators.slicing import SLICE_ROWS_SETTING
+from stocktide.plans import quality
 from stocktide.queries import common
 from stocktide.queries import monitors as monitor_queries
+from stocktide.schemas import ORDERING
 from stocktide.sources.inputs import Inputs
 from stocktide.streaming import ingest, monitors
 from tests.rows import HOUR, at, bag, pair, sale, write_inputs
@@ -63,3 +65,10 @@ def test_stored_events_take_less_room_than_plain_parquet(spark, warehouse, mediu
         for name in ("warehouse", "plain")
     )
     assert stored < 0.75 * plain
+
+
+def test_the_ledger_of_a_hot_pair_carries_only_its_own_columns(spark, small_slices, tmp_path):
+    history = [sale(f"no {second}", second) for second in range(200)]
+    inputs = Inputs(spark, write_inputs(tmp_path, history=history, baseline=[pair(150)]))
+    clean = common.decided(inputs, *ORDERING).withColumn("note", F.expr("raise_error('read')"))
+    assert list(bag(quality.ledger_audit(clean, inputs.baseline))) == [("north", 200, 0, 0)]
