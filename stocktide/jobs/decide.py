@@ -41,8 +41,8 @@ def log_collisions(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> Dat
         stale = log.read()
         if synced:
             stale = log.read(Tails(warehouse.reopenings.read(synced, revision)).narrow)
-        current = collisions.collisions(decided.read(after=synced), policy)
-        current = current.withColumn("resolved_at", F.now())
+        contested = collisions.contested_sales(decided.read(after=synced))
+        current = collisions.collisions(contested, policy).withColumn("resolved_at", F.now())
         log.syncs.append(full_sync(stale, current, PAIR_WINDOW, collisions.COMPARED), revision)
     return collisions.actions_since(log.syncs.read(), synced)
 

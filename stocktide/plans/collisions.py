@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.channels import channel_mask, channel_names
 from stocktide.functions.events import is_refused, is_sold, units_where
+from stocktide.operators.lookups import narrowed_to
 from stocktide.operators.merge import DELETE, KEEP
 from stocktide.policy import DEFAULT_POLICY, OVERSELL_ATTEMPT, STOCK_COLLISION, Policy
 from stocktide.schemas import PAIR, PAIR_WINDOW
+from stocktide.session import checkpointed
 
 # A logged collision counts as changed when one of these differs.
 COMPARED = [
@@ -50,6 +52,13 @@ def collisions(decided: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     )
 
 
+def contested_sales(decided: DataFrame) -> DataFrame:
+    """All sales of the windows with a refusal, and few others. ``decided`` is read repeatedly."""
+    refusing = checkpointed(decided.where(is_refused()).select(_window_hash()).distinct())
+    sales = decided.where(is_sold() | is_refused()).select("*", _window_hash())
+    return narrowed_to(sales, refusing).select(decided.columns)
+
+
 def actions_since(syncs: DataFrame, revision: int) -> DataFrame:
     """What the syncs after a revision did to each collision; those that they left out were kept."""
     is_later, action = F.col("revision") > revision, F.col("merge_action")
@@ -59,3 +68,7 @@ def actions_since(syncs: DataFrame, revision: int) -> DataFrame:
 
 def _collision_type(channels: Column) -> Column:
     return F.when(F.bit_count(channels) > 1, STOCK_COLLISION).otherwise(OVERSELL_ATTEMPT)
+
+
+def _window_hash() -> Column:
+    return F.xxhash64(*PAIR_WINDOW).alias("_window")

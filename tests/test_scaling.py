@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stocktide.jobs.decide import log_collisions
 from stocktide.operators.allocation import allocate
 from stocktide.operators.slicing import SLICE_ROWS_SETTING
-from stocktide.plans import quality
+from stocktide.plans import collisions, quality
 from stocktide.queries import common
 from stocktide.queries import monitors as monitor_queries
 from stocktide.schemas import ORDERING
@@ -72,3 +73,18 @@ def test_the_ledger_of_a_hot_pair_carries_only_its_own_columns(spark, small_slic
     inputs = Inputs(spark, write_inputs(tmp_path, history=history, baseline=[pair(150)]))
     clean = common.decided(inputs, *ORDERING).withColumn("note", F.expr("raise_error('read')"))
     assert list(bag(quality.ledger_audit(clean, inputs.baseline))) == [("north", 200, 0, 0)]
+
+
+def test_only_windows_with_a_refusal_are_grouped_for_the_log(spark, tmp_path, monkeypatch):
+    history = [sale(f"no {second}", second) for second in range(0, 200, 5)]
+    inputs = Inputs(spark, write_inputs(tmp_path, history=history, baseline=[pair(39)]))
+    grouped, group = [], collisions.collisions
+
+    def counted(rows, policy):
+        grouped.append(rows.count())
+        return group(rows, policy)
+
+    monkeypatch.setattr(collisions, "collisions", counted)
+    logged = log_collisions(common.decided_warehouse(inputs))
+    assert list(bag(logged.select("window_start", "events_count"))) == [(at(190), 2)]
+    assert grouped == [2]
