@@ -7,7 +7,7 @@ from stocktide.jobs.refresh import refresh
 from stocktide.plans import gold, stock_history
 from stocktide.plans.decisions import decide
 from stocktide.plans.validation import clean_events, validate
-from stocktide.session import checkpointed
+from stocktide.session import spooled
 from stocktide.sources.inputs import Inputs
 from stocktide.sources.warehouse import Warehouse
 from stocktide.streaming.ingest import Delivery, store_clean
@@ -31,7 +31,7 @@ def decided(inputs: Inputs, *columns: str) -> DataFrame:
 
 def outlook(inputs: Inputs) -> DataFrame:
     """Every pair's stock, selling rate and alert level at the end of the history."""
-    events = checkpointed(decided(inputs, "event_time"))
+    events = spooled(decided(inputs, "event_time"))
     return gold.stock_outlook(gold.inventory(events, inputs.baseline), events)
 
 

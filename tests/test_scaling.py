@@ -13,6 +13,7 @@ from stocktide.schemas import ORDERING
 from stocktide.sources.inputs import Inputs
 from stocktide.streaming import ingest, monitors
 from tests.rows import HOUR, at, bag, pair, sale, write_inputs
+from tests.test_physical_plans import plan_of
 
 
 def largest_task(rows):
@@ -88,3 +89,8 @@ def test_only_windows_with_a_refusal_are_grouped_for_the_log(spark, tmp_path, mo
     logged = log_collisions(common.decided_warehouse(inputs))
     assert list(bag(logged.select("window_start", "events_count"))) == [(at(190), 2)]
     assert grouped == [2]
+
+
+def test_alerts_read_back_only_the_columns_that_they_need(spark, small_tables, capsys):
+    outlook = common.outlook(Inputs(spark, small_tables))
+    assert "ReadSchema: struct<event_time:timestamp>" in plan_of(outlook, capsys)
