@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.events import decision_order, is_restock, is_sold
+from stocktide.functions.events import is_restock, is_sold
 from stocktide.functions.time import HOUR, seconds_between
 from stocktide.operators.figures import stacked
 from stocktide.operators.running import running
@@ -24,28 +24,41 @@ def lots(decided: DataFrame, baseline: DataFrame) -> DataFrame:
     accepted = decided.where(is_restock() | is_sold())
     moves = stacked(accepted, baseline.select(*PAIR, F.col("initial_stock").alias("quantity")))
     selling, size = F.col("selling"), F.col("quantity").cast("long")
+    # Stock rises through a window's restocks and falls through its sales, which gives their order.
     # An opening row has no window, and so sorts ahead of its pair's events.
+    place = F.when(is_sold(), -F.col("stock_after")).otherwise(F.col("stock_after")).alias("place")
+    is_selling = is_sold().eqNullSafe(True).alias("selling")
     numbered = running(
-        moves.withColumn("selling", is_sold().eqNullSafe(True)),
+        moves.select(*PAIR, "window_start", "quantity", is_selling, place),
         PAIR,
-        decision_order(),
-        lot_no=(F.sum, F.zeroifnull(is_restock().cast("long"))),
+        ["window_start", "selling", "place"],
+        lot_no=(F.sum, (~selling & F.isnotnull("window_start")).cast("long")),
         received=(F.sum, F.when(~selling, size)),
         sold=(F.sum, F.when(selling, size)),
     )
-    end = F.when(selling, F.col("sold")).otherwise(F.col("received"))
-    ends = F.stack(F.lit(2), end - size, F.lit(1), end, F.lit(-1)).alias("point", "sign")
-    edges = numbered.where(size > 0).select(*PAIR, "lot_no", "window_start", selling, ends)
-
     point, sign, second = F.col("point"), F.col("sign"), F.unix_seconds("window_start")
-    weights = {"units": F.when(selling, sign), "seconds": F.when(selling, sign * second)}
-    sums = {f"{name}_slope": (F.sum, weight) for name, weight in weights.items()}
-    sums |= {name: (F.sum, weight * point.cast(_EXACT)) for name, weight in weights.items()}
-    swept = running(edges, PAIR, ["point"], census=moves, **sums)
+    start = F.when(selling, F.col("sold")).otherwise(F.col("received")) - size
+    ends = F.stack(F.lit(2), start, F.lit(1), start + size, F.lit(-1)).alias("point", "sign")
+    edges = numbered.where(size > 0).select(*PAIR, "lot_no", "window_start", "sold", selling, ends)
+
+    # Sales adjoin, so each is counted whole at its start and only the latest can reach further.
+    swept = running(
+        edges.where(~selling | (sign > 0)),
+        PAIR,
+        ["point"],
+        census=moves,
+        sold=(F.max, F.when(selling, F.col("sold"))),
+        last_second=(F.max, F.when(selling, second)),
+        seconds=(F.sum, F.when(selling, second * (F.col("sold") - point).cast(_EXACT))),
+    )
+    beyond = F.greatest(F.col("sold") - point, F.lit(0))
+    up_to_point = {
+        "units": F.col("sold") - beyond,
+        "seconds": F.col("seconds") - F.col("last_second") * beyond.cast(_EXACT),
+    }
 
     def within_lot(name: str) -> Column:
-        up_to_point = F.col(f"{name}_slope") * point.cast(_EXACT) - F.col(name)
-        return F.sum(-sign * F.zeroifnull(up_to_point))
+        return F.sum(-sign * F.zeroifnull(up_to_point[name]))
 
     sold = within_lot("units").cast("long")
     left = F.sum(-sign * F.greatest(point, F.lit(0))) - sold

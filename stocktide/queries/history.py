@@ -6,7 +6,7 @@ from stocktide.jobs.periods import close_period
 from stocktide.plans import ageing, demand, market, stock_history
 from stocktide.queries.common import clean, decided, decided_warehouse
 from stocktide.schemas import ORDERING
-from stocktide.session import checkpointed
+from stocktide.session import checkpointed, spooled
 from stocktide.sources.inputs import Inputs
 
 
@@ -42,7 +42,7 @@ def period_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each restock sold through, oldest units first, and how old what is left is."""
     inputs = Inputs(spark, data_dir)
-    return ageing.lots(checkpointed(decided(inputs, *ORDERING)), inputs.baseline)
+    return ageing.lots(spooled(decided(inputs, "window_start")), inputs.baseline)
 
 
 def fill_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from stocktide.jobs.decide import log_collisions
 from stocktide.operators.allocation import allocate
 from stocktide.operators.slicing import SLICE_ROWS_SETTING
-from stocktide.plans import collisions, quality
+from stocktide.plans import ageing, collisions, quality
 from stocktide.queries import common
 from stocktide.queries import monitors as monitor_queries
+from stocktide.queries.history import stock_ageing
 from stocktide.schemas import ORDERING
 from stocktide.sources.inputs import Inputs
 from stocktide.streaming import ingest, monitors
-from tests.rows import HOUR, at, bag, pair, sale, write_inputs
+from tests.rows import HOUR, at, bag, keyed, pair, restock, sale, write_inputs
 from tests.test_physical_plans import plan_of
 
 
@@ -94,3 +95,18 @@ def test_only_windows_with_a_refusal_are_grouped_for_the_log(spark, tmp_path, mo
 def test_alerts_read_back_only_the_columns_that_they_need(spark, small_tables, capsys):
     outlook = common.outlook(Inputs(spark, small_tables))
     assert "ReadSchema: struct<event_time:timestamp>" in plan_of(outlook, capsys)
+
+
+def test_ageing_sweeps_each_sale_once(spark, tmp_path, monkeypatch):
+    history = [restock("lot", 0, 9), *(sale(f"no {n}", n * HOUR, 2) for n in range(1, 6))]
+    swept, running = [], ageing.running
+
+    def counted(rows, *arguments, **totals):
+        swept.append(rows.count())
+        return running(rows, *arguments, **totals)
+
+    monkeypatch.setattr(ageing, "running", counted)
+    lots = stock_ageing(spark, write_inputs(tmp_path, history=history, baseline=[pair(3)]))
+    figures = keyed(lots, "lot_no", "units_sold", "units_left", "mean_shelf_hours")
+    assert figures == {0: (3, 0, None), 1: (7, 2, pytest.approx(26 / 7))}
+    assert max(swept) == 5 + 2 * 2
