@@ -14,7 +14,7 @@ from stocktide.schemas import ORDERING
 from stocktide.sources.inputs import Inputs
 from stocktide.streaming import ingest, monitors
 from tests.rows import HOUR, at, bag, keyed, pair, restock, sale, write_inputs
-from tests.test_physical_plans import plan_of
+from tests.test_physical_plans import plan_of, shuffle_keys
 
 
 def largest_task(rows):
@@ -110,3 +110,21 @@ def test_ageing_sweeps_each_sale_once(spark, tmp_path, monkeypatch):
     figures = keyed(lots, "lot_no", "units_sold", "units_left", "mean_shelf_hours")
     assert figures == {0: (3, 0, None), 1: (7, 2, pytest.approx(26 / 7))}
     assert max(swept) == 5 + 2 * 2
+
+
+@pytest.fixture(scope="module")
+def two_runs(spark, tmp_path_factory):
+    """A late sale takes the last unit; one event is resent, one overruled and one invalid."""
+    history = [sale("a", 0), sale("b", 50), sale("bad", 0, -1)]
+    live = [sale("late", 20), sale("a", 0, _source="relay"), sale("b", 50, 7)]
+    folder = write_inputs(
+        tmp_path_factory.mktemp("two_runs"), history=history, live=live, baseline=[pair(2)]
+    )
+    inputs = Inputs(spark, folder)
+    return common.warehouse_after(inputs, inputs.history, inputs.live)
+
+
+def test_events_are_read_after_a_revision_without_grouping_its_reopenings(two_runs, capsys):
+    clean = two_runs.clean.read()
+    assert shuffle_keys(plan_of(clean, capsys)) == []
+    assert keyed(clean, "event_id", "stock_before") == {"a": 2, "late": 1, "b": 0}
