@@ -220,18 +220,15 @@ def pane_sales(intake: Intake) -> DataFrame:
 
 def sliding_demand(warehouse: Warehouse, panes: int = 4) -> DataFrame:
     """From ``pane_sales``: each pair's demand over windows of ``panes`` panes, a day by default."""
-    hours = panes * PANE_HOURS
+    summaries = pane_sales.read(warehouse)
+    starts = (seconds_earlier("window_start", n * PANE_HOURS * HOUR) for n in range(panes))
+    # A pair has one row per pane and intake. They are shuffled before each is repeated per window.
     return (
-        pane_sales.read(warehouse)
-        .groupBy(*PAIR, F.window("window_start", f"{hours} hours", f"{PANE_HOURS} hours"))
+        gathered(summaries, PAIR, panes * summaries.count())
+        .withColumn("window_start", F.explode(F.array(*starts)))
+        .groupBy(*PAIR_WINDOW)
         .agg(*sums("sale_events", "units_requested"))
-        .select(
-            *PAIR,
-            F.col("window.start").alias("window_start"),
-            "sale_events",
-            "units_requested",
-            (F.col("units_requested") / hours).alias("units_per_hour"),
-        )
+        .withColumn("units_per_hour", F.col("units_requested") / (panes * PANE_HOURS))
     )
 
 

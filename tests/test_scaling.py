@@ -1,5 +1,7 @@
 """Tasks stay small as tables grow, and rows are shuffled only where the result needs them."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +130,8 @@ def test_events_are_read_after_a_revision_without_grouping_its_reopenings(two_ru
     clean = two_runs.clean.read()
     assert shuffle_keys(plan_of(clean, capsys)) == []
     assert keyed(clean, "event_id", "stock_before") == {"a": 2, "late": 1, "b": 0}
+
+
+def test_panes_are_shuffled_before_they_are_repeated(spark, small_tables, capsys):
+    plan = plan_of(monitor_queries.stream_sliding_velocity(spark, small_tables), capsys)
+    assert re.findall("Exchange|Expand|Generate", plan) == ["Generate", "Exchange"]
