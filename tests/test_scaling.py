@@ -135,3 +135,15 @@ def test_events_are_read_after_a_revision_without_grouping_its_reopenings(two_ru
 def test_panes_are_shuffled_before_they_are_repeated(spark, small_tables, capsys):
     plan = plan_of(monitor_queries.stream_sliding_velocity(spark, small_tables), capsys)
     assert re.findall("Exchange|Expand|Generate", plan) == ["Generate", "Exchange"]
+
+
+def test_priorities_are_checked_only_in_windows_with_a_refusal(two_runs, monkeypatch):
+    compared, compare = [], quality._priority_inversions
+
+    def counted(rows):
+        compared.append(rows.count())
+        return compare(rows)
+
+    monkeypatch.setattr(quality, "_priority_inversions", counted)
+    assert all(keyed(quality.acceptance_checks(two_runs), "check_name", "passed").values())
+    assert compared == [1]
