@@ -147,3 +147,16 @@ def test_priorities_are_checked_only_in_windows_with_a_refusal(two_runs, monkeyp
     monkeypatch.setattr(quality, "_priority_inversions", counted)
     assert all(keyed(quality.acceptance_checks(two_runs), "check_name", "passed").values())
     assert compared == [1]
+
+
+def test_only_rows_that_are_not_stored_as_sent_are_looked_up(two_runs, monkeypatch):
+    joined, join = [], quality.join_lookup
+
+    def counted(rows, *arguments, **options):
+        joined.append(rows.count())
+        return join(rows, *arguments, **options)
+
+    monkeypatch.setattr(quality, "join_lookup", counted)
+    fates = sorted(bag(quality.log_reconciliation(two_runs)))
+    assert fates == [("relay", 1, 0, 0, 1, 0, 0), ("till", 5, 3, 1, 0, 1, 0)]
+    assert joined == [3]
