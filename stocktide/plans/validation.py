@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.channels import channel_priority
+from stocktide.functions.events import names_pair
 from stocktide.functions.labels import first_match
 from stocktide.functions.time import floor_time
+from stocktide.operators.figures import stacked
+from stocktide.operators.joins import fits_broadcast
 from stocktide.operators.lookups import join_lookup
 from stocktide.operators.merge import best_per_key
 from stocktide.policy import DEFAULT_POLICY, PENDING, RESTOCK, SALE, Policy
 from stocktide.schemas import CONTENT, EVENTS, PAIR
+from stocktide.session import spooled
 
 UNKNOWN_PAIR = "UNKNOWN_PRODUCT_STORE"
 
@@ -42,8 +46,22 @@ def broken_rules(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
 
 
 def with_known_pair(rows: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Add ``known_pair``: true where the baseline, which has each pair once, lists the row's."""
-    return join_lookup(rows, baseline.selectExpr(*PAIR, "true AS known_pair"), PAIR, "left")
+    """Add ``known_pair``: true where the baseline, which has each pair once, lists the row's.
+
+    If the baseline is too large to broadcast, the pairs that it lacks are looked up instead. Only
+    if those are too many as well are the rows shuffled, once for all who read the result.
+    """
+    known = baseline.selectExpr(*PAIR, "true AS known_pair")
+    if fits_broadcast(known):
+        return rows.join(F.broadcast(known), PAIR, "left")
+    named = rows.where(names_pair()).select(PAIR)
+    entries = stacked(named, known).groupBy(*PAIR).agg(F.max("known_pair").alias("known_pair"))
+    unknown = spooled(entries.where(F.isnull("known_pair")).selectExpr(*PAIR, "true AS _unknown"))
+    if not fits_broadcast(unknown):
+        return spooled(join_lookup(rows, known, PAIR, "left"))
+    is_known = F.when(names_pair() & F.isnull("_unknown"), True)
+    marked = rows.join(F.broadcast(unknown), PAIR, "left")
+    return marked.withColumn("known_pair", is_known).drop("_unknown")
 
 
 def validate(events: DataFrame, baseline: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from stocktide.jobs.decide import log_collisions
 from stocktide.operators.allocation import allocate
+from stocktide.operators.joins import BROADCAST_BYTES_SETTING
 from stocktide.operators.slicing import SLICE_ROWS_SETTING
 from stocktide.plans import ageing, collisions, quality
+from stocktide.plans.validation import UNKNOWN_PAIR
 from stocktide.queries import common
 from stocktide.queries import monitors as monitor_queries
 from stocktide.queries.history import stock_ageing
@@ -160,3 +162,15 @@ def test_only_rows_that_are_not_stored_as_sent_are_looked_up(two_runs, monkeypat
     fates = sorted(bag(quality.log_reconciliation(two_runs)))
     assert fates == [("relay", 1, 0, 0, 1, 0, 0), ("till", 5, 3, 1, 0, 1, 0)]
     assert joined == [3]
+
+
+def test_a_large_baseline_does_not_make_validation_shuffle(spark, settings, tmp_path, capsys):
+    settings(BROADCAST_BYTES_SETTING, 1_000)
+    settings("spark.sql.autoBroadcastJoinThreshold", 1)
+    pairs = [pair(1), *(pair(1, f"product {n}") for n in range(100))]
+    history = [sale("a", 0), sale("b", 0, product_id="x"), sale("c", 0, store_id=None)]
+    inputs = Inputs(spark, write_inputs(tmp_path, history=history, baseline=pairs))
+    validated = common.validated(inputs)
+    assert shuffle_keys(plan_of(validated, capsys)) == []
+    reasons = keyed(validated, "event_id", "reject_reason")
+    assert reasons == {"a": None, "b": UNKNOWN_PAIR, "c": UNKNOWN_PAIR}
