@@ -14,6 +14,7 @@ from stocktide.functions.events import (
 from stocktide.functions.time import HOUR, local_day, seconds_earlier
 from stocktide.operators.lookups import join_lookup
 from stocktide.operators.running import running
+from stocktide.operators.slicing import gathered
 from stocktide.plans.gold import MOVEMENTS, alert_level, as_of, hourly_rate, movement_totals
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.schemas import PAIR, PAIR_WINDOW
@@ -56,10 +57,11 @@ def _daily_balances(daily: DataFrame, baseline: DataFrame, days: Column) -> Data
     calendar = baseline.withColumn("days", daily.agg(days).scalar()).select(
         *PAIR, "initial_stock", F.explode("days").alias("day")
     )
+    moved, listed = daily.agg(F.count("*"), F.zeroifnull(F.array_size(days))).first()
+    entries = calendar.unionByName(daily, allowMissingColumns=True)
     # Other days have no calendar row: they feed the balance and are then dropped.
     ledger = (
-        calendar.unionByName(daily, allowMissingColumns=True)
-        .repartition(*PAIR)
+        gathered(entries, PAIR, moved + listed * baseline.count())
         .groupBy(*PAIR, day)
         .agg(
             F.max("initial_stock").alias("initial_stock"),

@@ -174,3 +174,10 @@ def test_a_large_baseline_does_not_make_validation_shuffle(spark, settings, tmp_
     assert shuffle_keys(plan_of(validated, capsys)) == []
     reasons = keyed(validated, "event_id", "reject_reason")
     assert reasons == {"a": None, "b": UNKNOWN_PAIR, "c": UNKNOWN_PAIR}
+
+
+def test_the_daily_history_uses_more_tasks_for_more_pairs(spark, settings, tmp_path):
+    settings(SLICE_ROWS_SETTING, 1_000)
+    pairs = [pair(1), *(pair(1, f"product {n}") for n in range(1_500))]
+    inputs = Inputs(spark, write_inputs(tmp_path, history=[sale("a", 0)], baseline=pairs))
+    assert largest_task(common.daily_history(inputs)) <= 1_000
