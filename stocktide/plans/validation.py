@@ -7,10 +7,12 @@ from stocktide.functions.channels import channel_priority
 from stocktide.functions.events import names_pair
 from stocktide.functions.labels import first_match
 from stocktide.functions.time import floor_time
+from stocktide.operators.bloom import repeat_screen
 from stocktide.operators.figures import stacked
 from stocktide.operators.joins import fits_broadcast
 from stocktide.operators.lookups import join_lookup
 from stocktide.operators.merge import best_per_key
+from stocktide.operators.slicing import exceeds_slice
 from stocktide.policy import DEFAULT_POLICY, PENDING, RESTOCK, SALE, Policy
 from stocktide.schemas import CONTENT, EVENTS, PAIR
 from stocktide.session import spooled
@@ -78,9 +80,26 @@ def valid_rows(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def clean_events(validated: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The best valid copy of each event id, placed in its window and waiting for a decision."""
-    return best_per_key(valid_rows(validated), ["event_id"], _COPY_PREFERENCE).withColumns(
+def clean_events(
+    validated: DataFrame, policy: Policy = DEFAULT_POLICY, *, census: DataFrame | None = None
+) -> DataFrame:
+    """The best valid copy of each event id, placed in its window and waiting for a decision.
+
+    ``census`` is the table behind ``validated``. If that is large, the ids that it repeats are
+    found first, and only their rows are shuffled. The others keep their order of arrival, in which
+    they also compress better.
+    """
+    valid = valid_rows(validated)
+
+    def best(rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, ["event_id"], _COPY_PREFERENCE)
+
+    if census is not None and exceeds_slice(census):
+        repeats = repeat_screen(census, ["event_id"])
+        events = repeats.stopped(valid).unionByName(best(repeats.passed(valid)))
+    else:
+        events = best(valid)
+    return events.withColumns(
         {
             "window_start": floor_time("event_time", policy.window_seconds),
             "resolution_status": F.lit(PENDING),

@@ -45,7 +45,7 @@ Sink = Callable[[Delivery], object]
 
 def store_clean(delivery: Delivery) -> DataFrame:
     """Add the delivery's events whose ids the clean table lacks, undecided; return them."""
-    offered = clean_events(delivery.validated, delivery.policy)
+    offered = clean_events(delivery.validated, delivery.policy, census=delivery.events)
     if delivery.warehouse.clean.pending.version():
         offered = absent_rows(_stored_copies(delivery), offered, ["event_id"], null_keys=False)
     return _add_pending(delivery, offered)

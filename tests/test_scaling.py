@@ -9,7 +9,7 @@ from stocktide.jobs.decide import log_collisions
 from stocktide.operators.allocation import allocate
 from stocktide.operators.joins import BROADCAST_BYTES_SETTING
 from stocktide.operators.slicing import SLICE_ROWS_SETTING
-from stocktide.plans import ageing, collisions, quality
+from stocktide.plans import ageing, collisions, quality, validation
 from stocktide.plans.validation import UNKNOWN_PAIR
 from stocktide.queries import common
 from stocktide.queries import monitors as monitor_queries
@@ -181,3 +181,30 @@ def test_the_daily_history_uses_more_tasks_for_more_pairs(spark, settings, tmp_p
     pairs = [pair(1), *(pair(1, f"product {n}") for n in range(1_500))]
     inputs = Inputs(spark, write_inputs(tmp_path, history=[sale("a", 0)], baseline=pairs))
     assert largest_task(common.daily_history(inputs)) <= 1_000
+
+
+@pytest.fixture
+def compared_copies(monkeypatch):
+    """How many rows each choice among the copies of event ids was given."""
+    counts, choose = [], validation.best_per_key
+
+    def counted(rows, keys, order):
+        if keys == ["event_id"]:
+            counts.append(rows.count())
+        return choose(rows, keys, order)
+
+    monkeypatch.setattr(validation, "best_per_key", counted)
+    return counts
+
+
+def test_a_large_delivery_shuffles_only_repeated_ids(
+    spark, small_slices, compared_copies, tmp_path
+):
+    history = [sale(f"no {second}", second, channel="APP") for second in range(200)]
+    history += [sale("no 1", 1, 5), sale("no 2", 2, 5, "WEB"), sale("no 3", 3, -5)]
+    history += [sale(None, 0), sale(None, 1), history[4]]
+    inputs = Inputs(spark, write_inputs(tmp_path, history=history, baseline=[pair(1)]))
+    warehouse = common.warehouse_after(inputs, inputs.history, stop_after="ingest")
+    quantities = keyed(warehouse.clean.read(), "event_id", "quantity")
+    assert quantities == {f"no {second}": 1 for second in range(200)} | {"no 1": 5}
+    assert compared_copies == [7]
