@@ -91,7 +91,7 @@ def _revise(warehouse: Warehouse, revision: int) -> DataFrame:
     clean, baseline = warehouse.clean, warehouse.baseline.read()
     new = clean.pending.read(revision - 1, revision)
     if revision == 1:
-        return decisions.revise(new, baseline)
+        return decisions.revise_pending(new, baseline)
     if clean.carried.mark() is None:
         now = gold.with_current_opening(baseline, warehouse.totals.read())
     else:

@@ -56,12 +56,16 @@ def allocate(
         census: see :func:`stocktide.operators.slicing.split_hot_groups`.
     """
     openings = openings.select(*keys, opening.cast("long").alias(OPENING))
-    moves = rows.withColumn(MOVE, move.cast("long"))
     # Openings are sorted in ahead of their groups, which saves joining them to every row.
-    ordinary, hot = split_hot_groups(moves, keys, order, census, headers=openings)
-    walked = _walk(ordinary, keys, order, columns)
+    headers = openings.dropna(subset=OPENING)
+    ordinary, hot = split_hot_groups(rows, keys, order, census, headers)
+    # A move only repeats what its row says, so it is added after the shuffle.
+    move = move.cast("long")
+    moves = ordinary.withColumn(MOVE, F.when(F.isnull(OPENING), move))
+    walked = _walk(moves, keys, order, columns)
     if hot is None:
         return walked
+    hot = hot.withColumn(MOVE, move)
     starts, slice_keys = _slice_openings(hot, openings, keys, order), [*keys, SLICE]
     if fits_broadcast(starts):
         opened = hot.join(F.broadcast(starts), slice_keys, "left")

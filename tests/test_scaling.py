@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.jobs.decide import log_collisions
+from stocktide.jobs.decide import decide_stock, log_collisions
+from stocktide.operators import slicing
 from stocktide.operators.allocation import allocate
 from stocktide.operators.joins import BROADCAST_BYTES_SETTING
 from stocktide.operators.slicing import SLICE_ROWS_SETTING
@@ -14,7 +15,7 @@ from stocktide.plans.validation import UNKNOWN_PAIR
 from stocktide.queries import common
 from stocktide.queries import monitors as monitor_queries
 from stocktide.queries.history import stock_ageing
-from stocktide.schemas import ORDERING
+from stocktide.schemas import EVENTS, ORDERING
 from stocktide.sources.inputs import Inputs
 from stocktide.streaming import ingest, monitors
 from tests.rows import HOUR, at, bag, keyed, pair, restock, sale, write_inputs
@@ -208,3 +209,22 @@ def test_a_large_delivery_shuffles_only_repeated_ids(
     quantities = keyed(warehouse.clean.read(), "event_id", "quantity")
     assert quantities == {f"no {second}": 1 for second in range(200)} | {"no 1": 5}
     assert compared_copies == [7]
+
+
+def test_first_decisions_shuffle_no_constant_or_derived_column(spark, tmp_path, monkeypatch):
+    history = [sale("a", 0), sale("b", 50)]
+    inputs = Inputs(spark, write_inputs(tmp_path, history=history, baseline=[pair(1)]))
+    shuffled, gather = set(), slicing.gathered
+
+    def noted(rows, *arguments):
+        shuffled.update(rows.columns)
+        return gather(rows, *arguments)
+
+    monkeypatch.setattr(slicing, "gathered", noted)
+    staged = common.decided_warehouse(inputs).staged()
+    assert keyed(staged, "event_id", "stock_before", "old_status", "window_week") == {
+        "a": (1, "PENDING", at(0).date()),
+        "b": (0, "PENDING", at(0).date()),
+    }
+    others = shuffled - {*EVENTS.names, *ORDERING}
+    assert others == {"processed_at", "delivery", "intake", "_opening"}
