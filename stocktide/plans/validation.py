@@ -11,7 +11,7 @@ from stocktide.operators.bloom import repeat_screen
 from stocktide.operators.figures import stacked
 from stocktide.operators.joins import fits_broadcast
 from stocktide.operators.lookups import join_lookup
-from stocktide.operators.merge import best_per_key
+from stocktide.operators.merge import absent_rows, best_per_key
 from stocktide.operators.slicing import exceeds_slice
 from stocktide.policy import DEFAULT_POLICY, PENDING, RESTOCK, SALE, Policy
 from stocktide.schemas import CONTENT, EVENTS, PAIR
@@ -81,24 +81,30 @@ def valid_rows(validated: DataFrame) -> DataFrame:
 
 
 def clean_events(
-    validated: DataFrame, policy: Policy = DEFAULT_POLICY, *, census: DataFrame | None = None
+    validated: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    census: DataFrame | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """The best valid copy of each event id, placed in its window and waiting for a decision.
 
-    ``census`` is the table behind ``validated``. If that is large, the ids that it repeats are
-    found first, and only their rows are shuffled. The others keep their order of arrival, in which
-    they also compress better.
+    The ids of ``stored`` events are left out. ``census`` is the table behind ``validated``. If that
+    is large, its repeated and stored ids are found first, and only their rows are shuffled. The
+    others keep their order of arrival, in which they also compress better.
     """
     valid = valid_rows(validated)
 
-    def best(rows: DataFrame) -> DataFrame:
-        return best_per_key(rows, ["event_id"], _COPY_PREFERENCE)
+    def best(rows: DataFrame, taken: DataFrame | None) -> DataFrame:
+        rows = best_per_key(rows, ["event_id"], _COPY_PREFERENCE)
+        return rows if taken is None else absent_rows(taken, rows, ["event_id"], null_keys=False)
 
     if census is not None and exceeds_slice(census):
-        repeats = repeat_screen(census, ["event_id"])
-        events = repeats.stopped(valid).unionByName(best(repeats.passed(valid)))
+        repeats = repeat_screen(census, ["event_id"], stored)
+        taken = None if stored is None else repeats.passed(stored)
+        events = repeats.stopped(valid).unionByName(best(repeats.passed(valid), taken))
     else:
-        events = best(valid)
+        events = best(valid, stored)
     return events.withColumns(
         {
             "window_start": floor_time("event_time", policy.window_seconds),

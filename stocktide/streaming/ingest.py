@@ -45,10 +45,13 @@ Sink = Callable[[Delivery], object]
 
 def store_clean(delivery: Delivery) -> DataFrame:
     """Add the delivery's events whose ids the clean table lacks, undecided; return them."""
-    offered = clean_events(delivery.validated, delivery.policy, census=delivery.events)
-    if delivery.warehouse.clean.pending.version():
-        offered = absent_rows(_stored_copies(delivery), offered, ["event_id"], null_keys=False)
-    return _add_pending(delivery, offered)
+    clean, census = delivery.warehouse.clean, delivery.events
+    stored, ids = clean.copies() if clean.pending.version() else None, census.select("event_id")
+    if stored is not None and _outnumber(stored, ids):
+        # Shuffling so small a delivery costs less than a second pass over the stored ids.
+        stored, census = narrowed_to(stored, ids), None
+    new = clean_events(delivery.validated, delivery.policy, census=census, stored=stored)
+    return _add_pending(delivery, new)
 
 
 def merge_clean(delivery: Delivery) -> DataFrame:
@@ -111,14 +114,14 @@ def ingest(
 
 
 def _stored_copies(delivery: Delivery) -> DataFrame:
-    """The stored events, archived ones included, that may have an id of the delivery.
-
-    Screening them pays only if they are many more: otherwise the filter costs more than it saves.
-    """
+    """The stored events, archived ones included, that may have an id of the delivery."""
     stored, ids = delivery.warehouse.clean.copies(), delivery.events.select("event_id")
-    if stored.count() <= _SCREENED_RATIO * ids.count():
-        return stored
-    return narrowed_to(stored, ids)
+    return narrowed_to(stored, ids) if _outnumber(stored, ids) else stored
+
+
+def _outnumber(stored: DataFrame, ids: DataFrame) -> bool:
+    """Whether the stored events are so many that a filter of the ids saves more than it costs."""
+    return stored.count() > _SCREENED_RATIO * ids.count()
 
 
 def _add_pending(delivery: Delivery, events: DataFrame) -> DataFrame:

@@ -65,8 +65,8 @@ class Intake:
         return F.col("intake") == self.number
 
     def events(self) -> DataFrame:
-        """The events that it added."""
-        return self.warehouse.clean.read(lambda rows: rows.where(self.is_new()))
+        """The events that it added, as they came in: without their decisions."""
+        return self.warehouse.clean.pending.read().where(self.is_new())
 
     def known(self, narrow: Narrowing, since: int | None = None) -> DataFrame:
         """Some of the events that were there right after it."""

@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.jobs.decide import decide_stock, log_collisions
+from stocktide.jobs.decide import log_collisions
 from stocktide.operators import slicing
 from stocktide.operators.allocation import allocate
 from stocktide.operators.joins import BROADCAST_BYTES_SETTING
 from stocktide.operators.slicing import SLICE_ROWS_SETTING
 from stocktide.plans import ageing, collisions, quality, validation
 from stocktide.plans.validation import UNKNOWN_PAIR
+from stocktide.policy import DEFAULT_POLICY
 from stocktide.queries import common
 from stocktide.queries import monitors as monitor_queries
 from stocktide.queries.history import stock_ageing
@@ -228,3 +229,29 @@ def test_first_decisions_shuffle_no_constant_or_derived_column(spark, tmp_path,
     }
     others = shuffled - {*EVENTS.names, *ORDERING}
     assert others == {"processed_at", "delivery", "intake", "_opening"}
+
+
+def test_a_later_large_delivery_looks_up_only_shared_ids(
+    spark, small_slices, tmp_path, monkeypatch
+):
+    history = [sale(f"old {second}", second) for second in range(200)]
+    live = [sale(f"new {second}", second, 2) for second in range(200)] + [sale("old 1", 1, 2)]
+    inputs = Inputs(spark, write_inputs(tmp_path, history=history, live=live, baseline=[pair(1)]))
+    joined, join = [], validation.absent_rows
+
+    def counted(target, source, *arguments, **options):
+        joined.append((target.count(), source.count()))
+        return join(target, source, *arguments, **options)
+
+    monkeypatch.setattr(validation, "absent_rows", counted)
+    warehouse = common.stocked_warehouse(inputs)
+    ingest.store_clean(ingest.Delivery(warehouse, 1, inputs.history))
+    added = ingest.store_clean(ingest.Delivery(warehouse, 2, inputs.live))
+    assert keyed(added, "event_id", "quantity") == {f"new {second}": 2 for second in range(200)}
+    assert joined == [(1, 1)]
+
+
+def test_monitors_read_an_intake_without_joining_later_revisions(two_runs, capsys):
+    first = monitors.Intake(two_runs, 1, DEFAULT_POLICY).events()
+    assert "Join" not in plan_of(first, capsys)
+    assert keyed(first, "event_id", "quantity") == {"a": 1, "b": 1}
