@@ -13,7 +13,7 @@ from stocktide.plans import collisions, decisions, gold
 from stocktide.plans.decisions import Tails
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.schemas import OPENINGS, PAIR, PAIR_WINDOW
-from stocktide.session import checkpointed
+from stocktide.session import spooled
 from stocktide.sources.warehouse import Warehouse
 
 
@@ -97,5 +97,5 @@ def _revise(warehouse: Warehouse, revision: int) -> DataFrame:
     else:
         now = decisions.carried_baseline(clean.open_events(), clean.carried.read())
     tails = Tails(warehouse.reopenings.read(revision - 1, revision))
-    reopened = checkpointed(clean.stored(tails.narrow, tails.earliest))
+    reopened = spooled(clean.stored(tails.narrow, tails.earliest))
     return decisions.revise(reopened.unionByName(new), decisions.rewound_baseline(reopened, now))

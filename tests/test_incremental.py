@@ -11,6 +11,7 @@ from stocktide.jobs.master_data import correct_baseline, sync_baseline
 from stocktide.jobs.periods import close_period
 from stocktide.jobs.refresh import refresh, stored_outlook
 from stocktide.operators.joins import BROADCAST_BYTES_SETTING
+from stocktide.plans.decisions import rewound_baseline
 from stocktide.policy import ACCEPTED, REJECTED
 from stocktide.sources.tables import Table
 from stocktide.sources.warehouse import Warehouse
@@ -157,3 +158,19 @@ def test_a_close_and_a_backdated_event_survive_a_stop_after_every_write(running,
     assert list(bag(running.collisions.read().select("window_start"))) == [(at(DAY),)]
     totals = keyed(running.totals.read(), "product_id", "units_sold", "units_rejected")
     assert totals == {"tea": (3, 1), "jam": (3, 0), "oil": (3, 0)}
+
+
+def test_reopened_events_are_read_back_by_column(running, monkeypatch, settings, capsys):
+    def explained(latest, openings):
+        rewound = rewound_baseline(latest, openings)
+        rewound.explain()
+        return rewound
+
+    settings("spark.sql.maxMetadataStringLength", 1000)
+    close_period(running)
+    take_in(running, restock("found", 2 * DAY, 4), sale("backdated", DAY // 2))
+    monkeypatch.setattr("stocktide.plans.decisions.rewound_baseline", explained)
+    changes = keyed(decide_stock(running), "event_id", "stock_after")
+    assert changes == {"backdated": 0, "tea 1": 0, "found": 4, "tea 20": 3}
+    columns = "store_id:string,stock_before:bigint,stock_after:bigint>"
+    assert f"ReadSchema: struct<product_id:string,{columns}" in capsys.readouterr().out
