@@ -11,6 +11,7 @@ from stocktide.jobs.master_data import correct_baseline, sync_baseline
 from stocktide.jobs.periods import close_period
 from stocktide.jobs.refresh import refresh, stored_outlook
 from stocktide.operators.joins import BROADCAST_BYTES_SETTING
+from stocktide.operators.lookups import join_lookup
 from stocktide.plans.decisions import rewound_baseline
 from stocktide.policy import ACCEPTED, REJECTED
 from stocktide.sources.tables import Table
@@ -174,3 +175,20 @@ def test_reopened_events_are_read_back_by_column(running, monkeypatch, settings,
     assert changes == {"backdated": 0, "tea 1": 0, "found": 4, "tea 20": 3}
     columns = "store_id:string,stock_before:bigint,stock_after:bigint>"
     assert f"ReadSchema: struct<product_id:string,{columns}" in capsys.readouterr().out
+
+
+def test_only_rows_near_a_tail_meet_many_reopenings(spark, running, settings, monkeypatch):
+    joined = []
+
+    def counted(rows, *arguments):
+        joined.append(sorted(keyed(rows, "event_id", "revision").items()))
+        return join_lookup(rows, *arguments)
+
+    correct_baseline(running, baseline(spark, pair(6, "jam")))
+    take_in(running, sale("new", 19 * DAY, product_id="oil"))
+    decide_stock(running)
+    by_broadcast = decisions(running)
+    settings(BROADCAST_BYTES_SETTING, 1)
+    monkeypatch.setattr("stocktide.plans.decisions.join_lookup", counted)
+    assert decisions(running) == by_broadcast and len(by_broadcast) == len(HISTORY) + 1
+    assert joined == [[("jam 0", 1), ("jam 1", 1), ("jam 20", 1), ("oil 20", 1)]]
